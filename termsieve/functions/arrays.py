@@ -1,0 +1,37 @@
+"""Array expressions that work inside one row, so they need no shuffle."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it.
+
+    Spark shares no subexpressions inside lambdas: an array that a lambda
+    mentions would be computed again for each of its elements.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def term_frequencies(tokens: Column) -> Column:
+    """Count equal tokens: ``array<struct<term, tf>>`` in term order, in O(n log n)."""
+
+    def runs(ordered: Column) -> Column:
+        def position_if_last(token: Column, position: Column) -> Column:
+            return F.when(~token.eqNullSafe(F.get(ordered, position + 1)), position)
+
+        def measure(ends: Column) -> Column:
+            return F.transform(
+                ends,
+                lambda end, run: F.struct(
+                    F.get(ordered, end).alias("term"),
+                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("tf"),
+                ),
+            )
+
+        ends = F.filter(F.transform(ordered, position_if_last), lambda end: end.isNotNull())
+        return bind(ends, measure)
+
+    return bind(F.sort_array(tokens), runs)
