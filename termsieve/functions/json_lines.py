@@ -5,20 +5,25 @@ two records glued together and silently lose the second. Here each line is parse
 as the first element of ``[<line>,null]``, which fails if anything trails it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termsieve.functions.arrays import bind
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _enclosed(line: Column) -> Column:
     return F.concat(F.lit("["), line, F.lit(",null]"))
 
 
 def _only_value(parsed: Column) -> Column:
-    return bind(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+    return _bind(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
 
 
 def is_blank(line: Column) -> Column:
@@ -52,4 +57,4 @@ def value_kind(value: Column) -> Column:
             .when(sql_type.isNotNull(), "double")
         )
 
-    return bind(F.schema_of_variant(value), name)
+    return _bind(F.schema_of_variant(value), name)

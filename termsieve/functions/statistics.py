@@ -1,6 +1,9 @@
-"""Chi-square statistics and IDF as column expressions that hold for any corpus size."""
+"""Chi-square statistics and IDF as column expressions that hold for any corpus size.
 
-from typing import NamedTuple
+The ``presence_`` expressions describe the 2x2 table of "holds the term" against "is in the
+category". They read it from the columns ``n_docs`` (both), ``term_docs``, ``category_docs``
+and ``corpus_docs``.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,70 +11,64 @@ from pyspark.sql import functions as F
 # Up to this many documents, a product of two counts is exact both as a bigint and
 # as a double. Larger corpora take the slower decimal arithmetic.
 _NARROW_CORPUS = 2**26
-_WIDE_INTEGER = "decimal(18, 0)"
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _in_exact_integers(template: str, **counts: str) -> str:
+    """Fill in a SQL template with counts of a type in which their products cannot overflow.
 
+    ``{finer}`` scales a dividend so that a quotient of decimals keeps 18 places instead of six.
+    """
+    narrow = {name: f"CAST({count} AS BIGINT)" for name, count in counts.items()}
+    wide = {name: f"CAST({count} AS DECIMAL(18, 0))" for name, count in counts.items()}
+    branches = template.format(finer=1, **narrow), template.format(finer=10**12, **wide)
+    return f"if(corpus_docs <= {_NARROW_CORPUS}, {', '.join(branches)})"
 
-class PresenceTable(NamedTuple):
-    """The 2x2 table of "holds the term" against "is in the category", given by its margins."""
 
-    both: Column
-    term_docs: Column
-    category_docs: Column
-    corpus_docs: Column
+_EXCESS = _in_exact_integers(
+    "double({a} * {n} - {t} * {m})", a="n_docs", n="corpus_docs", t="term_docs", m="category_docs"
+)
 
-    def cells(self) -> dict[str, Column]:
-        """The cells a (both), b (only the term), c (only the category) and d (neither)."""
-        return {
-            "a": self.both,
-            "b": self.term_docs - self.both,
-            "c": self.category_docs - self.both,
-            "d": self.corpus_docs - self.term_docs - self.category_docs + self.both,
-        }
 
-    def excess(self) -> Column:
-        """``ad - bc``: positive if the term is over-represented in the category, 0 if neutral."""
+def presence_cells() -> list[Column]:
+    """The cells ``a`` (term and category), ``b`` (term only), ``c`` (category only) and ``d`` (neither)."""
+    return [
+        F.expr("n_docs AS a"),
+        F.expr("term_docs - n_docs AS b"),
+        F.expr("category_docs - n_docs AS c"),
+        F.expr("corpus_docs - term_docs - category_docs + n_docs AS d"),
+    ]
 
-        def computed_as(integer: str) -> Column:
-            both, term_docs, category_docs, corpus_docs = (count.cast(integer) for count in self)
-            return (both * corpus_docs - term_docs * category_docs).cast("double")
 
-        narrow = self.corpus_docs <= _NARROW_CORPUS
-        return F.when(narrow, computed_as("bigint")).otherwise(computed_as(_WIDE_INTEGER))
+def presence_excess() -> Column:
+    """``ad - bc``: positive if the term is over-represented in the category, 0 if neutral."""
+    return F.expr(_EXCESS)
 
-    def chi2(self) -> Column:
-        """Pearson's statistic without continuity correction; 0 if a margin is empty."""
-        n = self.corpus_docs.cast("double")
-        margins = self.term_docs * (n - self.term_docs) * (self.category_docs * (n - self.category_docs))
-        return F.least(share(n * F.pow(self.excess(), 2), margins), n)
 
-    def order_key(self) -> Column:
-        """A sort key that orders the terms of one category by score, and keeps ties tied.
+def presence_chi2() -> Column:
+    """Pearson's statistic without continuity correction; 0 if a margin is empty."""
+    margins = "double(term_docs) * (corpus_docs - term_docs) * category_docs * (corpus_docs - category_docs)"
+    return F.expr(f"least(coalesce(try_divide(corpus_docs * pow({_EXCESS}, 2), {margins}), 0), corpus_docs)")
 
-        Floating point can give equal scores different last bits, which would override
-        the tie-break. Within a category the score rises with a²/(a+b) + c²/(c+d), so
-        the key is that sum as a whole number and a fraction, found by integer division.
-        """
 
-        def computed_as(integer: str) -> Column:
-            a = self.both.cast(integer)
-            c = (self.category_docs - self.both).cast(integer)
-            holding = F.greatest(self.term_docs, F.lit(1)).cast(integer)
-            lacking = F.greatest(self.corpus_docs - self.term_docs, F.lit(1)).cast(integer)
-            unit = holding * lacking
-            rest = (a * a % holding) * lacking + (c * c % lacking) * holding
-            whole = _quotient(a * a, holding) + _quotient(c * c, lacking) + _quotient(rest, unit)
-            rest = rest % unit
-            if integer == _WIDE_INTEGER:
-                # A quotient of wide decimals keeps six places; this makes it eighteen.
-                rest = rest * 10**12
-            return F.struct(whole.alias("whole"), (rest / unit).cast("double").alias("fraction"))
+def presence_order_key() -> Column:
+    """A sort key that orders the terms of one category by score, and keeps ties tied.
 
-        narrow = self.corpus_docs <= _NARROW_CORPUS
-        return F.when(narrow, computed_as("bigint")).otherwise(computed_as(_WIDE_INTEGER))
+    Floating point can give equal scores different last bits, which would override the
+    tie-break. Within a category the score rises with a²/(a+b) + c²/(c+d), so the key is
+    that sum as a ``whole`` number and a ``fraction``, found by integer division.
+    """
+    rest = "({a} * {a} % {holding} * {lacking} + {c} * {c} % {lacking} * {holding})"
+    unit = "({holding} * {lacking})"
+    whole = "{a} * {a} div {holding} + {c} * {c} div {lacking} + " + f"{rest} div {unit}"
+    fraction = f"double({rest} % {unit} * {{finer}} / {unit})"
+    key = _in_exact_integers(
+        f"named_struct('whole', {whole}, 'fraction', {fraction})",
+        a="n_docs",
+        c="category_docs - n_docs",
+        holding="greatest(term_docs, 1)",
+        lacking="greatest(corpus_docs - term_docs, 1)",
+    )
+    return F.expr(key)
 
 
 def share(part: Column, whole: Column) -> Column:
@@ -80,8 +77,8 @@ def share(part: Column, whole: Column) -> Column:
 
 
 def repeatable_sum(value: Column) -> Column:
-    """Sum doubles to 15 decimals with a result that does not depend on row order."""
-    return F.sum(value.cast("decimal(38, 15)")).cast("double")
+    """Sum doubles to 13 decimals with a result that does not depend on row order."""
+    return F.sum(value.cast("decimal(38, 13)")).cast("double")
 
 
 def inverse_document_frequency(doc_freq: Column, n_docs: Column) -> Column:

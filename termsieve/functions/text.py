@@ -13,6 +13,7 @@ There are three profiles, and they deliberately differ:
     uses Spark's English stop list.
 """
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -37,7 +38,10 @@ _UNICODE_DIGITS = r"\p{Nd}\x{11f50}-\x{11f59}\x{16ac0}-\x{16ac9}\x{1e4f0}-\x{1e4
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Lowercases a text, finds the matches of ``pattern`` and drops ``stopwords``."""
+    """Lowercases a text, finds the matches of ``pattern`` and drops ``stopwords``.
+
+    The pattern is a Java regular expression whose matches are not empty and hold no line feed.
+    """
 
     pattern: str
     stopwords: frozenset[str] = frozenset()
@@ -67,12 +71,27 @@ class Tokenizer:
         """All tokens in text order, stop words included. Null text has none."""
         return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(self.pattern), 0)
 
-    def is_stopword(self, word: Column) -> Column:
-        return word.isin(sorted(self.stopwords - {ANY_TERM}))
-
     def tokens(self, text: Column | str = "review_text") -> Column:
         """The tokens that are no stop words, in text order and with repeats."""
-        return F.filter(self.words(text), lambda word: ~self.is_stopword(word))
+        return F.call_function("filter", self.words(text), F.expr(f"word -> NOT {self._is_listed('word')}"))
+
+    def removed_words(self, text: Column | str = "review_text") -> Column:
+        """The tokens that are stop words."""
+        return F.call_function("filter", self.words(text), F.expr(f"word -> {self._is_listed('word')}"))
+
+    def is_stopword(self, column: str) -> Column:
+        """For exploded words, where the test runs in generated code."""
+        return F.expr(self._is_listed(column))
+
+    def _is_listed(self, word: str) -> str:
+        # As SQL text the list reaches the JVM in one call; ``isin`` makes several for each word.
+        listed = ", ".join(map(_string_literal, sorted(self.stopwords - {ANY_TERM})))
+        return f"{word} IN ({listed})" if listed else "false"
+
+
+def _string_literal(text: str) -> str:
+    # The dollar sign could start a variable, which the SQL parser would substitute.
+    return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
 
 
 def strip_spaces(text: Column) -> Column:

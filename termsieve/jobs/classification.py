@@ -13,7 +13,7 @@ from termsieve.models.classifier import LinearClassifier
 from termsieve.models.svm import SvmSetting, fit_svm
 from termsieve.models.training_sets import TrainingSet, select_training_set, select_training_sets
 from termsieve.models.tuning import GRID, SETTING_SCHEMA, best_setting, cross_validate, held_out_scores, mean_f1
-from termsieve.operators.selection import BUDGET, BUDGETS, NO_FOLD, fit_feature_table, select_features
+from termsieve.operators.selection import BUDGET, BUDGETS, NO_FOLD, fit_features, select_features
 from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.plans.scratch import materialize
 from termsieve.sources.files import Files
@@ -71,7 +71,7 @@ def write_selected_terms(
     """Write the terms selected on the training split, one per line in vocabulary order."""
     tokenizer = Tokenizer.tuned(read_stopwords(spark, stopwords_path))
     train = read_labelled_reviews(spark, input_path).where(rule.split() == TRAIN)
-    selected = select_features(fit_feature_table(train, tokenizer, limits), [budget])
+    selected = select_features(fit_features(train, tokenizer, limits).table, [budget])
     terms = materialize(selected.select((F.col("selected_index") + 1).alias("line_no"), "feature_index", "term"))
     Files(spark).write_lines(output_path, terms.withColumnRenamed("term", "line"))
     return terms

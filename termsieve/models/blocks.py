@@ -9,17 +9,17 @@ from itertools import accumulate
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.models import kernels
 from termsieve.models.features import CountedReviews
 from termsieve.models.training_sets import TrainingSet
-from termsieve.plans.scratch import cached
+from termsieve.plans.scratch import cached, materialize
 
 # Bounds on the non-zeros in one partition: enough to be worth a task, and about 128 MB at most.
 MIN_ENTRIES = 60_000
-MAX_ENTRIES = 16_000_000
+MAX_ENTRIES = 8_000_000
 
 # Partial sums are added in a tree; no node receives many more than this number of them.
 FAN_IN = 64
@@ -36,11 +36,11 @@ class Blocks:
         """One pass: for each requested training set, the flat sum of ``measure`` over its blocks."""
         shared = self.rows.sparkSession.sparkContext.broadcast(requests)
         try:
-            sums = self.rows.mapInArrow(partial(kernels.measure_blocks, measure, shared), kernels.SUMS_SCHEMA)
+            sums = self.rows.mapInArrow(partial(kernels.measure_blocks, measure, shared), kernels.PAYLOAD_SCHEMA)
             n_shards = self.n_shards
             while max(n_shards) > FAN_IN:
                 n_shards = [math.ceil(count / FAN_IN) for count in n_shards]
-                sums = _gather(sums, n_shards).mapInArrow(kernels.merge_sums, kernels.SUMS_SCHEMA)
+                sums = _gather(sums, n_shards).mapInArrow(kernels.merge_sums, kernels.PAYLOAD_SCHEMA)
             totals = {}
             for set_no, part in sums.collect():
                 totals[set_no] = totals.get(set_no, 0.0) + np.frombuffer(part)
@@ -51,19 +51,29 @@ class Blocks:
 
 @contextmanager
 def cached_blocks(counted: CountedReviews, training_sets: Sequence[TrainingSet]) -> Iterator[Blocks]:
-    """Pack the vectors of all training sets in one scan, and cache them for the length of a block."""
+    """Pack the vectors of all training sets in one scan, and cache them while they are in use.
+
+    The cache is backed by a checkpoint, so a lost executor costs a read and no tokenizing.
+    """
     recipes = [(own.left_out, own.categories, counted.weighting(own.features)) for own in training_sets]
     fold = F.col("fold") if "fold" in counted.rows.columns else F.lit(0).alias("fold")
     blocks = counted.rows.select("category", fold, "counts").mapInArrow(
-        partial(kernels.pack_blocks, recipes), kernels.BLOCK_SCHEMA
+        partial(kernels.pack_blocks, recipes), kernels.PAYLOAD_SCHEMA
     )
-    per_core = sum(own.n_entries for own in training_sets) / blocks.sparkSession.sparkContext.defaultParallelism
-    shard_size = min(max(per_core, MIN_ENTRIES), MAX_ENTRIES)
-    n_shards = [max(math.ceil(own.n_entries / shard_size), 1) for own in training_sets]
-    with cached(_gather(blocks, n_shards)) as rows:
+    n_shards = count_shards(blocks.sparkSession, training_sets)
+    with cached(materialize(_gather(blocks, n_shards))) as rows:
         yield Blocks(rows, n_shards)
 
 
+def count_shards(
+    spark: SparkSession, training_sets: Sequence[TrainingSet], min_entries: int = MIN_ENTRIES
+) -> list[int]:
+    """How many partitions each training set needs for all of them together to fill the cluster."""
+    per_core = sum(own.n_entries for own in training_sets) / spark.sparkContext.defaultParallelism
+    shard_size = min(max(per_core, min_entries), MAX_ENTRIES)
+    return [max(round(own.n_entries / shard_size), 1) for own in training_sets]
+
+
 def _gather(rows: DataFrame, n_shards: Sequence[int]) -> DataFrame:
     """Give each training set partitions of its own, so that a task returns one set's sums only.
 

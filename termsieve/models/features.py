@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.functions.text import ANY_TERM, Tokenizer
+from termsieve.functions.text import Tokenizer
 from termsieve.operators.vocabulary import VocabularyLimits, build_vocabulary, level_counts, weigh_terms
 from termsieve.sources.files import Files
 from termsieve.sources.tables import small_table
@@ -18,8 +18,12 @@ from termsieve.sources.tables import small_table
 
 def _count_vectors(reviews: DataFrame, tokenizer: Tokenizer, terms: Sequence[str]) -> DataFrame:
     """Add the MLlib vector ``counts``. No fitted term is a stop word, so none need be removed."""
-    # MLlib refuses an empty vocabulary; ANY_TERM matches no token.
-    vectorizer = CountVectorizerModel.from_vocabulary(list(terms) or [ANY_TERM], "words", "counts")
+    # This is ``from_vocabulary`` with the terms sent to the JVM as one string, not one call each.
+    # No terms at all become the empty term, which matches no token.
+    jvm = reviews.sparkSession.sparkContext._jvm
+    vocabulary = getattr(jvm, "java.util.regex.Pattern").compile("\n").split("\n".join(terms))
+    model = getattr(jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(vocabulary)
+    vectorizer = CountVectorizerModel(model).setInputCol("words").setOutputCol("counts")
     return vectorizer.transform(reviews.withColumn("words", tokenizer.words())).drop("words")
 
 

@@ -9,9 +9,10 @@ from collections import deque
 
 import numpy as np
 
-_FIRST_WIDTH = 0.35
+_FIRST_WIDTH = 0.5
 _SHARPENING = 0.35
 _MEMORY = 10
+_BLENDS = (1.0, 0.5, 0.2)
 _SUFFICIENT_DECREASE = 1e-4
 
 
@@ -58,7 +59,7 @@ class HingeSearch:
 
         self.best_weights = scaling.raw_weights(self._point)
         self.history: list[float] = []
-        self.lower_bound = 0.0
+        self.lower_bound, self._best_pulls = 0.0, None
 
     @property
     def gap(self) -> float:
@@ -79,12 +80,12 @@ class HingeSearch:
         """Learn from the last trial's sums, divided by the number of reviews."""
         point = self._point + self._step
         hinge, tangent, blur = means[:3]
-        others, own = self._scaling.pulls(means)
+        others, own = pulls = self._scaling.pulls(means)
         penalty = self._penalty @ point**2 / 2
         value = tangent - self._width * blur / 2 + penalty
         gradient = others - own + self._penalty * point
         self._record(point, hinge + penalty)
-        self._raise_lower_bound(others, own)
+        self._raise_lower_bound(pulls)
         self._remember(self._step, gradient - self._gradient)
 
         expected = self._gradient @ self._step
@@ -107,14 +108,23 @@ class HingeSearch:
             self.best_weights = self._scaling.raw_weights(point)
         self.history.append(float(min(objective, best)))
 
-    def _raise_lower_bound(self, others: np.ndarray, own: np.ndarray) -> None:
-        """The slopes solve the dual problem feasibly once both sides are scaled to equal mass."""
+    def _raise_lower_bound(self, pulls: np.ndarray) -> None:
+        """Try the new slopes in the dual problem, alone and blended with the best ones so far."""
+        best = pulls if self._best_pulls is None else self._best_pulls
+        for blend in (best + share * (pulls - best) for share in _BLENDS):
+            bound = self._dual_objective(*blend)
+            if bound > self.lower_bound:
+                self.lower_bound, self._best_pulls = bound, blend
+
+    def _dual_objective(self, others: np.ndarray, own: np.ndarray) -> float:
+        """Slopes are a feasible dual solution once both sides are scaled down to the same mass."""
         mass = min(others[-1], own[-1])
-        if mass > 0:
-            distance = ((own / own[-1] - others / others[-1])[:-1] ** 2 / self._penalty[:-1]).sum()
-            if mass * distance > 2:
-                mass = 2 / distance
-            self.lower_bound = max(self.lower_bound, 2 * mass - mass**2 * distance / 2)
+        if mass <= 0:
+            return 0.0
+        distance = ((own / own[-1] - others / others[-1])[:-1] ** 2 / self._penalty[:-1]).sum()
+        if mass * distance > 2:
+            mass = 2 / distance
+        return 2 * mass - mass**2 * distance / 2
 
     def _remember(self, step: np.ndarray, change: np.ndarray) -> None:
         if step @ change > 1e-20:

@@ -3,6 +3,7 @@
 This module is pickled by value, so executors need only NumPy and PyArrow.
 """
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
@@ -10,26 +11,58 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Weighting = tuple[np.ndarray, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
-# A block holds a batch of training rows as a compressed sparse matrix.
-BLOCK_ARRAYS = {"labels": "int32", "lengths": "int32", "columns": "int32", "values": "float32"}
-BLOCK_SCHEMA = "set_no bigint, " + ", ".join(f"`{name}` binary" for name in BLOCK_ARRAYS)
-SUMS_SCHEMA = "set_no bigint, sums binary"
+# A sparse matrix as strips of about equally long rows: their numbers, columns and padded values.
+# Each strip is multiplied with all models at once, and is small enough to stay in the CPU cache.
+Strips = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+_STRIP_ENTRIES = 2048
+_MODELS_AT_ONCE = 48
 
-# Training adds up only multiples of these powers of two. Such sums are exact up to millions
+# A batch of training rows: their labels, their vectors, and the transpose of those.
+Block = tuple[np.ndarray, Strips, Strips]
+
+# Blocks and sums both travel as bytes, beside the number of their training set.
+PAYLOAD_SCHEMA = StructType().add("set_no", LongType()).add("payload", BinaryType())
+
+# Training works with numbers of this many binary places. Their sums are exact up to millions
 # of reviews, so there a model is the same to the last bit however the rows are partitioned.
-_VALUE_BITS, _SLOPE_BITS, _SQUARE_BITS, _LOSS_BITS = 22, 14, 36, 30
+_VALUE_BITS, _WEIGHT_BITS, _SLOPE_BITS, _SQUARE_BITS, _LOSS_BITS = 22, 24, 14, 36, 30
 
 
-def _snap(numbers: np.ndarray, bits: int) -> np.ndarray:
+def _snap(numbers: np.ndarray, bits: int | np.ndarray) -> np.ndarray:
     return np.rint(numbers * 2.0**bits) * 2.0**-bits
 
 
+def _strips(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> Strips:
+    by_row = np.argsort(rows, kind="stable")
+    # The last entry is the padding.
+    columns = np.append(columns[by_row], 0).astype(np.min_scalar_type(columns.max(initial=0)))
+    values = np.append(values[by_row], 0).astype(np.float32)
+    lengths = np.bincount(rows, minlength=n_rows)
+    starts = np.cumsum(lengths) - lengths
+    strips, rest = [], np.argsort(-lengths).astype(np.int32)
+    while len(rest):
+        places = np.arange(max(lengths[rest[0]], 1))
+        own, rest = np.split(rest, [max(_STRIP_ENTRIES // len(places), 1)])
+        entries = np.where(places < lengths[own, None], starts[own, None] + places, -1)
+        strips.append((own, columns[entries], values[entries]))
+    return strips
+
+
+def _product(strips: Strips, dense: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers and rows of a sparse matrix times a dense one, strip by strip."""
+    # Padding points at the first row, also where a model has no features at all.
+    dense = dense if len(dense) else np.zeros((1, dense.shape[1]))
+    for rows, columns, values in strips:
+        yield rows, (values[:, None].astype(float) @ dense.take(columns, axis=0))[:, 0]
+
+
 def unit_entries(counts: pa.StructArray, weighting: Weighting) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, column and value of each non-zero in the rows' unit-length TF-IDF vectors."""
     column_of, idf_of = weighting
@@ -77,72 +110,86 @@ def pack_blocks(training_sets: Sequence[tuple[int, Sequence[str], Weighting]], b
     for batch in batches:
         for set_no, (left_out, categories, weighting) in enumerate(training_sets):
             own = batch.filter(pc.not_equal(batch["fold"], left_out))
+            labels = pc.index_in(own["category"], pa.array(categories, pa.string())).to_numpy()
             rows, columns, values = unit_entries(own["counts"], weighting)
-            arrays = {
-                "labels": pc.index_in(own["category"], pa.array(categories, pa.string())).to_numpy(),
-                "lengths": np.bincount(rows, minlength=len(own)),
-                "columns": columns,
-                "values": _snap(values, _VALUE_BITS),
-            }
-            packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in BLOCK_ARRAYS.items()}
-            yield pa.record_batch({"set_no": [set_no], **packed})
+            values = _snap(values, _VALUE_BITS)
+            block = labels, _strips(rows, columns, values, len(own)), _strips(columns, rows, values, 0)
+            yield _payload(set_no, pickle.dumps(block))
 
 
-def moments(block: Sequence[np.ndarray], n_features: int) -> np.ndarray:
+def moments(block: Block, n_features: int) -> np.ndarray:
     """The sum and the sum of squares of each feature."""
-    _, _, columns, values = block
-    squares = _snap(values * values, _SQUARE_BITS)
-    return np.array([np.bincount(columns, addends, n_features) for addends in (values, squares)], float)
+    sums = np.zeros((2, n_features))
+    for features, _, values in block[2]:
+        values = values.astype(float)
+        sums[:, features] = values.sum(axis=1), _snap(values * values, _SQUARE_BITS).sum(axis=1)
+    return sums
 
 
-def hinge_sums(block: Sequence[np.ndarray], trials: Sequence[tuple]) -> np.ndarray:
-    """What a :class:`~termsieve.models.hinge.HingeSearch` needs to know about each of its trials.
+def hinge_sums(block: Block, trials: Sequence[tuple]) -> np.ndarray:
+    """Measure trials of ``(label, width, resting_slopes, weights)``, each of one binary model.
 
     A row's shortfall is ``1 - y * margin``. Its slope is that of the smoothed hinge, rising
     from 0 to 1 over ``width`` and passing through a resting slope where the shortfall is 0.
+    A trial's result holds the sums of the hinge, of slope times shortfall and of the squared
+    distance from the resting slope; then, for the other rows and for those of the label,
+    the sums of the slopes and the sums of the vectors weighted by them.
     """
-    labels, rows, columns, values = block
-    sums = []
-    for label, width, resting_slopes, weights in trials:
-        n_features = len(weights) - 1
-        side = (labels == label).astype(np.intp)
-        margins = np.bincount(rows, weights[columns] * values, len(labels)) + weights[-1]
-        shortfalls = 1 - (2 * side - 1) * margins
-        resting = resting_slopes[side]
-        slopes = _snap(np.clip(resting + shortfalls / width, 0, 1), _SLOPE_BITS)
-        losses = (np.maximum(shortfalls, 0), slopes * shortfalls, (slopes - resting) ** 2)
-        pulls = np.bincount(columns + (side * n_features)[rows], slopes[rows] * values, 2 * n_features)
-        sums.append(np.r_[_snap(np.array(losses), _LOSS_BITS).sum(axis=1), np.bincount(side, slopes, 2), pulls])
-    return np.array(sums)
+    turns = (trials[start : start + _MODELS_AT_ONCE] for start in range(0, len(trials), _MODELS_AT_ONCE))
+    return np.vstack([_hinge_sums(block, *map(np.array, zip(*turn))) for turn in turns])
+
+
+def _hinge_sums(
+    block: Block, targets: np.ndarray, widths: np.ndarray, resting_slopes: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    labels, vectors, transposed = block
+    weights, intercepts = weights[:, :-1].T, weights[:, -1]
+    _, magnitudes = np.frexp(np.abs(weights).max(axis=0, initial=2.0**-100))
+    weights = np.ascontiguousarray(_snap(weights, _WEIGHT_BITS - magnitudes))
+
+    losses = np.zeros((3, len(targets)))
+    slopes_by_side = np.empty((len(labels), 2, len(targets)))
+    for rows, scores in _product(vectors, weights):
+        own = labels[rows, None] == targets
+        shortfalls = 1 - np.where(own, 1, -1) * (scores + intercepts)
+        resting = np.where(own, resting_slopes[:, 1], resting_slopes[:, 0])
+        slopes = _snap(np.clip(resting + shortfalls / widths, 0, 1), _SLOPE_BITS)
+        addends = np.array([np.maximum(shortfalls, 0), slopes * shortfalls, (slopes - resting) ** 2])
+        losses += np.ones(len(rows)) @ _snap(addends, _LOSS_BITS)
+        slopes_by_side[rows, 0], slopes_by_side[rows, 1] = slopes * ~own, slopes * own
+
+    pulls = np.zeros((len(weights), 2, len(targets)))
+    for features, sums in _product(transposed, slopes_by_side.reshape(-1, 2 * len(targets))):
+        pulls[features] = sums.reshape(-1, 2, len(targets))
+    return np.hstack([losses.T, slopes_by_side.sum(axis=0).T, pulls.T.reshape(len(targets), -1)])
 
 
 def measure_blocks(measure: Callable, requests: Broadcast, batches: Batches) -> Batches:
     """Apply ``measure`` to the blocks of each training set that has a request, and add up."""
-
-    def measured() -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            for block_no, set_no in enumerate(batch["set_no"].to_pylist()):
-                if set_no in requests.value:
-                    labels, lengths, columns, values = (
-                        np.frombuffer(batch[name][block_no].as_buffer(), kind)
-                        for name, kind in BLOCK_ARRAYS.items()
-                    )
-                    rows = np.repeat(np.arange(len(labels)), lengths)
-                    block = (labels, rows, columns.astype(np.intp), values.astype(float))
-                    yield set_no, measure(block, requests.value[set_no])
-
-    return _totals(measured())
+    return _totals(
+        (set_no, measure(pickle.loads(block), requests.value[set_no]))
+        for set_no, block in _payloads(batches)
+        if set_no in requests.value
+    )
 
 
 def merge_sums(batches: Batches) -> Batches:
     """Add up the results of several tasks."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return _totals((row["set_no"], np.frombuffer(row["sums"])) for row in rows)
+    return _totals((set_no, np.frombuffer(sums)) for set_no, sums in _payloads(batches))
 
 
 def _totals(addends: Iterator[tuple[int, np.ndarray]]) -> Batches:
     totals = {}
     for set_no, sums in addends:
         totals[set_no] = totals.get(set_no, 0.0) + sums
-    for set_no, total in totals.items():
-        yield pa.record_batch({"set_no": [set_no], "sums": [total.tobytes()]})
+    return (_payload(set_no, total.tobytes()) for set_no, total in totals.items())
+
+
+def _payload(set_no: int, payload: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"set_no": [set_no], "payload": [payload]})
+
+
+def _payloads(batches: Batches) -> Iterator[tuple[int, pa.Buffer]]:
+    for batch in batches:
+        for set_no, payload in zip(batch["set_no"], batch["payload"]):
+            yield set_no.as_py(), payload.as_buffer()

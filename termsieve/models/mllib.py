@@ -1,27 +1,28 @@
 """Classifiers trained by MLlib's own estimators on the selected features."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame
 
+from termsieve.models.blocks import count_shards
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.svm import SvmSetting
 from termsieve.models.training_sets import TrainingSet
-from termsieve.plans.scratch import cached
+from termsieve.plans.scratch import materialize
+
+# The JVM works through this many non-zeros in about the time that it takes to start a task.
+_MIN_ENTRIES = 250_000
 
 
-@contextmanager
-def labelled_vectors(train: DataFrame, training_set: TrainingSet) -> Iterator[DataFrame]:
-    """The cached ``(label, features)`` rows that any MLlib classifier takes."""
+def labelled_vectors(train: DataFrame, training_set: TrainingSet) -> DataFrame:
+    """The stored ``(label, features)`` rows that any MLlib classifier takes."""
     if not training_set.n_docs:
         raise ValueError("there are no labelled reviews to train on")
     labels = StringIndexerModel.from_labels(list(training_set.categories), "category", "label")
-    with cached(labels.transform(training_set.features.vectorize(train)).select("label", "features")) as rows:
-        yield rows
+    vectors = labels.transform(training_set.features.vectorize(train)).select("label", "features")
+    (n_partitions,) = count_shards(train.sparkSession, [training_set], _MIN_ENTRIES)
+    return materialize(vectors.repartition(n_partitions))
 
 
 def _classifier(training_set: TrainingSet, coefficients: np.ndarray, intercepts: np.ndarray) -> LinearClassifier:
@@ -35,8 +36,7 @@ def fit_logistic(
 ) -> LinearClassifier:
     """Multinomial logistic regression with an L2 penalty on standardized features."""
     estimator = LogisticRegression(family="multinomial", regParam=reg_param, maxIter=max_iter)
-    with labelled_vectors(train, training_set) as rows:
-        model = estimator.fit(rows)
+    model = estimator.fit(labelled_vectors(train, training_set))
     return _classifier(training_set, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
 
 
@@ -47,7 +47,6 @@ def fit_stock_svm(
     binary = LinearSVC(
         regParam=setting.reg_param, standardization=setting.standardization, maxIter=setting.max_iter
     )
-    with labelled_vectors(train, training_set) as rows:
-        models = OneVsRest(classifier=binary, parallelism=parallelism).fit(rows).models
+    models = OneVsRest(classifier=binary, parallelism=parallelism).fit(labelled_vectors(train, training_set)).models
     coefficients = np.array([model.coefficients.toArray() for model in models])
     return _classifier(training_set, coefficients, np.array([model.intercept for model in models]))

@@ -2,25 +2,23 @@
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from termsieve.functions.statistics import inverse_document_frequency
 from termsieve.functions.text import ANY_TERM, Tokenizer
 from termsieve.models.features import FeatureModel
-from termsieve.operators.corpus import is_rankable
+from termsieve.operators.corpus import collect_category_sizes, is_rankable
 from termsieve.operators.ranking import TOP_TERMS, TermRanking, count_terms, presence_counts
-from termsieve.operators.selection import BUDGET, NO_FOLD, leave_folds_out, score_features
-from termsieve.operators.vocabulary import VocabularyLimits, level_counts
+from termsieve.operators.selection import BUDGET, NO_FOLD, fit_features
+from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.plans.joins import broadcast_if_small
 from termsieve.plans.scratch import materialize
 
-# A linear model has a dense row of weights for each category, and is sent to every task.
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -31,14 +29,14 @@ class TrainingSet:
     """
 
     features: FeatureModel
-    category_sizes: dict[str, int]
+    category_sizes: Mapping[str, int]
     n_entries: int
     left_out: int = NO_FOLD
     n_targets: int | None = None
 
     @classmethod
     def of(
-        cls, tokenizer: Tokenizer, terms: Sequence[Row], sizes: dict[str, int], left_out: int = NO_FOLD
+        cls, tokenizer: Tokenizer, terms: Sequence[Row], sizes: Mapping[str, int], left_out: int = NO_FOLD
     ) -> "TrainingSet":
         return cls(FeatureModel.from_rows(tokenizer, terms), sizes, sum(row.doc_freq for row in terms), left_out)
 
@@ -56,19 +54,6 @@ class TrainingSet:
         return sum(self.category_sizes.values())
 
 
-def collect_category_sizes(counts: DataFrame, fit: Column, fits: Sequence[int]) -> dict[int, dict[str, int]]:
-    """Sum ``n_docs`` by category for each of the ``fits``, the values that ``fit`` takes."""
-    limit = MAX_CATEGORIES * len(fits)
-    totals = counts.groupBy(fit.alias("fit"), "category").agg(F.sum("n_docs"))
-    rows = totals.orderBy("category").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"a classifier takes at most {MAX_CATEGORIES:,} categories")
-    sizes = {number: {} for number in fits}
-    for number, category, n_docs in rows:
-        sizes[number][category] = n_docs
-    return sizes
-
-
 def select_training_sets(
     train: DataFrame,
     tokenizer: Tokenizer,
@@ -80,15 +65,9 @@ def select_training_sets(
 
     To leave out folds, ``train`` needs a ``fold`` column.
     """
-    if set(left_out) == {NO_FOLD}:
-        levels = materialize(level_counts(train, tokenizer, ["category"]))
-        features = score_features(levels, limits).withColumn("left_out", F.lit(NO_FOLD))
-        levels = levels.withColumn("left_out", F.lit(NO_FOLD))
-    else:
-        levels = leave_folds_out(materialize(level_counts(train, tokenizer, ["fold", "category"])), left_out)
-        features = score_features(levels, limits, ["left_out"])
-    sizes = collect_category_sizes(levels.where(F.col("term") == ANY_TERM), F.col("left_out"), left_out)
-    selected = features.where(F.col("selection_rank") <= max(budgets)).collect()
+    table, sizes = fit_features(train, tokenizer, limits, left_out)
+    needed = ["left_out", "selection_rank", "feature_index", "term", "doc_freq", "idf"]
+    selected = table.where(F.col("selection_rank") <= max(budgets)).select(*needed).collect()
     training_sets = {}
     for fold in left_out:
         ranked = sorted((row for row in selected if row.left_out == fold), key=lambda row: row.selection_rank)
@@ -107,7 +86,7 @@ def select_training_set(
 def dictionary_training_set(train: DataFrame, tokenizer: Tokenizer, k: int = TOP_TERMS) -> TrainingSet:
     """Take as features the dictionary of each category's ``k`` top terms."""
     counts = materialize(presence_counts(train.withColumn("rankable", is_rankable()), tokenizer, ["rankable"]))
-    sizes = collect_category_sizes(counts.where(F.col("term") == ANY_TERM), F.lit(NO_FOLD), [NO_FOLD])[NO_FOLD]
+    sizes = sum(collect_category_sizes(counts.where(F.col("term") == ANY_TERM), "rankable").values(), Counter())
     listed = TermRanking(counts.where("rankable")).top_terms(k).select("term")
     terms = count_terms(counts.join(broadcast_if_small(listed, len(sizes) * k), "term", "left_semi"))
     idf = inverse_document_frequency(F.col("term_docs"), F.lit(sum(sizes.values())))

@@ -1,5 +1,8 @@
 """Which reviews each job uses, and how they fall into categories and splits."""
 
+from collections import Counter, defaultdict
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,9 @@ from termsieve.functions.statistics import share
 from termsieve.plans.ordering import number_rows
 from termsieve.plans.scratch import materialize
 
+# Classifiers keep state for each category, and send it to every task.
+MAX_CATEGORY_ROWS = 100_000
+
 
 def is_rankable() -> Column:
     """Term ranking needs a category and skips empty texts. A null text counts, without terms."""
@@ -34,6 +40,17 @@ def count_categories(reviews: DataFrame) -> DataFrame:
     return numbered.select("category", F.col("category_no").cast("int"), *sizes.columns[1:])
 
 
+def collect_category_sizes(sizes: DataFrame, part: str) -> dict[Any, Counter]:
+    """Fetch ``(part, category, n_docs)`` rows, unless there are too many to be a classifier's labels."""
+    rows = sizes.select(part, "category", "n_docs").orderBy("category").take(MAX_CATEGORY_ROWS + 1)
+    if len(rows) > MAX_CATEGORY_ROWS:
+        raise ValueError(f"too many categories for a classifier: over {MAX_CATEGORY_ROWS:,}, counted by {part}")
+    parts = defaultdict(Counter)
+    for name, category, n_docs in rows:
+        parts[name][category] += n_docs
+    return parts
+
+
 def index_labels(reviews: DataFrame) -> DataFrame:
     """``(category, label, n_docs)``, the most frequent first, as ``StringIndexer`` numbers them."""
     sizes = reviews.groupBy("category").agg(F.count("*").alias("n_docs"))

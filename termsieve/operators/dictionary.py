@@ -1,12 +1,12 @@
 """The dictionary of all top terms, and the reports and summaries built around it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.functions.arrays import bind, term_frequencies
 from termsieve.functions.text import ANY_TERM, Tokenizer, fixed_decimals
 from termsieve.operators.corpus import is_rankable
 from termsieve.operators.ranking import TOP_TERMS, TermRanking
+from termsieve.operators.tokens import explode_frequencies
 from termsieve.plans.joins import broadcast_if_small
 from termsieve.plans.ordering import number_rows
 from termsieve.plans.scratch import materialize
@@ -67,15 +67,11 @@ def measure_coverage(reviews: DataFrame, tokenizer: Tokenizer, k: int = TOP_TERM
 
 def summarize_corpus(reviews: DataFrame, tokenizer: Tokenizer, k: int = TOP_TERMS) -> DataFrame:
     """One row with the exact sizes that a term ranking deals with, from one scan of the corpus."""
-
-    def with_marker(tokens: Column) -> Column:
-        # The marker's count says whether the review is without terms.
-        marker = F.struct(F.lit(ANY_TERM).alias("term"), (F.size(tokens) == 0).cast("int").alias("tf"))
-        return F.array_append(term_frequencies(tokens), marker)
-
+    tokenized = reviews.where(is_rankable()).withColumn("tokens", tokenizer.tokens())
+    # A review without terms holds ANY_TERM twice, so the surplus counts such reviews.
+    markers = F.array_repeat(F.lit(ANY_TERM), F.when(F.size("tokens") == 0, 2).otherwise(1))
     counts = materialize(
-        reviews.where(is_rankable())
-        .select("category", F.inline(bind(tokenizer.tokens(), with_marker)))
+        explode_frequencies(tokenized, F.concat("tokens", markers))
         .groupBy("category", "term")
         .agg(F.count("*").alias("n_docs"), F.sum("tf").alias("total"))
     )
@@ -84,7 +80,7 @@ def summarize_corpus(reviews: DataFrame, tokenizer: Tokenizer, k: int = TOP_TERM
     terms = counts.groupBy("term").agg(F.sum("total").alias("total"), F.count("*").alias("n_pairs"))
     return terms.agg(
         F.lit(ranking.n_docs).cast("bigint").alias("n_docs"),
-        F.zeroifnull(F.sum(F.when(~is_term, F.col("total")))).alias("n_docs_without_terms"),
+        F.zeroifnull(F.sum(F.when(~is_term, F.col("total") - ranking.n_docs))).alias("n_docs_without_terms"),
         F.lit(ranking.n_categories).cast("bigint").alias("n_categories"),
         F.lit(len(tokenizer.stopwords)).cast("bigint").alias("n_stopwords"),
         F.zeroifnull(F.sum(F.when(is_term, F.col("total")))).alias("n_tokens"),

@@ -46,13 +46,15 @@ def estimate_frequent_terms(reviews: DataFrame, tokenizer: Tokenizer, one_in: in
     group = F.spark_partition_id() % _MERGE_GROUPS
     sketch = (
         reviews.select(F.explode(tokenizer.words()).alias("term"))
-        .where(~tokenizer.is_stopword(F.col("term")))
+        .where(~tokenizer.is_stopword("term"))
         .withColumn("group", group)
         .groupBy("group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("term"), n_tracked).alias("sketch"),
             F.count("*").alias("n_tokens"),
         )
+        # An ungrouped aggregate would make a sketch of each empty partition, which Spark cannot merge.
+        .groupBy(F.lit(True).alias("everything"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked).alias("sketch"),
             F.sum("n_tokens").alias("total_tokens"),

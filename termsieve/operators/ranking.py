@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsieve.functions.statistics import PresenceTable
+from termsieve.functions.statistics import presence_cells, presence_chi2, presence_excess, presence_order_key
 from termsieve.functions.text import ANY_TERM, Tokenizer
 from termsieve.operators.corpus import is_rankable
 from termsieve.plans.joins import attach_totals, broadcast_if_small
@@ -38,7 +38,7 @@ def presence_counts(
     weight = F.lit(1) if weight is None else weight
     return (
         reviews.select(*keys, weight.alias("weight"), F.explode(terms).alias("term"))
-        .where(~tokenizer.is_stopword(F.col("term")))
+        .where(~tokenizer.is_stopword("term"))
         .groupBy(*keys, "term")
         .agg(F.sum("weight").alias("n_docs"))
     )
@@ -53,10 +53,6 @@ def count_terms(counts: DataFrame) -> DataFrame:
     )
 
 
-def _presence_table() -> PresenceTable:
-    return PresenceTable(*map(F.col, ("n_docs", "term_docs", "category_docs", "corpus_docs")))
-
-
 class TermRanking:
     """Scores and rankings over stored presence counts, which are read more than once.
 
@@ -86,9 +82,7 @@ class TermRanking:
 
     def scores(self) -> DataFrame:
         """The 2x2 table and score of each term in each category where it occurs."""
-        table = _presence_table()
-        cells = [cell.alias(name) for name, cell in table.cells().items()]
-        return self._margins().select(*self._keys, "term", *cells, table.chi2().alias("chi2"))
+        return self._margins().select(*self._keys, "term", *presence_cells(), presence_chi2().alias("chi2"))
 
     def top_terms(self, k: int = TOP_TERMS) -> DataFrame:
         """Each category's ``k`` best terms by score, then by code point.
@@ -104,7 +98,7 @@ class TermRanking:
         """
         if self.within:
             raise ValueError("a signed ranking takes one corpus at a time")
-        excess = _presence_table().excess()
+        excess = presence_excess()
         candidates = (
             self._margins()
             .unionByName(self._commonest_absent_terms(k))
@@ -116,10 +110,9 @@ class TermRanking:
 
     @staticmethod
     def _best(margins: DataFrame, groups: Sequence[str], k: int) -> DataFrame:
-        table = _presence_table()
-        keyed = margins.withColumn("key", table.order_key())
+        keyed = margins.withColumn("key", presence_order_key())
         order = [F.desc("key.whole"), F.desc("key.fraction"), "term"]
-        return top_per_group(keyed, groups, order, k, "term_rank").withColumn("chi2", table.chi2())
+        return top_per_group(keyed, groups, order, k, "term_rank").withColumn("chi2", presence_chi2())
 
     def _margins(self) -> DataFrame:
         """The pairs with all the totals that their 2x2 tables need."""

@@ -4,15 +4,19 @@ This is not the presence test of term ranking: it compares all categories at onc
 each distinct value of a feature, zero included, is a level of its own.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.functions.statistics import chi2_p_value, repeatable_sum
 from termsieve.functions.text import ANY_TERM, Tokenizer
+from termsieve.operators.corpus import collect_category_sizes
 from termsieve.operators.vocabulary import VocabularyLimits, build_vocabulary, level_counts
 from termsieve.plans.scratch import materialize
+from termsieve.sources.tables import small_table
 
 BUDGET = 2000
 BUDGETS = (BUDGET, 500)
@@ -21,72 +25,72 @@ BUDGETS = (BUDGET, 500)
 NO_FOLD = -1
 
 
-def score_features(
-    levels: DataFrame, limits: VocabularyLimits = VocabularyLimits(), by: Sequence[str] = ()
-) -> DataFrame:
-    """The vocabulary with ``statistic``, ``dof``, ``p_value`` and ``selection_rank`` added.
+class FeatureFits(NamedTuple):
+    """Tested vocabularies, and the category sizes behind them, for each fold that is ``left_out``.
 
-    ``levels`` are stored level counts by category. A budget of k selects the ranks 1 to k.
+    ``table`` has the columns of a vocabulary, and ``left_out``, ``statistic``, ``dof``,
+    ``p_value`` and ``selection_rank``. A budget of k selects the ranks 1 to k.
     """
-    vocabulary = build_vocabulary(levels, limits, by)
-    sizes = (
-        levels.where(F.col("term") == ANY_TERM)
-        .groupBy(*by, "category")
-        .agg(F.sum("n_docs").alias("category_docs"))
-    )
-    if by:
-        sizes = sizes.join(sizes.groupBy(*by).agg(F.count("*").alias("n_categories")), list(by))
-    else:
-        sizes = sizes.withColumn("n_categories", sizes.select(F.count("*")).scalar())
-    feature = [*by, "term"]
-    cells = (
-        levels.join(F.broadcast(vocabulary), feature)
-        .join(sizes, [*by, "category"])
-        .repartition(*feature)
-        .withColumns(
-            {
-                "cell_docs": F.sum("n_docs").over(Window.partitionBy(*feature, "category", "tf")),
-                "holding_docs": F.sum("n_docs").over(Window.partitionBy(*feature, "category")),
-                "level_docs": F.sum("n_docs").over(Window.partitionBy(*feature, "tf")),
-            }
-        )
-    )
 
-    # Pearson's sum equals the sum of observed * (observed / expected - 1), to which empty
-    # cells add nothing. The zero level mirrors the reviews that hold the term, scaled by
-    # their odds. So neither has to be written out.
-    corpus_docs, doc_freq = F.col("corpus_docs"), F.col("doc_freq")
-    prior = F.col("category_docs") / corpus_docs
-    own_level = F.col("cell_docs") / (F.col("level_docs") * prior) - 1
-    zero_level = (F.col("holding_docs") / (doc_freq * prior) - 1) * doc_freq / (corpus_docs - doc_freq)
-    # A term in every review has an IDF of 0, and thus a single level.
-    varies = doc_freq < corpus_docs
-    statistic = repeatable_sum(F.when(varies, F.col("n_docs") * (own_level + zero_level)))
-    dof = F.when(varies, F.size(F.collect_set("tf")) * (F.max("n_categories") - 1)).otherwise(0)
-    tests = cells.groupBy(*vocabulary.columns).agg(
-        F.greatest(statistic, F.lit(0.0)).alias("statistic"), dof.cast("int").alias("dof")
-    )
+    table: DataFrame
+    category_sizes: Mapping[int, Counter]
 
-    # MLlib computes 1 - cdf, which resolves nothing below 2^-53; such ties go by index.
-    order = Window.partitionBy(*by).orderBy(F.rint(F.col("p_value") * 2.0**53), "feature_index")
-    tests = tests.withColumn("p_value", chi2_p_value(F.col("statistic"), F.col("dof")))
-    return tests.withColumn("selection_rank", F.row_number().over(order))
 
+def fit_features(
+    reviews: DataFrame,
+    tokenizer: Tokenizer,
+    limits: VocabularyLimits = VocabularyLimits(),
+    left_out: Sequence[int] = (NO_FOLD,),
+) -> FeatureFits:
+    """Build and test a vocabulary for each fit. To leave out folds, reviews need a ``fold``.
 
-def fit_feature_table(
-    reviews: DataFrame, tokenizer: Tokenizer, limits: VocabularyLimits = VocabularyLimits()
-) -> DataFrame:
-    """:func:`score_features` for a labelled corpus, in one pass over its texts."""
-    return score_features(materialize(level_counts(reviews, tokenizer, ["category"])), limits)
+    Counts add up, so all fits share one pass over the texts without seeing their own fold.
+    """
+    if list(left_out) == [NO_FOLD]:
+        reviews = reviews.withColumn("fold", F.lit(0))
+    levels = materialize(level_counts(reviews, tokenizer, ["fold", "category"]))
+    by_fold = collect_category_sizes(levels.where(F.col("term") == ANY_TERM), "fold")
+    sizes = {fit: sum((own for fold, own in by_fold.items() if fold != fit), Counter()) for fit in left_out}
+
+    levels = levels.withColumn("left_out", F.explode(F.lit(list(left_out)))).where("left_out <> fold")
+    by = ["left_out"] if len(left_out) > 1 else []
+    levels = levels.join(F.broadcast(build_vocabulary(levels, limits, by)), [*by, "term"])
+    priors = small_table(
+        reviews.sparkSession,
+        ((fit, name, size / own.total(), len(own)) for fit, own in sizes.items() for name, size in own.items()),
+        "left_out int, category string, prior double, n_categories int",
+    )
+    tests = _pearson_tests(levels.join(F.broadcast(priors), ["left_out", "category"]))
+    # MLlib computes 1 - cdf, which resolves nothing below 2^-53; such ties go by index.
+    order = Window.partitionBy("left_out").orderBy(F.rint(F.col("p_value") * 2.0**53), "feature_index")
+    return FeatureFits(tests.withColumn("selection_rank", F.row_number().over(order)), sizes)
 
 
-def leave_folds_out(levels: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """Repeat counts that have a ``fold`` for each fit that may see them, named in ``left_out``.
+def _pearson_tests(levels: DataFrame) -> DataFrame:
+    """Test each feature without writing out its empty cells or its zero level.
 
-    Counts add up, so all fits of a cross-validation share one pass over the texts.
+    A level with r reviews adds sum(observed² / expected) - r to the statistic. The zero level
+    adds what all others would if they were pooled, times the odds of holding the term.
     """
-    fits = levels.withColumn("left_out", F.explode(F.lit(list(folds))))
-    return fits.where(F.col("left_out") != F.col("fold")).drop("fold")
+    feature = ["left_out", "feature_index", "term", "total_count", "doc_freq", "idf", "corpus_docs", "n_categories"]
+    level_docs = F.sum("observed")
+    deviation = repeatable_sum(F.expr("pow(observed, 2) / prior")) / level_docs - level_docs
+    # A term in every review has an IDF of 0, and thus a single level.
+    addend = F.expr("if(idf = 0, 0, deviation * if(level = 0, doc_freq / (corpus_docs - doc_freq), 1))")
+    return (
+        levels.repartition("left_out", "term")
+        .withColumn("level", F.expr("explode(array(tf, 0))"))
+        .groupBy(*feature, "level", "category", "prior")
+        .agg(F.sum("n_docs").alias("observed"))
+        .groupBy(*feature, "level")
+        .agg(deviation.alias("deviation"))
+        .groupBy(*feature)
+        .agg(
+            F.greatest(repeatable_sum(addend), F.lit(0.0)).alias("statistic"),
+            F.expr("int(if(idf = 0, 0, (count(*) - 1) * (n_categories - 1))) AS dof"),
+        )
+        .withColumn("p_value", chi2_p_value(F.col("statistic"), F.col("dof")))
+    )
 
 
 def select_features(feature_table: DataFrame, budgets: Sequence[int] = BUDGETS) -> DataFrame:
@@ -107,8 +111,7 @@ def selection_stability(
     limits: VocabularyLimits = VocabularyLimits(),
 ) -> DataFrame:
     """In how many of the fits that leave out one ``fold`` each term is known and selected."""
-    levels = materialize(level_counts(train, tokenizer, ["fold", "category"]))
-    fits = score_features(leave_folds_out(levels, range(n_folds)), limits, ["left_out"])
+    fits = fit_features(train, tokenizer, limits, range(n_folds)).table
     selected = [
         F.count_if(F.col("selection_rank") <= budget).cast("int").alias(f"n_selected_{budget}")
         for budget in budgets

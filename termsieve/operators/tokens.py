@@ -2,14 +2,31 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.functions.arrays import term_frequencies
 from termsieve.functions.text import Tokenizer
 from termsieve.sources.tables import small_table
 
 
+def explode_frequencies(reviews: DataFrame, tokens: Column) -> DataFrame:
+    """Give each review a row for each distinct ``term`` among its ``tokens``, with its count ``tf``.
+
+    Equal tokens are counted as runs in the sorted array, so nothing is shuffled.
+    """
+    return (
+        reviews.withColumn("ordered", F.sort_array(tokens))
+        .selectExpr(
+            "*", "filter(sequence(0, size(ordered)), i -> NOT get(ordered, i) <=> get(ordered, i - 1)) AS cuts"
+        )
+        # For an inner explode Spark would infer a filter, and compute the arrays again inside it.
+        .selectExpr("*", "posexplode_outer(cuts) AS (run, cut)")
+        .selectExpr("*", "get(ordered, cut) AS term", "get(cuts, run + 1) - cut AS tf")
+        .where("tf IS NOT NULL")
+        .drop("ordered", "cuts", "run", "cut")
+    )
+
+
 def compare_tokenizers(reviews: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFrame:
     """For each named tokenizer: its tokens, terms, terms of its own and reviews left empty.
 
@@ -43,9 +60,8 @@ def compare_tokenizers(reviews: DataFrame, tokenizers: Mapping[str, Tokenizer])
 
 def count_stopword_hits(reviews: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The occurrences, reviews and categories of each stop word; zeros if it never matches."""
-    hits = F.filter(tokenizer.words(), lambda word: tokenizer.is_stopword(word))
     by_category = (
-        reviews.select("category", F.inline(term_frequencies(hits)))
+        explode_frequencies(reviews, tokenizer.removed_words())
         .groupBy(F.col("term").alias("word"), "category")
         .agg(F.sum("tf").alias("n_occurrences"), F.count("*").alias("n_docs"))
     )

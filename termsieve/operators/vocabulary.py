@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsieve.functions.arrays import term_frequencies
 from termsieve.functions.statistics import inverse_document_frequency
 from termsieve.functions.text import ANY_TERM, Tokenizer
+from termsieve.operators.tokens import explode_frequencies
 from termsieve.plans.joins import MAX_BROADCAST_ROWS
 from termsieve.plans.ordering import top_per_group
 
@@ -35,9 +35,8 @@ def level_counts(reviews: DataFrame, tokenizer: Tokenizer, by: Sequence[str] = (
     The row for ``ANY_TERM`` counts all reviews. Vocabulary, IDF and feature selection
     all follow from this one pass over the texts.
     """
-    marker = F.struct(F.lit(ANY_TERM).alias("term"), F.lit(1).alias("tf"))
     return (
-        reviews.select(*by, F.inline(F.array_append(term_frequencies(tokenizer.tokens()), marker)))
+        explode_frequencies(reviews, F.array_append(tokenizer.tokens(), ANY_TERM))
         .groupBy(*by, "term", "tf")
         .agg(F.count("*").alias("n_docs"))
     )
@@ -76,7 +75,7 @@ def build_vocabulary(
 def weigh_terms(reviews: DataFrame, tokenizer: Tokenizer, vocabulary: DataFrame) -> DataFrame:
     """One row for each review and vocabulary term in it, with ``tf`` and ``tfidf``; no shuffle."""
     return (
-        reviews.select("*", F.inline(term_frequencies(tokenizer.tokens())))
+        explode_frequencies(reviews, tokenizer.tokens())
         .join(F.broadcast(vocabulary.select("feature_index", "term", "idf")), "term")
         .withColumn("tfidf", F.col("tf") * F.col("idf"))
     )

@@ -24,11 +24,13 @@ def attach_totals(
     key then holds at most ``1 / n_hot_keys`` of the grand total.
     """
     hot = totals.orderBy(F.desc(total), *keys).limit(n_hot_keys).withColumnRenamed(total, "hot_total")
-    salt = F.when(F.col("hot_total").isNull(), 0).otherwise(F.xxhash64(*rows.columns))
+    # The other rows cannot take a constant salt: Spark would fold it out of the join key.
+    plain = F.xxhash64(*keys)
+    salt = F.when(F.col("hot_total").isNull(), plain).otherwise(F.xxhash64(*rows.columns))
     return (
         rows.join(F.broadcast(hot), list(keys), "left")
         .withColumn("salt", salt)
-        .join(totals.withColumn("salt", F.lit(0).cast("bigint")), [*keys, "salt"], "left")
+        .join(totals.withColumn("salt", plain), [*keys, "salt"], "left")
         .withColumn(total, F.coalesce("hot_total", total))
         .drop("hot_total", "salt")
     )

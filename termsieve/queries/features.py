@@ -18,7 +18,7 @@ _SMALLEST_SHOWN_P_VALUE = 1e-9
 
 def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     reviews = inputs.labelled_reviews(spark, sf_dir)
-    return selection.fit_feature_table(reviews, inputs.tuned_tokenizer(spark, sf_dir))
+    return selection.fit_features(reviews, inputs.tuned_tokenizer(spark, sf_dir)).table
 
 
 def vocabulary_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def fast_feature_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vocabulary, IDF and selection of the fixed-parameter classifier, fitted on train."""
     train, _ = inputs.train_and_held_out(spark, sf_dir)
     selected = (F.col("selection_rank") <= selection.BUDGET).alias("selected")
-    return selection.fit_feature_table(train, Tokenizer.fast()).select("feature_index", "term", "idf", selected)
+    return selection.fit_features(train, Tokenizer.fast()).table.select("feature_index", "term", "idf", selected)
 
 
 def heldout_vocabulary_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

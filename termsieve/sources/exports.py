@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.functions.json_lines import declared_fields
+from termsieve.plans.ordering import number_rows
 from termsieve.sources.tables import spread
 
 # The column that each key of an export becomes.
@@ -23,6 +24,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(position.alias("position"), F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files at ``path`` as ``(line_id, line)``, counted from 0 in file order."""
+    return number_rows(read_lines(spark, path), ["position"], "line_id").select("line_id", "line")
+
+
 def write_lines(lines: DataFrame, path: str, order: str | None = None) -> None:
     """Write the ``line`` column to text files in a new folder, sorted across files if asked."""
     (lines.orderBy(order) if order else lines).select("line").write.text(path)

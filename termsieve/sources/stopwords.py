@@ -14,17 +14,20 @@ def read_stopword_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
+def _words(lines: DataFrame) -> DataFrame:
+    return lines.select(F.lower(strip_spaces(F.col("line"))).alias("word")).where(F.col("word") != "")
+
+
 def clean_stopwords(lines: DataFrame) -> DataFrame:
     """Strip and lowercase the lines, and drop the empty ones: ``(word, n_lines)``."""
-    words = lines.select(F.lower(strip_spaces(F.col("line"))).alias("word"))
-    return words.where(F.col("word") != "").groupBy("word").agg(F.count("*").alias("n_lines"))
+    return _words(lines).groupBy("word").agg(F.count("*").alias("n_lines"))
 
 
 def collect_stopwords(lines: DataFrame) -> frozenset[str]:
     """The words of a stop list, for a tokenizer. Refuses input that is too large to be one."""
-    rows = clean_stopwords(lines).select("word").orderBy("word").limit(MAX_STOPWORDS + 1).collect()
+    rows = _words(lines).take(MAX_STOPWORDS + 1)
     if len(rows) > MAX_STOPWORDS:
-        raise ValueError(f"the stop list has more than {MAX_STOPWORDS:,} words")
+        raise ValueError(f"the stop list has more than {MAX_STOPWORDS:,} entries")
     return frozenset(row.word for row in rows)
 
 

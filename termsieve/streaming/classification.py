@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from termsieve.models.classifier import LinearClassifier, ask_panels, one_row_per_answer
 from termsieve.models.features import CountedReviews
 from termsieve.models.online import OnlineSvm
-from termsieve.models.training_sets import TrainingSet, collect_category_sizes
-from termsieve.operators.corpus import is_labelled
+from termsieve.models.training_sets import TrainingSet
+from termsieve.operators.corpus import collect_category_sizes, is_labelled
 from termsieve.operators.evaluation import confusion_counts, overall_scores
 from termsieve.plans.scratch import materialize
 from termsieve.sources.outputs import OutputFolder
@@ -48,8 +48,9 @@ def refresh_model(feed: DataFrame, first_model: Callable[[], OnlineSvm], path: s
         rows = materialize(batch)
         weeks = sorted(rows.groupBy("week_start").agg(F.sum(F.size("counts.indices"))).collect())
         week_no = F.array_position(F.lit([week for week, _ in weeks]).cast("array<date>"), F.col("week_start"))
-        rows = rows.withColumns({"week_no": week_no - 1, "n_docs": F.lit(1)})
-        sizes = collect_category_sizes(rows, F.col("week_no"), range(len(weeks)))
+        rows = rows.withColumn("week_no", week_no - 1)
+        sizes = rows.groupBy("week_no", "category").agg(F.count("*").alias("n_docs"))
+        sizes = collect_category_sizes(sizes, "week_no")
 
         models = [OnlineSvm.from_dict(folder.notes["model"])]
         for number, (_, n_entries) in enumerate(weeks):
