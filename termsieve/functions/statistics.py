@@ -77,8 +77,12 @@ def share(part: Column, whole: Column) -> Column:
 
 
 def repeatable_sum(value: Column) -> Column:
-    """Sum doubles to 13 decimals with a result that does not depend on row order."""
-    return F.sum(value.cast("decimal(38, 13)")).cast("double")
+    """Sum doubles to 12 decimals with a result that does not depend on row order.
+
+    Whole parts and scaled fractions are added apart. Both are integers, whose sums are exact.
+    """
+    whole = F.rint(value)
+    return F.sum(whole) + F.sum(F.rint((value - whole) * 2.0**42)) / 2.0**42
 
 
 def inverse_document_frequency(doc_freq: Column, n_docs: Column) -> Column:

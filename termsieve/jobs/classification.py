@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from termsieve.models.training_sets import TrainingSet, select_training_set, sel
 from termsieve.models.tuning import GRID, SETTING_SCHEMA, best_setting, cross_validate, held_out_scores, mean_f1
 from termsieve.operators.selection import BUDGET, BUDGETS, NO_FOLD, fit_features, select_features
 from termsieve.operators.vocabulary import VocabularyLimits
+from termsieve.plans.concurrency import run_together
 from termsieve.plans.scratch import materialize
 from termsieve.sources.files import Files
 from termsieve.sources.stopwords import read_stopwords
@@ -118,12 +120,12 @@ def write_tuned_svm_report(
     whole = {budget: fits.pop((budget, NO_FOLD)) for budget in budgets}
     scores = cross_validate(train, fits, grid, scores_path)
 
-    summaries = []
-    for budget, training_set in whole.items():
+    def refit_and_test(budget: int) -> dict:
         cv_f1 = mean_f1(scores, budget, grid)
         best = best_setting(cv_f1)
-        classifier = fit_svm(train, training_set, best)
-        summaries.append(_summarize(held_out, training_set, classifier, budget, best, cv_f1[best]))
+        return _summarize(held_out, whole[budget], fit_svm(train, whole[budget], best), budget, best, cv_f1[best])
+
+    summaries = run_together(spark, [partial(refit_and_test, budget) for budget in budgets])
     main, *others = summaries
     for summary in others:
         summary["validation_f1"] = None

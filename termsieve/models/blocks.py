@@ -41,10 +41,7 @@ class Blocks:
             while max(n_shards) > FAN_IN:
                 n_shards = [math.ceil(count / FAN_IN) for count in n_shards]
                 sums = _gather(sums, n_shards).mapInArrow(kernels.merge_sums, kernels.PAYLOAD_SCHEMA)
-            totals = {}
-            for set_no, part in sums.collect():
-                totals[set_no] = totals.get(set_no, 0.0) + np.frombuffer(part)
-            return totals
+            return dict(kernels.read_sums(kernels.merge_sums(sums.toArrow().to_batches())))
         finally:
             shared.destroy()
 

@@ -175,7 +175,11 @@ def measure_blocks(measure: Callable, requests: Broadcast, batches: Batches) ->
 
 def merge_sums(batches: Batches) -> Batches:
     """Add up the results of several tasks."""
-    return _totals((set_no, np.frombuffer(sums)) for set_no, sums in _payloads(batches))
+    return _totals(read_sums(batches))
+
+
+def read_sums(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    return ((set_no, np.frombuffer(sums)) for set_no, sums in _payloads(batches))
 
 
 def _totals(addends: Iterator[tuple[int, np.ndarray]]) -> Batches:

@@ -12,12 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from termsieve.functions.text import Tokenizer
 from termsieve.models import kernels
 from termsieve.models.blocks import Blocks, cached_blocks
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.features import CountedReviews
 from termsieve.models.hinge import HingeSearch, Scaling
-from termsieve.models.training_sets import TrainingSet
+from termsieve.models.training_sets import TrainingSet, select_training_set
+from termsieve.operators.selection import BUDGET
+from termsieve.operators.vocabulary import VocabularyLimits
 
 # Training ends early once no category can gain more than this share of the largest gain made.
 TOLERANCE = 0.01
@@ -152,3 +155,14 @@ def fit_svms(
 def fit_svm(train: DataFrame, training_set: TrainingSet, setting: SvmSetting = SvmSetting()) -> TrainedSvm:
     """Train one classifier."""
     return fit_svms(train, [training_set], [setting])[setting][0]
+
+
+def fit_text_svm(
+    train: DataFrame,
+    tokenizer: Tokenizer,
+    setting: SvmSetting = SvmSetting(),
+    budget: int = BUDGET,
+    limits: VocabularyLimits = VocabularyLimits(),
+) -> TrainedSvm:
+    """All steps from labelled texts to a classifier: vocabulary, IDF, selection, unit length and SVM."""
+    return fit_svm(train, select_training_set(train, tokenizer, budget, limits), setting)

@@ -1,6 +1,6 @@
 """The dictionary of all top terms, and the reports and summaries built around it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import ANY_TERM, Tokenizer, fixed_decimals
@@ -10,6 +10,7 @@ from termsieve.operators.tokens import explode_frequencies
 from termsieve.plans.joins import broadcast_if_small
 from termsieve.plans.ordering import number_rows
 from termsieve.plans.scratch import materialize
+from termsieve.sources.tables import small_table
 
 # The last line of the text report holds the whole dictionary, so it has to fit in one row.
 MAX_REPORT_TERMS = 10_000_000
@@ -30,16 +31,23 @@ def report_lines(ranking: TermRanking, k: int = TOP_TERMS) -> DataFrame:
     """
     if ranking.n_categories * k > MAX_REPORT_TERMS:
         raise ValueError(f"{ranking.n_categories:,} categories do not fit a text report; use top_terms()")
-    top = materialize(ranking.top_terms(k))
-    entry = F.struct("term_rank", F.concat("term", F.lit(":"), fixed_decimals(F.col("chi2"), 6)).alias("text"))
-    lists = top.groupBy("category").agg(F.sort_array(F.collect_list(entry))["text"].alias("entries"))
-    categories = ranking.sizes.select("category").join(lists, "category", "left")
-    dictionary = top.agg(F.sort_array(F.collect_set("term")).alias("entries"))
-    lines = categories.unionByName(dictionary, allowMissingColumns=True)
-    return number_rows(lines, [F.asc_nulls_last("category")], "line_no", start=1).select(
-        F.col("line_no").cast("int"),
-        F.concat_ws(" ", "category", "entries").alias("line"),
-        F.zeroifnull(F.array_size("entries")).alias("n_terms"),
+    # Each top term is an entry in its category's line and in that of the null category.
+    scored = F.concat("term", F.lit(":"), fixed_decimals(F.col("chi2"), 6))
+    both = F.stack(F.lit(2), "category", "term_rank", scored, F.lit(None), F.lit(0), "term")
+    entries = ranking.top_terms(k).select(both.alias("category", "place", "entry"))
+    last_line = small_table(entries.sparkSession, [(None,)], "category string")
+    in_order = F.array_compact(F.sort_array(F.collect_set(F.struct("place", "entry")))["entry"])
+    return materialize(
+        ranking.sizes.select("category")
+        .union(last_line)
+        .unionByName(entries, allowMissingColumns=True)
+        .groupBy("category")
+        .agg(in_order.alias("entries"))
+        .select(
+            F.row_number().over(Window.orderBy(F.asc_nulls_last("category"))).alias("line_no"),
+            F.concat_ws(" ", "category", "entries").alias("line"),
+            F.size("entries").alias("n_terms"),
+        )
     )
 
 

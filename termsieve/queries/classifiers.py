@@ -4,6 +4,7 @@ Unless a query says otherwise, features and weights are fitted on the training s
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from termsieve.functions.text import Tokenizer
 from termsieve.jobs.scoring import score_lines, train_and_save
 from termsieve.models.comparison import compare_budgets, compare_classifiers
 from termsieve.models.mllib import fit_logistic
-from termsieve.models.svm import SvmSetting, fit_svm
+from termsieve.models.svm import SvmSetting, fit_svm, fit_text_svm
 from termsieve.models.training_sets import TrainingSet, dictionary_training_set, select_training_set
 from termsieve.operators.evaluation import confusion_counts, with_empty_cells, with_support
+from termsieve.plans.concurrency import run_together
 from termsieve.plans.scratch import new_folder
 from termsieve.queries import inputs
 from termsieve.sources.tables import read_table, small_table, spread
@@ -99,7 +101,7 @@ def dictionary_svm(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same SVM, trained to tell the language of the long documents."""
     train, held_out = inputs.BY_DOC_ID.divide(inputs.documents_by_language(spark, sf_dir).dropna())
-    svm = fit_svm(train, select_training_set(train, inputs.tuned_tokenizer(spark, sf_dir)))
+    svm = fit_text_svm(train, inputs.tuned_tokenizer(spark, sf_dir))
     return svm.predict(held_out).select(*_REVIEW, "prediction").withColumnRenamed("category", "lang")
 
 
@@ -119,9 +121,10 @@ def feature_budget_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 def classifier_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Held-out scores of the SVM under both tokenizers and of logistic regression, against a baseline."""
     train, held_out, training_set = _prepare(spark, sf_dir)
-    classifiers = {
-        "svm": fit_svm(train, training_set),
-        "svm_fast": fit_svm(train, select_training_set(train, Tokenizer.fast())),
-        "logistic": fit_logistic(train, training_set),
+    fits = {
+        "svm": partial(fit_svm, train, training_set),
+        "svm_fast": partial(fit_text_svm, train, Tokenizer.fast()),
+        "logistic": partial(fit_logistic, train, training_set),
     }
+    classifiers = dict(zip(fits, run_together(spark, fits.values())))
     return compare_classifiers(held_out, classifiers, baseline=training_set.categories[0])

@@ -1,14 +1,16 @@
 """Bringing the stored corpus, its counts and its classifier up to date with the feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.models.classifier import ask_all
-from termsieve.models.svm import fit_svm
-from termsieve.models.training_sets import select_training_set
+from termsieve.models.svm import fit_text_svm
 from termsieve.operators.corpus import is_labelled
 from termsieve.operators.ranking import TermRanking
 from termsieve.operators.updates import ReviewTable, TermCountTable, apply_feed
+from termsieve.plans.concurrency import run_together
 from termsieve.plans.scratch import materialize, new_folder
 from termsieve.queries import inputs, sql
 from termsieve.sources.tables import read_table
@@ -49,7 +51,7 @@ def retrain_after_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     merged = apply_feed(inputs.reviews(spark, sf_dir), read_table(spark, sf_dir, "review_feed"))
     old_train, _ = inputs.train_and_held_out(spark, sf_dir)
     new_train, held_out = inputs.BY_DOC_ID.divide(merged.where(is_labelled()))
-    svms = [fit_svm(train, select_training_set(train, tokenizer)) for train in (old_train, new_train)]
+    svms = run_together(spark, [partial(fit_text_svm, train, tokenizer) for train in (old_train, new_train)])
     predictions = F.col("answers")["prediction"]
     return ask_all(held_out, svms).select(
         "doc_id", "split", "category", predictions[0].alias("old_prediction"), predictions[1].alias("new_prediction")

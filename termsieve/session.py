@@ -1,13 +1,17 @@
 """A Spark session for the command line. The master and the resources are left to ``spark-submit``."""
 
+import socket
+
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training starts many short Python tasks, and each would otherwise wait on a TCP handshake.
+    "spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower(),
+}
+
 
 def get_session(name: str = "termsieve") -> SparkSession:
-    """The running session, or a new one that compresses checkpoints and cleans up its own."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.checkpoint.compress", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """The running session, or a new one with the settings that suit these jobs."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
