@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from termsieve.functions.json_lines import is_blank
 from termsieve.functions.text import abbreviate
 from termsieve.operators.corpus import is_labelled
-from termsieve.operators.lines import PRESENT, diagnose_lines, profile_fields
-from termsieve.plans.ordering import top_per_group
+from termsieve.operators.lines import PRESENT, count_field_kinds, diagnose_lines, infer_types
 from termsieve.plans.scratch import materialize
 from termsieve.sources.exports import parse_lines, read_lines, read_reviews
+from termsieve.sources.files import Files
 from termsieve.sources.outputs import OutputFolder
-from termsieve.sources.tables import spread
+from termsieve.sources.tables import small_table, spread
 
 
 @dataclass(frozen=True)
@@ -27,11 +27,22 @@ class ExportCheck:
 
 def check_export(spark: SparkSession, input_path: str, n_rows: int = 5, width: int = 80) -> ExportCheck:
     """Look an export over. Every line that is not blank is a record, if only one of nulls."""
-    records = read_lines(spark, input_path).where(~is_blank(F.col("line")))
-    first = parse_lines(top_per_group(records, [], ["position"], n_rows, "row_no"))
+
+    def records(path: str) -> DataFrame:
+        return read_lines(spark, path).where(~is_blank(F.col("line")))
+
+    everything = records(input_path)
+    kinds = materialize(count_field_kinds(spread(everything.select("line"))))
+    total = sum(row["count"] for row in kinds.where(F.col("field_name").isNull()).collect())
+
+    # The first file nearly always holds the first records, which spares a second scan.
+    for source in (*map(records, Files(spark).first_inputs(everything, 1)), everything):
+        first = source.orderBy("position").take(n_rows)
+        if len(first) == min(n_rows, total):
+            break
+    numbered = small_table(spark, enumerate((row.line for row in first), start=1), "row_no int, line string")
     shown = [abbreviate(F.col(name), width).alias(name) for name in ("review_text", "category")]
-    fields = profile_fields(spread(records.select("line")))
-    return ExportCheck(fields, first.select("row_no", *shown), records.count())
+    return ExportCheck(infer_types(kinds), parse_lines(numbered).select("row_no", *shown), total)
 
 
 def audit_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:

@@ -24,7 +24,8 @@ _ANSWERS = "array<struct<prediction string, margin double, probability double, n
 class LinearClassifier:
     """Predicts the category with the largest margin; ties go to the earlier category.
 
-    ``weights`` has a row for each category, which ends with its intercept.
+    ``weights`` has a row for each category, which ends with its intercept. A classifier
+    that was trained on no reviews has no categories, and predicts null.
     """
 
     features: FeatureModel

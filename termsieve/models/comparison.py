@@ -37,7 +37,7 @@ def compare_budgets(
 
 
 def compare_classifiers(
-    held_out: DataFrame, classifiers: Mapping[str, LinearClassifier], baseline: str
+    held_out: DataFrame, classifiers: Mapping[str, LinearClassifier], baseline: str | None
 ) -> DataFrame:
     """Each model's accuracy and weighted F1 per ``split``, beside those of always answering ``baseline``."""
     by_tokenizer = {}

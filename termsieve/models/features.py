@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import Tokenizer
@@ -16,15 +16,15 @@ from termsieve.sources.files import Files
 from termsieve.sources.tables import small_table
 
 
-def _count_vectors(reviews: DataFrame, tokenizer: Tokenizer, terms: Sequence[str]) -> DataFrame:
-    """Add the MLlib vector ``counts``. No fitted term is a stop word, so none need be removed."""
+def _count_vectors(reviews: DataFrame, words: Column, terms: Sequence[str]) -> DataFrame:
+    """Add the MLlib vector ``counts``. No fitted term is a stop word, so ``words`` may include those."""
     # This is ``from_vocabulary`` with the terms sent to the JVM as one string, not one call each.
     # No terms at all become the empty term, which matches no token.
     jvm = reviews.sparkSession.sparkContext._jvm
     vocabulary = getattr(jvm, "java.util.regex.Pattern").compile("\n").split("\n".join(terms))
     model = getattr(jvm, "org.apache.spark.ml.feature.CountVectorizerModel")(vocabulary)
     vectorizer = CountVectorizerModel(model).setInputCol("words").setOutputCol("counts")
-    return vectorizer.transform(reviews.withColumn("words", tokenizer.words())).drop("words")
+    return vectorizer.transform(reviews.withColumn("words", words)).drop("words")
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class FeatureModel:
         idf = Vectors.dense(self.idf or [0.0])
         weigh = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="weighted")
         normalize = Normalizer(p=2.0, inputCol="weighted", outputCol="features")
-        counted = _count_vectors(reviews, self.tokenizer, self.terms)
+        counted = _count_vectors(reviews, self.tokenizer.words(), self.terms)
         return normalize.transform(weigh.transform(counted)).drop("counts", "weighted")
 
     def unit_values(self, reviews: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ class FeatureModel:
 
     def count_known_tokens(self, reviews: DataFrame) -> DataFrame:
         """Add ``n_tokens`` and ``n_known_tokens``, those among them that are fitted terms."""
-        counted = CountedReviews.of(reviews, [self]).rows
-        known = F.aggregate("counts.values", F.lit(0.0), lambda total, count: total + count)
-        sizes = {"n_tokens": F.size(self.tokenizer.tokens()), "n_known_tokens": known.cast("int")}
-        return counted.withColumns(sizes).drop("counts")
+        counted = _count_vectors(reviews.withColumn("tokens", self.tokenizer.tokens()), F.col("tokens"), self.terms)
+        known = F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda total, count: total + count)
+        sizes = {"n_tokens": F.size("tokens"), "n_known_tokens": known.cast("int")}
+        return counted.withColumns(sizes).drop("tokens", "counts")
 
     @classmethod
     def from_dict(cls, saved: dict) -> "FeatureModel":
@@ -113,7 +113,7 @@ class CountedReviews:
         if len(tokenizers) != 1:
             raise ValueError("the models must share one tokenizer")
         terms = tuple(sorted({term for model in models for term in model.terms}))
-        vectors = _count_vectors(reviews, tokenizers.pop(), terms)
+        vectors = _count_vectors(reviews, tokenizers.pop().words(), terms)
         return cls(vectors.withColumn("counts", F.unwrap_udt("counts")), terms)
 
     def weighting(self, model: FeatureModel) -> tuple[np.ndarray, np.ndarray]:

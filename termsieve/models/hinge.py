@@ -24,7 +24,7 @@ class Scaling:
 
     def __init__(self, n_docs: int, moments: np.ndarray):
         sums, squares = moments.reshape(2, -1)
-        self.mean = sums / n_docs
+        self.mean = sums / max(n_docs, 1)
         variance = np.maximum(squares - sums * self.mean, 0) / max(n_docs - 1, 1)
         self.factor = np.divide(1, np.sqrt(variance), out=np.zeros_like(variance), where=variance > 0)
 

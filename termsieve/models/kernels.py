@@ -79,11 +79,13 @@ def answers(
     counts: pa.StructArray, weighting: Weighting, categories: Sequence[str], weights: np.ndarray
 ) -> pa.StructArray:
     """A linear model's answer for each row. The last column of ``weights`` is the intercept."""
+    if not categories:
+        categories, weights = [None], np.zeros((1, 1))
     rows, columns, values = unit_entries(counts, weighting)
     margins = np.stack([np.bincount(rows, own[columns] * values, len(counts)) + own[-1] for own in weights], 1)
     largest = margins.max(axis=1)
     fields = {
-        "prediction": pa.array(categories).take(margins.argmax(axis=1)),
+        "prediction": pa.array(categories, pa.string()).take(margins.argmax(axis=1)),
         "margin": largest,
         "probability": 1 / np.exp(margins - largest[:, None]).sum(axis=1),
         "n_terms": np.bincount(rows, minlength=len(counts)),

@@ -17,8 +17,6 @@ _MIN_ENTRIES = 250_000
 
 def labelled_vectors(train: DataFrame, training_set: TrainingSet) -> DataFrame:
     """The stored ``(label, features)`` rows that any MLlib classifier takes."""
-    if not training_set.n_docs:
-        raise ValueError("there are no labelled reviews to train on")
     labels = StringIndexerModel.from_labels(list(training_set.categories), "category", "label")
     vectors = labels.transform(training_set.features.vectorize(train)).select("label", "features")
     (n_partitions,) = count_shards(train.sparkSession, [training_set], _MIN_ENTRIES)
@@ -27,14 +25,21 @@ def labelled_vectors(train: DataFrame, training_set: TrainingSet) -> DataFrame:
 
 def _classifier(training_set: TrainingSet, coefficients: np.ndarray, intercepts: np.ndarray) -> LinearClassifier:
     weights = np.column_stack([coefficients[:, : len(training_set.features.terms)], intercepts])
-    # With a single category, MLlib's intercept is infinite.
-    return LinearClassifier(training_set.features, training_set.categories, np.nan_to_num(weights, posinf=0.0))
+    return LinearClassifier(training_set.features, training_set.categories, weights)
+
+
+def _foregone(training_set: TrainingSet) -> LinearClassifier:
+    """With fewer than two categories there is nothing to learn, and MLlib's weights would not be finite."""
+    n_categories = len(training_set.categories)
+    return _classifier(training_set, np.zeros((n_categories, len(training_set.features.terms))), np.ones(n_categories))
 
 
 def fit_logistic(
     train: DataFrame, training_set: TrainingSet, reg_param: float = 0.01, max_iter: int = 100
 ) -> LinearClassifier:
     """Multinomial logistic regression with an L2 penalty on standardized features."""
+    if len(training_set.categories) < 2:
+        return _foregone(training_set)
     estimator = LogisticRegression(family="multinomial", regParam=reg_param, maxIter=max_iter)
     model = estimator.fit(labelled_vectors(train, training_set))
     return _classifier(training_set, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
@@ -44,6 +49,8 @@ def fit_stock_svm(
     train: DataFrame, training_set: TrainingSet, setting: SvmSetting = SvmSetting(), parallelism: int = 4
 ) -> LinearClassifier:
     """The model of :func:`~termsieve.models.svm.fit_svm`, trained one category at a time."""
+    if len(training_set.categories) < 2:
+        return _foregone(training_set)
     binary = LinearSVC(
         regParam=setting.reg_param, standardization=setting.standardization, maxIter=setting.max_iter
     )

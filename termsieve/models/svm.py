@@ -26,7 +26,7 @@ from termsieve.operators.vocabulary import VocabularyLimits
 TOLERANCE = 0.01
 
 # The weights in training are broadcast at every step. More are trained in several turns.
-MAX_WEIGHTS = 10_000_000
+MAX_WEIGHTS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -95,14 +95,13 @@ def train_svms(
     tolerance: float = TOLERANCE,
 ) -> Iterator[dict[SvmSetting, list[TrainedSvm]]]:
     """Yield settings as they finish, each with one classifier for every training set."""
-    if not all(training_set.n_docs for training_set in training_sets):
-        raise ValueError("there are no labelled reviews to train on")
     n_weights = sum(len(own.targets) * (len(own.features.terms) + 1) for own in training_sets)
     penalties = list(dict.fromkeys(setting.penalty for setting in settings))
-    at_once = max(MAX_WEIGHTS // n_weights, 1)
+    at_once = max(MAX_WEIGHTS // max(n_weights, 1), 1)
     with cached_blocks(counted, training_sets) as blocks:
         widths = {set_no: len(own.features.terms) for set_no, own in enumerate(training_sets)}
-        moments = blocks.add_up(kernels.moments, widths)
+        moments = {set_no: np.zeros(2 * width) for set_no, width in widths.items()}
+        moments |= blocks.add_up(kernels.moments, widths)
         for start in range(0, len(penalties), at_once):
             fits = {
                 penalty: [_OneVsRest(own, moments[set_no], penalty) for set_no, own in enumerate(training_sets)]

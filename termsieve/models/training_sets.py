@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,11 @@ from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.plans.joins import broadcast_if_small
 from termsieve.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# A classifier is sent whole to every task that scores with it.
+MAX_MODEL_WEIGHTS = 20_000_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -34,6 +40,12 @@ class TrainingSet:
     left_out: int = NO_FOLD
     n_targets: int | None = None
 
+    def __post_init__(self) -> None:
+        if len(self.category_sizes) * len(self.features.terms) > MAX_MODEL_WEIGHTS:
+            raise ValueError(f"categories times features must not exceed {MAX_MODEL_WEIGHTS:,}")
+        if not self.category_sizes:
+            log.warning("there are no labelled reviews to train on")
+
     @classmethod
     def of(
         cls, tokenizer: Tokenizer, terms: Sequence[Row], sizes: Mapping[str, int], left_out: int = NO_FOLD

@@ -10,10 +10,21 @@ from termsieve.sources.exports import parse_lines
 PRESENT = "present"
 
 
+def count_field_kinds(lines: DataFrame) -> DataFrame:
+    """``(field_name, kind, count)`` for the top-level values. The row with a null name counts all lines."""
+    entries = F.map_entries(F.coalesce(all_fields(F.col("line")), F.create_map()))
+    fields = lines.select(F.inline(F.concat(entries, F.array(F.lit(None)))).alias("field_name", "value"))
+    return fields.groupBy("field_name", value_kind(F.col("value")).alias("kind")).count()
+
+
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Every top-level key with its inferred type, and how often it is present and null."""
-    fields = lines.select(F.explode(all_fields(F.col("line"))).alias("field_name", "value"))
-    by_kind = fields.groupBy("field_name", value_kind(F.col("value")).alias("kind")).count()
+    return infer_types(count_field_kinds(lines))
+
+
+def infer_types(field_kinds: DataFrame) -> DataFrame:
+    """Merge each field's kinds into one type: whole numbers widen to double, any other mix to string."""
+    by_kind = field_kinds.where(F.col("field_name").isNotNull())
     is_null = F.col("kind") == "null"
     kinds = F.sort_array(F.collect_list(F.when(~is_null, F.col("kind"))))
     data_type = (

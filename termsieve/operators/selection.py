@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsieve.functions.statistics import chi2_p_value, repeatable_sum
@@ -53,43 +53,55 @@ def fit_features(
     sizes = {fit: sum((own for fold, own in by_fold.items() if fold != fit), Counter()) for fit in left_out}
 
     levels = levels.withColumn("left_out", F.explode(F.lit(list(left_out)))).where("left_out <> fold")
-    by = ["left_out"] if len(left_out) > 1 else []
-    levels = levels.join(F.broadcast(build_vocabulary(levels, limits, by)), [*by, "term"])
-    priors = small_table(
-        reviews.sparkSession,
-        ((fit, name, size / own.total(), len(own)) for fit, own in sizes.items() for name, size in own.items()),
-        "left_out int, category string, prior double, n_categories int",
-    )
-    tests = _pearson_tests(levels.join(F.broadcast(priors), ["left_out", "category"]))
+    if len(left_out) > 1:
+        vocabulary = build_vocabulary(levels, limits, ["left_out"])
+    else:
+        vocabulary = build_vocabulary(levels, limits).withColumn("left_out", F.lit(left_out[0]))
+    vocabulary = F.broadcast(materialize(vocabulary))
+    priors = _priors(reviews.sparkSession, sizes)
+    cells = levels.join(vocabulary, ["left_out", "term"]).join(priors, ["left_out", "category"])
+    tests = _pearson_tests(cells).join(vocabulary, ["left_out", "feature_index"])
     # MLlib computes 1 - cdf, which resolves nothing below 2^-53; such ties go by index.
     order = Window.partitionBy("left_out").orderBy(F.rint(F.col("p_value") * 2.0**53), "feature_index")
     return FeatureFits(tests.withColumn("selection_rank", F.row_number().over(order)), sizes)
 
 
-def _pearson_tests(levels: DataFrame) -> DataFrame:
+def _priors(spark: SparkSession, sizes: Mapping[int, Counter]) -> DataFrame:
+    """Each category's share of the reviews in each fit."""
+    rows = []
+    for fit, own in sizes.items():
+        n_docs = own.total()
+        rows += [(fit, name, label, size / n_docs, len(own)) for label, (name, size) in enumerate(own.items())]
+    schema = "left_out int, category string, label int, prior double, n_categories int"
+    return F.broadcast(small_table(spark, rows, schema))
+
+
+def _pearson_tests(cells: DataFrame) -> DataFrame:
     """Test each feature without writing out its empty cells or its zero level.
 
     A level with r reviews adds sum(observed² / expected) - r to the statistic. The zero level
     adds what all others would if they were pooled, times the odds of holding the term.
     """
-    feature = ["left_out", "feature_index", "term", "total_count", "doc_freq", "idf", "corpus_docs", "n_categories"]
+    feature = ["left_out", "feature_index", "odds", "n_categories"]
     level_docs = F.sum("observed")
     deviation = repeatable_sum(F.expr("pow(observed, 2) / prior")) / level_docs - level_docs
-    # A term in every review has an IDF of 0, and thus a single level.
-    addend = F.expr("if(idf = 0, 0, deviation * if(level = 0, doc_freq / (corpus_docs - doc_freq), 1))")
+    # The odds are null for a term in every review. Its IDF is 0, so it has a single level.
+    addend = F.expr("if(odds IS NULL, 0, deviation * if(level = 0, odds, 1))")
     return (
-        levels.repartition("left_out", "term")
+        cells.withColumn("odds", F.expr("try_divide(doc_freq, corpus_docs - doc_freq)"))
+        .repartition("left_out", "feature_index")
         .withColumn("level", F.expr("explode(array(tf, 0))"))
-        .groupBy(*feature, "level", "category", "prior")
+        .groupBy(*feature, "level", "label", "prior")
         .agg(F.sum("n_docs").alias("observed"))
         .groupBy(*feature, "level")
         .agg(deviation.alias("deviation"))
         .groupBy(*feature)
         .agg(
             F.greatest(repeatable_sum(addend), F.lit(0.0)).alias("statistic"),
-            F.expr("int(if(idf = 0, 0, (count(*) - 1) * (n_categories - 1))) AS dof"),
+            F.expr("int(if(odds IS NULL, 0, (count(*) - 1) * (n_categories - 1))) AS dof"),
         )
         .withColumn("p_value", chi2_p_value(F.col("statistic"), F.col("dof")))
+        .drop("odds", "n_categories")
     )
 
 

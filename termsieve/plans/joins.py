@@ -19,11 +19,12 @@ def attach_totals(
 ) -> DataFrame:
     """Give each row the ``total`` of its key, when both sides are large and keys are skewed.
 
-    A key's total must be at least its number of rows. The largest totals are broadcast,
-    and their rows are salted so that they pass the shuffle join evenly spread. Any other
-    key then holds at most ``1 / n_hot_keys`` of the grand total.
+    A key's total must be at least its number of rows. A key is hot if it has over
+    ``1 / n_hot_keys`` of the grand total, so there are fewer than ``n_hot_keys`` of them. Their
+    totals are broadcast, and their rows are salted to pass the shuffle join evenly spread.
     """
-    hot = totals.orderBy(F.desc(total), *keys).limit(n_hot_keys).withColumnRenamed(total, "hot_total")
+    threshold = totals.select(F.sum(total) / n_hot_keys).scalar()
+    hot = totals.where(F.col(total) > threshold).withColumnRenamed(total, "hot_total")
     # The other rows cannot take a constant salt: Spark would fold it out of the join key.
     plain = F.xxhash64(*keys)
     salt = F.when(F.col("hot_total").isNull(), plain).otherwise(F.xxhash64(*rows.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termsieve.plans.scratch import materialize
 
 _SALTS = 256
+_MAX_MERGED_ROWS = 5_000_000
 
 # monotonically_increasing_id holds the row's position in this many low bits, and
 # the number of its partition above them.
@@ -28,9 +29,13 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
+    settings = frame.sparkSession.conf
     if not groups:
+        # One task merges the first k rows of every partition, so there must not be too many.
+        if k * int(settings.get("spark.sql.shuffle.partitions")) > _MAX_MERGED_ROWS:
+            frame = frame.repartition(_SALTS)
         return first_rows(frame.orderBy(*order).limit(k))
-    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         frame = first_rows(frame, *groups, F.pmod(F.hash(*frame.columns), F.lit(_SALTS)))
     return first_rows(frame, *groups)
 

@@ -127,4 +127,4 @@ def classifier_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
         "logistic": partial(fit_logistic, train, training_set),
     }
     classifiers = dict(zip(fits, run_together(spark, fits.values())))
-    return compare_classifiers(held_out, classifiers, baseline=training_set.categories[0])
+    return compare_classifiers(held_out, classifiers, baseline=next(iter(training_set.categories), None))

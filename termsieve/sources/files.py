@@ -1,8 +1,10 @@
 """Single files on any Hadoop file system, written so that readers never see half of one."""
 
+import heapq
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +26,15 @@ class Files:
         system = location.getFileSystem(self._configuration)
         return system, system.makeQualified(location)
 
-    def size(self, uri: str) -> int:
-        """The length in bytes of a file that ``DataFrame.inputFiles`` names."""
-        location = self._path(self._context._jvm.java.net.URI(uri))
-        return location.getFileSystem(self._configuration).getFileStatus(location).getLen()
+    def first_inputs(self, scan: DataFrame, count: int) -> list[str]:
+        """The first few files, by name, that a frame reads; ``inputFiles`` makes a JVM call for every one."""
+        jvm = self._context._jvm
+        uris = getattr(jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles()).splitlines()
+        return [unquote(uri) for uri in heapq.nsmallest(count, uris)]
+
+    def size(self, path: str) -> int:
+        system, location = self._open(path)
+        return system.getFileStatus(location).getLen()
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The path of the file in ``folder`` that matches a glob and sorts last, if any."""

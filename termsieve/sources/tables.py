@@ -23,6 +23,7 @@ SCHEMAS = {
 }
 
 _SPLIT_BYTES = 128 * 2**20
+_MANY_FILES = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,7 +35,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     """Read the files of a table as they appear, about ``batch_bytes`` at a time."""
     # A stream needs a folder or a glob, and a table may be a single file.
     glob = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(glob)
+    # By default Spark skips a file whose modification time is a week behind the newest.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(glob)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -44,8 +47,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     spark = scan.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
-    paths = scan.inputFiles()
-    if len(paths) >= n_cores or sum(map(Files(spark).size, paths)) >= n_cores * _SPLIT_BYTES:
+    files = Files(spark)
+    paths = files.first_inputs(scan, min(n_cores, _MANY_FILES))
+    if len(paths) == min(n_cores, _MANY_FILES) or sum(map(files.size, paths)) >= n_cores * _SPLIT_BYTES:
         return scan
     return scan.repartition(n_cores)
 

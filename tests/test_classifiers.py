@@ -115,9 +115,11 @@ def test_degenerate_corpora_predict_the_largest_category(spark, fit, reviews):
 
 
 @pytest.mark.parametrize("fit", [fit_svm, fit_logistic])
-def test_training_on_nothing_is_an_error(spark, fit):
-    with pytest.raises(ValueError, match="no labelled reviews"):
-        fit(corpus(spark, []), select_training_set(corpus(spark, []), TOKENIZER))
+def test_training_on_nothing_warns_and_predicts_null(spark, fit, caplog):
+    model = fit(corpus(spark, []), select_training_set(corpus(spark, []), TOKENIZER))
+    assert "no labelled reviews" in caplog.text
+    assert model.weight_table(spark).count() == 0
+    assert [row.prediction for row in model.predict(corpus(spark, [("a", "text")])).collect()] == [None]
 
 
 def test_online_learning_follows_a_renamed_category(spark, training_set, svms):
