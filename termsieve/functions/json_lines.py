@@ -5,17 +5,22 @@ two records glued together and silently lose the second. Here each line is parse
 as the first element of ``[<line>,null]``, which fails if anything trails it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+# The kind of JSON value that each SQL type stands for, by the first three letters of its name.
+_KINDS = {
+    "STR": "string",
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "struct",
+    "VOI": "null",
+}
 
 
 def _enclosed(line: Column) -> Column:
@@ -23,7 +28,8 @@ def _enclosed(line: Column) -> Column:
 
 
 def _only_value(parsed: Column) -> Column:
-    return _bind(parsed, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+    # Passed through a lambda, the line is parsed once although the result is used twice.
+    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, F.get(values, 0)))[0]
 
 
 def is_blank(line: Column) -> Column:
@@ -47,14 +53,5 @@ def all_fields(line: Column) -> Column:
 
 def value_kind(value: Column) -> Column:
     """The kind of a variant: null, string, bigint, double, boolean, array or struct."""
-
-    def name(sql_type: Column) -> Column:
-        return (
-            F.when(sql_type.isin("STRING", "BIGINT", "BOOLEAN"), F.lower(sql_type))
-            .when(sql_type == "VOID", "null")
-            .when(sql_type.startswith("ARRAY"), "array")
-            .when(sql_type.startswith("OBJECT"), "struct")
-            .when(sql_type.isNotNull(), "double")
-        )
-
-    return _bind(F.schema_of_variant(value), name)
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return kinds[F.substring(F.schema_of_variant(value), 1, 3)]

@@ -11,7 +11,7 @@ from termsieve.functions.text import ANY_TERM, Tokenizer
 from termsieve.operators.corpus import is_rankable
 from termsieve.operators.dictionary import report_lines
 from termsieve.operators.ranking import TOP_TERMS, TermRanking, presence_counts
-from termsieve.plans.scratch import materialize
+from termsieve.plans.scratch import store
 from termsieve.sources.exports import read_reviews
 from termsieve.sources.files import Files
 from termsieve.sources.stopwords import read_stopwords
@@ -69,7 +69,7 @@ def write_term_report(
     # Flawed lines ride along without their text, so that one scan counts them too.
     text = F.when(is_rankable(), F.col("review_text")).alias("review_text")
     reviews = records.where(is_rankable() | flaw.isNotNull()).select(flaw.alias("flaw"), "category", text)
-    counts = materialize(presence_counts(reviews, tokenizer, ["flaw"]))
+    counts = store(presence_counts(reviews, tokenizer, ["flaw"]))
 
     flawed = counts.where(F.col("flaw").isNotNull() & (F.col("term") == ANY_TERM))
     flawed_lines = dict.fromkeys(FLAWS, 0) | dict(flawed.select("flaw", "n_docs").collect())

@@ -30,9 +30,22 @@ class Blocks:
     """The packed vectors of several training sets, which are known by their position."""
 
     rows: DataFrame
+    training_sets: Sequence[TrainingSet]
     n_shards: Sequence[int]
 
-    def add_up(self, measure: Callable, requests: Mapping[int, Any]) -> dict[int, np.ndarray]:
+    def moments(self) -> list[np.ndarray]:
+        """For each training set, the sums and then the sums of squares of its features."""
+        widths = [len(training_set.features.terms) for training_set in self.training_sets]
+        sums = self._add_up(kernels.moments, dict(enumerate(widths)))
+        return [sums.get(set_no, np.zeros(2 * width)) for set_no, width in enumerate(widths)]
+
+    def hinge_sums(self, trials_by_set: Sequence[Sequence[tuple]]) -> dict[int, np.ndarray]:
+        """For each training set that has trials, a row of :func:`kernels.hinge_sums` for each of them."""
+        requests = {set_no: trials for set_no, trials in enumerate(trials_by_set) if trials}
+        sums = self._add_up(kernels.hinge_sums, requests)
+        return {set_no: sums[set_no].reshape(len(trials), -1) for set_no, trials in requests.items()}
+
+    def _add_up(self, measure: Callable, requests: Mapping[int, Any]) -> dict[int, np.ndarray]:
         """One pass: for each requested training set, the flat sum of ``measure`` over its blocks."""
         shared = self.rows.sparkSession.sparkContext.broadcast(requests)
         try:
@@ -52,23 +65,27 @@ def cached_blocks(counted: CountedReviews, training_sets: Sequence[TrainingSet])
 
     The cache is backed by a checkpoint, so a lost executor costs a read and no tokenizing.
     """
-    recipes = [(own.left_out, own.categories, counted.weighting(own.features)) for own in training_sets]
+    recipes = [
+        (training_set.left_out, training_set.categories, counted.weighting(training_set.features))
+        for training_set in training_sets
+    ]
     fold = F.col("fold") if "fold" in counted.rows.columns else F.lit(0).alias("fold")
     blocks = counted.rows.select("category", fold, "counts").mapInArrow(
         partial(kernels.pack_blocks, recipes), kernels.PAYLOAD_SCHEMA
     )
     n_shards = count_shards(blocks.sparkSession, training_sets)
     with cached(materialize(_gather(blocks, n_shards))) as rows:
-        yield Blocks(rows, n_shards)
+        yield Blocks(rows, training_sets, n_shards)
 
 
 def count_shards(
     spark: SparkSession, training_sets: Sequence[TrainingSet], min_entries: int = MIN_ENTRIES
 ) -> list[int]:
     """How many partitions each training set needs for all of them together to fill the cluster."""
-    per_core = sum(own.n_entries for own in training_sets) / spark.sparkContext.defaultParallelism
+    sizes = [training_set.n_entries for training_set in training_sets]
+    per_core = sum(sizes) / spark.sparkContext.defaultParallelism
     shard_size = min(max(per_core, min_entries), MAX_ENTRIES)
-    return [max(round(own.n_entries / shard_size), 1) for own in training_sets]
+    return [max(round(size / shard_size), 1) for size in sizes]
 
 
 def _gather(rows: DataFrame, n_shards: Sequence[int]) -> DataFrame:

@@ -76,7 +76,7 @@ def ask_panels(
     """
     features = {classifier.features for panel in panels for classifier in panel}
     weightings = {model: counted.weighting(model) for model in features}
-    models = [[(weightings[own.features], own.categories, own.weights) for own in panel] for panel in panels]
+    models = [[(weightings[model.features], model.categories, model.weights) for model in panel] for panel in panels]
 
     @F.arrow_udf(_ANSWERS)
     def classify(counts: pa.Array, choices: pa.Array) -> pa.Array:
@@ -89,7 +89,7 @@ def ask_panels(
 
 def ask_all(reviews: DataFrame, classifiers: Sequence[LinearClassifier]) -> DataFrame:
     """Add the ``answers`` of classifiers that share a tokenizer, tokenizing each text once."""
-    return ask_panels(CountedReviews.of(reviews, [own.features for own in classifiers]), [classifiers])
+    return ask_panels(CountedReviews.of(reviews, [model.features for model in classifiers]), [classifiers])
 
 
 def one_row_per_answer(answered: DataFrame) -> DataFrame:

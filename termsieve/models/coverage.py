@@ -7,7 +7,7 @@ from termsieve.functions.splits import TRAIN
 from termsieve.functions.text import ANY_TERM, Tokenizer
 from termsieve.models.features import FeatureModel
 from termsieve.operators.vocabulary import VocabularyLimits, build_vocabulary, level_counts
-from termsieve.plans.scratch import materialize
+from termsieve.plans.scratch import store
 
 
 def vocabulary_coverage(
@@ -17,7 +17,7 @@ def vocabulary_coverage(
     training, and reviews that become a zero vector.
     """
     keys = ["split", "category"]
-    levels = materialize(level_counts(reviews, tokenizer, keys))
+    levels = store(level_counts(reviews, tokenizer, keys))
     train = levels.where(F.col("split") == TRAIN)
     features = FeatureModel.from_rows(tokenizer, build_vocabulary(train, limits).collect())
     unseen = (

@@ -49,9 +49,9 @@ def _strips(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: i
     strips, rest = [], np.argsort(-lengths).astype(np.int32)
     while len(rest):
         places = np.arange(max(lengths[rest[0]], 1))
-        own, rest = np.split(rest, [max(_STRIP_ENTRIES // len(places), 1)])
-        entries = np.where(places < lengths[own, None], starts[own, None] + places, -1)
-        strips.append((own, columns[entries], values[entries]))
+        longest, rest = np.split(rest, [max(_STRIP_ENTRIES // len(places), 1)])
+        entries = np.where(places < lengths[longest, None], starts[longest, None] + places, -1)
+        strips.append((longest, columns[entries], values[entries]))
     return strips
 
 
@@ -82,7 +82,7 @@ def answers(
     if not categories:
         categories, weights = [None], np.zeros((1, 1))
     rows, columns, values = unit_entries(counts, weighting)
-    margins = np.stack([np.bincount(rows, own[columns] * values, len(counts)) + own[-1] for own in weights], 1)
+    margins = np.stack([np.bincount(rows, model[columns] * values, len(counts)) + model[-1] for model in weights], 1)
     largest = margins.max(axis=1)
     fields = {
         "prediction": pa.array(categories, pa.string()).take(margins.argmax(axis=1)),
@@ -111,11 +111,11 @@ def pack_blocks(training_sets: Sequence[tuple[int, Sequence[str], Weighting]], b
     """Turn each batch of counted reviews into one block for each training set."""
     for batch in batches:
         for set_no, (left_out, categories, weighting) in enumerate(training_sets):
-            own = batch.filter(pc.not_equal(batch["fold"], left_out))
-            labels = pc.index_in(own["category"], pa.array(categories, pa.string())).to_numpy()
-            rows, columns, values = unit_entries(own["counts"], weighting)
+            reviews = batch.filter(pc.not_equal(batch["fold"], left_out))
+            labels = pc.index_in(reviews["category"], pa.array(categories, pa.string())).to_numpy()
+            rows, columns, values = unit_entries(reviews["counts"], weighting)
             values = _snap(values, _VALUE_BITS)
-            block = labels, _strips(rows, columns, values, len(own)), _strips(columns, rows, values, 0)
+            block = labels, _strips(rows, columns, values, len(reviews)), _strips(columns, rows, values, 0)
             yield _payload(set_no, pickle.dumps(block))
 
 

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from termsieve.functions.text import Tokenizer
-from termsieve.models import kernels
 from termsieve.models.blocks import cached_blocks
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.features import CountedReviews
@@ -52,8 +51,8 @@ class OnlineSvm:
         labels = {category: label for label, category in enumerate(about.categories)}
         trials = [(labels.get(name, -1), _WIDTH, _RESTING_SLOPES, row) for name, row in zip(categories, weights)]
         with cached_blocks(batch, [about]) as blocks:
-            moments = self.moments + blocks.add_up(kernels.moments, {0: n_features})[0]
-            sums = blocks.add_up(kernels.hinge_sums, {0: trials})[0].reshape(len(trials), -1)
+            moments = self.moments + blocks.moments()[0]
+            sums = blocks.hinge_sums([trials])[0]
 
         n_docs = self.n_docs + about.n_docs
         scaling = Scaling(n_docs, moments)

@@ -6,14 +6,13 @@ grid. Here one job per step measures every unfinished model, so a whole grid tak
 most ``max_iter + 2`` of them. Only weights and their gradients leave the executors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from termsieve.functions.text import Tokenizer
-from termsieve.models import kernels
 from termsieve.models.blocks import Blocks, cached_blocks
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.features import CountedReviews
@@ -28,6 +27,8 @@ TOLERANCE = 0.01
 # The weights in training are broadcast at every step. More are trained in several turns.
 MAX_WEIGHTS = 4_000_000
 
+Penalty = tuple[float, bool]
+
 
 @dataclass(frozen=True)
 class SvmSetting:
@@ -42,7 +43,7 @@ class SvmSetting:
             raise ValueError("reg_param must be positive, and max_iter must not be negative")
 
     @property
-    def penalty(self) -> tuple[float, bool]:
+    def penalty(self) -> Penalty:
         """Settings with the same penalty take the same steps, and are trained as one."""
         return self.reg_param, self.standardization
 
@@ -62,21 +63,25 @@ class TrainedSvm(LinearClassifier):
 class _OneVsRest:
     """The binary searches of one training set under one penalty."""
 
-    def __init__(self, training_set: TrainingSet, moments: np.ndarray, penalty: tuple[float, bool]):
-        self._training_set, self._moments = training_set, moments
-        scaling = Scaling(training_set.n_docs, moments)
+    def __init__(self, training_set: TrainingSet, moments: np.ndarray, penalty: Penalty, tolerance: float):
+        self._training_set, self._moments, self._tolerance = training_set, moments, tolerance
+        self._n_docs = training_set.n_docs
+        scaling = Scaling(self._n_docs, moments)
         self._searches = [
-            HingeSearch(label, training_set.category_sizes[category] / training_set.n_docs, scaling, *penalty)
+            HingeSearch(label, training_set.category_sizes[category] / self._n_docs, scaling, *penalty)
             for label, category in enumerate(training_set.targets)
         ]
         self.active = list(self._searches)
 
-    def retire_converged(self, tolerance: float) -> None:
-        """Small categories have little to gain, so they go on for as long as any other does."""
-        enough = tolerance * max(search.gain for search in self._searches)
+    def update(self, sums: Iterator[np.ndarray]) -> None:
+        """Give each active search the next of the ``sums``, and retire those that have converged."""
+        for search in self.active:
+            search.update(next(sums) / self._n_docs)
+        # Small categories have little to gain, so they go on for as long as any other does.
+        enough = self._tolerance * max(search.gain for search in self._searches)
         if all(search.gap <= enough for search in self._searches):
             self.active = []
-        self.active = [search for search in self.active if search.gap > tolerance * search.gain]
+        self.active = [search for search in self.active if search.gap > self._tolerance * search.gain]
 
     def classifier(self) -> TrainedSvm:
         return TrainedSvm(
@@ -95,46 +100,45 @@ def train_svms(
     tolerance: float = TOLERANCE,
 ) -> Iterator[dict[SvmSetting, list[TrainedSvm]]]:
     """Yield settings as they finish, each with one classifier for every training set."""
-    n_weights = sum(len(own.targets) * (len(own.features.terms) + 1) for own in training_sets)
-    penalties = list(dict.fromkeys(setting.penalty for setting in settings))
+    n_weights = sum(training_set.n_weights for training_set in training_sets)
     at_once = max(MAX_WEIGHTS // max(n_weights, 1), 1)
+    penalties = list(dict.fromkeys(setting.penalty for setting in settings))
     with cached_blocks(counted, training_sets) as blocks:
-        widths = {set_no: len(own.features.terms) for set_no, own in enumerate(training_sets)}
-        moments = {set_no: np.zeros(2 * width) for set_no, width in widths.items()}
-        moments |= blocks.add_up(kernels.moments, widths)
+        described = list(zip(training_sets, blocks.moments()))
         for start in range(0, len(penalties), at_once):
             fits = {
-                penalty: [_OneVsRest(own, moments[set_no], penalty) for set_no, own in enumerate(training_sets)]
+                penalty: [_OneVsRest(training_set, moments, penalty, tolerance) for training_set, moments in described]
                 for penalty in penalties[start : start + at_once]
             }
-            waiting = [setting for setting in settings if setting.penalty in fits]
-            iteration = 0
-            while waiting:
-                running = [fits[penalty] for penalty in {setting.penalty for setting in waiting}]
-                _step(blocks, training_sets, list(zip(*running)), tolerance)
-                finished = {
-                    setting: [fit.classifier() for fit in fits[setting.penalty]]
-                    for setting in waiting
-                    if iteration == setting.max_iter or not any(fit.active for fit in fits[setting.penalty])
-                }
-                if finished:
-                    yield finished
-                waiting = [setting for setting in waiting if setting not in finished]
-                iteration += 1
-
-
-def _step(
-    blocks: Blocks, training_sets: Sequence[TrainingSet], fits: Sequence[Sequence[_OneVsRest]], tolerance: float
-) -> None:
-    """Advance the ``fits`` of every training set by one pass over the blocks."""
-    searches = [[search for fit in own for search in fit.active] for own in fits]
-    trials = {set_no: [search.trial() for search in own] for set_no, own in enumerate(searches) if own}
-    for set_no, sums in blocks.add_up(kernels.hinge_sums, trials).items():
-        means = sums.reshape(len(searches[set_no]), -1) / training_sets[set_no].n_docs
-        for search, own_means in zip(searches[set_no], means):
-            search.update(own_means)
-        for fit in fits[set_no]:
-            fit.retire_converged(tolerance)
+            yield from _run(blocks, fits, [setting for setting in settings if setting.penalty in fits])
+
+
+def _run(
+    blocks: Blocks, fits: Mapping[Penalty, Sequence[_OneVsRest]], waiting: Sequence[SvmSetting]
+) -> Iterator[dict[SvmSetting, list[TrainedSvm]]]:
+    """Take steps until each waiting setting has converged or used up its iterations."""
+    iteration = 0
+    while waiting:
+        running = [fits[penalty] for penalty in {setting.penalty for setting in waiting}]
+        _step(blocks, list(zip(*running)))
+        finished = {
+            setting: [fit.classifier() for fit in fits[setting.penalty]]
+            for setting in waiting
+            if iteration == setting.max_iter or not any(fit.active for fit in fits[setting.penalty])
+        }
+        if finished:
+            yield finished
+        waiting = [setting for setting in waiting if setting not in finished]
+        iteration += 1
+
+
+def _step(blocks: Blocks, fits_by_set: Sequence[Sequence[_OneVsRest]]) -> None:
+    """Advance the fits of every training set by one pass over the blocks."""
+    trials = [[search.trial() for fit in fits for search in fit.active] for fits in fits_by_set]
+    for set_no, sums in blocks.hinge_sums(trials).items():
+        remaining = iter(sums)
+        for fit in fits_by_set[set_no]:
+            fit.update(remaining)
 
 
 def fit_svms(

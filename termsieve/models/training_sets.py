@@ -18,7 +18,7 @@ from termsieve.operators.ranking import TOP_TERMS, TermRanking, count_terms, pre
 from termsieve.operators.selection import BUDGET, NO_FOLD, fit_features
 from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.plans.joins import broadcast_if_small
-from termsieve.plans.scratch import materialize
+from termsieve.plans.scratch import store
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ class TrainingSet:
     n_targets: int | None = None
 
     def __post_init__(self) -> None:
-        if len(self.category_sizes) * len(self.features.terms) > MAX_MODEL_WEIGHTS:
+        if self.n_weights > MAX_MODEL_WEIGHTS:
             raise ValueError(f"categories times features must not exceed {MAX_MODEL_WEIGHTS:,}")
         if not self.category_sizes:
             log.warning("there are no labelled reviews to train on")
@@ -65,6 +65,10 @@ class TrainingSet:
     def n_docs(self) -> int:
         return sum(self.category_sizes.values())
 
+    @property
+    def n_weights(self) -> int:
+        return len(self.targets) * (len(self.features.terms) + 1)
+
 
 def select_training_sets(
     train: DataFrame,
@@ -97,7 +101,7 @@ def select_training_set(
 
 def dictionary_training_set(train: DataFrame, tokenizer: Tokenizer, k: int = TOP_TERMS) -> TrainingSet:
     """Take as features the dictionary of each category's ``k`` top terms."""
-    counts = materialize(presence_counts(train.withColumn("rankable", is_rankable()), tokenizer, ["rankable"]))
+    counts = store(presence_counts(train.withColumn("rankable", is_rankable()), tokenizer, ["rankable"]))
     sizes = sum(collect_category_sizes(counts.where(F.col("term") == ANY_TERM), "rankable").values(), Counter())
     listed = TermRanking(counts.where("rankable")).top_terms(k).select("term")
     terms = count_terms(counts.join(broadcast_if_small(listed, len(sizes) * k), "term", "left_semi"))
@@ -109,5 +113,5 @@ def dictionary_training_set(train: DataFrame, tokenizer: Tokenizer, k: int = TOP
 
 def fingerprint(training_sets: Mapping[tuple[int, int], TrainingSet]) -> str:
     """A digest that changes with the tokenizer, the features and the category sizes of any fit."""
-    facts = [(key, own.features.to_dict(), own.category_sizes) for key, own in sorted(training_sets.items())]
+    facts = [(key, fit.features.to_dict(), fit.category_sizes) for key, fit in sorted(training_sets.items())]
     return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()

@@ -9,7 +9,7 @@ from termsieve.operators.ranking import TOP_TERMS, TermRanking
 from termsieve.operators.tokens import explode_frequencies
 from termsieve.plans.joins import broadcast_if_small
 from termsieve.plans.ordering import number_rows
-from termsieve.plans.scratch import materialize
+from termsieve.plans.scratch import materialize, store
 from termsieve.sources.tables import small_table
 
 # The last line of the text report holds the whole dictionary, so it has to fit in one row.
@@ -78,7 +78,7 @@ def summarize_corpus(reviews: DataFrame, tokenizer: Tokenizer, k: int = TOP_TERM
     tokenized = reviews.where(is_rankable()).withColumn("tokens", tokenizer.tokens())
     # A review without terms holds ANY_TERM twice, so the surplus counts such reviews.
     markers = F.array_repeat(F.lit(ANY_TERM), F.when(F.size("tokens") == 0, 2).otherwise(1))
-    counts = materialize(
+    counts = store(
         explode_frequencies(tokenized, F.concat("tokens", markers))
         .groupBy("category", "term")
         .agg(F.count("*").alias("n_docs"), F.sum("tf").alias("total"))

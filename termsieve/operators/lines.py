@@ -10,10 +10,16 @@ from termsieve.sources.exports import parse_lines
 PRESENT = "present"
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Nothing is inlined or pushed through a generator, so each line is parsed once.
+    return lines.withColumn("fields", F.explode(F.array(all_fields(F.col("line")))))
+
+
 def count_field_kinds(lines: DataFrame) -> DataFrame:
     """``(field_name, kind, count)`` for the top-level values. The row with a null name counts all lines."""
-    entries = F.map_entries(F.coalesce(all_fields(F.col("line")), F.create_map()))
-    fields = lines.select(F.inline(F.concat(entries, F.array(F.lit(None)))).alias("field_name", "value"))
+    line_marker = F.array(F.lit(None))
+    entries = F.coalesce(F.concat(F.map_entries("fields"), line_marker), line_marker)
+    fields = _with_fields(lines).select(F.inline(entries).alias("field_name", "value"))
     return fields.groupBy("field_name", value_kind(F.col("value")).alias("kind")).count()
 
 
@@ -56,9 +62,8 @@ def diagnose_lines(lines: DataFrame) -> DataFrame:
             .otherwise(PRESENT)
         )
 
-    parsed = lines.withColumn("fields", F.explode(F.array(all_fields(F.col("line")))))
     states = {"category_state": state("category"), "text_state": state("reviewText")}
-    return parsed.withColumns(states).drop("fields")
+    return _with_fields(lines).withColumns(states).drop("fields")
 
 
 def number_documents(lines: DataFrame) -> DataFrame:

@@ -4,23 +4,25 @@ The corpus is read and tokenized once, into counts per category and term. Everyt
 else, category sizes included, follows from those counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsieve.functions.statistics import presence_cells, presence_chi2, presence_excess, presence_order_key
+from termsieve.functions.statistics import presence_cells, presence_chi2, presence_excess, presence_order_key, share
 from termsieve.functions.text import ANY_TERM, Tokenizer
 from termsieve.operators.corpus import is_rankable
 from termsieve.plans.joins import attach_totals, broadcast_if_small
 from termsieve.plans.ordering import number_rows, top_per_group
-from termsieve.plans.scratch import materialize
+from termsieve.plans.scratch import store
 
 TOP_TERMS = 75
 
-# With at most this many categories, their sizes are broadcast and a term's rows are
-# summed in one window. Beyond it both become joins that spread hot keys.
-FEW_CATEGORIES = 100_000
+# With at most this many categories, their sizes are broadcast and a term's rows are summed
+# in one window. Beyond it both become joins that treat the hottest keys apart.
+FEW_CATEGORIES = 10_000
+HOT_KEYS = 500_000
 
 _POSITIONS_PER_ROW = 10_000
 
@@ -53,6 +55,10 @@ def count_terms(counts: DataFrame) -> DataFrame:
     )
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, part: rows.unionByName(part), parts)
+
+
 class TermRanking:
     """Scores and rankings over stored presence counts, which are read more than once.
 
@@ -72,24 +78,23 @@ class TermRanking:
     @classmethod
     def of(cls, reviews: DataFrame, tokenizer: Tokenizer, within: Sequence[str] = ()) -> "TermRanking":
         """Count the rankable reviews of a corpus."""
-        return cls(materialize(presence_counts(reviews.where(is_rankable()), tokenizer, within)), within)
+        return cls(store(presence_counts(reviews.where(is_rankable()), tokenizer, within)), within)
 
     def pairs_with_sizes(self) -> DataFrame:
         """The counts of each category and term, with the size of the category."""
-        if self.n_categories <= FEW_CATEGORIES:
-            return self.pairs.join(F.broadcast(self.sizes), self._keys)
-        return attach_totals(self.pairs, self.sizes, self._keys, "category_docs")
+        return _union(self._with_sizes(self.pairs))
 
     def scores(self) -> DataFrame:
         """The 2x2 table and score of each term in each category where it occurs."""
-        return self._margins().select(*self._keys, "term", *presence_cells(), presence_chi2().alias("chi2"))
+        return _union(self._margins()).select(*self._keys, "term", *presence_cells(), presence_chi2().alias("chi2"))
 
     def top_terms(self, k: int = TOP_TERMS) -> DataFrame:
         """Each category's ``k`` best terms by score, then by code point.
 
         The score has no sign, so a term that is unusually rare in a category can rank high.
         """
-        return self._best(self._margins(), self._keys, k).select(*self._keys, "term_rank", "term", "chi2")
+        top = _union(self._best(part, self._keys, k) for part in self._margins())
+        return top.select(*self._keys, "term_rank", "term", "chi2")
 
     def signed_top_terms(self, k: int = TOP_TERMS) -> DataFrame:
         """Each category's ``k`` most over-represented and ``k`` most under-represented terms.
@@ -100,7 +105,7 @@ class TermRanking:
             raise ValueError("a signed ranking takes one corpus at a time")
         excess = presence_excess()
         candidates = (
-            self._margins()
+            _union(self._margins())
             .unionByName(self._commonest_absent_terms(k))
             .where(excess != 0)
             .withColumn("direction", F.when(excess > 0, "over").otherwise("under"))
@@ -114,19 +119,23 @@ class TermRanking:
         order = [F.desc("key.whole"), F.desc("key.fraction"), "term"]
         return top_per_group(keyed, groups, order, k, "term_rank").withColumn("chi2", presence_chi2())
 
-    def _margins(self) -> DataFrame:
-        """The pairs with all the totals that their 2x2 tables need."""
-        pairs = self.pairs_with_sizes()
+    def _margins(self) -> list[DataFrame]:
+        """The pairs with all the totals that their 2x2 tables need, in parts that share no category."""
         term = [*self.within, "term"]
         if self.n_categories <= FEW_CATEGORIES:
-            pairs = pairs.withColumn("term_docs", F.sum("n_docs").over(Window.partitionBy(*term)))
+            pairs = self.pairs.withColumn("term_docs", F.sum("n_docs").over(Window.partitionBy(*term)))
         else:
-            totals = self.pairs.groupBy(*term).agg(F.sum("n_docs").alias("term_docs"))
-            pairs = attach_totals(pairs, totals, term, "term_docs")
+            totals = store(self.pairs.groupBy(*term).agg(F.sum("n_docs").alias("term_docs")))
+            pairs = _union(attach_totals(self.pairs, totals, term, "term_docs", HOT_KEYS))
         if not self.within:
-            return pairs.withColumn("corpus_docs", F.lit(self.n_docs))
+            return [part.withColumn("corpus_docs", F.lit(self.n_docs)) for part in self._with_sizes(pairs)]
         corpora = self.sizes.groupBy(*self.within).agg(F.sum("category_docs").alias("corpus_docs"))
-        return pairs.join(broadcast_if_small(corpora, self.n_categories), self.within)
+        return self._with_sizes(pairs.join(broadcast_if_small(corpora, self.n_categories), self.within))
+
+    def _with_sizes(self, pairs: DataFrame) -> list[DataFrame]:
+        if self.n_categories <= FEW_CATEGORIES:
+            return [pairs.join(F.broadcast(self.sizes), self._keys)]
+        return list(attach_totals(pairs, self.sizes, self._keys, "category_docs", HOT_KEYS))
 
     def _commonest_absent_terms(self, k: int) -> DataFrame:
         """Margins for each category's ``k`` or more best terms among those that it lacks.
@@ -155,6 +164,30 @@ class TermRanking:
         )
 
 
+def compare_with_sample(reviews: DataFrame, tokenizer: Tokenizer, sampled: Column, k: int = TOP_TERMS) -> DataFrame:
+    """For each category, how many of its top terms a ranking of the ``sampled`` reviews alone finds.
+
+    Both rankings come from one pass over the texts.
+    """
+    counts = store(presence_counts(reviews.where(is_rankable()).withColumn("sampled", sampled), tokenizer, ["sampled"]))
+    whole = counts.groupBy("category", "term").agg(F.sum("n_docs").alias("n_docs"), F.lit(False).alias("sampled"))
+    ranking = TermRanking(whole.unionByName(counts.where("sampled")), ["sampled"])
+
+    sizes = ranking.sizes.groupBy("category").agg(
+        F.expr("sum(if(sampled, 0, category_docs)) AS n_docs"),
+        F.expr("sum(if(sampled, category_docs, 0)) AS n_sampled"),
+    )
+    listed = ranking.top_terms(k).groupBy("category", "term")
+    found = (
+        listed.agg(F.bool_or(~F.col("sampled")).alias("in_whole"), F.bool_or("sampled").alias("in_sample"))
+        .where("in_whole")
+        .groupBy("category")
+        .agg(F.count("*").alias("n_top_terms"), F.count_if("in_sample").alias("n_found"))
+    )
+    agreement = sizes.join(found, "category", "left").fillna(0)
+    return agreement.withColumn("found_share", share(F.col("n_found"), F.col("n_top_terms")))
+
+
 def with_previous_rank(top_terms: DataFrame, period: str) -> DataFrame:
     """Add the rank that a term had in its category when the integer ``period`` was one less."""
     history = Window.partitionBy("category", "term").orderBy(period)

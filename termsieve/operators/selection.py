@@ -15,7 +15,7 @@ from termsieve.functions.statistics import chi2_p_value, repeatable_sum
 from termsieve.functions.text import ANY_TERM, Tokenizer
 from termsieve.operators.corpus import collect_category_sizes
 from termsieve.operators.vocabulary import VocabularyLimits, build_vocabulary, level_counts
-from termsieve.plans.scratch import materialize
+from termsieve.plans.scratch import materialize, store
 from termsieve.sources.tables import small_table
 
 BUDGET = 2000
@@ -48,9 +48,9 @@ def fit_features(
     """
     if list(left_out) == [NO_FOLD]:
         reviews = reviews.withColumn("fold", F.lit(0))
-    levels = materialize(level_counts(reviews, tokenizer, ["fold", "category"]))
+    levels = store(level_counts(reviews, tokenizer, ["fold", "category"]))
     by_fold = collect_category_sizes(levels.where(F.col("term") == ANY_TERM), "fold")
-    sizes = {fit: sum((own for fold, own in by_fold.items() if fold != fit), Counter()) for fit in left_out}
+    sizes = {fit: sum((part for fold, part in by_fold.items() if fold != fit), Counter()) for fit in left_out}
 
     levels = levels.withColumn("left_out", F.explode(F.lit(list(left_out)))).where("left_out <> fold")
     if len(left_out) > 1:
@@ -69,9 +69,9 @@ def fit_features(
 def _priors(spark: SparkSession, sizes: Mapping[int, Counter]) -> DataFrame:
     """Each category's share of the reviews in each fit."""
     rows = []
-    for fit, own in sizes.items():
-        n_docs = own.total()
-        rows += [(fit, name, label, size / n_docs, len(own)) for label, (name, size) in enumerate(own.items())]
+    for fit, counts in sizes.items():
+        n_docs = counts.total()
+        rows += [(fit, name, label, counts[name] / n_docs, len(counts)) for label, name in enumerate(counts)]
     schema = "left_out int, category string, label int, prior double, n_categories int"
     return F.broadcast(small_table(spark, rows, schema))
 

@@ -23,7 +23,7 @@ from termsieve.sources.tables import small_table
 REVIEW_COLUMNS = ("doc_id", "category", "review_text")
 VERSION_COLUMNS = (*REVIEW_COLUMNS, "event_id", "changed_at")
 
-# Appended pieces are folded into one when there are more than this many.
+# Appended corrections of the counts are folded into one when there are more than this many.
 MAX_PIECES = 32
 
 
@@ -33,17 +33,24 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return top_per_group(versions.select(*VERSION_COLUMNS), ["doc_id"], order, 1, "age").drop("age")
 
 
-def overlay(stored: DataFrame, versions: DataFrame, n_versions: int) -> DataFrame:
-    """The stored reviews, with those that ``versions`` names replaced by their newest version."""
-    changed = broadcast_if_small(versions.select("doc_id"), n_versions)
-    untouched = stored.select(*REVIEW_COLUMNS).join(changed, "doc_id", "left_anti")
-    return untouched.unionByName(newest_versions(versions), allowMissingColumns=True)
+def as_versions(reviews: DataFrame) -> DataFrame:
+    """Stored reviews as the oldest possible versions of themselves."""
+    unknown = "bigint(NULL) AS event_id", "CAST(NULL AS timestamp_ntz) AS changed_at"
+    return reviews.selectExpr(*REVIEW_COLUMNS, *unknown)
+
+
+def overlay(base: DataFrame, newer: DataFrame) -> DataFrame:
+    """Replace or extend the versions in ``base`` by the newest ones in the stored table ``newer``."""
+    return base.join(_ids(newer), "doc_id", "left_anti").unionByName(newest_versions(newer))
+
+
+def _ids(versions: DataFrame) -> DataFrame:
+    return broadcast_if_small(versions.select("doc_id"), versions.count())
 
 
 def apply_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The corpus as it is after a feed, without keeping a table of it."""
-    newest = materialize(newest_versions(feed))
-    return overlay(stored, newest, newest.count())
+    return overlay(as_versions(stored), materialize(newest_versions(feed)))
 
 
 def find_edits(held: DataFrame, feed: DataFrame) -> DataFrame:
@@ -60,9 +67,7 @@ def find_edits(held: DataFrame, feed: DataFrame) -> DataFrame:
         return F.struct(f"{name}.changed_at", f"{name}.event_id")
 
     incoming = materialize(newest_versions(feed))
-    changed = broadcast_if_small(incoming.select("doc_id"), incoming.count())
-    held = held.unionByName(incoming.limit(0), allowMissingColumns=True)
-    rivals = newest_versions(held.join(changed, "doc_id", "left_semi"))
+    rivals = newest_versions(held.join(_ids(incoming), "doc_id", "left_semi"))
     return packed(incoming, "new").join(packed(rivals, "old"), "doc_id", "left").where(age("new") > age("old"))
 
 
@@ -73,27 +78,30 @@ class ReviewTable:
         self._folder = OutputFolder(spark, path)
 
     def load(self, reviews: DataFrame) -> None:
-        """Write the stored corpus. Versions that were merged before still apply."""
-        self._folder.replace("stored", reviews.select(*REVIEW_COLUMNS))
+        """Make the table hold just these reviews."""
+        self._rewrite(as_versions(reviews))
 
     def merge(self, feed: DataFrame) -> None:
-        """Add the feed's winning versions. The stored corpus is not even read."""
-        folder = self._folder
-        if "versions" in folder:
-            winners = find_edits(folder.read("versions"), feed).select("new.*")
-        else:
-            winners = newest_versions(feed)
-        folder.commit(append={"versions": winners})
-        if len(folder.paths("versions")) > MAX_PIECES:
-            folder.replace("versions", newest_versions(folder.read("versions")))
+        """Append the feed's winning versions. Reviews that no feed has touched cannot win, and are not read."""
+        held = self._folder.read("base").where(F.col("event_id").isNotNull())
+        if "versions" in self._folder:
+            held = held.unionByName(self._folder.read("versions"))
+        self._folder.commit(append={"versions": find_edits(held, feed).select("new.*")})
+
+    def compact(self) -> None:
+        """Rewrite the corpus with the merged versions in place, so that reading it is a plain scan again."""
+        self._rewrite(self._current())
 
     def read(self) -> DataFrame:
         """The current reviews, with the ``event_id`` of their version if a feed touched them."""
-        stored = self._folder.read("stored")
-        if "versions" not in self._folder:
-            return stored.withColumn("event_id", F.lit(None).cast("bigint"))
-        versions = self._folder.read("versions")
-        return overlay(stored, versions, versions.count()).drop("changed_at")
+        return self._current().drop("changed_at")
+
+    def _current(self) -> DataFrame:
+        base = self._folder.read("base")
+        return overlay(base, self._folder.read("versions")) if "versions" in self._folder else base
+
+    def _rewrite(self, versions: DataFrame) -> None:
+        self._folder.commit(replace={"base": versions}, forget=["versions"])
 
 
 class TermCountTable:
@@ -106,7 +114,7 @@ class TermCountTable:
     def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer, stored: DataFrame | None = None):
         if stored is None:
             stored = small_table(spark, [], "doc_id bigint, category string, review_text string")
-        self._stored = stored.select(*REVIEW_COLUMNS)
+        self._stored = as_versions(stored)
         self._tokenizer = tokenizer
         self._folder = OutputFolder(spark, path)
         if "counts" not in self._folder:
@@ -122,7 +130,7 @@ class TermCountTable:
         """
         folder, held = self._folder, self._stored
         if "versions" in folder:
-            held = held.unionByName(folder.read("versions"), allowMissingColumns=True)
+            held = held.unionByName(folder.read("versions"))
         edits = materialize(find_edits(held, feed))
         signed = F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("version", "sign")
         reviews = edits.select(signed).select("version.*", "sign").where(is_rankable())

@@ -1,4 +1,4 @@
-"""Joins that broadcast only what is known to be small, and that spread hot keys."""
+"""Joins that broadcast only what is known to be small, and that never shuffle a hot key."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_HOT_KEYS = 100_000
 
 
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -15,23 +14,15 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
 
 
 def attach_totals(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], total: str, n_hot_keys: int = MAX_HOT_KEYS
-) -> DataFrame:
-    """Give each row the ``total`` of its key, when both sides are large and keys are skewed.
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], total: str, n_hot_keys: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row the ``total`` of its key, when both stored tables are large and keys are skewed.
 
-    A key's total must be at least its number of rows. A key is hot if it has over
-    ``1 / n_hot_keys`` of the grand total, so there are fewer than ``n_hot_keys`` of them. Their
-    totals are broadcast, and their rows are salted to pass the shuffle join evenly spread.
+    Returns the rows of hot keys and the other rows. A key's total must be at least its number
+    of rows. A key is hot if it has over ``1 / n_hot_keys`` of the grand total, so fewer than
+    ``n_hot_keys`` totals are broadcast. Their rows stay where they are; only the others are shuffled.
     """
-    threshold = totals.select(F.sum(total) / n_hot_keys).scalar()
-    hot = totals.where(F.col(total) > threshold).withColumnRenamed(total, "hot_total")
-    # The other rows cannot take a constant salt: Spark would fold it out of the join key.
-    plain = F.xxhash64(*keys)
-    salt = F.when(F.col("hot_total").isNull(), plain).otherwise(F.xxhash64(*rows.columns))
-    return (
-        rows.join(F.broadcast(hot), list(keys), "left")
-        .withColumn("salt", salt)
-        .join(totals.withColumn("salt", plain), [*keys, "salt"], "left")
-        .withColumn(total, F.coalesce("hot_total", total))
-        .drop("hot_total", "salt")
-    )
+    is_hot = F.col(total) > totals.agg(F.zeroifnull(F.sum(total))).first()[0] / n_hot_keys
+    hot = F.broadcast(totals.where(is_hot))
+    others = rows.join(hot, list(keys), "left_anti").join(totals.where(~is_hot), list(keys))
+    return rows.join(hot, list(keys)), others

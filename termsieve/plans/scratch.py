@@ -32,6 +32,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a large frame: as Parquet it is smaller, and its size is known."""
+    path = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Lost partitions are rebuilt from its lineage."""

@@ -13,6 +13,7 @@ from termsieve.functions.splits import TEST
 from termsieve.functions.text import Tokenizer
 from termsieve.jobs.scoring import score_lines, train_and_save
 from termsieve.models.comparison import compare_budgets, compare_classifiers
+from termsieve.models.evidence import decisive_terms
 from termsieve.models.mllib import fit_logistic
 from termsieve.models.svm import SvmSetting, fit_svm, fit_text_svm
 from termsieve.models.training_sets import TrainingSet, dictionary_training_set, select_training_set
@@ -78,6 +79,12 @@ def svm_confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return matrix.select("category", "prediction", F.col("n_pairs").alias("n_docs"), "support")
 
 
+def svm_decisive_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 75 terms that add most to the SVM's margin for each category on its held-out reviews."""
+    train, held_out, training_set = _prepare(spark, sf_dir)
+    return decisive_terms(fit_svm(train, training_set), held_out)
+
+
 def logistic_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weights and intercept of each category in a multinomial logistic regression."""
     train, _, training_set = _prepare(spark, sf_dir)

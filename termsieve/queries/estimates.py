@@ -9,8 +9,11 @@ from termsieve.operators.estimates import (
     estimate_frequent_terms,
     estimate_length_quantiles,
 )
-from termsieve.operators.ranking import TermRanking
+from termsieve.operators.ranking import TermRanking, compare_with_sample
 from termsieve.queries import inputs, sql
+from termsieve.queries.ranking import TOP_TERMS_PER_CATEGORY_SQL
+
+_SAMPLE_SHARE = 0.1
 
 
 def approx_distinct_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,10 +39,31 @@ def sampled_top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Scores are those of the sample, and so about a tenth of those of the whole corpus.
     """
-    sample = inputs.reviews(spark, sf_dir).where(in_sample("doc_id", 0.1))
+    sample = inputs.reviews(spark, sf_dir).where(in_sample("doc_id", _SAMPLE_SHARE))
     return TermRanking.of(sample, inputs.rank_tokenizer(spark, sf_dir)).top_terms()
 
 
-_SAMPLE = "SELECT * FROM reviews WHERE ('0x' || left(md5('sample:42:' || doc_id), 8))::BIGINT / 4294967296 < 0.1"
+_IN_SAMPLE = "('0x' || left(md5('sample:42:' || doc_id), 8))::BIGINT / 4294967296 < 0.1"
+
+SAMPLED_TOP_TERMS_SQL = f"""
+    WITH {sql.ranking_steps("SELECT * FROM reviews WHERE " + _IN_SAMPLE)}
+    SELECT category, term_rank, term, chi2 FROM top
+"""
+
+
+def sample_ranking_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the preview can be trusted: the share of each category's true top terms that it finds."""
+    sampled = in_sample("doc_id", _SAMPLE_SHARE)
+    return compare_with_sample(inputs.reviews(spark, sf_dir), inputs.rank_tokenizer(spark, sf_dir), sampled)
+
 
-SAMPLED_TOP_TERMS_SQL = f"WITH {sql.ranking_steps(_SAMPLE)} SELECT category, term_rank, term, chi2 FROM top"
+SAMPLE_RANKING_AGREEMENT_SQL = f"""
+    SELECT category, n_docs, n_sampled, coalesce(len(whole), 0) AS n_top_terms,
+        coalesce(len(list_intersect(whole, preview)), 0) AS n_found,
+        if(n_top_terms = 0, 0, n_found / n_top_terms) AS found_share
+    FROM (
+        SELECT category, count(*) AS n_docs, count(*) FILTER ({_IN_SAMPLE}) AS n_sampled
+        FROM ({sql.rankable()}) GROUP BY category)
+    LEFT JOIN (SELECT category, list(term) AS whole FROM ({TOP_TERMS_PER_CATEGORY_SQL}) GROUP BY ALL) USING (category)
+    LEFT JOIN (SELECT category, list(term) AS preview FROM ({SAMPLED_TOP_TERMS_SQL}) GROUP BY ALL) USING (category)
+"""

@@ -11,7 +11,7 @@ from termsieve.operators.corpus import is_labelled
 from termsieve.operators.ranking import TermRanking
 from termsieve.operators.updates import ReviewTable, TermCountTable, apply_feed
 from termsieve.plans.concurrency import run_together
-from termsieve.plans.scratch import materialize, new_folder
+from termsieve.plans.scratch import new_folder, store
 from termsieve.queries import inputs, sql
 from termsieve.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def incremental_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokenizer = inputs.rank_tokenizer(spark, sf_dir)
     table = TermCountTable(spark, new_folder(spark, "term-counts"), tokenizer, inputs.reviews(spark, sf_dir))
     table.merge(read_table(spark, sf_dir, "review_feed"))
-    counts = TermRanking(materialize(table.read())).pairs_with_sizes()
+    counts = TermRanking(store(table.read())).pairs_with_sizes()
     return counts.select("term", "category", "n_docs", "category_docs")
 
 

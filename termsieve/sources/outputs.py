@@ -9,7 +9,7 @@ names can be expired by the storage's retention rules.
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +54,10 @@ class OutputFolder:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
+        forget: Collection[str] = (),
     ) -> None:
         """Write tables and notes in one step. Fails if another writer committed meanwhile."""
-        tables = dict(self._state["tables"])
+        tables = {name: table for name, table in self._state["tables"].items() if name not in forget}
         for name, rows in (replace or {}).items():
             tables[name] = self._write(name, rows, [])
         for name, rows in (append or {}).items():

@@ -6,6 +6,7 @@ import pytest
 from termsieve.functions.text import Tokenizer
 from termsieve.models import blocks, svm
 from termsieve.models.classifier import LinearClassifier
+from termsieve.models.evidence import decisive_terms
 from termsieve.models.features import CountedReviews
 from termsieve.models.mllib import fit_logistic, fit_stock_svm
 from termsieve.models.online import OnlineSvm
@@ -13,7 +14,7 @@ from termsieve.models.svm import SvmSetting, fit_svm, fit_svms
 from termsieve.models.training_sets import TrainingSet, select_training_set
 from termsieve.models.tuning import GRID
 from tests import brute_force
-from tests.helpers import bag, corpus
+from tests.helpers import assert_same_rows, bag, corpus
 from tests.warehouse import ODD_REVIEWS, made_up_reviews
 
 TOKENIZER = Tokenizer.tuned({"the", "is"})
@@ -75,7 +76,8 @@ def test_weights_do_not_depend_on_partitioning_or_company(train, training_set, s
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(svm, "MAX_WEIGHTS", 1)
     settings = [SvmSetting(reg_param=1.0, max_iter=0), SHORT]
-    detector, whole = fit_svms(train.repartition(5), [replace(training_set, n_targets=1), training_set], settings)[SHORT]
+    training_sets = [replace(training_set, n_targets=1), training_set]
+    detector, whole = fit_svms(train.repartition(5), training_sets, settings)[SHORT]
     assert np.array_equal(whole.weights, svms[SHORT].weights)
     assert np.array_equal(detector.weights, whole.weights[:1])
     assert max(map(len, whole.history)) == SHORT.max_iter + 1
@@ -93,6 +95,16 @@ def test_predictions_take_the_largest_margin_also_after_loading(spark, train, ve
     assert bag(LinearClassifier.load(spark, str(tmp_path)).predict(train.repartition(3))) == bag(model.predict(train))
 
 
+def test_decisive_terms_add_most_to_the_margin(train, vectors, svms):
+    model, expected = svms[SvmSetting()], []
+    for category, weights in zip(model.categories, model.weights):
+        own = vectors[CATEGORIES == category]
+        terms = zip(model.features.terms, weights, np.count_nonzero(own, axis=0), own.sum(axis=0) * weights[:-1])
+        best = sorted((term for term in terms if term[-1] > 0), key=lambda term: -term[-1])[:3]
+        expected += [(category, rank, *term) for rank, term in enumerate(best, start=1)]
+    assert_same_rows(decisive_terms(model, train, k=3), expected)
+
+
 def test_logistic_regression_reaches_a_stationary_point(train, training_set, vectors):
     model = fit_logistic(train, training_set)
     is_category = CATEGORIES[:, None] == np.array(model.categories)

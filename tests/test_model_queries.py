@@ -1,15 +1,19 @@
 """The queries that train a model: complete rows, consistent figures and held-out quality."""
 
+import shutil
 from collections import Counter
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from termsieve.models.classifier import INTERCEPT
 from termsieve.queries import classifiers, features, jobs, streams, tuning, updates
 from tests import brute_force
-from tests.helpers import table_rows
+from tests.helpers import bag, table_rows
+from tests.warehouse import TOPICS
 
 GOOD_F1 = 0.45
 
@@ -132,6 +136,39 @@ def test_classifier_comparison(spark, typical_dir, tested, train):
     )
 
 
+def altered_copy(source, folder, alter):
+    """The reviews in reverse order and each passed through ``alter``, with the stop list."""
+    shutil.copy(f"{source}/stopword_lines.parquet", folder)
+    rows = [alter(row) for row in reversed(table_rows(source, "reviews"))]
+    pq.write_table(pa.Table.from_pylist(rows), folder / "reviews.parquet")
+    return str(folder)
+
+
+def test_held_out_reviews_never_affect_the_weights(spark, odd_dir, tmp_path):
+    def alter(row):
+        spoilt = {"category": "Other", "review_text": "plot sound hose novelty"}
+        return row if brute_force.split(row["doc_id"]) == "train" else row | spoilt
+
+    altered = altered_copy(odd_dir, tmp_path, alter)
+    assert bag(classifiers.svm_weights(spark, altered)) == bag(classifiers.svm_weights(spark, odd_dir))
+
+
+def test_labels_never_affect_the_predictions_in_their_own_fold(spark, odd_dir, tmp_path):
+    def alter(row):
+        return row | {"category": "Music"} if row["category"] and brute_force.fold(row["doc_id"]) == 1 else row
+
+    def answers(folder):
+        return bag(tuning.out_of_fold_predictions(spark, folder).where("fold = 1").select("doc_id", "prediction"))
+
+    assert answers(altered_copy(odd_dir, tmp_path, alter)) == answers(odd_dir)
+
+
+def test_decisive_terms_belong_to_their_topic(spark, odd_dir):
+    best = classifiers.svm_decisive_terms(spark, odd_dir).where("term_rank = 1").select("category", "term").collect()
+    assert all(term in TOPICS[category].split() for category, term in best if category in TOPICS)
+    assert {row.category for row in best} >= set(TOPICS)
+
+
 def test_language_classifier(spark, typical_dir):
     rows = classifiers.language_classifier(spark, typical_dir).collect()
     assert len(rows) == sum(brute_force.split(row["doc_id"]) != "train" for row in table_rows(typical_dir, "documents"))

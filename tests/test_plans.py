@@ -12,7 +12,7 @@ from termsieve.operators.ranking import TermRanking, presence_counts
 from termsieve.operators.vocabulary import level_counts
 from termsieve.plans.joins import attach_totals
 from termsieve.plans.ordering import number_rows, top_per_group
-from termsieve.plans.scratch import shared_folder
+from termsieve.plans.scratch import shared_folder, store
 from termsieve.sources.exports import parse_lines
 from termsieve.sources.tables import read_table, spread
 from tests.helpers import assert_same_rows, physical_plan
@@ -57,18 +57,15 @@ def test_only_inputs_of_few_files_are_spread(spark, reviews, tmp_path):
     assert spread(reviews).select(F.spark_partition_id()).distinct().count() == n_cores
 
 
-def test_a_hot_key_is_spread_over_the_partitions_of_a_join(spark):
-    rows = spark.range(6000).select("id", F.when(F.col("id") < 3000, -1).otherwise(F.col("id") % 1000).alias("key"))
-    totals = rows.groupBy("key").agg(F.count("*").alias("total")).hint("merge")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = attach_totals(rows, totals, ["key"], "total", n_hot_keys=10)
-        assert_same_rows(joined.select("id", "total"), [(n, 3000 if n < 3000 else 3) for n in range(6000)])
-        assert "SortMergeJoin" in physical_plan(joined)
-        sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("total")).collect()
-        assert max(size for _, size in sizes) < 1000
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+def test_the_rows_of_a_hot_key_are_never_gathered(spark):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 2000)
+    rows = spark.range(0, 6000, 1, 8).withColumn("key", key)
+    totals = store(rows.groupBy("key").agg(F.count("*").alias("total")))
+    hot, others = attach_totals(rows, totals, ["key"], "total", n_hot_keys=10)
+    assert_same_rows(hot.select("id", "total"), [(n, 3000) for n in range(0, 6000, 2)])
+    assert_same_rows(others.select("id", "total"), [(n, 3) for n in range(1, 6000, 2)])
+    assert "hashpartitioning" not in physical_plan(hot)
+    assert max(size for _, size in hot.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
 @pytest.mark.parametrize("k", [3, 1500])

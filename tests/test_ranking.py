@@ -43,6 +43,7 @@ def test_the_plans_for_very_many_categories_give_the_same_rows(spark, monkeypatc
 
     with_broadcasts = results()
     monkeypatch.setattr(ranking, "FEW_CATEGORIES", 0)
+    monkeypatch.setattr(ranking, "HOT_KEYS", 40)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert results() == with_broadcasts
 

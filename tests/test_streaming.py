@@ -85,7 +85,7 @@ def test_ingest_accounts_for_every_line(spark, odd_dir, tmp_path):
     accepted, rejected = bag(read_accepted(spark, lines.output)), read_quarantined(spark, lines.output).collect()
     assert accepted == bag(streams.stream_json_ingest(spark, odd_dir))
     taken = {line_id for line_id, _, _ in accepted}
-    others = [(row["line_id"], row["line"]) for row in table_rows(odd_dir, "review_lines") if row["line_id"] not in taken]
+    others = [tuple(row.values()) for row in table_rows(odd_dir, "review_lines") if row["line_id"] not in taken]
     assert sorted(row[:2] for row in rejected) == sorted(others)
     assert {row.reason for row in rejected} == {"blank", "malformed", "no_category", "no_text"}
 

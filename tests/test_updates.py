@@ -50,6 +50,8 @@ def test_merging_overlapping_pieces_in_any_order(spark, tmp_path):
     for piece in PIECES:
         table.merge(feed(spark, piece))
         counts.merge(feed(spark, piece))
+        if piece is PIECES[0]:
+            table.compact()
     assert_same_rows(table.read(), merged_by_hand(FEED))
     assert bag(counts.read()) == recount(spark, FEED)
 
