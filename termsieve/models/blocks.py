@@ -39,6 +39,11 @@ class Blocks:
         sums = self._add_up(kernels.moments, dict(enumerate(widths)))
         return [sums.get(set_no, np.zeros(2 * width)) for set_no, width in enumerate(widths)]
 
+    def gram_products(self, probes: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """For each training set that has rows of probes, those times the Gram matrix of its features."""
+        sums = self._add_up(kernels.gram_products, probes)
+        return {set_no: sums[set_no].reshape(rows.shape) for set_no, rows in probes.items()}
+
     def hinge_sums(self, trials_by_set: Sequence[Sequence[tuple]]) -> dict[int, np.ndarray]:
         """For each training set that has trials, a row of :func:`kernels.hinge_sums` for each of them."""
         requests = {set_no: trials for set_no, trials in enumerate(trials_by_set) if trials}
@@ -47,6 +52,8 @@ class Blocks:
 
     def _add_up(self, measure: Callable, requests: Mapping[int, Any]) -> dict[int, np.ndarray]:
         """One pass: for each requested training set, the flat sum of ``measure`` over its blocks."""
+        if not requests:
+            return {}
         shared = self.rows.sparkSession.sparkContext.broadcast(requests)
         try:
             sums = self.rows.mapInArrow(partial(kernels.measure_blocks, measure, shared), kernels.PAYLOAD_SCHEMA)
@@ -66,8 +73,8 @@ def cached_blocks(counted: CountedReviews, training_sets: Sequence[TrainingSet])
     The cache is backed by a checkpoint, so a lost executor costs a read and no tokenizing.
     """
     recipes = [
-        (training_set.left_out, training_set.categories, counted.weighting(training_set.features))
-        for training_set in training_sets
+        (about.left_out, about.categories, np.array(about.features.idf), counted.weighting(about.features))
+        for about in training_sets
     ]
     fold = F.col("fold") if "fold" in counted.rows.columns else F.lit(0).alias("fold")
     blocks = counted.rows.select("category", fold, "counts").mapInArrow(

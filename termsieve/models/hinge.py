@@ -9,6 +9,8 @@ from collections import deque
 
 import numpy as np
 
+from termsieve.models.scaling import Scaling
+
 _FIRST_WIDTH = 0.5
 _SHARPENING = 0.35
 _MEMORY = 10
@@ -16,28 +18,6 @@ _BLENDS = (1.0, 0.5, 0.2)
 _SUFFICIENT_DECREASE = 1e-4
 
 
-class Scaling:
-    """Maps weights on centred features of unit variance to weights on the features as they are.
-
-    Vectors of weights end with the intercept. A constant feature always gets the weight 0.
-    """
-
-    def __init__(self, n_docs: int, moments: np.ndarray):
-        sums, squares = moments.reshape(2, -1)
-        self.mean = sums / max(n_docs, 1)
-        variance = np.maximum(squares - sums * self.mean, 0) / max(n_docs - 1, 1)
-        self.factor = np.divide(1, np.sqrt(variance), out=np.zeros_like(variance), where=variance > 0)
-
-    def raw_weights(self, scaled: np.ndarray) -> np.ndarray:
-        weights = scaled[:-1] * self.factor
-        return np.append(weights, scaled[-1] - weights @ self.mean)
-
-    def pulls(self, sums: np.ndarray) -> np.ndarray:
-        """From hinge sums: the scaled vectors of the other rows and of the class, summed by slope."""
-        masses, pulls = sums[3:5, None], sums[5:].reshape(2, -1)
-        return np.hstack([(pulls - masses * self.mean) * self.factor, masses])
-
-
 class HingeSearch:
     """Alternate between :meth:`trial` and :meth:`update` until :attr:`gap` is small enough."""
 
@@ -45,6 +25,7 @@ class HingeSearch:
         self._label, self._scaling = label, scaling
         unit = np.where(standardization | (scaling.factor == 0), 1, scaling.factor)
         self._penalty = np.append(reg_param * unit**2, 0)
+        self._axis_penalty = scaling.axes**2 @ self._penalty
 
         # The search starts at the best constant model, where the larger side lies on the
         # kink of the hinge. Its slope there is the one that balances the smaller side.
@@ -130,7 +111,19 @@ class HingeSearch:
         if step @ change > 1e-20:
             self._memory.append((step, change, step @ change))
             loss_change = change - self._penalty * step
-            self._curvature = max((loss_change @ loss_change) / (step @ change), self._curvature / 10)
+            typical = loss_change @ self._damp(loss_change, self._scaling.axis_variances)
+            self._curvature = max(typical / (step @ change), self._curvature / 10)
+
+    def _damp(self, vector: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+        """Divide a vector's part along each dominant axis."""
+        axes = self._scaling.axes
+        return vector - ((axes @ vector) * (1 - 1 / divisors)) @ axes if len(axes) else vector
+
+    def _precondition(self, direction: np.ndarray) -> np.ndarray:
+        """Divide by a rough Hessian: the penalty plus the loss's curvature, which grows with the variance."""
+        root = np.sqrt(self._curvature + self._penalty)
+        along_axes = self._curvature * self._scaling.axis_variances + self._axis_penalty
+        return self._damp(direction / root, along_axes / (self._curvature + self._axis_penalty)) / root
 
     def _descent(self) -> np.ndarray:
         """The two-loop recursion of L-BFGS."""
@@ -138,7 +131,7 @@ class HingeSearch:
         for step, change, product in reversed(self._memory):
             factors.append(step @ direction / product)
             direction = direction - factors[-1] * change
-        direction = direction / (self._curvature + self._penalty)
+        direction = self._precondition(direction)
         for step, change, product in self._memory:
             direction = direction + (factors.pop() - change @ direction / product) * step
         return direction

@@ -24,21 +24,28 @@ Strips = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 _STRIP_ENTRIES = 2048
 _MODELS_AT_ONCE = 48
 
-# A batch of training rows: their labels, their vectors, and the transpose of those.
-Block = tuple[np.ndarray, Strips, Strips]
+# A batch of training rows: their labels, their vectors, the transpose of those, and the unit
+# in which each feature is stored.
+Block = tuple[np.ndarray, Strips, Strips, np.ndarray]
 
 # Blocks and sums both travel as bytes, beside the number of their training set.
 PAYLOAD_SCHEMA = StructType().add("set_no", LongType()).add("payload", BinaryType())
 
 # Training works with numbers of this many binary places. Their sums are exact up to millions
 # of reviews, so there a model is the same to the last bit however the rows are partitioned.
-_VALUE_BITS, _WEIGHT_BITS, _SLOPE_BITS, _SQUARE_BITS, _LOSS_BITS = 22, 24, 14, 36, 30
+_VALUE_BITS, _WEIGHT_BITS, _SCORE_BITS, _SLOPE_BITS, _SQUARE_BITS, _LOSS_BITS = 22, 24, 10, 14, 36, 30
 
 
 def _snap(numbers: np.ndarray, bits: int | np.ndarray) -> np.ndarray:
     return np.rint(numbers * 2.0**bits) * 2.0**-bits
 
 
+def _as_columns(weights: np.ndarray) -> np.ndarray:
+    """Rows of weights as columns, each snapped in proportion to its largest weight."""
+    _, magnitudes = np.frexp(np.abs(weights).max(axis=1, initial=2.0**-100))
+    return np.ascontiguousarray(_snap(weights.T, _WEIGHT_BITS - magnitudes))
+
+
 def _strips(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> Strips:
     by_row = np.argsort(rows, kind="stable")
     # The last entry is the padding.
@@ -107,25 +114,39 @@ def panel_answers(panels: Sequence[Sequence[tuple]], counts: pa.StructArray, cho
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(pieces).take(origin.ravel()))
 
 
-def pack_blocks(training_sets: Sequence[tuple[int, Sequence[str], Weighting]], batches: Batches) -> Batches:
-    """Turn each batch of counted reviews into one block for each training set."""
+def pack_blocks(training_sets: Sequence[tuple], batches: Batches) -> Batches:
+    """Turn each batch of counted reviews into a block for each ``(left_out, categories, idf, weighting)``."""
     for batch in batches:
-        for set_no, (left_out, categories, weighting) in enumerate(training_sets):
+        for set_no, (left_out, categories, idf, weighting) in enumerate(training_sets):
             reviews = batch.filter(pc.not_equal(batch["fold"], left_out))
             labels = pc.index_in(reviews["category"], pa.array(categories, pa.string())).to_numpy()
             rows, columns, values = unit_entries(reviews["counts"], weighting)
-            values = _snap(values, _VALUE_BITS)
-            block = labels, _strips(rows, columns, values, len(reviews)), _strips(columns, rows, values, 0)
+            # A term in nearly all reviews has minute values, so it gets a smaller power of two as its unit.
+            units = np.minimum(2.0 ** np.frexp(idf)[1], 1)
+            values = _snap(values / units[columns], _VALUE_BITS)
+            block = labels, _strips(rows, columns, values, len(reviews)), _strips(columns, rows, values, 0), units
             yield _payload(set_no, pickle.dumps(block))
 
 
 def moments(block: Block, n_features: int) -> np.ndarray:
     """The sum and the sum of squares of each feature."""
+    _, _, transposed, units = block
     sums = np.zeros((2, n_features))
-    for features, _, values in block[2]:
+    for features, _, values in transposed:
         values = values.astype(float)
         sums[:, features] = values.sum(axis=1), _snap(values * values, _SQUARE_BITS).sum(axis=1)
-    return sums
+    return sums * [units, units**2]
+
+
+def gram_products(block: Block, probes: np.ndarray) -> np.ndarray:
+    """For each probe: the sum of the vectors, each weighted by its dot product with the probe."""
+    labels, vectors, transposed, units = block
+    scores, sums = np.empty((len(labels), len(probes))), np.zeros(probes.T.shape)
+    for rows, products in _product(vectors, _as_columns(probes * units)):
+        scores[rows] = _snap(products, _SCORE_BITS)
+    for features, products in _product(transposed, scores):
+        sums[features] = products
+    return sums.T * units
 
 
 def hinge_sums(block: Block, trials: Sequence[tuple]) -> np.ndarray:
@@ -144,10 +165,8 @@ def hinge_sums(block: Block, trials: Sequence[tuple]) -> np.ndarray:
 def _hinge_sums(
     block: Block, targets: np.ndarray, widths: np.ndarray, resting_slopes: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    labels, vectors, transposed = block
-    weights, intercepts = weights[:, :-1].T, weights[:, -1]
-    _, magnitudes = np.frexp(np.abs(weights).max(axis=0, initial=2.0**-100))
-    weights = np.ascontiguousarray(_snap(weights, _WEIGHT_BITS - magnitudes))
+    labels, vectors, transposed, units = block
+    weights, intercepts = _as_columns(weights[:, :-1] * units), weights[:, -1]
 
     losses = np.zeros((3, len(targets)))
     slopes_by_side = np.empty((len(labels), 2, len(targets)))
@@ -163,7 +182,7 @@ def _hinge_sums(
     pulls = np.zeros((len(weights), 2, len(targets)))
     for features, sums in _product(transposed, slopes_by_side.reshape(-1, 2 * len(targets))):
         pulls[features] = sums.reshape(-1, 2, len(targets))
-    return np.hstack([losses.T, slopes_by_side.sum(axis=0).T, pulls.T.reshape(len(targets), -1)])
+    return np.hstack([losses.T, slopes_by_side.sum(axis=0).T, (pulls.T * units).reshape(len(targets), -1)])
 
 
 def measure_blocks(measure: Callable, requests: Broadcast, batches: Batches) -> Batches:

@@ -9,7 +9,7 @@ from termsieve.functions.text import Tokenizer
 from termsieve.models.blocks import cached_blocks
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.features import CountedReviews
-from termsieve.models.hinge import Scaling
+from termsieve.models.scaling import Scaling
 from termsieve.models.svm import SvmSetting, fit_svm
 from termsieve.models.training_sets import TrainingSet, select_training_set
 

@@ -3,9 +3,10 @@
 ``OneVsRest(LinearSVC)`` under a ``CrossValidator`` scans the data separately for each
 category, setting, fold and step: hundreds of thousands of Spark jobs for the default
 grid. Here one job per step measures every unfinished model, so a whole grid takes at
-most ``max_iter + 2`` of them. Only weights and their gradients leave the executors.
+most ``max_iter + 4`` of them. Only weights and their gradients leave the executors.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,11 +17,14 @@ from termsieve.functions.text import Tokenizer
 from termsieve.models.blocks import Blocks, cached_blocks
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.features import CountedReviews
-from termsieve.models.hinge import HingeSearch, Scaling
+from termsieve.models.hinge import HingeSearch
+from termsieve.models.scaling import Scaling, measure_scalings
 from termsieve.models.training_sets import TrainingSet, select_training_set
 from termsieve.operators.selection import BUDGET
 from termsieve.operators.vocabulary import VocabularyLimits
 
+log = logging.getLogger(__name__)
+
 # Training ends early once no category can gain more than this share of the largest gain made.
 TOLERANCE = 0.01
 
@@ -63,12 +67,10 @@ class TrainedSvm(LinearClassifier):
 class _OneVsRest:
     """The binary searches of one training set under one penalty."""
 
-    def __init__(self, training_set: TrainingSet, moments: np.ndarray, penalty: Penalty, tolerance: float):
-        self._training_set, self._moments, self._tolerance = training_set, moments, tolerance
-        self._n_docs = training_set.n_docs
-        scaling = Scaling(self._n_docs, moments)
+    def __init__(self, training_set: TrainingSet, scaling: Scaling, penalty: Penalty, tolerance: float):
+        self._training_set, self._scaling, self._tolerance = training_set, scaling, tolerance
         self._searches = [
-            HingeSearch(label, training_set.category_sizes[category] / self._n_docs, scaling, *penalty)
+            HingeSearch(label, training_set.category_sizes[category] / scaling.n_docs, scaling, *penalty)
             for label, category in enumerate(training_set.targets)
         ]
         self.active = list(self._searches)
@@ -76,7 +78,7 @@ class _OneVsRest:
     def update(self, sums: Iterator[np.ndarray]) -> None:
         """Give each active search the next of the ``sums``, and retire those that have converged."""
         for search in self.active:
-            search.update(next(sums) / self._n_docs)
+            search.update(next(sums) / self._scaling.n_docs)
         # Small categories have little to gain, so they go on for as long as any other does.
         enough = self._tolerance * max(search.gain for search in self._searches)
         if all(search.gap <= enough for search in self._searches):
@@ -89,7 +91,7 @@ class _OneVsRest:
             self._training_set.targets,
             np.array([search.best_weights for search in self._searches]),
             tuple(tuple(search.history) for search in self._searches),
-            self._moments,
+            self._scaling.moments,
         )
 
 
@@ -104,10 +106,10 @@ def train_svms(
     at_once = max(MAX_WEIGHTS // max(n_weights, 1), 1)
     penalties = list(dict.fromkeys(setting.penalty for setting in settings))
     with cached_blocks(counted, training_sets) as blocks:
-        described = list(zip(training_sets, blocks.moments()))
+        described = list(zip(training_sets, measure_scalings(blocks)))
         for start in range(0, len(penalties), at_once):
             fits = {
-                penalty: [_OneVsRest(training_set, moments, penalty, tolerance) for training_set, moments in described]
+                penalty: [_OneVsRest(training_set, scaling, penalty, tolerance) for training_set, scaling in described]
                 for penalty in penalties[start : start + at_once]
             }
             yield from _run(blocks, fits, [setting for setting in settings if setting.penalty in fits])
@@ -127,6 +129,7 @@ def _run(
             if iteration == setting.max_iter or not any(fit.active for fit in fits[setting.penalty])
         }
         if finished:
+            log.info("finished %s after %d iterations", list(finished), iteration)
             yield finished
         waiting = [setting for setting in waiting if setting not in finished]
         iteration += 1

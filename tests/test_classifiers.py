@@ -14,7 +14,7 @@ from termsieve.models.svm import SvmSetting, fit_svm, fit_svms
 from termsieve.models.training_sets import TrainingSet, select_training_set
 from termsieve.models.tuning import GRID
 from tests import brute_force
-from tests.helpers import assert_same_rows, bag, corpus
+from tests.helpers import assert_same_rows, bag, corpus, table_rows
 from tests.warehouse import ODD_REVIEWS, made_up_reviews
 
 TOKENIZER = Tokenizer.tuned({"the", "is"})
@@ -83,6 +83,43 @@ def test_weights_do_not_depend_on_partitioning_or_company(train, training_set, s
     assert max(map(len, whole.history)) == SHORT.max_iter + 1
 
 
+def test_losing_the_cached_vectors_changes_nothing(spark, train, training_set, svms, monkeypatch):
+    hinge_sums, dropped = blocks.Blocks.hinge_sums, []
+
+    def after_losing_the_cache(*args):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            dropped.append(rdd_id)
+        return hinge_sums(*args)
+
+    monkeypatch.setattr(blocks.Blocks, "hinge_sums", after_losing_the_cache)
+    assert np.array_equal(fit_svm(train, training_set, SHORT).weights, svms[SHORT].weights)
+    assert dropped
+
+
+def test_svm_converges_when_a_third_of_the_reviews_are_one_long_text(spark, typical_dir):
+    rows = [(row["category"], row["review_text"]) for row in table_rows(typical_dir, "reviews")]
+    labelled = [row for row in rows if None not in row]
+    longest = max(labelled, key=lambda row: len(row[1]))
+    train = corpus(spark, labelled + [longest] * (len(labelled) // 2)).repartition(8)
+    training_set = select_training_set(train, TOKENIZER)
+    model = fit_svm(train, training_set)
+    assert max(map(len, model.history)) < 50
+    assert np.array_equal(fit_svm(train.repartition(7), training_set).weights, model.weights)
+
+
+def test_a_term_with_a_minute_idf_keeps_its_precision(train, training_set):
+    # This is the IDF of a term that only one in a million reviews lacks.
+    idf = [1e-6 if term == "poor" else idf for term, idf in zip(training_set.features.terms, training_set.features.idf)]
+    features = replace(training_set.features, idf=tuple(idf))
+    model = fit_svm(train, replace(training_set, features=features), SHORT)
+    vectors = np.array([row.features.toArray() for row in features.vectorize(train).orderBy("doc_id").collect()])
+    objective = brute_force.svm_objective(vectors, CATEGORIES == model.categories[0], model.weights[0])
+    assert model.history[0][-1] == pytest.approx(objective, abs=1e-6)
+    assert model.weights[0, features.terms.index("poor")] != 0
+
+
 def test_predictions_take_the_largest_margin_also_after_loading(spark, train, vectors, svms, tmp_path):
     model = svms[SvmSetting()]
     margins = vectors @ model.weights[:, :-1].T + model.weights[:, -1]
