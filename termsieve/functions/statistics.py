@@ -16,7 +16,7 @@ _NARROW_CORPUS = 2**26
 def _in_exact_integers(template: str, **counts: str) -> str:
     """Fill in a SQL template with counts of a type in which their products cannot overflow.
 
-    ``{finer}`` scales a dividend so that a quotient of decimals keeps 18 places instead of six.
+    ``{finer}`` scales a dividend so that a quotient of decimals keeps twelve more places.
     """
     narrow = {name: f"CAST({count} AS BIGINT)" for name, count in counts.items()}
     wide = {name: f"CAST({count} AS DECIMAL(18, 0))" for name, count in counts.items()}
@@ -55,14 +55,15 @@ def presence_order_key() -> Column:
 
     Floating point can give equal scores different last bits, which would override the
     tie-break. Within a category the score rises with a²/(a+b) + c²/(c+d), so the key is
-    that sum as a ``whole`` number and a ``fraction``, found by integer division.
+    that sum by long division: its ``whole`` part, further ``digits`` and the ``tail``.
     """
     rest = "({a} * {a} % {holding} * {lacking} + {c} * {c} % {lacking} * {holding})"
     unit = "({holding} * {lacking})"
     whole = "{a} * {a} div {holding} + {c} * {c} div {lacking} + " + f"{rest} div {unit}"
-    fraction = f"double({rest} % {unit} * {{finer}} / {unit})"
+    shifted = f"{rest} % {unit} * {{finer}}"
+    tail = f"double({shifted} % {unit} * {{finer}} / {unit})"
     key = _in_exact_integers(
-        f"named_struct('whole', {whole}, 'fraction', {fraction})",
+        f"named_struct('whole', {whole}, 'digits', {shifted} div {unit}, 'tail', {tail})",
         a="n_docs",
         c="category_docs - n_docs",
         holding="greatest(term_docs, 1)",

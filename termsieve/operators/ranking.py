@@ -116,7 +116,7 @@ class TermRanking:
     @staticmethod
     def _best(margins: DataFrame, groups: Sequence[str], k: int) -> DataFrame:
         keyed = margins.withColumn("key", presence_order_key())
-        order = [F.desc("key.whole"), F.desc("key.fraction"), "term"]
+        order = [F.desc("key.whole"), F.desc("key.digits"), F.desc("key.tail"), "term"]
         return top_per_group(keyed, groups, order, k, "term_rank").withColumn("chi2", presence_chi2())
 
     def _margins(self) -> list[DataFrame]:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termsieve.sources.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -34,9 +36,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def store(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a large frame: as Parquet it is smaller, and its size is known."""
-    path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = Files(spark).write_temporary(shared_folder(spark), frame)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

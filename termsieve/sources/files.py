@@ -69,6 +69,13 @@ class Files:
             lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(staging)
             self._publish(self.last_match(staging, "part-*"), path, replace=True)
 
+    def write_temporary(self, parent: str, rows: DataFrame) -> str:
+        """Write Parquet to a new subfolder of ``parent`` that lasts until the application ends."""
+        system, folder = self._open(f"{parent}/table-{uuid.uuid4().hex}")
+        rows.write.parquet(folder.toString())
+        system.deleteOnExit(folder)
+        return folder.toString()
+
     @contextmanager
     def _staging(self, path: str) -> Iterator[str]:
         """A new hidden folder beside ``path``, which is removed again after the block."""

@@ -38,6 +38,13 @@ def test_order_key_ties_exactly_where_scores_tie(spark, copies):
     assert list(keys) == sorted(keys)
 
 
+def test_order_key_notices_one_review_in_a_trillion(spark):
+    tables = [(a, 10**11 + more, 3 - a, 9 * 10**11 - more) for a in range(4) for more in range(5)]
+    rows = margins(spark, tables).select(presence_order_key(), *presence_cells()).collect()
+    scores, keys = zip(*sorted((brute_force.chi2(*cells), tuple(key)) for key, *cells in rows))
+    assert len(set(scores)) == len(set(keys)) == len(tables) and list(keys) == sorted(keys)
+
+
 def test_p_values_equal_closed_forms(spark):
     cases = [(x, 1, math.erfc(math.sqrt(x / 2))) for x in (0.0, 0.3, 9.0, 70.0)]
     cases += [(x, 2, math.exp(-x / 2)) for x in (0.5, 60.0, 1e12)] + [(0.0, 0, 1.0)]
