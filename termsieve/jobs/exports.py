@@ -9,7 +9,7 @@ from termsieve.functions.json_lines import is_blank
 from termsieve.functions.text import abbreviate
 from termsieve.operators.corpus import is_labelled
 from termsieve.operators.lines import PRESENT, count_field_kinds, diagnose_lines, infer_types
-from termsieve.plans.scratch import materialize
+from termsieve.plans.scratch import materialize, store
 from termsieve.sources.exports import parse_lines, read_lines, read_reviews
 from termsieve.sources.files import Files
 from termsieve.sources.outputs import OutputFolder
@@ -52,7 +52,7 @@ def audit_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """
     flawed = (F.col("category_state") != PRESENT) | (F.col("text_state") != PRESENT)
     # Lines are parsed once; of the sound ones only the ids and states are kept.
-    states = materialize(diagnose_lines(lines).withColumn("line", F.when(flawed, F.col("line"))))
+    states = store(diagnose_lines(lines).withColumn("line", F.when(flawed, F.col("line"))))
     OutputFolder(lines.sparkSession, quarantine_path).replace("quarantine", states.where(flawed))
     return states.groupBy("category_state", "text_state").agg(
         F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")

@@ -1,7 +1,9 @@
 """Sinks that take each micro-batch exactly once, and a way to run a stream until it has caught up."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,7 +20,13 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
     A repeat may come any time later, so there is no watermark: the state holds every id.
     """
-    return events.dropDuplicates(["event_id"])
+
+    def without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    # On a stream, dropDuplicates has no map-side step: a storm of retries would all reach one task.
+    return events.mapInArrow(without_nearby_repeats, events.schema).dropDuplicates(["event_id"])
 
 
 def append_to_parquet(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -20,7 +20,7 @@ from termsieve.sources.tables import read_table, stream_table
 from termsieve.streaming.classification import label_feed, read_refreshed_model, refresh_model
 from termsieve.streaming.ingest import ingest_lines, read_accepted, read_quarantined
 from termsieve.streaming.monitors import track_daily_counts, track_unknown_tokens, track_weekly_scores
-from termsieve.streaming.sinks import catch_up
+from termsieve.streaming.sinks import append_to_parquet, catch_up, first_deliveries, start
 from termsieve.streaming.top_terms import track_top_terms
 from tests import brute_force
 from tests.helpers import Stop, bag, stop_at, table_rows
@@ -34,17 +34,17 @@ class Arrivals:
     def __init__(self, spark, source_dir, name, folder):
         self.rows = pq.read_table(f"{source_dir}/{name}.parquet")
         self.output = str(folder / "output")
-        self._spark, self._table_dir = spark, folder / f"{name}.parquet"
-        self._table_dir.mkdir()
+        self._spark, self.table_dir = spark, folder / f"{name}.parquet"
+        self.table_dir.mkdir()
         self.stream = stream_table(spark, str(folder), name, batch_bytes=1)
 
     def thirds(self):
         order = random.Random(0).sample(range(len(self.rows)), len(self.rows))
-        return [self.rows.take(order[start::3]) for start in range(3)]
+        return [self.rows.take(order[first::3]) for first in range(3)]
 
     def run(self, job, *pieces):
         for piece in pieces:
-            pq.write_table(piece, self._table_dir / f"{len(list(self._table_dir.iterdir()))}.parquet")
+            pq.write_table(piece, self.table_dir / f"{len(list(self.table_dir.iterdir()))}.parquet")
         catch_up(self._spark, job(self.stream, self.output))
 
     def run_with_a_restart(self, job):
@@ -90,6 +90,16 @@ def test_ingest_accounts_for_every_line(spark, odd_dir, tmp_path):
     assert {row.reason for row in rejected} == {"blank", "malformed", "no_category", "no_text"}
 
 
+def test_a_storm_of_repeats_is_thinned_before_the_shuffle(spark, feed):
+    pq.write_table(feed.rows.take([0] * 5000), feed.table_dir / "storm.parquet")
+    query = start(spark, append_to_parquet(first_deliveries(feed.stream), feed.output).trigger(availableNow=True))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+    assert "rocksdbGetCount" in state.customMetrics
+    assert spark.read.parquet(feed.output).toArrow().to_pylist() == feed.rows.slice(0, 1).to_pylist()
+
+
 def test_daily_counts(spark, odd_dir, feed, monkeypatch):
     totals = feed.run_with_stops(track_daily_counts, monkeypatch).read("totals")
     assert bag(totals) == bag(streams.stream_daily_category_counts(spark, odd_dir))
