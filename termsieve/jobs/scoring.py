@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from termsieve.functions.text import Tokenizer
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.svm import SvmSetting, fit_text_svm
-from termsieve.operators.corpus import is_labelled
 from termsieve.operators.selection import BUDGET
 from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.sources.exports import parse_lines
@@ -22,7 +21,7 @@ def train_and_save(
     limits: VocabularyLimits = VocabularyLimits(),
 ) -> LinearClassifier:
     """Fit features and an SVM on all labelled reviews, and save them in the folder ``model_path``."""
-    classifier = fit_text_svm(reviews.where(is_labelled()), tokenizer, setting, budget, limits)
+    classifier = fit_text_svm(reviews, tokenizer, setting, budget, limits)
     classifier.save(reviews.sparkSession, model_path)
     return classifier
 

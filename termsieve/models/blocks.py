@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termsieve.models import kernels
 from termsieve.models.features import CountedReviews
 from termsieve.models.training_sets import TrainingSet
+from termsieve.operators.selection import NO_FOLD
 from termsieve.plans.scratch import cached, materialize
 
 # Bounds on the non-zeros in one partition: enough to be worth a task, and about 128 MB at most.
@@ -76,7 +77,8 @@ def cached_blocks(counted: CountedReviews, training_sets: Sequence[TrainingSet])
         (about.left_out, about.categories, np.array(about.features.idf), counted.weighting(about.features))
         for about in training_sets
     ]
-    fold = F.col("fold") if "fold" in counted.rows.columns else F.lit(0).alias("fold")
+    uses_folds = any(about.left_out != NO_FOLD for about in training_sets)
+    fold = F.col("fold") if uses_folds else F.lit(0).alias("fold")
     blocks = counted.rows.select("category", fold, "counts").mapInArrow(
         partial(kernels.pack_blocks, recipes), kernels.PAYLOAD_SCHEMA
     )

@@ -103,7 +103,7 @@ def answers(
 def panel_answers(panels: Sequence[Sequence[tuple]], counts: pa.StructArray, choice: pa.Array) -> pa.ListArray:
     """For each row, the list of :func:`answers` of the models in the panel that it chooses."""
     choice = choice.to_numpy()
-    pieces, origin = [], np.empty((len(counts), len(panels[0])), np.int64)
+    pieces, origin = [], np.full((len(counts), len(panels[0])), -1)
     for panel_no, panel in enumerate(panels):
         chosen = np.flatnonzero(choice == panel_no)
         chosen_counts = counts.take(chosen)

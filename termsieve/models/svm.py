@@ -20,6 +20,7 @@ from termsieve.models.features import CountedReviews
 from termsieve.models.hinge import HingeSearch
 from termsieve.models.scaling import Scaling, measure_scalings
 from termsieve.models.training_sets import TrainingSet, select_training_set
+from termsieve.operators.corpus import is_labelled
 from termsieve.operators.selection import BUDGET
 from termsieve.operators.vocabulary import VocabularyLimits
 
@@ -170,5 +171,6 @@ def fit_text_svm(
     budget: int = BUDGET,
     limits: VocabularyLimits = VocabularyLimits(),
 ) -> TrainedSvm:
-    """All steps from labelled texts to a classifier: vocabulary, IDF, selection, unit length and SVM."""
+    """All steps from a corpus to a classifier: filter, vocabulary, IDF, selection, unit length and SVM."""
+    train = train.where(is_labelled())
     return fit_svm(train, select_training_set(train, tokenizer, budget, limits), setting)

@@ -58,50 +58,49 @@ def fit_features(
     else:
         vocabulary = build_vocabulary(levels, limits).withColumn("left_out", F.lit(left_out[0]))
     vocabulary = F.broadcast(materialize(vocabulary))
-    priors = _priors(reviews.sparkSession, sizes)
-    cells = levels.join(vocabulary, ["left_out", "term"]).join(priors, ["left_out", "category"])
+    categories = F.broadcast(_category_table(reviews.sparkSession, sizes))
+    cells = levels.join(vocabulary, ["left_out", "term"]).join(categories, ["left_out", "category"])
     tests = _pearson_tests(cells).join(vocabulary, ["left_out", "feature_index"])
     # MLlib computes 1 - cdf, which resolves nothing below 2^-53; such ties go by index.
     order = Window.partitionBy("left_out").orderBy(F.rint(F.col("p_value") * 2.0**53), "feature_index")
     return FeatureFits(tests.withColumn("selection_rank", F.row_number().over(order)), sizes)
 
 
-def _priors(spark: SparkSession, sizes: Mapping[int, Counter]) -> DataFrame:
-    """Each category's share of the reviews in each fit."""
-    rows = []
-    for fit, counts in sizes.items():
-        n_docs = counts.total()
-        rows += [(fit, name, label, counts[name] / n_docs, len(counts)) for label, name in enumerate(counts)]
-    schema = "left_out int, category string, label int, prior double, n_categories int"
-    return F.broadcast(small_table(spark, rows, schema))
+def _category_table(spark: SparkSession, sizes: Mapping[int, Counter]) -> DataFrame:
+    rows = (
+        (fit, category, label, counts[category], len(counts))
+        for fit, counts in sizes.items()
+        for label, category in enumerate(counts)
+    )
+    return small_table(spark, rows, "left_out int, category string, label int, category_docs bigint, n_categories int")
 
 
 def _pearson_tests(cells: DataFrame) -> DataFrame:
-    """Test each feature without writing out its empty cells or its zero level.
+    """Test each feature without writing out its empty cells.
 
     A level with r reviews adds sum(observed² / expected) - r to the statistic. The zero level
-    adds what all others would if they were pooled, times the odds of holding the term.
+    is what the others leave of each category, and the whole of those where the term is absent.
     """
-    feature = ["left_out", "feature_index", "odds", "n_categories"]
-    level_docs = F.sum("observed")
-    deviation = repeatable_sum(F.expr("pow(observed, 2) / prior")) / level_docs - level_docs
-    # The odds are null for a term in every review. Its IDF is 0, so it has a single level.
-    addend = F.expr("if(odds IS NULL, 0, deviation * if(level = 0, odds, 1))")
+    feature = ["left_out", "feature_index", "doc_freq", "corpus_docs", "n_categories"]
+    absent = F.expr("if(level = 0, corpus_docs - sum(category_docs), 0)").cast("double")
+    level_docs = F.sum("observed") + absent
+    squares = repeatable_sum(F.expr("pow(observed, 2) / category_docs * corpus_docs")) + absent * F.col("corpus_docs")
+    # A term in every review has an IDF of 0, and thus a single level.
+    varies = F.expr("doc_freq < corpus_docs")
     return (
-        cells.withColumn("odds", F.expr("try_divide(doc_freq, corpus_docs - doc_freq)"))
-        .repartition("left_out", "feature_index")
+        cells.repartition("left_out", "feature_index")
         .withColumn("level", F.expr("explode(array(tf, 0))"))
-        .groupBy(*feature, "level", "label", "prior")
-        .agg(F.sum("n_docs").alias("observed"))
+        .groupBy(*feature, "level", "label", "category_docs")
+        .agg(F.expr("if(level = 0, category_docs - sum(n_docs), sum(n_docs)) AS observed"))
         .groupBy(*feature, "level")
-        .agg(deviation.alias("deviation"))
+        .agg(F.when(varies, squares / level_docs - level_docs).alias("deviation"))
         .groupBy(*feature)
         .agg(
-            F.greatest(repeatable_sum(addend), F.lit(0.0)).alias("statistic"),
-            F.expr("int(if(odds IS NULL, 0, (count(*) - 1) * (n_categories - 1))) AS dof"),
+            F.greatest(repeatable_sum(F.col("deviation")), F.lit(0.0)).alias("statistic"),
+            F.when(varies, F.expr("int((count(*) - 1) * (n_categories - 1))")).otherwise(0).alias("dof"),
         )
         .withColumn("p_value", chi2_p_value(F.col("statistic"), F.col("dof")))
-        .drop("odds", "n_categories")
+        .drop("doc_freq", "corpus_docs", "n_categories")
     )
 
 

@@ -1,5 +1,7 @@
 """Vocabulary, TF-IDF and chi-square feature selection on the stored reviews."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from termsieve.models.features import FeatureModel
 from termsieve.models.training_sets import select_training_set
 from termsieve.operators import selection
 from termsieve.operators.vocabulary import build_vocabulary, level_counts
+from termsieve.plans.concurrency import run_together
 from termsieve.plans.scratch import new_folder
 from termsieve.queries import inputs, ranking, sql
 from termsieve.sources.tables import read_table
@@ -71,8 +74,9 @@ SELECTED_FEATURES_SQL = f"""
 
 def dictionary_vs_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which terms the per-category ranking finds, which the 2,000-feature selection, and which both."""
-    selected = selection.select_features(_feature_table(spark, sf_dir), [selection.BUDGET])
-    return selection.compare_term_sets(ranking.top_terms_per_category(spark, sf_dir), selected)
+    methods = ranking.top_terms_per_category, _feature_table
+    top_terms, features = run_together(spark, [partial(method, spark, sf_dir) for method in methods])
+    return selection.compare_term_sets(top_terms, selection.select_features(features, [selection.BUDGET]))
 
 
 DICTIONARY_VS_SELECTION_SQL = f"""

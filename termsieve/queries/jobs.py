@@ -1,18 +1,21 @@
 """The file-to-report jobs, run on the export and the stop list of a warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.jobs.classification import write_fast_svm_report, write_selected_terms, write_tuned_svm_report
 from termsieve.jobs.exports import check_export
 from termsieve.jobs.term_report import write_term_report
+from termsieve.plans.concurrency import run_together
 from termsieve.plans.scratch import new_folder
 from termsieve.queries import inputs, sql
 
 
-def _export_and_stop_list(spark: SparkSession, sf_dir: str) -> tuple[str, str]:
-    export = inputs.as_text_files(spark, sf_dir, "review_lines")
-    return export, inputs.as_text_files(spark, sf_dir, "stopword_lines")
+def _export_and_stop_list(spark: SparkSession, sf_dir: str) -> list[str]:
+    tables = ("review_lines", "stopword_lines")
+    return run_together(spark, [partial(inputs.as_text_files, spark, sf_dir, table) for table in tables])
 
 
 def corpus_check_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from termsieve.operators.selection import NO_FOLD, fit_features, select_features
 from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.queries import inputs
 from termsieve.queries.features import fast_feature_model
+from tests import brute_force
 from tests.helpers import assert_same_rows, corpus
 from tests.warehouse import made_up_reviews
 
@@ -29,6 +30,14 @@ def test_a_term_in_every_review_has_a_single_level(spark):
     assert_same_rows(shown, expected)
 
 
+def test_a_term_that_one_review_in_a_million_lacks(spark):
+    reviews = spark.range(1_000_003).selectExpr("string(id % 7) AS category", "if(id = 0, '', 'x') AS review_text")
+    test = fit_features(reviews, TOKENIZER).table.first()
+    # The other six categories all hold the term throughout, so pooling them changes nothing.
+    expected = brute_force.chi2(142_857, 1_000_003 - 142_858, 1, 0)
+    assert (test.statistic, test.dof) == (pytest.approx(float(expected), rel=1e-9), 6)
+
+
 def test_vectors_have_unit_length_or_none(spark):
     features = FeatureModel.fit(corpus(spark, TINY), TOKENIZER, ALL_TERMS)
     values = features.unit_values(corpus(spark, [TINY[0], TINY[4], ("1", "z unknown"), ("1", "")]))
