@@ -129,6 +129,8 @@ def vocabulary_steps(corpus: str = LABELLED) -> str:
 def selection_steps(corpus: str = LABELLED) -> str:
     """The CTEs of :func:`vocabulary_steps`, then ``tests`` and ``ranked``.
 
+    Cells are added in sorted order, so that equal tables get equal statistics.
+
     With s = dof / 2 and x = statistic / 2, the tail is summed from terms x^v e^-x / v!: below
     the mean as 1 minus those for v = s, s + 1, ..., above it as those for v = s - 1, s - 2, ...
     plus, for an odd dof, erfc(sqrt(x)), which is integrated by the trapezoid rule.
@@ -149,7 +151,7 @@ def selection_steps(corpus: str = LABELLED) -> str:
             FROM cells),
         statistics AS (
             SELECT feature_index, term, idf,
-                if(idf = 0, 0, sum((observed - expected) ** 2 / expected)) AS statistic,
+                if(idf = 0, 0, list_sum(list_sort(list((observed - expected) ** 2 / expected)))) AS statistic,
                 if(idf = 0, 0, (count(DISTINCT tf) - 1) * ((SELECT count(*) FROM classes) - 1))::INT AS dof
             FROM expectations JOIN vocabulary USING (term) GROUP BY feature_index, term, idf),
         tests AS (
