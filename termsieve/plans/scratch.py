@@ -1,23 +1,25 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.sources.files import Files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. If none is set, a new one in the session's warehouse serves."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="termsieve-")
+        folder = Files(spark).make_temporary(warehouse)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,13 +36,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for a large frame: as Parquet it is smaller, and its size is known."""
+def store(frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Like :func:`materialize`, for a large frame: as Parquet it is smaller, and its size is known.
+
+    With ``free_shuffles``, Spark drops the shuffle files behind it at once, not at some later garbage collection.
+    """
     spark = frame.sparkSession
-    path = Files(spark).write_temporary(shared_folder(spark), frame)
+    with setting(spark, _FREE_SHUFFLES, "true") if free_shuffles else nullcontext():
+        path = Files(spark).write_temporary(shared_folder(spark), frame)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Lost partitions are rebuilt from its lineage."""

@@ -9,6 +9,8 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_UNSPLITTABLE = (".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+
 
 class Files:
     """The few file operations that Spark's own readers and writers do not offer."""
@@ -36,6 +38,10 @@ class Files:
         system, location = self._open(path)
         return system.getFileStatus(location).getLen()
 
+    def count_splits(self, path: str, split_bytes: int) -> int:
+        """The number of tasks that can share a file. Most compressed streams must be read from their start."""
+        return 1 if path.lower().endswith(_UNSPLITTABLE) else max(1, self.size(path) // split_bytes)
+
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The path of the file in ``folder`` that matches a glob and sorts last, if any."""
         system, location = self._open(f"{folder}/{pattern}")
@@ -69,6 +75,13 @@ class Files:
             lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(staging)
             self._publish(self.last_match(staging, "part-*"), path, replace=True)
 
+    def make_temporary(self, parent: str) -> str:
+        """Make a new subfolder of ``parent`` that lasts until the application ends."""
+        system, folder = self._open(f"{parent}/scratch-{uuid.uuid4().hex}")
+        system.mkdirs(folder)
+        system.deleteOnExit(folder)
+        return folder.toString()
+
     def write_temporary(self, parent: str, rows: DataFrame) -> str:
         """Write Parquet to a new subfolder of ``parent`` that lasts until the application ends."""
         system, folder = self._open(f"{parent}/table-{uuid.uuid4().hex}")

@@ -41,17 +41,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files to all cores ahead of costly work on each row.
+    """Deal the rows of a few small or unsplittable files to all cores ahead of costly work on each row.
 
-    An input that is large enough to occupy the cluster by itself is not shuffled.
+    An input with enough splits to occupy the cluster by itself is not shuffled.
     """
     spark = scan.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
     files = Files(spark)
     paths = files.first_inputs(scan, min(n_cores, _MANY_FILES))
-    if len(paths) == min(n_cores, _MANY_FILES) or sum(map(files.size, paths)) >= n_cores * _SPLIT_BYTES:
+    if len(paths) == min(n_cores, _MANY_FILES):
         return scan
-    return scan.repartition(n_cores)
+    n_splits = sum(files.count_splits(path, _SPLIT_BYTES) for path in paths)
+    return scan if n_splits >= n_cores else scan.repartition(n_cores)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
