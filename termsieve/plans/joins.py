@@ -1,18 +1,74 @@
 """Joins that broadcast only what is known to be small, and that never shuffle a hot key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A Bloom filter has at most this many words of 64 bits, and a key sets a few bits of one word.
+MAX_FILTER_WORDS = 2**23
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the frame's own."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
 
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow frame of at most ``n_rows`` rows for broadcast, or else for a shuffle join."""
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame.hint("merge")
 
 
+def rows_with_keys(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``keys``, a frame of at most ``n_keys`` rows.
+
+    If the keys are too many to broadcast, only rows that pass their Bloom filter are shuffled.
+    """
+    if n_keys > MAX_BROADCAST_ROWS:
+        rows, _ = _split_by_filter(rows, key, keys, n_keys)
+    return _join_keys(rows, key, keys, n_keys, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that :func:`rows_with_keys` leaves out. Those that the Bloom filter rules out stay where they are."""
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return _join_keys(rows, key, keys, n_keys, "left_anti")
+    possible, ruled_out = _split_by_filter(rows, key, keys, n_keys)
+    return ruled_out.union(_join_keys(possible, key, keys, n_keys, "left_anti"))
+
+
+def _join_keys(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
+    name = unused_name(rows, "key")
+    return rows.join(broadcast_if_small(keys.toDF(name), n_keys), key == F.col(name), how)
+
+
+def _split_by_filter(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and those whose key certainly is not."""
+    n_words = min(n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+
+    def word_of(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(n_words))
+
+    def bits_of(value: Column) -> Column:
+        places = (F.pmod(F.hash(value, F.lit(draw)), F.lit(64)) for draw in range(_BITS_PER_KEY))
+        masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return reduce(lambda left, right: left.bitwiseOR(right), masks)
+
+    member, key = keys[0], key.cast(keys.schema[0].dataType)
+    words = F.broadcast(keys.groupBy(word_of(member).alias(word)).agg(F.bit_or(bits_of(member)).alias(bits)))
+    passes = key.isNotNull() & (word_of(key) == F.col(word)) & (F.col(bits).bitwiseOR(bits_of(key)) == F.col(bits))
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def attach_totals(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], total: str, n_hot_keys: int
 ) -> tuple[DataFrame, DataFrame]:
