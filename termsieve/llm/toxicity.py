@@ -5,12 +5,13 @@ Each matched clause is an independent reason to call a document toxic, so its sc
 its lexicon to the corpus's own insults, and rescale the weight of each pattern.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.llm.clause_grammar import PATTERNS, SEED_WORDS, STEM_LENGTHS, STEM_MARK, ClauseMatcher
@@ -21,13 +22,11 @@ THRESHOLD = 0.7
 
 _BACKGROUND = 0.01
 
-# A word or stem is a suspect if it is in this many toxic documents, which are this share of its documents.
-_MIN_TOXIC_DOCS = 4
-_MIN_PRECISION = 0.9
-
-# A toxic document gives its strongest suspect a credit of 1, and each next one this much of the last.
-_CREDIT_DECAY = 0.5
-_MIN_CREDIT = 3.0
+# To be learned, a word or stem must be e^10 times likelier to be abusive, that is to stand in a toxic
+# document 19 times in 20, than to be an ordinary word. Stems reach further, and must be right more often.
+_MIN_LOG_ODDS = 10.0
+_ABUSIVE_SHARE = 0.95
+_MIN_WORD_PRECISION, _MIN_STEM_PRECISION = 0.7, 0.95
 
 # The grammar's own weights count as this many documents against the labels.
 _PRIOR_DOCS = 0.5
@@ -101,36 +100,38 @@ def _sample(verdicts: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _learn_abuse(examples: DataFrame, max_entries: int) -> dict[str, float]:
-    """The seed insults, and the words and stems that explain toxic documents, with the share that they get right.
+    """The seed insults and the words and stems that mark toxic documents, the stronger the rarer they are in clean ones.
 
-    The rare words of a much-copied toxic document also occur in toxic documents alone. But they
-    share these with real insults, which are more frequent and take the credit.
+    The rare words of a much-copied toxic document also occur in toxic documents alone. But they always
+    follow the same word, so no entry is credited with more documents than it has distinct predecessors.
     """
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)))
-    words = examples.select(F.xxhash64("text").alias("example"), "toxic", word.alias("word"))
-    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS)
-    entries = words.withColumn("entry", F.explode(F.array("word", *stems))).where(F.col("entry").isNotNull())
+    tokenized = examples.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
+    pairs = F.inline(F.arrays_zip("words", F.array_prepend("words", ""))).alias("word", "before")
+    in_toxic = _entries(tokenized.where("toxic").select(F.xxhash64("text").alias("example"), pairs))
+    in_toxic = in_toxic.groupBy("entry").agg(F.least(*map(F.count_distinct, ("example", "before"))).alias("n_toxic"))
+    in_clean = _entries(tokenized.where(~F.col("toxic")).select(F.explode(F.array_distinct("words")).alias("word")))
+    in_clean = in_clean.groupBy("entry").agg(F.count("*").alias("n_clean"))
+
+    size = F.octet_length("text")
+    toxic_size, total_size = examples.agg(F.sum(F.when(F.col("toxic"), size)), F.sum(size)).first()
+    by_chance = min(((toxic_size or 0) + 1) / ((total_size or 0) + 1), _ABUSIVE_SHARE)
+    n_toxic, n_clean = F.zeroifnull("n_toxic"), F.zeroifnull("n_clean")
+    log_odds = n_toxic * math.log(_ABUSIVE_SHARE / by_chance) + n_clean * math.log((1 - _ABUSIVE_SHARE) / (1 - by_chance))
+    precision = (n_toxic + 1) / (n_toxic + n_clean + 1)
+    least_precision = F.when(F.col("entry").endswith(STEM_MARK), _MIN_STEM_PRECISION).otherwise(_MIN_WORD_PRECISION)
 
     is_seed = F.col("entry").isin(SEED_WORDS["abuse"].split())
-    in_toxic = entries.where("toxic").groupBy("entry").agg(F.count_distinct("example").alias("n_toxic"))
-    in_clean = entries.where(~F.col("toxic")).groupBy("entry").agg(F.count("*").alias("n_clean"))
-    n_toxic, n_all = F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")
-    is_suspect = (n_toxic >= _MIN_TOXIC_DOCS) & (n_toxic >= _MIN_PRECISION * n_all)
-    counts = store(in_toxic.join(in_clean, "entry", "full").fillna(0).where(is_seed | is_suspect))
-
-    has_other_role = F.col("entry").isin(" ".join(SEED_WORDS.values()).split()) & ~is_seed
-    suspects = counts.where(~has_other_role).orderBy(is_seed.desc(), F.desc("n_toxic"), "entry").limit(max_entries)
-    # A seed insult explains a document best, and of equally frequent entries the longest is the safest.
-    merit = F.struct(is_seed.alias("is_seed"), "n_toxic", F.length("entry").alias("length"), "entry", "n_clean")
-    blamed = entries.where("toxic").join(broadcast_if_small(suspects, max_entries), "entry")
-    blamed = blamed.groupBy("example", "word").agg(F.max(merit).alias("merit")).select("example", "merit").distinct()
-    place = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("merit")))
-    credits = blamed.withColumn("credit", F.pow(_CREDIT_DECAY, place - 1)).groupBy("merit").sum("credit")
-    learned = credits.where(F.col("sum(credit)") >= _MIN_CREDIT).select("merit.*").select(counts.columns)
-    # Without clean documents to compare with, every frequent word would pass for an insult.
-    if examples.where(~F.col("toxic")).isEmpty():
-        learned = learned.limit(0)
-    return dict(sorted(learned.union(counts.where(is_seed)).select("entry", (n_toxic + 1) / (n_all + 1)).collect()))
+    has_role = F.col("entry").isin(" ".join(SEED_WORDS.values()).split())
+    is_learned = ~has_role & (log_odds >= _MIN_LOG_ODDS) & (precision >= least_precision)
+    lexicon = in_toxic.join(in_clean, "entry", "full").where(is_seed | is_learned)
+    strongest = lexicon.orderBy(is_seed.desc(), log_odds.desc(), "entry").limit(max_entries)
+    return dict(strongest.select("entry", precision**3).collect())
+
+
+def _entries(words: DataFrame) -> DataFrame:
+    """A row for each ``word`` as it is, and for each of its stems."""
+    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS)
+    return words.withColumn("entry", F.explode(F.array("word", *stems))).where(F.col("entry").isNotNull())
 
 
 def _learn_factors(profiles: list[tuple[bool, list[float], int]]) -> list[float]:
