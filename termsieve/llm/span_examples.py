@@ -59,6 +59,18 @@ def made_up_examples(spark: SparkSession, n_examples: int = 8_000, seed: int = 0
 
 
 def _example(chance: random.Random) -> tuple[str, list[dict]]:
+    """A text with one value, or sometimes two in a row, whose digits the generators will run together."""
+    text, spans = chance.choice(_FILLERS), []
+    for _ in range(chance.choice((1, 1, 1, 2))):
+        kind, lead, value = _value(chance)
+        text = " ".join(filter(None, [text, lead, value]))
+        if kind:
+            spans.append({"kind": kind, "start": len(text) - len(value), "end": len(text)})
+    return text + chance.choice(["", ".", ",", " ", "\n"]) + " " + chance.choice(_FILLERS), spans
+
+
+def _value(chance: random.Random) -> tuple[str | None, str, str]:
+    """A kind, or none for a harmless value, the words that lead up to the value, and the value."""
     kind = chance.choice(list(_PERSONAL))
     templates, leads = _PERSONAL[kind]
     cases = [
@@ -71,12 +83,7 @@ def _example(chance: random.Random) -> tuple[str, list[dict]]:
         (None, _LOOK_ALIKES, _HARMLESS_LEADS),
     ]
     kind, templates, leads = chance.choices(cases, weights=(3, 4, 2, 2, 6, 2, 1))[0]
-    before = " ".join(filter(None, [chance.choice(_FILLERS), chance.choice(leads.split("|"))]))
-    before += " " * bool(before)
-    value = _fill(chance.choice(templates.split("|")), chance)
-    after = chance.choice(["", ".", ",", " ", " ", "\n"]) + " " + chance.choice(_FILLERS)
-    spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
-    return before + value + after, spans
+    return kind, chance.choice(leads.split("|")), _fill(chance.choice(templates.split("|")), chance)
 
 
 def _fill(template: str, chance: random.Random) -> str:
