@@ -1,35 +1,41 @@
-"""Strict parsing of one JSON object per line.
+"""Strict parsing of one JSON object per line, however long it is.
 
-Spark's JSON functions stop reading after the first value, so they would accept
-two records glued together and silently lose the second. Here each line is parsed
-as the first element of ``[<line>,null]``, which fails if anything trails it.
+Spark's JSON functions stop reading after the first value, so they would accept two records
+glued together and silently lose the second. Here each line is parsed as the first element of
+``[<line>,<seal>]``, where the seal holds a hash of the line. It comes back only if nothing
+trails the line's one value. Spark's parser takes a line that is nested 1,000 deep for malformed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# The kind of JSON value that each SQL type stands for, by the first three letters of its name.
-_KINDS = {
-    "STR": "string",
-    "BIG": "bigint",
-    "DEC": "double",
-    "DOU": "double",
-    "BOO": "boolean",
-    "ARR": "array",
-    "OBJ": "struct",
-    "VOI": "null",
+from termsieve.functions.binding import let
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
+# Java patterns for white space, and for what may stand between the quotes of a string.
+_SPACE = r"[ \t\n\r]*+"
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+
+# How the parser prints an array, an object or a number that it was asked to read as a string.
+_REPRINTED = r'\A(?:[\[{]|-?[0-9][0-9.E-]*+\z|"-?Infinity"\z)'
+
 
-def _enclosed(line: Column) -> Column:
-    return F.concat(F.lit("["), line, F.lit(",null]"))
+def _sealed_object(line: Column, parsed_type: str, key: str) -> Column:
+    seal = F.xxhash64(line).cast("string")
+    enclosed = F.concat(F.lit("["), line, F.lit(f',{{"{key}":"'), seal, F.lit('"}]'))
 
+    def only_value(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[key] == seal), F.get(values, 0))
 
-def _only_value(parsed: Column) -> Column:
-    # Passed through a lambda, the line is parsed once although the result is used twice.
-    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, F.get(values, 0)))[0]
+    return let(F.from_json(enclosed, f"array<{parsed_type}>", _STANDARD_JSON), only_value)
 
 
 def is_blank(line: Column) -> Column:
@@ -37,21 +43,101 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\z")
 
 
-def declared_fields(line: Column, schema: str) -> Column:
-    """The fields named in ``schema`` as a struct, or null if the line is no JSON object.
+def declared_fields(line: Column, keys: Sequence[str]) -> Column:
+    """Some top-level values as a struct of strings, or null if the line is no JSON object.
+
+    A value that is no string gives its JSON text, exactly as the line has it.
+    """
+
+    def as_written(record: Column) -> Column:
+        def field(key: str) -> Column:
+            source = F.when(F.left(record[key], F.lit(40)).rlike(_REPRINTED), _source_of_non_string(line, key))
+            return F.coalesce(source, record[key]).alias(key)
+
+        return F.when(record.isNotNull(), F.struct(*map(field, keys)))
+
+    schema = ", ".join(f"{key} string" for key in keys)
+    return let(_sealed_object(line, f"struct<{schema}>", keys[0]), as_written)
+
+
+def _source_of_non_string(line: Column, key: str) -> Column:
+    """The text of a top-level value in a valid object, unless it is a string. Parsers print ``1e2`` as ``100.0``."""
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    # The state is the depth, the tokens seen, and how many come before the value's start and before its end.
+    step = F.expr(
+        f"""(state, token) -> array(
+            state[0] + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+            state[1] + 1,
+            if(state[0] = 1 AND token RLIKE r'\\A"{spellings}"{_SPACE}:', state[1] + 1, state[2]),
+            if(state[0] = 1 AND state[2] > state[3] AND token IN (',', '}}'), state[1], state[3]))"""
+    )
+
+    def value(tokens: Column) -> Column:
+        state = F.call_function("aggregate", tokens, F.expr("array(0, 0, 0, 0)"), step)
+        return let(state, lambda found: F.array_join(F.slice(tokens, found[2] + 1, found[3] - found[2]), ""))
+
+    token = rf'"{_STRING_BODY}"(?:{_SPACE}:)?|[\[\]{{}},]|[^"\[\]{{}},]++'
+    text = F.btrim(let(F.regexp_extract_all(line, F.lit(token), 0), value), F.lit(" \t\n\r"))
+    return let(text, lambda source: F.when(~source.startswith('"'), source))
 
-    A string field that holds another kind of value gets its JSON text.
+
+def field_outlines(line: Column) -> Column:
+    """A map from each top-level key to the outline of its value, or null if the line is no JSON object.
+
+    An outline is a value's JSON text with all strings emptied, and the empty text for a string itself.
     """
-    return _only_value(F.from_json(_enclosed(line), f"array<struct<{schema}>>", _STANDARD_JSON))
+    emptied = F.regexp_replace(line, rf'("){_STRING_BODY}(")(?!{_SPACE}:)|("{_STRING_BODY}")', "$1$2$3")
+    return let(emptied, lambda outline: _sealed_object(outline, "map<string, string>", "seal"))
+
+
+def value_kind(outline: Column) -> Column:
+    """The kind of an outlined value: null, string, bigint, double, boolean, array or struct."""
+    return (
+        F.when(outline.isNull(), "null")
+        .when(outline == "", "string")
+        .when(outline.startswith("{"), "struct")
+        .when(outline.startswith("["), "array")
+        .when(outline.isin("true", "false"), "boolean")
+        .when(outline.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("double")
+    )
+
+
+# One step of a path as :func:`nested_values` writes it.
+PATH_STEP = r"(?s)\.(?:[^\\.\[]|\\.)*+|\[\]"
+
+
+def nested_values(fields: Column) -> Column:
+    """``(path, kind)`` for every value at any depth below some :func:`field_outlines`, level by level.
+
+    A path starts with ``$``. A key adds a dot and its name, in which backslashes, dots and opening
+    brackets are escaped; the elements of an array add ``[]``.
+    """
+
+    def node(path: Column, outline: Column) -> Column:
+        return F.struct(path.alias("path"), outline.alias("outline"))
+
+    def members(path: Column, outlines: Column) -> Column:
+        def member(entry: Column) -> Column:
+            return node(F.concat(path, F.lit("."), F.regexp_replace(entry["key"], r"[\\.\[]", r"\\$0")), entry["value"])
+
+        return F.transform(F.map_entries(outlines), member)
 
+    def children(parent: Column) -> Column:
+        path, outline = parent["path"], parent["outline"]
+        elements = F.from_json(outline, "array<string>", _STANDARD_JSON)
+        return (
+            F.when(outline.startswith("{"), members(path, F.from_json(outline, "map<string, string>", _STANDARD_JSON)))
+            .when(outline.startswith("["), F.transform(elements, lambda each: node(F.concat(path, F.lit("[]")), each)))
+            .otherwise(F.array())
+        )
 
-def all_fields(line: Column) -> Column:
-    """All top-level fields as ``map<string, variant>``, or null if the line is no JSON object."""
-    parsed = F.try_parse_json(_enclosed(line))
-    return _only_value(F.try_variant_get(parsed, "$", "array<map<string, variant>>"))
+    def walk(found: Column, level: Column) -> Column:
+        kinds = F.transform(level, lambda each: F.struct(each["path"], value_kind(each["outline"]).alias("kind")))
+        return F.struct(F.concat(found, kinds).alias("found"), F.flatten(F.transform(level, children)).alias("level"))
 
+    def descend(state: Column, _: Column) -> Column:
+        return F.when(F.size(state["level"]) > 0, walk(state["found"], state["level"])).otherwise(state)
 
-def value_kind(value: Column) -> Column:
-    """The kind of a variant: null, string, bigint, double, boolean, array or struct."""
-    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
+    one_per_bracket = F.regexp_extract_all(F.concat_ws("", F.map_values(fields)), F.lit(r"[\[{]"), 0)
+    return F.aggregate(one_per_bracket, walk(F.array(), members(F.lit("$"), fields)), descend)["found"]

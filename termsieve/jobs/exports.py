@@ -11,10 +11,11 @@ from termsieve.operators.corpus import is_labelled
 from termsieve.operators.lines import PRESENT, count_field_kinds, diagnose_lines, infer_types
 from termsieve.plans.scratch import materialize, store
 from termsieve.sources.exports import parse_lines, read_lines, read_reviews
-from termsieve.sources.files import Files
 from termsieve.sources.outputs import OutputFolder
 from termsieve.sources.tables import small_table, spread
 
+PREVIEW_ROWS = 5
+
 
 @dataclass(frozen=True)
 class ExportCheck:
@@ -25,18 +26,18 @@ class ExportCheck:
     total_records: int
 
 
-def check_export(spark: SparkSession, input_path: str, n_rows: int = 5, width: int = 80) -> ExportCheck:
+def check_export(spark: SparkSession, input_path: str, n_rows: int = PREVIEW_ROWS, width: int = 80) -> ExportCheck:
     """Look an export over. Every line that is not blank is a record, if only one of nulls."""
 
-    def records(path: str) -> DataFrame:
-        return read_lines(spark, path).where(~is_blank(F.col("line")))
+    def records(first_file_only: bool) -> DataFrame:
+        return read_lines(spark, input_path, first_file_only).where(~is_blank(F.col("line")))
 
-    everything = records(input_path)
+    everything = records(first_file_only=False)
     kinds = materialize(count_field_kinds(spread(everything.select("line"))))
     total = sum(row["count"] for row in kinds.where(F.col("field_name").isNull()).collect())
 
     # The first file nearly always holds the first records, which spares a second scan.
-    for source in (*map(records, Files(spark).first_inputs(everything, 1)), everything):
+    for source in (records(first_file_only=True), everything):
         first = source.orderBy("position").take(n_rows)
         if len(first) == min(n_rows, total):
             break

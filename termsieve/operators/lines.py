@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.functions.json_lines import all_fields, is_blank, value_kind
+from termsieve.functions.json_lines import (
+    PATH_STEP,
+    declared_fields,
+    field_outlines,
+    is_blank,
+    nested_values,
+    value_kind,
+)
+from termsieve.plans.joins import rows_with_keys
 from termsieve.plans.ordering import number_rows
-from termsieve.sources.exports import parse_lines
+from termsieve.plans.scratch import materialize
+from termsieve.sources.exports import EXPORT_KEYS, parse_lines
 
 PRESENT = "present"
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     # Nothing is inlined or pushed through a generator, so each line is parsed once.
-    return lines.withColumn("fields", F.explode(F.array(all_fields(F.col("line")))))
+    return lines.withColumn("fields", F.explode(F.array(field_outlines(F.col("line")))))
 
 
 def count_field_kinds(lines: DataFrame) -> DataFrame:
@@ -30,19 +39,45 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
 def infer_types(field_kinds: DataFrame) -> DataFrame:
     """Merge each field's kinds into one type: whole numbers widen to double, any other mix to string."""
-    by_kind = field_kinds.where(F.col("field_name").isNotNull())
-    is_null = F.col("kind") == "null"
-    kinds = F.sort_array(F.collect_list(F.when(~is_null, F.col("kind"))))
+    return field_kinds.where(F.col("field_name").isNotNull()).groupBy("field_name").agg(*_merged_kinds("n_present"))
+
+
+def _merged_kinds(total: str) -> list[Column]:
+    """Aggregates over rows of ``(kind, count)``, which ignore rows without a kind."""
+    kind = F.col("kind")
+    kinds = F.sort_array(F.collect_list(F.when(kind != "null", kind)))
     data_type = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    return by_kind.groupBy("field_name").agg(
-        data_type.alias("data_type"),
-        F.sum("count").alias("n_present"),
-        F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("n_null"),
-    )
+    return [data_type.alias("data_type"), _total(kind.isNotNull()).alias(total), _total(kind == "null").alias("n_null")]
+
+
+def _total(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
+def profile_paths(lines: DataFrame) -> DataFrame:
+    """The whole schema tree as ``(path, depth, data_type, n_values, n_null, n_lines)``, from one scan.
+
+    Paths look like ``$.shop.code`` and ``$.votes[]``. Where kinds are mixed the type is string, and
+    nothing below is listed. An array always has a row for its elements, also if it never has any.
+    """
+    values = _with_fields(lines).select(F.explode(F.array(nested_values(F.col("fields")))).alias("values"))
+    # Each line names each of its paths once more, without a kind, which counts the lines.
+    mentions = F.arrays_zip(F.array_distinct("values.path").alias("path"), F.array().alias("kind"))
+    counts = materialize(values.select(F.inline(F.concat("values", mentions))).groupBy("path", "kind").count())
+    elements = counts.where(F.col("kind") == "array").select(F.concat("path", F.lit("[]")), F.lit(None), F.lit(0))
+    n_lines = _total(F.col("kind").isNull()).alias("n_lines")
+    paths = materialize(counts.union(elements).groupBy("path").agg(*_merged_kinds("n_values"), n_lines))
+
+    steps = F.regexp_extract_all("path", F.lit(PATH_STEP), 0)
+    ancestors = paths.select("path", steps.alias("steps"), F.posexplode(steps).alias("n_steps", "step"))
+    ancestor = F.concat_ws("", F.lit("$"), F.slice("steps", 1, F.col("n_steps")))
+    strings = paths.where(F.col("data_type") == "string").select("path")
+    hidden = rows_with_keys(ancestors, ancestor, strings, strings.count())
+    return paths.join(hidden, "path", "left_anti").select("path", F.size(steps).alias("depth"), *paths.columns[1:])
 
 
 def diagnose_lines(lines: DataFrame) -> DataFrame:
@@ -52,18 +87,19 @@ def diagnose_lines(lines: DataFrame) -> DataFrame:
     """
 
     def state(key: str) -> Column:
-        value = F.col("fields")[key]
+        kind = value_kind(F.col("fields")[key])
         return (
-            F.when(F.col("fields").isNull(), F.when(is_blank(F.col("line")), "blank").otherwise("malformed"))
-            .when(value.isNull(), "missing")
-            .when(F.is_variant_null(value), "null")
-            .when(F.schema_of_variant(value) != "STRING", "non_string")
-            .when(value.cast("string") == "", "empty")
+            F.when(F.col("record").isNull(), F.when(is_blank(F.col("line")), "blank").otherwise("malformed"))
+            .when(~F.map_contains_key("fields", key), "missing")
+            .when(kind == "null", "null")
+            .when(kind != "string", "non_string")
+            .when(F.col("record")[key] == "", "empty")
             .otherwise(PRESENT)
         )
 
-    states = {"category_state": state("category"), "text_state": state("reviewText")}
-    return _with_fields(lines).withColumns(states).drop("fields")
+    states = state("category").alias("category_state"), state("reviewText").alias("text_state")
+    record = F.explode(F.array(declared_fields(F.col("line"), list(EXPORT_KEYS))))
+    return _with_fields(lines).withColumn("record", record).select(*lines.columns, *states)
 
 
 def number_documents(lines: DataFrame) -> DataFrame:

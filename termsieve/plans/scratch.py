@@ -1,7 +1,7 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,13 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. If none is set, a new one in the session's warehouse serves."""
+    """The folder that all executors can reach. A local session that sets none gets one in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = Files(spark).make_temporary(warehouse)
+        folder = Files(spark).make_temporary(spark.conf.get("spark.sql.warehouse.dir"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -36,14 +35,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
+def store(frame: DataFrame, free_shuffles: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, for a large frame: as Parquet it is smaller, and its size is known.
 
     With ``free_shuffles``, Spark drops the shuffle files behind it at once, not at some later garbage collection.
     """
     spark = frame.sparkSession
     with setting(spark, _FREE_SHUFFLES, "true") if free_shuffles else nullcontext():
-        path = Files(spark).write_temporary(shared_folder(spark), frame)
+        path = Files(spark).write_temporary(shared_folder(spark), frame, partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termsieve.jobs.exports import audit_lines, load_export
-from termsieve.operators.lines import number_documents, profile_fields
+from termsieve.operators.lines import number_documents, profile_fields, profile_paths
 from termsieve.plans.scratch import new_folder
 from termsieve.queries import inputs, sql
 from termsieve.sources.exports import read_lines
@@ -31,6 +31,12 @@ JSON_SCHEMA_INFERENCE_SQL = f"""
 """
 
 
+def json_nested_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The export's whole schema tree, down to nested fields and array elements, with counts for each path."""
+    lines = read_lines(spark, inputs.as_text_files(spark, sf_dir, "review_lines"))
+    return profile_paths(spread(lines.select("line")))
+
+
 def json_reviews_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the export's labelled texts into a table, and return what it holds."""
     export = inputs.as_text_files(spark, sf_dir, "review_lines")

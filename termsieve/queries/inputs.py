@@ -6,7 +6,6 @@ from termsieve.functions.splits import SplitRule
 from termsieve.functions.text import Tokenizer
 from termsieve.operators.corpus import is_labelled
 from termsieve.plans.scratch import new_folder
-from termsieve.sources.exports import write_lines
 from termsieve.sources.stopwords import collect_stopwords
 from termsieve.sources.tables import read_table, spread
 
@@ -46,8 +45,8 @@ def tuned_tokenizer(spark: SparkSession, sf_dir: str) -> Tokenizer:
     return Tokenizer.tuned(stopwords(spark, sf_dir))
 
 
-def as_text_files(spark: SparkSession, sf_dir: str, table: str, order: str | None = None) -> str:
+def as_text_files(spark: SparkSession, sf_dir: str, table: str) -> str:
     """Write the lines of a table, unchanged, to the text files that a job reads; returns their path."""
     path = new_folder(spark, table)
-    write_lines(read_table(spark, sf_dir, table), path, order)
+    read_table(spark, sf_dir, table).select("line").write.text(path)
     return path

@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.functions.json_lines import declared_fields
+from termsieve.functions.json_lines import declared_fields, field_outlines, is_blank
 from termsieve.plans.ordering import number_rows
+from termsieve.plans.scratch import materialize
+from termsieve.sources.files import Files
 from termsieve.sources.tables import spread
 
 # The column that each key of an export becomes.
 EXPORT_KEYS = {"category": "category", "reviewText": "review_text"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, first_file_only: bool = False) -> DataFrame:
     """Every line of the files at ``path`` as ``(position, line)``.
 
     ``position`` is a struct that sorts in file order, with files taken by name.
     """
-    position = F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("sequence"),
-    )
-    return spark.read.text(path).select(position.alias("position"), F.col("value").alias("line"))
+    text, file = spark.read.text(path), F.col("_metadata.file_path")
+    if first_file_only:
+        for uri in Files(spark).first_uris(text, 1):
+            text = text.where(file.isin(uri, uri.replace(":///", ":/", 1)))
+    position = F.struct(file, F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("sequence"))
+    return text.select(position.alias("position"), F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,9 +31,16 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(read_lines(spark, path), ["position"], "line_id").select("line_id", "line")
 
 
-def write_lines(lines: DataFrame, path: str, order: str | None = None) -> None:
-    """Write the ``line`` column to text files in a new folder, sorted across files if asked."""
-    (lines.orderBy(order) if order else lines).select("line").write.text(path)
+def write_first_records_first(lines: DataFrame, path: str, n_records: int) -> str:
+    """Write ``(line_id, line)`` as text files that start with the first records in order; returns their glob.
+
+    The other lines follow as they come, so nothing but those few is sorted.
+    """
+    first = materialize(lines.where(~is_blank(F.col("line"))).orderBy("line_id").limit(n_records))
+    others = lines.where(~F.col("line_id").isin([row.line_id for row in first.select("line_id").collect()]))
+    first.select("line").write.text(f"{path}/first")
+    others.select("line").write.text(f"{path}/others")
+    return f"{path}/*"
 
 
 def parse_lines(lines: DataFrame, missing: str | None = None) -> DataFrame:
@@ -40,15 +49,15 @@ def parse_lines(lines: DataFrame, missing: str | None = None) -> DataFrame:
     A key that an object lacks gives ``missing``; an explicit null stays null. Both
     values are null on a line that is no JSON object. Works on streams too.
     """
-    schema = ", ".join(f"{key} string" for key in EXPORT_KEYS)
     # Filters cannot be pushed through a generator, so each line is parsed once.
-    parsed = lines.withColumn("record", F.explode(F.array(declared_fields(F.col("line"), schema))))
+    parsed = lines.withColumn("record", F.explode(F.array(declared_fields(F.col("line"), list(EXPORT_KEYS)))))
     record = F.col("record")
+    outlines = None if missing is None else field_outlines(F.col("line"))
     columns = {"is_object": record.isNotNull()}
     for key, column in EXPORT_KEYS.items():
         columns[column] = record[key]
         if missing is not None:
-            lacks_key = record.isNotNull() & ~F.array_contains(F.json_object_keys("line"), key)
+            lacks_key = record.isNotNull() & ~F.map_contains_key(outlines, key)
             columns[column] = F.coalesce(record[key], F.when(lacks_key, missing))
     return parsed.withColumns(columns).drop("record")
 
@@ -56,8 +65,3 @@ def parse_lines(lines: DataFrame, missing: str | None = None) -> DataFrame:
 def read_reviews(spark: SparkSession, path: str, missing: str | None = None) -> DataFrame:
     """Read an export with the declared two-field schema; see :func:`parse_lines`."""
     return parse_lines(spread(read_lines(spark, path).select("line")), missing)
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read all fields of an export, nested ones too. Inferring the schema costs a scan."""
-    return spark.read.json(path)

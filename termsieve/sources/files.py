@@ -2,9 +2,8 @@
 
 import heapq
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +27,11 @@ class Files:
         system = location.getFileSystem(self._configuration)
         return system, system.makeQualified(location)
 
-    def first_inputs(self, scan: DataFrame, count: int) -> list[str]:
+    def first_uris(self, scan: DataFrame, count: int) -> list[str]:
         """The first few files, by name, that a frame reads; ``inputFiles`` makes a JVM call for every one."""
         jvm = self._context._jvm
         uris = getattr(jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles()).splitlines()
-        return [unquote(uri) for uri in heapq.nsmallest(count, uris)]
+        return heapq.nsmallest(count, uris)
 
     def size(self, path: str) -> int:
         system, location = self._open(path)
@@ -82,13 +81,29 @@ class Files:
         system.deleteOnExit(folder)
         return folder.toString()
 
-    def write_temporary(self, parent: str, rows: DataFrame) -> str:
+    def write_temporary(self, parent: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write Parquet to a new subfolder of ``parent`` that lasts until the application ends."""
         system, folder = self._open(f"{parent}/table-{uuid.uuid4().hex}")
-        rows.write.parquet(folder.toString())
+        rows.write.partitionBy(*partition_by).parquet(folder.toString())
         system.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def replacing_folder(self, path: str, marker: str) -> Iterator[str]:
+        """A new folder to write to, which takes the name ``path`` once the block has succeeded.
+
+        An earlier version, known by its entry ``marker``, is kept as ``<path>.before-<id>``. Anything else is refused.
+        """
+        system, target = self._open(path)
+        if system.exists(target) and not system.exists(self._path(target, marker)):
+            raise FileExistsError(f"{path} exists and has no {marker!r}")
+        run = uuid.uuid4().hex
+        draft, earlier = (f"{target.toString()}.{state}-{run}" for state in ("draft", "before"))
+        yield draft
+        if system.exists(target):
+            self._publish(target.toString(), earlier, replace=False)
+        self._publish(draft, path, replace=False)
+
     @contextmanager
     def _staging(self, path: str) -> Iterator[str]:
         """A new hidden folder beside ``path``, which is removed again after the block."""

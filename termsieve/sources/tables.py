@@ -1,6 +1,7 @@
 """The Parquet tables of a review warehouse: a folder with one ``<name>.parquet`` for each."""
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def spread(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
     files = Files(spark)
-    paths = files.first_inputs(scan, min(n_cores, _MANY_FILES))
+    paths = [unquote(uri) for uri in files.first_uris(scan, min(n_cores, _MANY_FILES))]
     if len(paths) == min(n_cores, _MANY_FILES):
         return scan
     n_splits = sum(files.count_splits(path, _SPLIT_BYTES) for path in paths)

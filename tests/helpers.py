@@ -1,6 +1,7 @@
 """Ways to build, read and compare tables."""
 
 from collections import Counter
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,6 +42,18 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """A list that, after the block, holds the rows that each stage run in it wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    first, rows = context.dagScheduler().nextJobId(), []
+    yield rows
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    rows += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -1,14 +1,28 @@
 """Parsing of JSON Lines. The corrupted lines are made up for these tests."""
 
-from termsieve.operators.lines import diagnose_lines, profile_fields
-from termsieve.sources.exports import parse_lines, read_numbered_lines
+import gzip
+import json
+import re
+from collections import Counter, defaultdict
+
+from pyspark.sql import functions as F
+
+from termsieve.cli import main
+from termsieve.jobs.exports import check_export
+from termsieve.operators.lines import diagnose_lines, profile_fields, profile_paths
+from termsieve.queries.exports import json_nested_schema
+from termsieve.sources import tables
+from termsieve.sources.exports import parse_lines, read_lines, read_numbered_lines, read_reviews
 from termsieve.sources.tables import small_table
-from tests.helpers import assert_same_rows
+from tests.columns import checked
+from tests.helpers import assert_same_rows, table_rows
 
 NOT_OBJECTS = [
     '{"category": "a", "reviewText": "b"} trailing',
     '{"category": "a", "reviewText": "b"},{}',
     '{"category": "a", "reviewText": "b"}]',
+    '{"category": "a", "reviewText": "b"},{"category": "c", "reviewText": "d"}]',
+    '{"category": "a", "reviewText": "b"},null] junk',
     '{"category": "a", "reviewText": "b",}',
     '{"category": "a", "reviewText": "b"',
     '{"category": "a", "reviewText": "b", "stars": NaN}',
@@ -69,3 +83,87 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         assert_same_rows(read_numbered_lines(spark, str(tmp_path)), enumerate(texts))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_value_that_is_no_string_keeps_its_text(spark):
+    values = ["0.0001", "12345678.5", "1.10", "1e2", "1e999", "-0", '[ 1.50, "a,]" ]', '{"reviewText": {"}": 2.0}}']
+    decoys = '"note": "\\"reviewText\\": 1", "inner": {"reviewText": 2}, "list": ["reviewText", 3]'
+    texts = [f'{{{decoys}, "review\\u0054ext" : {value} , "category":{value}}}' for value in values]
+    texts += [json.dumps({"category": value, "reviewText": value}) for value in values]
+    assert_same_rows(parse_lines(lines(spark, texts)).select("category", "review_text"), [(v, v) for v in values] * 2)
+
+
+def test_no_string_or_number_is_too_long(spark):
+    long = F.concat(F.lit('{"category": "a", "reviewText": "'), F.repeat(F.lit("x\\n "), 7_000_000), F.lit('"}'))
+    deep = f'{{"category": "a", "reviewText": "b", "n": {"9" * 2000}, "deep": {"[" * 990}{"]" * 990}}}'
+    both = spark.range(1).select(F.when(F.col("id") == 0, long).alias("line")).union(lines(spark, [deep]))
+    audited = diagnose_lines(parse_lines(both)).select(F.length("review_text"), "text_state")
+    assert_same_rows(audited, [(21_000_000, "present"), (1, "present")])
+    types = {row.field_name: (row.data_type, row.n_present) for row in profile_fields(both).collect()}
+    assert types == {"category": ("string", 2), "reviewText": ("string", 2), "n": ("double", 1), "deep": ("array", 1)}
+
+
+def test_check_reports_every_field_of_files_with_any_name(spark, tmp_path, capsys):
+    keys = [f"field{number}" for number in range(120)] + ["category", "reviewText"]
+    (tmp_path / "reviews[1] x.json").write_text(json.dumps(dict.fromkeys(keys, "first")) + "\n")
+    (tmp_path / "reviews[2].json").write_text('{"reviewText": "second", "shop": {"code": 1}}\n')
+    main(["check", str(tmp_path), "--nested"])
+    assert {*keys, "$.shop.code"} <= set(capsys.readouterr().out.split())
+    assert read_lines(spark, str(tmp_path), first_file_only=True).count() == 1
+    assert [row.review_text for row in check_export(spark, str(tmp_path)).preview.collect()] == ["first", "second"]
+
+
+def test_a_large_compressed_file_is_spread_over_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SPLIT_BYTES", 1)
+    (tmp_path / "reviews.json.gz").write_bytes(gzip.compress(b'{"category": "a"}\n' * 500))
+    partitions = read_reviews(spark, str(tmp_path)).select(F.spark_partition_id()).distinct()
+    assert partitions.count() == spark.sparkContext.defaultParallelism
+
+
+def schema_tree(texts):
+    """The rows of ``profile_paths``, by recursion over parsed objects."""
+    names = {str: "string", bool: "boolean", int: "bigint", float: "double", list: "array", dict: "struct"}
+
+    def describe(path, depth, values):
+        kinds = {names[type(value)] for _, value in values if value is not None}
+        data_type = "double" if kinds == {"bigint", "double"} else kinds.pop() if len(kinds) == 1 else "string"
+        if depth:
+            n_lines = len(Counter(number for number, _ in values))
+            yield path, depth, data_type, len(values), sum(value is None for _, value in values), n_lines
+        below = defaultdict(list)
+        if data_type == "array":
+            below["[]"] = [(number, element) for number, value in values for element in value or ()]
+        for number, value in values if data_type == "struct" else ():
+            for key, member in (value or {}).items():
+                below["." + re.sub(r"[\\.[]", r"\\\g<0>", key)].append((number, member))
+        for step, members in below.items():
+            yield from describe(path + step, depth + 1, members)
+
+    def parse(text):
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    return list(describe("$", 0, [pair for pair in enumerate(map(parse, texts)) if isinstance(pair[1], dict)]))
+
+
+def test_the_schema_tree_has_every_path_that_no_mixed_type_hides(spark):
+    objects = [
+        '{"a.b": {"[": 1, "\\\\": null, "": {"x": "{}"}}, "never": [], "mixed": {"x": [1]}}',
+        '{"grid": [[1, 2.5], [], null]}',
+        '{"a": {"b": true}, "never": [], "mixed": 3, "rows": [{"id": 1}, {"id": null, "tags": ["x", "[1]"]}]}',
+        '{"deep": ' + '{"on": [' * 40 + "1e999" + "]}" * 40 + "}",
+        "{}",
+        "[1]",
+        "",
+    ]
+    rows = schema_tree(objects * 2)
+    assert ("$.never[]", 2, "string", 0, 0, 0) in rows and ("$.rows[].id", 3, "bigint", 4, 2, 2) in rows
+    assert_same_rows(profile_paths(lines(spark, objects * 2)), rows)
+    assert profile_paths(lines(spark, [])).isEmpty()
+
+
+def test_the_schema_tree_of_a_typical_export(spark, typical_dir):
+    texts = [row["line"] for row in table_rows(typical_dir, "review_lines")]
+    assert_same_rows(checked(json_nested_schema, spark, typical_dir), schema_tree(texts))

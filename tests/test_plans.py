@@ -10,12 +10,13 @@ from termsieve.models.features import FeatureModel
 from termsieve.operators.corpus import is_labelled, is_rankable
 from termsieve.operators.ranking import TermRanking, presence_counts
 from termsieve.operators.vocabulary import level_counts
+from termsieve.plans import joins
 from termsieve.plans.joins import attach_totals
 from termsieve.plans.ordering import number_rows, top_per_group
 from termsieve.plans.scratch import shared_folder, store
-from termsieve.sources.exports import parse_lines
+from termsieve.sources.exports import parse_lines, read_lines, write_first_records_first
 from termsieve.sources.tables import read_table, spread
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, physical_plan, shuffled_rows
 
 TOKENIZER = Tokenizer.rank({"the"})
 
@@ -90,3 +91,20 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_bloom_filter_that_is_far_too_small_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 3)
+    rows, keys = spark.range(300).selectExpr("nullif(int(id), 0) AS key"), spark.range(0, 400, 4)
+    assert_same_rows(joins.rows_with_keys(rows, F.col("key"), keys, 100), zip(range(4, 300, 4)))
+    others = [None, *(n for n in range(300) if n % 4)]
+    assert_same_rows(joins.rows_without_keys(rows, F.col("key"), keys, 100), zip(others))
+
+
+def test_staging_sorts_only_the_first_records(spark, tmp_path):
+    lines = spark.range(0, 500, 1, 7).selectExpr("499 - id AS line_id", "if(id = 498, ' ', string(499 - id)) AS line")
+    with shuffled_rows(spark) as by_stage:
+        files = write_first_records_first(lines, str(tmp_path / "export"), 3)
+    staged = [row.line for row in read_lines(spark, files).orderBy("position").collect()]
+    assert sum(by_stage) <= 3 * 7 and staged[:3] == ["0", "2", "3"] and len(set(staged)) == len(staged) == 500
