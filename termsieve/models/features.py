@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termsieve.functions.text import Tokenizer
+from termsieve.operators.selection import BUDGET, fit_features
 from termsieve.operators.vocabulary import VocabularyLimits, build_vocabulary, level_counts, weigh_terms
 from termsieve.sources.files import Files
 from termsieve.sources.tables import small_table
@@ -42,6 +43,18 @@ class FeatureModel:
         """The whole vocabulary of a corpus, without selection."""
         return cls.from_rows(tokenizer, build_vocabulary(level_counts(reviews, tokenizer), limits).collect())
 
+    @classmethod
+    def select(
+        cls,
+        reviews: DataFrame,
+        tokenizer: Tokenizer,
+        budget: int = BUDGET,
+        limits: VocabularyLimits = VocabularyLimits(),
+    ) -> "FeatureModel":
+        """The ``budget`` terms that depend most on the category, however many categories there are."""
+        tested = fit_features(reviews, tokenizer, limits).table
+        return cls.from_rows(tokenizer, tested.where(F.col("selection_rank") <= budget).collect())
+
     @classmethod
     def from_rows(cls, tokenizer: Tokenizer, vocabulary: Iterable[Row]) -> "FeatureModel":
         """The terms of some vocabulary rows, in the order of their ``feature_index``."""

@@ -6,8 +6,9 @@ import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.functions.statistics import inverse_document_frequency
@@ -17,6 +18,7 @@ from termsieve.operators.corpus import collect_category_sizes, is_rankable
 from termsieve.operators.ranking import TOP_TERMS, TermRanking, count_terms, presence_counts
 from termsieve.operators.selection import BUDGET, NO_FOLD, fit_features
 from termsieve.operators.vocabulary import VocabularyLimits
+from termsieve.plans.concurrency import run_together
 from termsieve.plans.joins import broadcast_if_small
 from termsieve.plans.scratch import store
 
@@ -24,34 +26,30 @@ log = logging.getLogger(__name__)
 
 # A classifier is sent whole to every task that scores with it.
 MAX_MODEL_WEIGHTS = 20_000_000
+_TOO_MANY_WEIGHTS = "categories times features must not exceed {:,}"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """What is known about the reviews of one fit, which are all but those of the fold ``left_out``.
 
-    ``n_entries`` counts the non-zeros of their vectors. With ``n_targets``, an SVM learns to
-    detect only that many of the largest categories.
+    With ``onwards``, all later folds are left out too. ``n_entries`` counts the non-zeros of the
+    vectors. With ``n_targets``, an SVM learns to detect only that many of the largest categories.
     """
 
     features: FeatureModel
     category_sizes: Mapping[str, int]
     n_entries: int
     left_out: int = NO_FOLD
+    onwards: bool = False
     n_targets: int | None = None
 
-    def __post_init__(self) -> None:
+    def check_trainable(self) -> None:
         if self.n_weights > MAX_MODEL_WEIGHTS:
-            raise ValueError(f"categories times features must not exceed {MAX_MODEL_WEIGHTS:,}")
+            raise ValueError(_TOO_MANY_WEIGHTS.format(MAX_MODEL_WEIGHTS))
         if not self.category_sizes:
             log.warning("there are no labelled reviews to train on")
 
-    @classmethod
-    def of(
-        cls, tokenizer: Tokenizer, terms: Sequence[Row], sizes: Mapping[str, int], left_out: int = NO_FOLD
-    ) -> "TrainingSet":
-        return cls(FeatureModel.from_rows(tokenizer, terms), sizes, sum(row.doc_freq for row in terms), left_out)
-
     @property
     def categories(self) -> tuple[str, ...]:
         """The most frequent first, then by code point; a category's position is its label."""
@@ -76,19 +74,24 @@ def select_training_sets(
     budgets: Sequence[int] = (BUDGET,),
     left_out: Sequence[int] = (NO_FOLD,),
     limits: VocabularyLimits = VocabularyLimits(),
+    onwards: bool = False,
 ) -> dict[tuple[int, int], TrainingSet]:
     """Fit vocabulary, IDF and selection for each ``(budget, left_out)``, in one pass over the texts.
 
-    To leave out folds, ``train`` needs a ``fold`` column.
+    To leave out folds, or with ``onwards`` all folds from one on, ``train`` needs a ``fold`` column.
     """
-    table, sizes = fit_features(train, tokenizer, limits, left_out)
+    table, sizes = fit_features(train, tokenizer, limits, left_out, onwards)
     needed = ["left_out", "selection_rank", "feature_index", "term", "doc_freq", "idf"]
-    selected = table.where(F.col("selection_rank") <= max(budgets)).select(*needed).collect()
+    selected = table.where(F.col("selection_rank") <= max(budgets)).select(*needed)
+    fetches = selected.collect, partial(collect_category_sizes, sizes, "left_out", len(left_out))
+    selected, sizes = run_together(train.sparkSession, fetches)
     training_sets = {}
     for fold in left_out:
         ranked = sorted((row for row in selected if row.left_out == fold), key=lambda row: row.selection_rank)
         for budget in budgets:
-            training_sets[budget, fold] = TrainingSet.of(tokenizer, ranked[:budget], sizes[fold], fold)
+            features = FeatureModel.from_rows(tokenizer, ranked[:budget])
+            n_entries = sum(row.doc_freq for row in ranked[:budget])
+            training_sets[budget, fold] = TrainingSet(features, sizes[fold], n_entries, fold, onwards)
     return training_sets
 
 
@@ -102,11 +105,14 @@ def select_training_set(
 def dictionary_training_set(train: DataFrame, tokenizer: Tokenizer, k: int = TOP_TERMS) -> TrainingSet:
     """Take as features the dictionary of each category's ``k`` top terms."""
     counts = store(presence_counts(train.withColumn("rankable", is_rankable()), tokenizer, ["rankable"]))
-    sizes = sum(collect_category_sizes(counts.where(F.col("term") == ANY_TERM), "rankable").values(), Counter())
+    sizes = sum(collect_category_sizes(counts.where(F.col("term") == ANY_TERM), "rankable", 2).values(), Counter())
     listed = TermRanking(counts.where("rankable")).top_terms(k).select("term")
     terms = count_terms(counts.join(broadcast_if_small(listed, len(sizes) * k), "term", "left_semi"))
     idf = inverse_document_frequency(F.col("term_docs"), F.lit(sum(sizes.values())))
-    rows = sorted(terms.select("term", "term_docs", idf.alias("idf")).collect())
+    most = min(MAX_MODEL_WEIGHTS // max(len(sizes), 1), len(sizes) * k)
+    rows = terms.select("term", "term_docs", idf.alias("idf")).orderBy("term").take(most + 1)
+    if len(rows) > most:
+        raise ValueError(_TOO_MANY_WEIGHTS.format(MAX_MODEL_WEIGHTS))
     features = FeatureModel(tokenizer, tuple(row.term for row in rows), tuple(row.idf for row in rows))
     return TrainingSet(features, sizes, sum(row.term_docs for row in rows))
 

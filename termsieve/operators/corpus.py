@@ -12,7 +12,7 @@ from termsieve.plans.ordering import number_rows
 from termsieve.plans.scratch import materialize
 
 # Classifiers keep state for each category, and send it to every task.
-MAX_CATEGORY_ROWS = 100_000
+MAX_CATEGORIES = 100_000
 
 
 def is_rankable() -> Column:
@@ -40,11 +40,11 @@ def count_categories(reviews: DataFrame) -> DataFrame:
     return numbered.select("category", F.col("category_no").cast("int"), *sizes.columns[1:])
 
 
-def collect_category_sizes(sizes: DataFrame, part: str) -> dict[Any, Counter]:
+def collect_category_sizes(sizes: DataFrame, part: str, n_parts: int) -> dict[Any, Counter]:
     """Fetch ``(part, category, n_docs)`` rows, unless there are too many to be a classifier's labels."""
-    rows = sizes.select(part, "category", "n_docs").orderBy("category").take(MAX_CATEGORY_ROWS + 1)
-    if len(rows) > MAX_CATEGORY_ROWS:
-        raise ValueError(f"too many categories for a classifier: over {MAX_CATEGORY_ROWS:,}, counted by {part}")
+    rows = sizes.select(part, "category", "n_docs").orderBy("category").take(MAX_CATEGORIES * n_parts + 1)
+    if len(rows) > MAX_CATEGORIES * n_parts:
+        raise ValueError(f"too many categories for a classifier: over {MAX_CATEGORIES:,}")
     parts = defaultdict(Counter)
     for name, category, n_docs in rows:
         parts[name][category] += n_docs

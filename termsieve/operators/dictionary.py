@@ -12,8 +12,8 @@ from termsieve.plans.ordering import number_rows
 from termsieve.plans.scratch import materialize, store
 from termsieve.sources.tables import small_table
 
-# The last line of the text report holds the whole dictionary, so it has to fit in one row.
-MAX_REPORT_TERMS = 10_000_000
+# A report with up to this many scored terms is numbered in one task, and a longer one range by range.
+SHORT_REPORT_TERMS = 100_000
 
 
 def merge_top_terms(top_terms: DataFrame) -> DataFrame:
@@ -29,26 +29,26 @@ def report_lines(ranking: TermRanking, k: int = TOP_TERMS) -> DataFrame:
     Each category has a line ``name term:score ...``, also if it has no terms. The last
     line is the dictionary.
     """
-    if ranking.n_categories * k > MAX_REPORT_TERMS:
-        raise ValueError(f"{ranking.n_categories:,} categories do not fit a text report; use top_terms()")
     # Each top term is an entry in its category's line and in that of the null category.
     scored = F.concat("term", F.lit(":"), fixed_decimals(F.col("chi2"), 6))
     both = F.stack(F.lit(2), "category", "term_rank", scored, F.lit(None), F.lit(0), "term")
     entries = ranking.top_terms(k).select(both.alias("category", "place", "entry"))
     last_line = small_table(entries.sparkSession, [(None,)], "category string")
     in_order = F.array_compact(F.sort_array(F.collect_set(F.struct("place", "entry")))["entry"])
-    return materialize(
+    lines = (
         ranking.sizes.select("category")
         .union(last_line)
         .unionByName(entries, allowMissingColumns=True)
         .groupBy("category")
         .agg(in_order.alias("entries"))
-        .select(
-            F.row_number().over(Window.orderBy(F.asc_nulls_last("category"))).alias("line_no"),
-            F.concat_ws(" ", "category", "entries").alias("line"),
-            F.size("entries").alias("n_terms"),
-        )
+        .select("category", F.concat_ws(" ", "category", "entries").alias("line"), F.size("entries").alias("n_terms"))
     )
+    order = F.asc_nulls_last("category")
+    if ranking.n_categories * k <= SHORT_REPORT_TERMS:
+        lines = materialize(lines.withColumn("line_no", F.row_number().over(Window.orderBy(order))))
+    else:
+        lines = number_rows(lines, [order], "line_no", start=1)
+    return lines.select(F.col("line_no").cast("int"), "line", "n_terms")
 
 
 def measure_coverage(reviews: DataFrame, tokenizer: Tokenizer, k: int = TOP_TERMS) -> DataFrame:

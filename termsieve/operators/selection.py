@@ -4,19 +4,19 @@ This is not the presence test of term ranking: it compares all categories at onc
 each distinct value of a feature, zero included, is a level of its own.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsieve.functions.statistics import chi2_p_value, repeatable_sum
 from termsieve.functions.text import ANY_TERM, Tokenizer
-from termsieve.operators.corpus import collect_category_sizes
 from termsieve.operators.vocabulary import VocabularyLimits, build_vocabulary, level_counts
+from termsieve.plans.concurrency import run_together
+from termsieve.plans.joins import broadcast_if_small
 from termsieve.plans.scratch import materialize, store
-from termsieve.sources.tables import small_table
 
 BUDGET = 2000
 BUDGETS = (BUDGET, 500)
@@ -30,10 +30,11 @@ class FeatureFits(NamedTuple):
 
     ``table`` has the columns of a vocabulary, and ``left_out``, ``statistic``, ``dof``,
     ``p_value`` and ``selection_rank``. A budget of k selects the ranks 1 to k.
+    ``category_sizes`` has ``left_out``, ``category`` and ``n_docs``.
     """
 
     table: DataFrame
-    category_sizes: Mapping[int, Counter]
+    category_sizes: DataFrame
 
 
 def fit_features(
@@ -41,24 +42,31 @@ def fit_features(
     tokenizer: Tokenizer,
     limits: VocabularyLimits = VocabularyLimits(),
     left_out: Sequence[int] = (NO_FOLD,),
+    onwards: bool = False,
 ) -> FeatureFits:
     """Build and test a vocabulary for each fit. To leave out folds, reviews need a ``fold``.
 
-    Counts add up, so all fits share one pass over the texts without seeing their own fold.
+    With ``onwards``, a fit also leaves out all later folds. Counts add up, so all fits share
+    one pass over the texts without seeing what they leave out.
     """
     if list(left_out) == [NO_FOLD]:
         reviews = reviews.withColumn("fold", F.lit(0))
     levels = store(level_counts(reviews, tokenizer, ["fold", "category"]))
-    by_fold = collect_category_sizes(levels.where(F.col("term") == ANY_TERM), "fold")
-    sizes = {fit: sum((part for fold, part in by_fold.items() if fold != fit), Counter()) for fit in left_out}
+    levels = levels.withColumn("left_out", F.explode(F.lit(list(left_out))))
+    levels = levels.where("fold < left_out" if onwards else "fold <> left_out")
+    markers = levels.where(F.col("term") == ANY_TERM)
+    sizes = markers.groupBy("left_out", "category").agg(F.sum("n_docs").alias("n_docs"))
 
-    levels = levels.withColumn("left_out", F.explode(F.lit(list(left_out)))).where("left_out <> fold")
     if len(left_out) > 1:
         vocabulary = build_vocabulary(levels, limits, ["left_out"])
     else:
         vocabulary = build_vocabulary(levels, limits).withColumn("left_out", F.lit(left_out[0]))
-    vocabulary = F.broadcast(materialize(vocabulary))
-    categories = F.broadcast(_category_table(reviews.sparkSession, sizes))
+    steps = partial(materialize, vocabulary), partial(_count_categories, sizes)
+    vocabulary, (sizes, n_categories) = run_together(reviews.sparkSession, steps)
+    vocabulary = F.broadcast(vocabulary)
+    of_fit = F.map_from_arrays(F.lit(list(left_out)), F.lit([n_categories.get(fit, 0) for fit in left_out]))
+    categories = sizes.withColumn("n_categories", of_fit[F.col("left_out")])
+    categories = broadcast_if_small(categories.withColumnRenamed("n_docs", "category_docs"), sum(n_categories.values()))
     cells = levels.join(vocabulary, ["left_out", "term"]).join(categories, ["left_out", "category"])
     tests = _pearson_tests(cells).join(vocabulary, ["left_out", "feature_index"])
     # MLlib computes 1 - cdf, which resolves nothing below 2^-53; such ties go by index.
@@ -66,13 +74,10 @@ def fit_features(
     return FeatureFits(tests.withColumn("selection_rank", F.row_number().over(order)), sizes)
 
 
-def _category_table(spark: SparkSession, sizes: Mapping[int, Counter]) -> DataFrame:
-    rows = (
-        (fit, category, label, counts[category], len(counts))
-        for fit, counts in sizes.items()
-        for label, category in enumerate(counts)
-    )
-    return small_table(spark, rows, "left_out int, category string, label int, category_docs bigint, n_categories int")
+def _count_categories(sizes: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The sizes, computed once, and the number of categories in each fit."""
+    sizes = materialize(sizes)
+    return sizes, dict(sizes.groupBy("left_out").count().collect())
 
 
 def _pearson_tests(cells: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def _pearson_tests(cells: DataFrame) -> DataFrame:
     return (
         cells.repartition("left_out", "feature_index")
         .withColumn("level", F.expr("explode(array(tf, 0))"))
-        .groupBy(*feature, "level", "label", "category_docs")
+        .groupBy(*feature, "level", "category", "category_docs")
         .agg(F.expr("if(level = 0, category_docs - sum(n_docs), sum(n_docs)) AS observed"))
         .groupBy(*feature, "level")
         .agg(F.when(varies, squares / level_docs - level_docs).alias("deviation"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from termsieve.functions.text import Tokenizer
 from termsieve.models.coverage import vocabulary_coverage
 from termsieve.models.features import FeatureModel
-from termsieve.models.training_sets import select_training_set
 from termsieve.operators import selection
 from termsieve.operators.vocabulary import build_vocabulary, level_counts
 from termsieve.plans.concurrency import run_together
@@ -92,7 +91,7 @@ DICTIONARY_VS_SELECTION_SQL = f"""
 def normalized_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The classifier's input for all splits: selected TF-IDF of unit length, fitted on train alone."""
     train, _ = inputs.train_and_held_out(spark, sf_dir)
-    features = select_training_set(train, inputs.tuned_tokenizer(spark, sf_dir)).features
+    features = FeatureModel.select(train, inputs.tuned_tokenizer(spark, sf_dir))
     reviews = inputs.labelled_reviews(spark, sf_dir).withColumn("split", inputs.BY_DOC_ID.split())
     return features.unit_values(reviews).select("doc_id", "split", "term", "feature_value")
 
@@ -156,7 +155,8 @@ def saved_features_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_folder(spark, "features")
     reviews = inputs.labelled_reviews(spark, sf_dir)
     FeatureModel.fit(reviews, inputs.tuned_tokenizer(spark, sf_dir)).save(spark, folder)
-    texts = read_table(spark, sf_dir, "review_feed").select("event_id", "review_text").dropna().distinct()
+    deliveries = read_table(spark, sf_dir, "review_feed").select("event_id", "review_text").dropna()
+    texts = deliveries.dropDuplicates(["event_id"])
     return FeatureModel.load(spark, folder).tfidf(texts).select("event_id", "feature_index", "term", "tfidf")
 
 

@@ -27,7 +27,9 @@ def collect_stopwords(lines: DataFrame) -> frozenset[str]:
     """The words of a stop list, for a tokenizer. Refuses input that is too large to be one."""
     rows = _words(lines).take(MAX_STOPWORDS + 1)
     if len(rows) > MAX_STOPWORDS:
-        raise ValueError(f"the stop list has more than {MAX_STOPWORDS:,} entries")
+        rows = _words(lines).distinct().take(MAX_STOPWORDS + 1)
+    if len(rows) > MAX_STOPWORDS:
+        raise ValueError(f"the stop list has more than {MAX_STOPWORDS:,} distinct entries")
     return frozenset(row.word for row in rows)
 
 

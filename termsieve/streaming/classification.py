@@ -50,7 +50,7 @@ def refresh_model(feed: DataFrame, first_model: Callable[[], OnlineSvm], path: s
         week_no = F.array_position(F.lit([week for week, _ in weeks]).cast("array<date>"), F.col("week_start"))
         rows = rows.withColumn("week_no", week_no - 1)
         sizes = rows.groupBy("week_no", "category").agg(F.count("*").alias("n_docs"))
-        sizes = collect_category_sizes(sizes, "week_no")
+        sizes = collect_category_sizes(sizes, "week_no", len(weeks))
 
         models = [OnlineSvm.from_dict(folder.notes["model"])]
         for number, (_, n_entries) in enumerate(weeks):

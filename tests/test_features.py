@@ -14,7 +14,9 @@ from termsieve.operators.selection import NO_FOLD, fit_features, select_features
 from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.queries import inputs
 from termsieve.queries.features import fast_feature_model
+from termsieve.plans import joins
 from tests import brute_force
+from tests.columns import checked
 from tests.helpers import assert_same_rows, corpus
 from tests.warehouse import made_up_reviews
 
@@ -62,7 +64,7 @@ def test_idf_tests_and_selection_equal_those_of_mllib(spark, typical_dir):
     assert {row.feature_index for row in select_features(table, [2000]).collect()} == chosen
     weights = idf.idf.toArray().tolist()
     expected = [(index, row.term, weights[index], index in chosen) for index, row in enumerate(rows)]
-    assert_same_rows(fast_feature_model(spark, typical_dir), expected)
+    assert_same_rows(checked(fast_feature_model, spark, typical_dir), expected)
 
 
 def test_fits_that_share_a_pass_equal_separate_fits(spark):
@@ -90,7 +92,9 @@ def test_saved_features_load_unchanged(spark, tmp_path):
     assert FeatureModel.load(spark, str(tmp_path)) == features
 
 
-def test_too_many_categories_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(corpus_operators, "MAX_CATEGORY_ROWS", 1)
+def test_too_many_categories_are_refused_only_for_training(spark, monkeypatch):
+    monkeypatch.setattr(corpus_operators, "MAX_CATEGORIES", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert FeatureModel.select(corpus(spark, TINY), TOKENIZER, limits=ALL_TERMS).terms
     with pytest.raises(ValueError, match="too many categories"):
-        fit_features(corpus(spark, TINY), TOKENIZER)
+        select_training_set(corpus(spark, TINY), TOKENIZER)
