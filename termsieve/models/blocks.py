@@ -4,11 +4,11 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,87 +22,122 @@ from termsieve.plans.scratch import cached, materialize
 MIN_ENTRIES = 60_000
 MAX_ENTRIES = 8_000_000
 
-# Partial sums are added in a tree; no node receives many more than this number of them.
-FAN_IN = 64
+# One pass sends out at most this many weights, over all training sets. More take several passes.
+MAX_WEIGHTS = 4_000_000
+
+# Partial sums are fetched as they are only if they are few and small. Otherwise the executors
+# add them up to one for each training set, in a tree whose nodes each read a bounded number of bytes.
+MAX_FETCHED_SUMS = 16
+MAX_FETCHED_BYTES = 32 * 2**20
+MAX_MERGED_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """The packed vectors of several training sets, which are known by their position."""
+    """The reviews of several training sets, which are known by their position, in ``n_shards`` parts."""
 
     rows: DataFrame
+    recipes: Broadcast
     training_sets: Sequence[TrainingSet]
-    n_shards: Sequence[int]
+    n_shards: int
 
     def moments(self) -> list[np.ndarray]:
         """For each training set, the sums and then the sums of squares of its features."""
+        sums = self._add_up(kernels.moments, dict.fromkeys(range(len(self.training_sets)), [None]))
         widths = [len(training_set.features.terms) for training_set in self.training_sets]
-        sums = self._add_up(kernels.moments, dict(enumerate(widths)))
-        return [sums.get(set_no, np.zeros(2 * width)) for set_no, width in enumerate(widths)]
+        return [sums[set_no][0] if set_no in sums else np.zeros(2 * width) for set_no, width in enumerate(widths)]
 
     def gram_products(self, probes: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
         """For each training set that has rows of probes, those times the Gram matrix of its features."""
-        sums = self._add_up(kernels.gram_products, probes)
-        return {set_no: sums[set_no].reshape(rows.shape) for set_no, rows in probes.items()}
+        return self._add_up(kernels.gram_products, probes)
 
     def hinge_sums(self, trials_by_set: Sequence[Sequence[tuple]]) -> dict[int, np.ndarray]:
         """For each training set that has trials, a row of :func:`kernels.hinge_sums` for each of them."""
-        requests = {set_no: trials for set_no, trials in enumerate(trials_by_set) if trials}
-        sums = self._add_up(kernels.hinge_sums, requests)
-        return {set_no: sums[set_no].reshape(len(trials), -1) for set_no, trials in requests.items()}
-
-    def _add_up(self, measure: Callable, requests: Mapping[int, Any]) -> dict[int, np.ndarray]:
-        """One pass: for each requested training set, the flat sum of ``measure`` over its blocks."""
-        if not requests:
-            return {}
+        return self._add_up(kernels.hinge_sums, dict(enumerate(trials_by_set)))
+
+    def _add_up(self, measure: Callable, requests: Mapping[int, Sequence]) -> dict[int, np.ndarray]:
+        """For each training set, a row for each of its requests: the sum of ``measure`` over all blocks."""
+        pieces = {}
+        for turn in self._turns(requests):
+            for set_no, sums in self._one_pass(measure, turn):
+                pieces.setdefault(set_no, []).append(sums.reshape(len(turn[set_no]), -1))
+        return {set_no: np.vstack(rows) for set_no, rows in pieces.items()}
+
+    def _width(self, set_no: int) -> int:
+        return len(self.training_sets[set_no].features.terms) + 1
+
+    def _turns(self, requests: Mapping[int, Sequence]) -> Iterator[dict[int, list]]:
+        turn, n_weights = {}, 0
+        for set_no, request in ((set_no, request) for set_no, own in requests.items() for request in own):
+            if turn and n_weights + self._width(set_no) > MAX_WEIGHTS:
+                yield turn
+                turn, n_weights = {}, 0
+            turn.setdefault(set_no, []).append(request)
+            n_weights += self._width(set_no)
+        if turn:
+            yield turn
+
+    def _one_pass(self, measure: Callable, requests: Mapping[int, Any]) -> list[tuple[int, np.ndarray]]:
+        # No sum has more than two doubles for each weight, and a few besides.
+        sum_bytes = [16 * len(own) * (self._width(set_no) + 2) for set_no, own in requests.items()]
+        fan_in, n_parts = max(MAX_MERGED_BYTES // max(sum_bytes), 2), self.n_shards
         shared = self.rows.sparkSession.sparkContext.broadcast(requests)
         try:
-            sums = self.rows.mapInArrow(partial(kernels.measure_blocks, measure, shared), kernels.PAYLOAD_SCHEMA)
-            n_shards = self.n_shards
-            while max(n_shards) > FAN_IN:
-                n_shards = [math.ceil(count / FAN_IN) for count in n_shards]
-                sums = _gather(sums, n_shards).mapInArrow(kernels.merge_sums, kernels.PAYLOAD_SCHEMA)
-            return dict(kernels.read_sums(kernels.merge_sums(sums.toArrow().to_batches())))
+            sums = self.rows.mapInArrow(partial(kernels.measure_blocks, measure, self.recipes, shared), kernels.SUMS)
+            is_small = n_parts <= MAX_FETCHED_SUMS and n_parts * sum(sum_bytes) <= MAX_FETCHED_BYTES
+            while n_parts > 1 and not is_small:
+                n_parts = math.ceil(n_parts / fan_in)
+                sums = _gather(sums, list(requests), n_parts).mapInArrow(kernels.merge_sums, kernels.SUMS)
+            return list(kernels.read_sums(kernels.merge_sums(sums.toArrow().to_batches())))
         finally:
             shared.destroy()
 
 
 @contextmanager
 def cached_blocks(counted: CountedReviews, training_sets: Sequence[TrainingSet]) -> Iterator[Blocks]:
-    """Pack the vectors of all training sets in one scan, and cache them while they are in use.
+    """Pack the reviews once, however many training sets use them, and cache them while they are in use.
 
-    The cache is backed by a checkpoint, so a lost executor costs a read and no tokenizing.
+    One set is stored as its finished vectors. Several share the term counts, to which each
+    task applies a set's folds and IDF. The cache is backed by a checkpoint, so a lost executor
+    costs a read and no tokenizing.
     """
-    recipes = [
-        (about.left_out, about.categories, np.array(about.features.idf), counted.weighting(about.features))
-        for about in training_sets
-    ]
+    for about in training_sets:
+        about.check_trainable()
+    spark = counted.rows.sparkSession
+    categories = sorted({category for about in training_sets for category in about.category_sizes})
+    recipes = spark.sparkContext.broadcast([_recipe(about, counted, categories) for about in training_sets])
     uses_folds = any(about.left_out != NO_FOLD for about in training_sets)
-    fold = F.col("fold") if uses_folds else F.lit(0).alias("fold")
-    blocks = counted.rows.select("category", fold, "counts").mapInArrow(
-        partial(kernels.pack_blocks, recipes), kernels.PAYLOAD_SCHEMA
-    )
-    n_shards = count_shards(blocks.sparkSession, training_sets)
-    with cached(materialize(_gather(blocks, n_shards))) as rows:
-        yield Blocks(rows, training_sets, n_shards)
-
-
-def count_shards(
-    spark: SparkSession, training_sets: Sequence[TrainingSet], min_entries: int = MIN_ENTRIES
-) -> list[int]:
-    """How many partitions each training set needs for all of them together to fill the cluster."""
+    reviews = counted.rows.select("category", F.col("fold") if uses_folds else F.lit(0).alias("fold"), "counts")
+    n_shards = count_shards(spark, training_sets)
+    packed = reviews.repartition(n_shards).mapInArrow(partial(kernels.pack_blocks, categories, recipes), "block binary")
+
+    # With fewer shards than cores, several tasks read the same shard, each for some of the sets.
+    n_lanes = min(math.ceil(spark.sparkContext.defaultParallelism / n_shards), len(training_sets))
+    lanes = [[] for _ in range(n_lanes)]
+    for set_no in sorted(range(len(training_sets)), key=lambda number: -training_sets[number].n_entries):
+        min(lanes, key=lambda lane: sum(training_sets[number].n_entries + 1 for number in lane)).append(set_no)
+    with cached(materialize(packed)) as rows:
+        rows = reduce(DataFrame.union, (rows.withColumn("set_nos", F.lit(lane)) for lane in lanes))
+        yield Blocks(rows, recipes, training_sets, n_shards)
+    recipes.destroy()
+
+
+def _recipe(about: TrainingSet, counted: CountedReviews, categories: Sequence[str]) -> kernels.Recipe:
+    labels = {category: label for label, category in enumerate(about.categories)}
+    label_of = np.array([labels.get(category, -1) for category in categories], np.int32)
+    left_out = range(about.left_out, 2**31 if about.onwards else about.left_out + 1)
+    return left_out, label_of, np.array(about.features.idf), counted.weighting(about.features)
+
+
+def count_shards(spark: SparkSession, training_sets: Sequence[TrainingSet], min_entries: int = MIN_ENTRIES) -> int:
+    """How many partitions the reviews need for the work on all training sets to fill the cluster."""
     sizes = [training_set.n_entries for training_set in training_sets]
     per_core = sum(sizes) / spark.sparkContext.defaultParallelism
-    shard_size = min(max(per_core, min_entries), MAX_ENTRIES)
-    return [max(round(size / shard_size), 1) for size in sizes]
-
+    return max(round(max(sizes) / min(max(per_core, min_entries), MAX_ENTRIES)), 1)
 
-def _gather(rows: DataFrame, n_shards: Sequence[int]) -> DataFrame:
-    """Give each training set partitions of its own, so that a task returns one set's sums only.
 
-    Whole input partitions move together, so a retried task sends the same reviews to the
-    same place even if it cuts its batches differently.
-    """
-    first_shard = F.lit(list(accumulate(n_shards, initial=0)))[F.col("set_no")]
-    shard = first_shard + F.spark_partition_id() % F.lit(list(n_shards))[F.col("set_no")]
-    return rows.withColumn("shard", shard).repartitionById(sum(n_shards), "shard").drop("shard")
+def _gather(sums: DataFrame, set_nos: list[int], n_parts: int) -> DataFrame:
+    """Bring each training set's sums together in ``n_parts`` partitions of its own."""
+    first_part = (F.array_position(F.lit(set_nos), F.col("set_no")) - 1) * n_parts
+    parts = sums.withColumn("part", (first_part + F.spark_partition_id() % n_parts).cast("int"))
+    return parts.repartitionById(len(set_nos) * n_parts, "part").drop("part")

@@ -3,6 +3,8 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,9 @@ from termsieve.sources.tables import small_table
 # Brackets end a token, so no term can have this name.
 INTERCEPT = "(intercept)"
 
+# The classifiers that answer in one pass are broadcast together.
+MAX_PANEL_WEIGHTS = 40_000_000
+
 _ANSWERS = "array<struct<prediction string, margin double, probability double, n_terms bigint>>"
 
 
@@ -43,12 +48,10 @@ class LinearClassifier:
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """``(category, term, weight)``, with each category's intercept as a term."""
-        rows = (
-            (category, term, weight)
-            for category, weights in zip(self.categories, self.weights.tolist())
-            for term, weight in zip((*self.features.terms, INTERCEPT), weights)
-        )
-        return small_table(spark, rows, "category string, term string, weight double")
+        rows = small_table(spark, zip(self.categories, self.weights), "category string, weights array<double>")
+        terms = small_table(spark, enumerate((*self.features.terms, INTERCEPT)), "place int, term string")
+        weights = rows.select("category", F.posexplode("weights").alias("place", "weight"))
+        return weights.join(F.broadcast(terms), "place").select("category", "term", "weight")
 
     @staticmethod
     def from_dict(saved: dict) -> "LinearClassifier":
@@ -58,13 +61,18 @@ class LinearClassifier:
     def to_dict(self) -> dict:
         return {**self.features.to_dict(), "categories": self.categories, "weights": self.weights.tolist()}
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save all that scoring needs. An earlier model in the folder is replaced in one step."""
-        Files(spark).write_text(f"{folder}/classifier.json", json.dumps(self.to_dict()))
+    def save(self, spark: SparkSession, folder: str, **notes: Any) -> None:
+        """Save all that scoring needs, and any notes. An earlier model in the folder is replaced in one step."""
+        Files(spark).write_text(f"{folder}/classifier.json", json.dumps({**self.to_dict(), "notes": notes}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearClassifier":
-        return cls.from_dict(json.loads(Files(spark).read_text(f"{folder}/classifier.json")))
+        return cls.load_with_notes(spark, folder)[0]
+
+    @classmethod
+    def load_with_notes(cls, spark: SparkSession, folder: str) -> tuple["LinearClassifier", dict[str, Any]]:
+        saved = json.loads(Files(spark).read_text(f"{folder}/classifier.json"))
+        return cls.from_dict(saved), saved.get("notes", {})
 
 
 def ask_panels(
@@ -72,15 +80,23 @@ def ask_panels(
 ) -> DataFrame:
     """Add ``answers``: an array with the answer of each classifier in one of equally long panels.
 
-    ``choice`` is the position of a row's panel, such as its fold; by default the first.
+    ``choice`` is the position of a row's panel, such as its fold; by default the first. Panels
+    that are too large to be broadcast together get a pass each.
     """
-    features = {classifier.features for panel in panels for classifier in panel}
-    weightings = {model: counted.weighting(model) for model in features}
+    classifiers = {classifier for panel in panels for classifier in panel}
+    if sum(classifier.weights.size for classifier in classifiers) > MAX_PANEL_WEIGHTS:
+        if len(panels) == 1:
+            raise ValueError(f"one pass can apply {MAX_PANEL_WEIGHTS:,} weights at most; ask fewer classifiers at once")
+        parts = (CountedReviews(counted.rows.where(choice == number), counted.terms) for number in range(len(panels)))
+        return reduce(DataFrame.union, (ask_panels(part, [panel]) for part, panel in zip(parts, panels)))
+
+    weightings = {features: counted.weighting(features) for features in {model.features for model in classifiers}}
     models = [[(weightings[model.features], model.categories, model.weights) for model in panel] for panel in panels]
+    shared = counted.rows.sparkSession.sparkContext.broadcast(models)
 
     @F.arrow_udf(_ANSWERS)
     def classify(counts: pa.Array, choices: pa.Array) -> pa.Array:
-        return panel_answers(models, counts, choices)
+        return panel_answers(shared.value, counts, choices)
 
     # Marked like this, the scoring is not repeated in filters that Spark infers on its result.
     answers = classify.asNondeterministic()("counts", F.lit(0) if choice is None else choice)

@@ -15,6 +15,8 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# For some rows, the number of terms in each, and then those terms and their counts, one row after another.
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
 Weighting = tuple[np.ndarray, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
@@ -28,8 +30,12 @@ _MODELS_AT_ONCE = 48
 # in which each feature is stored.
 Block = tuple[np.ndarray, Strips, Strips, np.ndarray]
 
-# Blocks and sums both travel as bytes, beside the number of their training set.
-PAYLOAD_SCHEMA = StructType().add("set_no", LongType()).add("payload", BinaryType())
+# How a training set reads term counts: the folds that it leaves out, its label for each category,
+# the IDF of its features and its weighting of the counted terms.
+Recipe = tuple[range, np.ndarray, np.ndarray, Weighting]
+
+# Sums travel as bytes, beside the number of their training set.
+SUMS = StructType().add("set_no", LongType()).add("payload", BinaryType())
 
 # Training works with numbers of this many binary places. Their sums are exact up to millions
 # of reviews, so there a model is the same to the last bit however the rows are partitioned.
@@ -46,10 +52,14 @@ def _as_columns(weights: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(_snap(weights.T, _WEIGHT_BITS - magnitudes))
 
 
+def _narrowed(naturals: np.ndarray) -> np.ndarray:
+    return naturals.astype(np.min_scalar_type(int(naturals.max(initial=0))))
+
+
 def _strips(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> Strips:
-    by_row = np.argsort(rows, kind="stable")
+    by_row = np.argsort(_narrowed(rows), kind="stable")
     # The last entry is the padding.
-    columns = np.append(columns[by_row], 0).astype(np.min_scalar_type(columns.max(initial=0)))
+    columns = _narrowed(np.append(columns[by_row], 0))
     values = np.append(values[by_row], 0).astype(np.float32)
     lengths = np.bincount(rows, minlength=n_rows)
     starts = np.cumsum(lengths) - lengths
@@ -70,13 +80,16 @@ def _product(strips: Strips, dense: np.ndarray) -> Iterator[tuple[np.ndarray, np
         yield rows, (values[:, None].astype(float) @ dense.take(columns, axis=0))[:, 0]
 
 
-def unit_entries(counts: pa.StructArray, weighting: Weighting) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _counts(vectors: pa.StructArray) -> Counts:
+    indices, values = vectors.field("indices"), vectors.field("values")
+    return indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), values.flatten().to_numpy()
+
+
+def unit_entries(counts: Counts, weighting: Weighting) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, column and value of each non-zero in the rows' unit-length TF-IDF vectors."""
-    column_of, idf_of = weighting
-    indices = counts.field("indices")
-    rows = np.repeat(np.arange(len(counts)), indices.value_lengths().to_numpy())
-    terms = indices.flatten().to_numpy()
-    values = counts.field("values").flatten().to_numpy() * idf_of[terms]
+    (lengths, terms, frequencies), (column_of, idf_of) = counts, weighting
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    values = frequencies * idf_of[terms]
     held = values > 0
     rows, values = rows[held], values[held]
     return rows, column_of[terms[held]], values / np.sqrt(np.bincount(rows, values * values))[rows]
@@ -88,7 +101,7 @@ def answers(
     """A linear model's answer for each row. The last column of ``weights`` is the intercept."""
     if not categories:
         categories, weights = [None], np.zeros((1, 1))
-    rows, columns, values = unit_entries(counts, weighting)
+    rows, columns, values = unit_entries(_counts(counts), weighting)
     margins = np.stack([np.bincount(rows, model[columns] * values, len(counts)) + model[-1] for model in weights], 1)
     largest = margins.max(axis=1)
     fields = {
@@ -114,33 +127,42 @@ def panel_answers(panels: Sequence[Sequence[tuple]], counts: pa.StructArray, cho
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(pieces).take(origin.ravel()))
 
 
-def pack_blocks(training_sets: Sequence[tuple], batches: Batches) -> Batches:
-    """Turn each batch of counted reviews into a block for each ``(left_out, categories, idf, weighting)``."""
+def pack_blocks(categories: Sequence[str], recipes: Broadcast, batches: Batches) -> Batches:
+    """Turn each batch of counted reviews into one row: a block if there is one recipe, else what they all need."""
     for batch in batches:
-        for set_no, (left_out, categories, idf, weighting) in enumerate(training_sets):
-            reviews = batch.filter(pc.not_equal(batch["fold"], left_out))
-            labels = pc.index_in(reviews["category"], pa.array(categories, pa.string())).to_numpy()
-            rows, columns, values = unit_entries(reviews["counts"], weighting)
-            # A term in nearly all reviews has minute values, so it gets a smaller power of two as its unit.
-            units = np.minimum(2.0 ** np.frexp(idf)[1], 1)
-            values = _snap(values / units[columns], _VALUE_BITS)
-            block = labels, _strips(rows, columns, values, len(reviews)), _strips(columns, rows, values, 0), units
-            yield _payload(set_no, pickle.dumps(block))
-
-
-def moments(block: Block, n_features: int) -> np.ndarray:
+        category_nos = pc.index_in(batch["category"], pa.array(categories, pa.string())).fill_null(0)
+        reviews = list(map(_narrowed, (category_nos.to_numpy(), batch["fold"].to_numpy(), *_counts(batch["counts"]))))
+        packed = _block(reviews, *recipes.value) if len(recipes.value) == 1 else reviews
+        yield pa.record_batch({"block": [pickle.dumps(packed)]})
+
+
+def _block(reviews: Sequence[np.ndarray], recipe: Recipe) -> Block:
+    category_nos, folds, lengths, terms, frequencies = reviews
+    left_out, label_of, idf, weighting = recipe
+    used = (folds < left_out.start) | (folds >= left_out.stop)
+    entries = np.repeat(used, lengths)
+    rows, columns, values = unit_entries((lengths[used], terms[entries], frequencies[entries]), weighting)
+    # A term in nearly all reviews has minute values, so it gets a smaller power of two as its unit.
+    units = np.minimum(2.0 ** np.frexp(idf)[1], 1)
+    values = _snap(values / units[columns], _VALUE_BITS)
+    labels = label_of[category_nos[used]]
+    return labels, _strips(rows, columns, values, len(labels)), _strips(columns, rows, values, 0), units
+
+
+def moments(block: Block, _: Sequence[None]) -> np.ndarray:
     """The sum and the sum of squares of each feature."""
     _, _, transposed, units = block
-    sums = np.zeros((2, n_features))
+    sums = np.zeros((2, len(units)))
     for features, _, values in transposed:
         values = values.astype(float)
         sums[:, features] = values.sum(axis=1), _snap(values * values, _SQUARE_BITS).sum(axis=1)
     return sums * [units, units**2]
 
 
-def gram_products(block: Block, probes: np.ndarray) -> np.ndarray:
+def gram_products(block: Block, probes: Sequence[np.ndarray]) -> np.ndarray:
     """For each probe: the sum of the vectors, each weighted by its dot product with the probe."""
     labels, vectors, transposed, units = block
+    probes = np.array(probes)
     scores, sums = np.empty((len(labels), len(probes))), np.zeros(probes.T.shape)
     for rows, products in _product(vectors, _as_columns(probes * units)):
         scores[rows] = _snap(products, _SCORE_BITS)
@@ -185,13 +207,18 @@ def _hinge_sums(
     return np.hstack([losses.T, slopes_by_side.sum(axis=0).T, (pulls.T * units).reshape(len(targets), -1)])
 
 
-def measure_blocks(measure: Callable, requests: Broadcast, batches: Batches) -> Batches:
-    """Apply ``measure`` to the blocks of each training set that has a request, and add up."""
-    return _totals(
-        (set_no, measure(pickle.loads(block), requests.value[set_no]))
-        for set_no, block in _payloads(batches)
-        if set_no in requests.value
-    )
+def measure_blocks(measure: Callable, recipes: Broadcast, requests: Broadcast, batches: Batches) -> Batches:
+    """Apply ``measure`` to each packed row for those of its ``set_nos`` that have requests, and add up."""
+
+    def addends() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for stored, set_nos in zip(batch["block"], batch["set_nos"].to_pylist()):
+                packed = pickle.loads(stored.as_buffer())
+                for set_no in requests.value.keys() & set_nos:
+                    block = packed if len(recipes.value) == 1 else _block(packed, recipes.value[set_no])
+                    yield set_no, measure(block, requests.value[set_no])
+
+    return _totals(addends())
 
 
 def merge_sums(batches: Batches) -> Batches:
@@ -200,21 +227,13 @@ def merge_sums(batches: Batches) -> Batches:
 
 
 def read_sums(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    return ((set_no, np.frombuffer(sums)) for set_no, sums in _payloads(batches))
+    for batch in batches:
+        for set_no, payload in zip(batch["set_no"], batch["payload"]):
+            yield set_no.as_py(), np.frombuffer(payload.as_buffer())
 
 
 def _totals(addends: Iterator[tuple[int, np.ndarray]]) -> Batches:
     totals = {}
     for set_no, sums in addends:
         totals[set_no] = totals.get(set_no, 0.0) + sums
-    return (_payload(set_no, total.tobytes()) for set_no, total in totals.items())
-
-
-def _payload(set_no: int, payload: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"set_no": [set_no], "payload": [payload]})
-
-
-def _payloads(batches: Batches) -> Iterator[tuple[int, pa.Buffer]]:
-    for batch in batches:
-        for set_no, payload in zip(batch["set_no"], batch["payload"]):
-            yield set_no.as_py(), payload.as_buffer()
+    return (pa.record_batch({"set_no": [set_no], "payload": [total.tobytes()]}) for set_no, total in totals.items())

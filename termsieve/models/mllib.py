@@ -17,10 +17,10 @@ _MIN_ENTRIES = 250_000
 
 def labelled_vectors(train: DataFrame, training_set: TrainingSet) -> DataFrame:
     """The stored ``(label, features)`` rows that any MLlib classifier takes."""
+    training_set.check_trainable()
     labels = StringIndexerModel.from_labels(list(training_set.categories), "category", "label")
     vectors = labels.transform(training_set.features.vectorize(train)).select("label", "features")
-    (n_partitions,) = count_shards(train.sparkSession, [training_set], _MIN_ENTRIES)
-    return materialize(vectors.repartition(n_partitions))
+    return materialize(vectors.repartition(count_shards(train.sparkSession, [training_set], _MIN_ENTRIES)))
 
 
 def _classifier(training_set: TrainingSet, coefficients: np.ndarray, intercepts: np.ndarray) -> LinearClassifier:

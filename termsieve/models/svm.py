@@ -29,8 +29,8 @@ log = logging.getLogger(__name__)
 # Training ends early once no category can gain more than this share of the largest gain made.
 TOLERANCE = 0.01
 
-# The weights in training are broadcast at every step. More are trained in several turns.
-MAX_WEIGHTS = 4_000_000
+# Each weight in training costs a few dozen doubles of search state. More are trained a few penalties at a time.
+MAX_WEIGHTS_IN_TRAINING = 4_000_000
 
 Penalty = tuple[float, bool]
 
@@ -104,7 +104,7 @@ def train_svms(
 ) -> Iterator[dict[SvmSetting, list[TrainedSvm]]]:
     """Yield settings as they finish, each with one classifier for every training set."""
     n_weights = sum(training_set.n_weights for training_set in training_sets)
-    at_once = max(MAX_WEIGHTS // max(n_weights, 1), 1)
+    at_once = max(MAX_WEIGHTS_IN_TRAINING // max(n_weights, 1), 1)
     penalties = list(dict.fromkeys(setting.penalty for setting in settings))
     with cached_blocks(counted, training_sets) as blocks:
         described = list(zip(training_sets, measure_scalings(blocks)))

@@ -2,17 +2,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termsieve.functions.text import Tokenizer
-from termsieve.models import blocks, svm
+from termsieve.models import blocks, classifier, svm
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.evidence import decisive_terms
 from termsieve.models.features import CountedReviews
 from termsieve.models.mllib import fit_logistic, fit_stock_svm
 from termsieve.models.online import OnlineSvm
 from termsieve.models.svm import SvmSetting, fit_svm, fit_svms
-from termsieve.models.training_sets import TrainingSet, select_training_set
-from termsieve.models.tuning import GRID
+from termsieve.models.training_sets import TrainingSet, select_training_set, select_training_sets
+from termsieve.models.tuning import GRID, learning_curve
 from tests import brute_force
 from tests.helpers import assert_same_rows, bag, corpus, table_rows
 from tests.warehouse import ODD_REVIEWS, made_up_reviews
@@ -73,8 +74,9 @@ def test_svm_is_as_good_as_that_of_mllib(train, training_set, vectors, svms):
 
 def test_weights_do_not_depend_on_partitioning_or_company(train, training_set, svms, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_ENTRIES", 500)
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(svm, "MAX_WEIGHTS", 1)
+    monkeypatch.setattr(blocks, "MAX_FETCHED_SUMS", 1)
+    monkeypatch.setattr(blocks, "MAX_MERGED_BYTES", 1)
+    monkeypatch.setattr(svm, "MAX_WEIGHTS_IN_TRAINING", 1)
     settings = [SvmSetting(reg_param=1.0, max_iter=0), SHORT]
     training_sets = [replace(training_set, n_targets=1), training_set]
     detector, whole = fit_svms(train.repartition(5), training_sets, settings)[SHORT]
@@ -83,6 +85,56 @@ def test_weights_do_not_depend_on_partitioning_or_company(train, training_set, s
     assert max(map(len, whole.history)) == SHORT.max_iter + 1
 
 
+def test_a_pass_over_many_shards_sends_bounded_weights_and_fetches_one_sum_a_set(train, training_set, monkeypatch):
+    counted, width = CountedReviews.of(train.coalesce(1), [training_set.features]), len(training_set.features.terms) + 1
+    trials = [[(label, 1.0, np.array([0.5, 0.5]), np.full(width, 0.25)) for label in range(3)]] * 2
+    with blocks.cached_blocks(counted, [training_set]) as alone:
+        expected = alone.hinge_sums(trials[:1])[0]
+
+    monkeypatch.setattr(blocks, "MAX_ENTRIES", training_set.n_entries / 64)
+    monkeypatch.setattr(blocks, "MAX_WEIGHTS", 4 * width)
+    with blocks.cached_blocks(counted, [training_set] * 2) as shared:
+        assert shared.rows.select(F.spark_partition_id()).distinct().count() == 64
+        fetched, to_arrow = [], type(train).toArrow
+        monkeypatch.setattr(type(train), "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+        sums = shared.hinge_sums(trials)
+    assert [sorted(table["set_no"].to_pylist()) for table in fetched] == [[0, 1], [1]]
+    assert np.array_equal(sums[0], expected) and np.array_equal(sums[1], expected)
+
+
+def test_ten_training_sets_store_the_reviews_once(train):
+    train = train.withColumn("fold", F.col("doc_id") % 5)
+    sets = list(select_training_sets(train, TOKENIZER, [2000, 10], range(5)).values())
+    counted = CountedReviews.of(train, [about.features for about in sets])
+
+    def stored_bytes(training_sets):
+        with blocks.cached_blocks(counted, training_sets) as stored:
+            return stored.rows.select("block").distinct().agg(F.sum(F.length("block"))).first()[0]
+
+    assert stored_bytes(sets) <= stored_bytes(sets[:1])
+
+
+def test_panels_that_are_too_large_together_get_a_pass_each(train, svms, monkeypatch):
+    models = [svms[SHORT], svms[SvmSetting()]]
+    counted = CountedReviews.of(train, [models[0].features])
+
+    def answers():
+        answered = classifier.ask_panels(counted, list(zip(models)), F.col("doc_id") % 2)
+        return bag(answered.select("doc_id", F.inline("answers")))
+
+    together = answers()
+    monkeypatch.setattr(classifier, "MAX_PANEL_WEIGHTS", models[0].weights.size)
+    assert answers() == together
+    with pytest.raises(ValueError, match="fewer classifiers"):
+        classifier.ask_all(train, models)
+
+
+def test_a_learning_curve_without_features_or_without_reviews(spark):
+    reviews = corpus(spark, [("b", "x"), ("a", "y"), ("b", "z")]).withColumn("fold", F.expr("if(doc_id < 2, 1, 2)"))
+    curve = learning_curve(reviews, corpus(spark, [("a", "x")]), TOKENIZER, 3)
+    assert_same_rows(curve, [(1, 0, 0, 0, 1, None, None), (2, 2, 2, 0, 1, 1 / 3, 1.0), (3, 3, 2, 0, 1, 8 / 15, 0.0)])
+
+
 def test_losing_the_cached_vectors_changes_nothing(spark, train, training_set, svms, monkeypatch):
     hinge_sums, dropped = blocks.Blocks.hinge_sums, []
 
