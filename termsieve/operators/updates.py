@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termsieve.functions.text import Tokenizer
 from termsieve.operators.corpus import is_rankable
 from termsieve.operators.ranking import presence_counts
-from termsieve.plans.joins import broadcast_if_small
+from termsieve.plans.joins import rows_with_keys, rows_without_keys
 from termsieve.plans.ordering import top_per_group
 from termsieve.plans.scratch import materialize
 from termsieve.sources.outputs import OutputFolder
@@ -41,11 +41,8 @@ def as_versions(reviews: DataFrame) -> DataFrame:
 
 def overlay(base: DataFrame, newer: DataFrame) -> DataFrame:
     """Replace or extend the versions in ``base`` by the newest ones in the stored table ``newer``."""
-    return base.join(_ids(newer), "doc_id", "left_anti").unionByName(newest_versions(newer))
-
-
-def _ids(versions: DataFrame) -> DataFrame:
-    return broadcast_if_small(versions.select("doc_id"), versions.count())
+    untouched = rows_without_keys(base, F.col("doc_id"), newer.select("doc_id"), newer.count())
+    return untouched.unionByName(newest_versions(newer))
 
 
 def apply_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -56,8 +53,8 @@ def apply_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def find_edits(held: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's versions that beat all ``held`` ones, as the structs ``new`` and ``old``.
 
-    ``old`` is null for a review that was not held. A feed of ordinary size is matched
-    against the held versions without shuffling them.
+    ``old`` is null for a review that was not held. However large the feed, the versions
+    of other reviews stay where they are.
     """
 
     def packed(versions: DataFrame, name: str) -> DataFrame:
@@ -67,7 +64,7 @@ def find_edits(held: DataFrame, feed: DataFrame) -> DataFrame:
         return F.struct(f"{name}.changed_at", f"{name}.event_id")
 
     incoming = materialize(newest_versions(feed))
-    rivals = newest_versions(held.join(_ids(incoming), "doc_id", "left_semi"))
+    rivals = newest_versions(rows_with_keys(held, F.col("doc_id"), incoming.select("doc_id"), incoming.count()))
     return packed(incoming, "new").join(packed(rivals, "old"), "doc_id", "left").where(age("new") > age("old"))
 
 

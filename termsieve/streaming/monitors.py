@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from termsieve.functions.statistics import share
 from termsieve.models.features import FeatureModel
 from termsieve.operators.evaluation import overall_scores, suggestion_counts
+from termsieve.plans.joins import rows_with_keys
+from termsieve.plans.scratch import materialize
 from termsieve.streaming.sinks import first_deliveries, keep_totals
 
 
@@ -53,13 +55,19 @@ def track_unknown_tokens(feed: DataFrame, features: FeatureModel, path: str) ->
 
 
 def track_weekly_scores(suggestions: DataFrame, reviews: DataFrame, path: str) -> DataStreamWriter:
-    """Keep the table ``scores``: accuracy and weighted F1 by channel and week, which starts on Monday."""
+    """Keep the table ``scores``: accuracy and weighted F1 by channel and week, which starts on Monday.
+
+    A batch reads the ids and categories in its own range of ids, and shuffles those of its own reviews only.
+    """
     by = ["week_start", "channel"]
+
+    def count(batch: DataFrame) -> DataFrame:
+        batch = materialize(batch)
+        n_rows, lowest, highest = batch.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
+        truth = reviews.select("doc_id", "category").where(F.col("doc_id").between(lowest, highest))
+        return suggestion_counts(batch, rows_with_keys(truth, F.col("doc_id"), batch.select("doc_id"), n_rows), by)
+
     dated = suggestions.where(F.col("suggested_at").isNotNull())
-    return keep_totals(
-        dated.withColumn("week_start", F.trunc(F.to_date("suggested_at"), "week")),
-        path,
-        [*by, "category", "prediction"],
-        lambda batch: suggestion_counts(batch, reviews, by),
-        {"scores": lambda cells: overall_scores(cells, by)},
-    )
+    weekly = dated.withColumn("week_start", F.trunc(F.to_date("suggested_at"), "week"))
+    views = {"scores": lambda cells: overall_scores(cells, by)}
+    return keep_totals(weekly, path, [*by, "category", "prediction"], count, views)

@@ -9,8 +9,12 @@ from termsieve.operators.ranking import presence_counts
 from termsieve.operators.updates import ReviewTable, TermCountTable
 from termsieve.plans import joins
 from termsieve.sources.files import Files
-from termsieve.sources.tables import SCHEMAS, small_table
-from tests.helpers import CORPUS, Stop, assert_same_rows, bag, corpus, stop_at
+from termsieve.sources.outputs import OutputFolder
+from termsieve.sources.tables import SCHEMAS, small_table, stream_table
+from termsieve.streaming.monitors import track_weekly_scores
+from termsieve.streaming.sinks import catch_up
+from termsieve.streaming.top_terms import track_top_terms
+from tests.helpers import CORPUS, Stop, assert_same_rows, bag, corpus, shuffled_rows, stop_at
 from tests.warehouse import ODD_REVIEWS, made_up_feed, made_up_reviews
 
 TOKENIZER = Tokenizer.rank({"the"})
@@ -80,3 +84,28 @@ def test_a_stopped_or_repeated_merge_counts_nothing_twice(spark, tmp_path, monke
     assert bag(table().read()) == recount(spark, FEED)
     with pytest.raises(ValueError, match="another tokenizer"):
         table(Tokenizer.rank())
+
+
+def test_untouched_reviews_are_not_shuffled_even_if_no_ids_are_broadcast(spark, tmp_path, monkeypatch):
+    spark.range(20_000).selectExpr("id AS doc_id", "'Books' AS category", "'plot' AS review_text").write.parquet(
+        f"{tmp_path}/reviews.parquet"
+    )
+    stored = spark.read.parquet(f"{tmp_path}/reviews.parquet")
+    feed(spark, FEED).write.parquet(f"{tmp_path}/review_feed.parquet")
+    suggestions = [(doc_id, "writer", "Books", datetime(2024, 1, 1)) for doc_id in range(0, 20_000, 200)]
+    suggested = small_table(spark, suggestions, SCHEMAS["category_suggestions"])
+    suggested.write.parquet(f"{tmp_path}/category_suggestions.parquet")
+    table = ReviewTable(spark, f"{tmp_path}/table")
+    table.load(stored)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with shuffled_rows(spark) as by_stage:
+        table.merge(feed(spark, FEED))
+        merged = table.read().collect()
+        events = stream_table(spark, str(tmp_path), "review_feed")
+        arriving = stream_table(spark, str(tmp_path), "category_suggestions")
+        catch_up(spark, track_top_terms(events, TOKENIZER, f"{tmp_path}/terms", stored=stored))
+        catch_up(spark, track_weekly_scores(arriving, stored, f"{tmp_path}/scores"))
+    assert 0 < max(by_stage) < 1_000
+    assert len(merged) == len({*range(20_000), *(event[1] for event in FEED)})
+    assert OutputFolder(spark, f"{tmp_path}/scores").read("scores").first().n_pairs == len(suggestions)
