@@ -85,11 +85,12 @@ class Tokenizer:
 
     def _is_listed(self, word: str) -> str:
         # As SQL text the list reaches the JVM in one call; ``isin`` makes several for each word.
-        listed = ", ".join(map(_string_literal, sorted(self.stopwords - {ANY_TERM})))
+        listed = ", ".join(map(string_literal, sorted(self.stopwords - {ANY_TERM})))
         return f"{word} IN ({listed})" if listed else "false"
 
 
-def _string_literal(text: str) -> str:
+def string_literal(text: str) -> str:
+    """A text as it is written in Spark SQL."""
     # The dollar sign could start a variable, which the SQL parser would substitute.
     return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
 

@@ -1,6 +1,6 @@
 """From a JSON Lines export to selected terms, trained SVMs and their reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -12,12 +12,12 @@ from termsieve.functions.text import Tokenizer
 from termsieve.jobs.exports import read_labelled_reviews
 from termsieve.models.classifier import LinearClassifier
 from termsieve.models.svm import SvmSetting, fit_svm
-from termsieve.models.training_sets import TrainingSet, select_training_set, select_training_sets
-from termsieve.models.tuning import GRID, SETTING_SCHEMA, best_setting, cross_validate, held_out_scores, mean_f1
-from termsieve.operators.selection import BUDGET, BUDGETS, NO_FOLD, fit_features, select_features
+from termsieve.models.training_sets import TrainingSet, select_training_set
+from termsieve.models.tuning import GRID, SETTING_SCHEMA, Score, held_out_scores, tune
+from termsieve.operators.selection import BUDGET, BUDGETS, fit_features, select_features
 from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.plans.concurrency import run_together
-from termsieve.plans.scratch import materialize
+from termsieve.plans.scratch import materialize, store
 from termsieve.sources.files import Files
 from termsieve.sources.stopwords import read_stopwords
 from termsieve.sources.tables import small_table
@@ -90,9 +90,10 @@ def write_fast_svm_report(
     fit: Callable[[DataFrame, TrainingSet, SvmSetting], LinearClassifier] = fit_svm,
 ) -> DataFrame:
     """Train one SVM on the fast tokenizer's terms, and report its validation and test F1."""
-    train, held_out = rule.divide(read_labelled_reviews(spark, input_path))
+    train, held_out = _parse_once(spark, input_path, rule)
     training_set = select_training_set(train, Tokenizer.fast(), budget, limits)
-    summary = _summarize(held_out, training_set, fit(train, training_set, setting), budget, setting)
+    (scores,) = held_out_scores(held_out, [fit(train, training_set, setting)])
+    summary = _summarize(scores, training_set, budget, setting)
     Files(spark).write_text(output_path, _FAST_REPORT.format(**summary))
     return small_table(spark, [summary.values()], _SUMMARY_SCHEMA).drop("budget", "standardization", "cv_f1")
 
@@ -108,51 +109,52 @@ def write_tuned_svm_report(
     limits: VocabularyLimits = VocabularyLimits(),
     rule: SplitRule = BY_TEXT,
     scores_path: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Cross-validate the grid for each budget, refit the winners and test them.
 
-    The first budget is the main one: its terms are written, and only it is scored on the
-    validation split. With ``scores_path``, a job that was stopped resumes its search.
+    The first budget is the main one: its terms are written, and only its score on the validation
+    split is reported. With ``scores_path``, a job that was stopped resumes its search. With
+    ``model_path``, each winner is saved with its figures in a subfolder named after its budget.
     """
-    tokenizer = Tokenizer.tuned(read_stopwords(spark, stopwords_path))
-    train, held_out = rule.divide(read_labelled_reviews(spark, input_path))
-    fits = select_training_sets(train, tokenizer, budgets, [*range(rule.n_folds), NO_FOLD], limits)
-    whole = {budget: fits.pop((budget, NO_FOLD)) for budget in budgets}
-    scores = cross_validate(train, fits, grid, scores_path)
-
-    def refit_and_test(budget: int) -> dict:
-        cv_f1 = mean_f1(scores, budget, grid)
-        best = best_setting(cv_f1)
-        return _summarize(held_out, whole[budget], fit_svm(train, whole[budget], best), budget, best, cv_f1[best])
-
-    summaries = run_together(spark, [partial(refit_and_test, budget) for budget in budgets])
+    inputs = partial(read_stopwords, spark, stopwords_path), partial(_parse_once, spark, input_path, rule)
+    stopwords, (train, held_out) = run_together(spark, inputs)
+    winners = tune(train, Tokenizer.tuned(stopwords), rule.n_folds, grid, budgets, limits, scores_path)
+    tested = held_out_scores(held_out, [winner.classifier for winner in winners.values()])
+
+    summaries = []
+    for (budget, winner), scores in zip(winners.items(), tested):
+        summaries.append(_summarize(scores, winner.training_set, budget, winner.setting, winner.cv_f1))
+        if model_path is not None:
+            winner.classifier.save(spark, f"{model_path}/{budget}", **summaries[-1])
     main, *others = summaries
     for summary in others:
         summary["validation_f1"] = None
 
     files = Files(spark)
-    files.write_text(terms_path, "".join(f"{term}\n" for term in whole[budgets[0]].features.terms))
+    files.write_text(terms_path, "".join(f"{term}\n" for term in winners[budgets[0]].classifier.features.terms))
     other_budgets = "".join(_OTHER_BUDGET.format(**summary) for summary in others)
     files.write_text(report_path, _TUNED_REPORT.format(other_budgets=other_budgets, **main))
     return small_table(spark, [summary.values() for summary in summaries], _SUMMARY_SCHEMA)
 
 
+def _parse_once(spark: SparkSession, input_path: str, rule: SplitRule) -> tuple[DataFrame, DataFrame]:
+    """The export's training and held-out reviews, from one scan. Later passes read only their own split's files."""
+    reviews = read_labelled_reviews(spark, input_path).withColumns({"fold": rule.fold(), "split": rule.split()})
+    reviews = store(reviews, partition_by=["split"])
+    return reviews.where(F.col("split") == TRAIN), reviews.where(F.col("split") != TRAIN)
+
+
 def _summarize(
-    held_out: DataFrame,
-    training_set: TrainingSet,
-    classifier: LinearClassifier,
-    budget: int,
-    setting: SvmSetting,
-    cv_f1: float | None = None,
+    scores: Mapping[str, Score], training_set: TrainingSet, budget: int, setting: SvmSetting, cv_f1: float | None = None
 ) -> dict:
-    """Test a classifier, and give its figures in the order of the summary's columns."""
-    (scores,) = held_out_scores(held_out, [classifier])
+    """A classifier's figures in the order of the summary's columns."""
     return {
         "budget": budget,
         "n_train": training_set.n_docs,
         "n_validation": scores[VALIDATION].n_docs,
         "n_test": scores[TEST].n_docs,
-        "n_features": len(classifier.features.terms),
+        "n_features": len(training_set.features.terms),
         **asdict(setting),
         "cv_f1": cv_f1,
         "validation_f1": scores[VALIDATION].f1,

@@ -1,15 +1,21 @@
 """Train and save a classifier in one job, and label raw exports with it in another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsieve.functions.splits import SplitRule
 from termsieve.functions.text import Tokenizer
 from termsieve.models.classifier import LinearClassifier
+from termsieve.models.portable import save_pipeline_model
 from termsieve.models.svm import SvmSetting, fit_text_svm
 from termsieve.operators.selection import BUDGET
 from termsieve.operators.vocabulary import VocabularyLimits
 from termsieve.sources.exports import parse_lines
 from termsieve.sources.outputs import OutputFolder
+from termsieve.sources.stopwords import read_stopwords
+from termsieve.sources.tables import spread
+
+PROFILES = ("tuned", "fast")
 
 
 def train_and_save(
@@ -26,6 +32,27 @@ def train_and_save(
     return classifier
 
 
+def train_portable_model(
+    spark: SparkSession,
+    profile: str,
+    input_path: str,
+    stopwords_path: str,
+    model_path: str,
+    rule: SplitRule = SplitRule(),
+) -> LinearClassifier:
+    """Fit an SVM on the training split of a Parquet table of reviews, and save it as a Spark ``PipelineModel``.
+
+    The ``tuned`` profile uses the stop list; ``fast`` has its own.
+    """
+    if profile not in PROFILES:
+        raise ValueError(f"the profile must be one of {PROFILES}")
+    tokenizer = Tokenizer.fast() if profile == "fast" else Tokenizer.tuned(read_stopwords(spark, stopwords_path))
+    train, _ = rule.divide(spread(spark.read.parquet(input_path)))
+    classifier = fit_text_svm(train, tokenizer)
+    save_pipeline_model(spark, classifier, model_path)
+    return classifier
+
+
 def score_lines(lines: DataFrame, model_path: str, output_path: str) -> DataFrame:
     """Label each ``(line_id, line)`` that has a text, using the saved model alone.
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.functions.splits import TEST
+from termsieve.functions.splits import TEST, VALIDATION
 from termsieve.functions.text import Tokenizer
 from termsieve.jobs.scoring import score_lines, train_and_save
 from termsieve.models.comparison import compare_budgets, compare_classifiers
@@ -17,9 +17,10 @@ from termsieve.models.evidence import decisive_terms
 from termsieve.models.mllib import fit_logistic
 from termsieve.models.svm import SvmSetting, fit_svm, fit_text_svm
 from termsieve.models.training_sets import TrainingSet, dictionary_training_set, select_training_set
+from termsieve.operators.confidence import accept_confident, margin_thresholds
 from termsieve.operators.evaluation import confusion_counts, with_empty_cells, with_support
 from termsieve.plans.concurrency import run_together
-from termsieve.plans.scratch import new_folder
+from termsieve.plans.scratch import new_folder, store
 from termsieve.queries import inputs
 from termsieve.sources.tables import read_table, small_table, spread
 
@@ -70,6 +71,12 @@ def svm_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fit_svm(train, training_set).predict(held_out).select(*_REVIEW, "prediction", "margin")
 
 
+def confident_labelling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SVM's held-out predictions, accepted from the margin at which nine in ten are right on validation."""
+    predictions = store(svm_predictions(spark, sf_dir))
+    return accept_confident(predictions, margin_thresholds(predictions.where(F.col("split") == VALIDATION)))
+
+
 def svm_confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SVM's confusion matrix on the test split, empty cells included."""
     train, held_out, training_set = _prepare(spark, sf_dir)

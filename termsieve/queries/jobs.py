@@ -1,16 +1,23 @@
 """The file-to-report jobs, run on the export and the stop list of a warehouse."""
 
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.jobs.classification import write_fast_svm_report, write_selected_terms, write_tuned_svm_report
-from termsieve.jobs.exports import check_export
+from termsieve.jobs.classification import BY_TEXT, write_fast_svm_report, write_selected_terms, write_tuned_svm_report
+from termsieve.jobs.exports import PREVIEW_ROWS, check_export
+from termsieve.jobs.scoring import PROFILES, train_portable_model
 from termsieve.jobs.term_report import write_term_report
+from termsieve.models.classifier import LinearClassifier, ask_all, one_row_per_answer
+from termsieve.operators.corpus import is_labelled
+from termsieve.operators.selection import BUDGETS
 from termsieve.plans.concurrency import run_together
 from termsieve.plans.scratch import new_folder
 from termsieve.queries import inputs, sql
+from termsieve.sources.exports import parse_lines, write_first_records_first
+from termsieve.sources.tables import read_table, spread
 
 
 def _export_and_stop_list(spark: SparkSession, sf_dir: str) -> list[str]:
@@ -20,7 +27,8 @@ def _export_and_stop_list(spark: SparkSession, sf_dir: str) -> list[str]:
 
 def corpus_check_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first five records of the export, with its size and the names of all its fields."""
-    check = check_export(spark, inputs.as_text_files(spark, sf_dir, "review_lines", order="line_id"))
+    lines = read_table(spark, sf_dir, "review_lines")
+    check = check_export(spark, write_first_records_first(lines, new_folder(spark, "review_lines"), PREVIEW_ROWS))
     names = check.fields.select(F.array_join(F.sort_array(F.collect_list("field_name")), ",")).scalar()
     total = F.lit(check.total_records).cast("bigint")
     return check.preview.withColumns({"total_records": total, "field_names": names})
@@ -86,3 +94,34 @@ def tuned_svm_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_folder(spark, "tuned-svm")
     outputs = f"{folder}/terms.txt", f"{folder}/report.txt"
     return write_tuned_svm_report(spark, *_export_and_stop_list(spark, sf_dir), *outputs)
+
+
+def tuned_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tune on the export and save both winners; then label its held-out lines from the saved copies alone."""
+    folder = new_folder(spark, "tuned-model")
+    outputs = f"{folder}/terms.txt", f"{folder}/report.txt"
+    write_tuned_svm_report(spark, *_export_and_stop_list(spark, sf_dir), *outputs, model_path=f"{folder}/models")
+
+    winners, notes = zip(*(LinearClassifier.load_with_notes(spark, f"{folder}/models/{budget}") for budget in BUDGETS))
+    records = parse_lines(spread(read_table(spark, sf_dir, "review_lines"))).drop("line")
+    answers = one_row_per_answer(ask_all(BY_TEXT.divide(records.where(is_labelled()))[1], winners))
+    budget, *figures = (
+        F.lit([own[name] for own in notes])[F.col("model_no")].alias(name)
+        for name in ("budget", "reg_param", "standardization", "max_iter", "test_f1")
+    )
+    return answers.select(budget, "line_id", "split", "category", "prediction", *figures)
+
+
+def portable_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save each profile's classifier as a standard Spark model, and set its held-out answers beside the original's."""
+    folder = new_folder(spark, "portable-models")
+    paths = f"{sf_dir}/reviews.parquet", inputs.as_text_files(spark, sf_dir, "stopword_lines")
+    _, held_out = inputs.train_and_held_out(spark, sf_dir)
+
+    def answers(profile: str) -> DataFrame:
+        fitted = train_portable_model(spark, profile, *paths, f"{folder}/{profile}").predict(held_out)
+        fitted = fitted.select(*held_out.columns, F.col("prediction").alias("fitted_prediction"))
+        both = PipelineModel.load(f"{folder}/{profile}").transform(fitted).withColumn("profile", F.lit(profile))
+        return both.select("profile", "doc_id", "split", "category", "n_tokens", "prediction", "fitted_prediction")
+
+    return reduce(DataFrame.union, run_together(spark, [partial(answers, profile) for profile in PROFILES]))

@@ -2,13 +2,28 @@
 
 import re
 
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from termsieve.cli import main
+from termsieve.functions.splits import SplitRule
+from termsieve.functions.text import Tokenizer
+from termsieve.jobs import classification
 from termsieve.jobs.classification import write_tuned_svm_report
+from termsieve.jobs.term_report import write_term_report
+from termsieve.models.classifier import LinearClassifier
+from termsieve.models.features import FeatureModel
+from termsieve.models.portable import save_pipeline_model
 from termsieve.models.svm import SvmSetting
+from termsieve.models.tuning import tune
+from termsieve.operators import dictionary
+from termsieve.sources import stopwords as stop_lists
+from termsieve.sources.exports import parse_lines, read_numbered_lines
+from termsieve.sources.files import Files
 from termsieve.sources.outputs import OutputFolder
-from tests.helpers import assert_same_rows
+from tests import brute_force
+from tests.helpers import Stop, assert_same_rows, stop_at
 from tests.warehouse import as_json_line, made_up_reviews
 
 TINY_EXPORT = """\
@@ -67,6 +82,21 @@ def test_term_report_replaces_an_older_one(tiny, stopwords, tmp_path, capsys):
     assert figures in capsys.readouterr().out
 
 
+def test_a_long_term_report_is_numbered_in_ranges_and_shows_an_example(spark, tiny, stopwords, tmp_path, monkeypatch):
+    monkeypatch.setattr(dictionary, "SHORT_REPORT_TERMS", 0)
+    report = write_term_report(spark, *map(str, (tiny, stopwords, tmp_path / "report.txt")))
+    assert (tmp_path / "report.txt").read_text() == TINY_REPORT
+    examples = ["Books great plot author", "Books plot slow stars", "Books author plot", "Music great sound lyrics"]
+    assert " ".join([report.example.category, *report.example.terms]) in [*examples, "Music sound flat", "Toys"]
+
+
+def test_only_distinct_stop_words_count_towards_the_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stop_lists, "MAX_STOPWORDS", 2)
+    assert stop_lists.read_stopwords(spark, str(write(tmp_path / "two.txt", "a\nA\nb\n" * 9))) == {"a", "b"}
+    with pytest.raises(ValueError, match="distinct entries"):
+        stop_lists.read_stopwords(spark, str(write(tmp_path / "three.txt", "a\nb\nc\n")))
+
+
 def test_strict_term_report_writes_nothing_for_flawed_lines(tiny, stopwords, tmp_path):
     with pytest.raises(ValueError, match="flawed lines"):
         run("term-report", tiny, stopwords, tmp_path / "report.txt", "--strict")
@@ -76,7 +106,7 @@ def test_strict_term_report_writes_nothing_for_flawed_lines(tiny, stopwords, tmp
 def test_check_shows_schema_records_and_size(tiny, capsys):
     run("check", tiny, "--nested")
     shown = capsys.readouterr().out
-    assert re.search(r"reviewText\|string +\|10 +\|1 ", shown) and "reviewText: string" in shown
+    assert "reviewText\tstring\t10\t1\n" in shown and "$.reviewText\t1\tstring\t10\t1\t10\n" in shown
     assert "sound is flat" in shown and "123 !!!" not in shown and "Records: 12" in shown
 
 
@@ -111,6 +141,45 @@ def test_tuned_job_writes_its_scores_and_the_selected_terms(spark, export, stopw
     assert terms.read_bytes() == selected.read_bytes() and terms.read_bytes().count(b"\n") == 20
 
 
+def test_scoring_with_a_saved_winner_reproduces_the_report(spark, export, stopwords, tmp_path, monkeypatch):
+    lines = export.read_text()
+    other = write(tmp_path / "other.json", lines)
+
+    def tune_without_the_export(*args):
+        write(export, "")
+        return tune(*args)
+
+    # Once tuning starts the export is emptied, so any second scan of it would show.
+    monkeypatch.setattr(classification, "tune", tune_without_the_export)
+    options = "--seed 7 --train-share 0.5 --validation-share 0.1 --folds 2 --budgets 9 4"
+    options += " --reg-params 0.3 --standardizations no --max-iters 0 3"
+    outputs = tmp_path / "terms", tmp_path / "report", "--model", tmp_path / "m"
+    run("tuned-svm", export, stopwords, *outputs, *options.split())
+    report = (tmp_path / "report").read_text()
+    assert "regParam: 0.3\nmaxIter: 3\nstandardization: False" in report
+
+    records = parse_lines(read_numbered_lines(spark, str(other)))
+    test_ids = records.where(SplitRule("review_text", 0.5, 0.1, seed=7).split() == "test").select("line_id")
+    for budget, reported in zip(("9", "4"), re.findall("Test F1: (.*)", report), strict=True):
+        run("score", other, tmp_path / "m" / budget, tmp_path / "scored")
+        scored = OutputFolder(spark, str(tmp_path / "scored")).read("predictions").join(test_ids, "line_id")
+        assert f"{brute_force.weighted_f1(scored.select('category', 'prediction').collect()):.4f}" == reported
+
+
+def test_a_portable_model_is_replaced_whole_and_needs_only_a_text(spark, odd_dir, stopwords, tmp_path, monkeypatch):
+    path, texts = str(tmp_path / "model"), spark.createDataFrame([("The PLOT is slow",)], "review_text string")
+    run("portable-model", f"{odd_dir}/reviews.parquet", stopwords, path)
+    constant = LinearClassifier(FeatureModel(Tokenizer.tuned(), (), ()), ("Only",), np.ones((1, 1)))
+    stop_at(monkeypatch, Files, "_publish")
+    with pytest.raises(Stop):
+        save_pipeline_model(spark, constant, path)
+    assert_same_rows(PipelineModel.load(path).transform(texts), [("The PLOT is slow", "Books", 2)])
+    save_pipeline_model(spark, constant, path)
+    assert_same_rows(PipelineModel.load(path).transform(texts), [("The PLOT is slow", "Only", 4)])
+    with pytest.raises(FileExistsError):
+        save_pipeline_model(spark, constant, str(tmp_path))
+
+
 def test_a_trained_model_scores_another_export(spark, export, tiny, stopwords, tmp_path):
     run("train", export, stopwords, tmp_path / "model", "--max-iter", 5)
     for _ in range(2):
