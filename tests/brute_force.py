@@ -1,9 +1,11 @@
 """The definitions in plain Python, one review at a time and in exact arithmetic where possible."""
 
 import hashlib
+import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -22,6 +24,7 @@ def tokens(profile, text, stopwords=()):
     return [run for run in runs if run not in stopwords and (profile != "rank" or len(run) > 1)]
 
 
+@cache
 def chi2(a, b, c, d):
     """Pearson's sum over the four cells."""
     n = a + b + c + d
@@ -30,6 +33,44 @@ def chi2(a, b, c, d):
     return sum((observed - expected) ** 2 / expected for observed, expected in cells if expected)
 
 
+def top_terms(reviews, k=75):
+    """For each category of rows with ``tokens``, its best terms in order, with their scores."""
+    sizes = Counter(row["category"] for row in reviews)
+    totals = Counter(term for row in reviews for term in set(row["tokens"]))
+    lists = {}
+    for name, size in sizes.items():
+        own = Counter(term for row in reviews if row["category"] == name for term in set(row["tokens"]))
+        held = ((term, a, totals[term] - a) for term, a in own.items())
+        losses = sorted((-chi2(a, b, size - a, len(reviews) - size - b), term) for term, a, b in held)
+        lists[name] = {term: float(-loss) for loss, term in losses[:k]}
+    return lists
+
+
+def vocabulary(reviews):
+    totals = Counter(term for row in reviews for term in row["tokens"])
+    in_docs = Counter(term for row in reviews for term in set(row["tokens"]))
+    return sorted((term for term in totals if in_docs[term] >= 5), key=lambda term: (-totals[term], term))[:5000]
+
+
+def ranked_features(reviews):
+    """The vocabulary as ``(term, index)``, the terms whose count depends most surely on the category first."""
+    sizes = Counter(row["category"] for row in reviews)
+    tables = {term: defaultdict(Counter) for term in vocabulary(reviews)}
+    for row in reviews:
+        for term, count in Counter(filter(tables.__contains__, row["tokens"])).items():
+            tables[term][count][row["category"]] += 1
+
+    def p_value(term):
+        levels = [*tables[term].values(), sizes - sum(tables[term].values(), Counter())]
+        cells = [(level[name], level.total() * size / len(reviews)) for level in levels for name, size in sizes.items()]
+        half, dof = sum((seen - due) ** 2 / due for seen, due in cells) / 2, (len(levels) - 1) * (len(sizes) - 1)
+        powers = (twice / 2 for twice in range(dof % 2, dof, 2))
+        tail = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+        return round((tail + dof % 2 * math.erfc(math.sqrt(half))) * 2**53)
+
+    return sorted(((term, index) for index, term in enumerate(tables)), key=lambda entry: p_value(entry[0]))
+
+
 def _hash32(text):
     return int(hashlib.md5(text.encode()).hexdigest()[:8], 16)
 
@@ -43,6 +84,10 @@ def fold(key):
     return _hash32(f"fold:42:{key}") % 5
 
 
+def in_tenth(key):
+    return _hash32(f"sample:42:{key}") / 2**32 < 0.1
+
+
 def weighted_f1(pairs):
     """Of ``(truth, prediction)`` pairs."""
     pairs = list(pairs)

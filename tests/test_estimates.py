@@ -10,6 +10,7 @@ from termsieve.functions.text import Tokenizer
 from termsieve.operators.estimates import estimate_frequent_terms
 from termsieve.queries import estimates
 from tests import brute_force
+from tests.columns import checked
 from tests.helpers import corpus, table_rows
 
 
@@ -39,7 +40,7 @@ def assert_frequent_terms(rows, counts, one_in):
 def test_distinct_terms(spark, folder):
     docs = docs_by_category(folder, "rank")
     terms = {category: set().union(*own) for category, own in docs.items()}
-    rows = estimates.approx_distinct_terms(spark, folder).collect()
+    rows = checked(estimates.approx_distinct_terms, spark, folder).collect()
     assert {row[:3] for row in rows} == {(name, len(own), sum(map(len, own))) for name, own in docs.items()}
     for row in rows:
         assert row.distinct_terms == pytest.approx(len(terms[row.category]), rel=0.03)
@@ -48,7 +49,7 @@ def test_distinct_terms(spark, folder):
 
 def test_frequent_terms(spark, folder):
     counts = Counter(token for own in docs_by_category(folder, "tuned").values() for doc in own for token in doc)
-    assert_frequent_terms(estimates.approx_frequent_terms(spark, folder).collect(), counts, 5000)
+    assert_frequent_terms(checked(estimates.approx_frequent_terms, spark, folder).collect(), counts, 5000)
 
 
 @pytest.mark.parametrize("frequent_first", [True, False])
@@ -66,7 +67,7 @@ def test_no_tokens_give_no_frequent_terms(spark):
 
 def test_length_quantiles(spark, folder):
     lengths = {category: list(map(len, own)) for category, own in docs_by_category(folder, "tuned").items()}
-    rows = estimates.approx_length_quantiles(spark, folder).collect()
+    rows = checked(estimates.approx_length_quantiles, spark, folder).collect()
     assert len(rows) == len(lengths)
     for category, n_docs, *quantiles, longest in rows:
         own = lengths[category]

@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from termsieve.functions.text import Tokenizer
 from termsieve.models.classifier import INTERCEPT
 from termsieve.queries import classifiers, features, jobs, streams, tuning, updates
 from tests import brute_force
-from tests.helpers import bag, table_rows
+from tests.columns import checked
+from tests.helpers import assert_same_rows, bag, table_rows
 from tests.warehouse import TOPICS
 
 GOOD_F1 = 0.45
@@ -49,7 +51,7 @@ def vectors(spark, typical_dir, train):
 
 @pytest.fixture(scope="module")
 def predictions(spark, typical_dir):
-    return classifiers.svm_predictions(spark, typical_dir).collect()
+    return checked(classifiers.svm_predictions, spark, typical_dir).collect()
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +66,7 @@ def test_svm_predictions(predictions, reviews):
 
 @pytest.mark.parametrize("query", [classifiers.logistic_predictions, classifiers.dictionary_svm])
 def test_other_classifiers_on_odd_rows(spark, odd_dir, query):
-    rows = query(spark, odd_dir).collect()
+    rows = checked(query, spark, odd_dir).collect()
     assert_covers_held_out(rows, with_splits(table_rows(odd_dir, "reviews")))
     assert f1(rows) > 0.8
 
@@ -77,27 +79,26 @@ def weight_matrix(table, terms):
 
 
 def test_logistic_weights_are_a_stationary_point(spark, typical_dir, train, vectors):
-    weights = weight_matrix(classifiers.logistic_weights(spark, typical_dir), vectors.columns)
+    weights = weight_matrix(checked(classifiers.logistic_weights, spark, typical_dir), vectors.columns)
     assert set(weights.index) == set(train.values())
     is_category = np.array(list(train.values()))[:, None] == weights.index.to_numpy()
     assert np.abs(brute_force.logistic_gradient(vectors.to_numpy(), is_category, weights.to_numpy())).max() < 1e-4
 
 
 def test_svm_weights_reach_the_objective_that_convergence_reports(spark, typical_dir, train, vectors):
-    weights = weight_matrix(classifiers.svm_weights(spark, typical_dir), vectors.columns)
-    curves = classifiers.svm_convergence(spark, typical_dir).collect()
+    weights = weight_matrix(checked(classifiers.svm_weights, spark, typical_dir), vectors.columns)
+    curves = checked(classifiers.svm_convergence, spark, typical_dir).collect()
     assert len(vectors.columns) == 2000 and len(curves) == 101 * len(weights)
 
     for last in (row for row in curves if row.iteration == 100):
         is_target = np.array(list(train.values())) == last.category
         objective = brute_force.svm_objective(vectors.to_numpy(), is_target, weights.loc[last.category].to_numpy())
         assert (last.n_positive, last.objective) == (is_target.sum(), pytest.approx(objective, abs=1e-6))
-        if last.n_positive > 150:
-            assert 0 <= objective - brute_force.svm_minimum(vectors.to_numpy(), is_target) <= 0.01
+        assert 0 <= objective - brute_force.svm_minimum(vectors.to_numpy(), is_target) <= 0.01
 
 
 def test_binary_margins_separate_the_largest_category(spark, typical_dir, reviews, train):
-    rows = classifiers.binary_svm_margins(spark, typical_dir).collect()
+    rows = checked(classifiers.binary_svm_margins, spark, typical_dir).collect()
     ((target, _),) = Counter(train.values()).most_common(1)
     assert_covers_held_out(rows, [(doc_id, split, int(name == target)) for doc_id, split, name in reviews])
     assert all(row.prediction == (row.margin > 0) for row in rows)
@@ -109,20 +110,38 @@ def test_confusion_matrix_counts_the_test_predictions(spark, typical_dir, tested
     cells = Counter((row.category, row.prediction) for row in tested)
     support = Counter(row.category for row in tested)
     expected = {(name, other, cells[name, other], n) for name, n in support.items() for other in train.values()}
-    assert sorted(classifiers.svm_confusion_matrix(spark, typical_dir).collect()) == sorted(expected)
+    assert sorted(checked(classifiers.svm_confusion_matrix, spark, typical_dir).collect()) == sorted(expected)
+
+
+def tokenized(folder, profile, split):
+    """The labelled reviews of one split, with their ``tokens``."""
+    stopwords = {row["line"].strip().lower() for row in table_rows(folder, "stopword_lines")}
+    rows = (row for row in table_rows(folder, "reviews") if None not in (row["category"], row["review_text"]))
+    own = (row for row in rows if brute_force.split(row["doc_id"]) == split)
+    return [row | {"tokens": brute_force.tokens(profile, row["review_text"], stopwords)} for row in own]
+
+
+def test_the_dictionary_svm_has_a_feature_for_each_dictionary_term(spark, odd_dir):
+    train = tokenized(odd_dir, "rank", "train")
+    lists = brute_force.top_terms([row for row in train if row["category"] and row["review_text"]])
+    assert checked(classifiers.dictionary_svm, spark, odd_dir).first().n_features == len(set().union(*lists.values()))
 
 
 def test_budget_comparison(spark, typical_dir, tested):
-    rows = sorted(classifiers.feature_budget_comparison(spark, typical_dir).collect())
+    rows = sorted(checked(classifiers.feature_budget_comparison, spark, typical_dir).collect())
     small, large = ([row for row in rows if row.budget == budget] for budget in (500, 2000))
     assert {row.category: row.support for row in small} == Counter(row.category for row in tested)
-    assert all(few.n_zero_vectors >= many.n_zero_vectors for few, many in zip(small, large, strict=True))
+    ranked = [term for term, _ in brute_force.ranked_features(tokenized(typical_dir, "tuned", "train"))]
+    test = tokenized(typical_dir, "tuned", "test")
+    for own, selected in ((large, set(ranked[:2000])), (small, set(ranked[:500]))):
+        empty = Counter(row["category"] for row in test if selected.isdisjoint(row["tokens"]))
+        assert empty and {row.category: row.n_zero_vectors for row in own if row.n_zero_vectors} == empty
     assert sum(row.support * row.f1 for row in large) / len(tested) == pytest.approx(f1(tested))
     assert sum(row.support * row.f1 for row in small) / len(tested) > GOOD_F1
 
 
 def test_classifier_comparison(spark, typical_dir, tested, train):
-    rows = {row[:2]: row for row in classifiers.classifier_comparison(spark, typical_dir).collect()}
+    rows = {row[:2]: row for row in checked(classifiers.classifier_comparison, spark, typical_dir).collect()}
     ((largest, _),) = Counter(train.values()).most_common(1)
     assert len(rows) == 6 and all(row.weighted_f1 > GOOD_F1 for row in rows.values())
     assert rows["svm", "test"][2:] == pytest.approx(
@@ -164,19 +183,20 @@ def test_labels_never_affect_the_predictions_in_their_own_fold(spark, odd_dir, t
 
 
 def test_decisive_terms_belong_to_their_topic(spark, odd_dir):
-    best = classifiers.svm_decisive_terms(spark, odd_dir).where("term_rank = 1").select("category", "term").collect()
+    terms = checked(classifiers.svm_decisive_terms, spark, odd_dir)
+    best = terms.where("term_rank = 1").select("category", "term").collect()
     assert all(term in TOPICS[category].split() for category, term in best if category in TOPICS)
     assert {row.category for row in best} >= set(TOPICS)
 
 
 def test_language_classifier(spark, typical_dir):
-    rows = classifiers.language_classifier(spark, typical_dir).collect()
+    rows = checked(classifiers.language_classifier, spark, typical_dir).collect()
     assert len(rows) == sum(brute_force.split(row["doc_id"]) != "train" for row in table_rows(typical_dir, "documents"))
     assert fmean(row.lang == row.prediction for row in rows) > 0.95
 
 
 def test_saved_model_labels_the_export(spark, odd_dir):
-    rows = classifiers.saved_model_scoring(spark, odd_dir).collect()
+    rows = checked(classifiers.saved_model_scoring, spark, odd_dir).collect()
     with_text = sum(row["review_text"] is not None for row in table_rows(odd_dir, "reviews"))
     # Three of the hand-written lines are objects with a text too.
     assert len({row.line_id for row in rows}) == len(rows) == with_text + 3
@@ -184,11 +204,11 @@ def test_saved_model_labels_the_export(spark, odd_dir):
 
 
 def test_grid_search_agrees_with_out_of_fold_predictions(spark, typical_dir, train):
-    answers = tuning.out_of_fold_predictions(spark, typical_dir).collect()
+    answers = checked(tuning.out_of_fold_predictions, spark, typical_dir).collect()
     assert sorted(row[:3] for row in answers) == [(key, brute_force.fold(key), name) for key, name in train.items()]
     assert f1(answers) > GOOD_F1
 
-    scores = tuning.svm_grid_search(spark, typical_dir).collect()
+    scores = checked(tuning.svm_grid_search, spark, typical_dir).collect()
     assert len({(row.setting_no, row.fold) for row in scores}) == len(scores) == 60
     default = [row for row in scores if row[:4] == (2, 0.01, True, 100)]
     assert len(default) == 5
@@ -201,7 +221,7 @@ def test_grid_search_agrees_with_out_of_fold_predictions(spark, typical_dir, tra
 
 
 def test_validation_tuning_tests_only_the_winner(spark, typical_dir, predictions):
-    rows = sorted(tuning.validation_tuning(spark, typical_dir).collect())
+    rows = sorted(checked(tuning.validation_tuning, spark, typical_dir).collect())
     assert rows[1].validation_f1 == pytest.approx(f1(row for row in predictions if row.split == "validation"))
     best = max(rows, key=lambda row: row.validation_f1)
     assert [row for row in rows if row.is_best] == [row for row in rows if row.test_f1 is not None] == [best]
@@ -209,7 +229,7 @@ def test_validation_tuning_tests_only_the_winner(spark, typical_dir, predictions
 
 
 def test_retraining_answers_for_the_merged_corpus(spark, typical_dir, predictions):
-    rows = updates.retrain_after_merge(spark, typical_dir).collect()
+    rows = checked(updates.retrain_after_merge, spark, typical_dir).collect()
     merged = updates.review_upsert(spark, typical_dir).collect()
     assert_covers_held_out(rows, with_splits(merged))
     assert min(f1(rows, "old_prediction"), f1(rows, "new_prediction")) > GOOD_F1
@@ -219,14 +239,14 @@ def test_retraining_answers_for_the_merged_corpus(spark, typical_dir, prediction
 
 
 def test_stream_classification_labels_each_event_once(spark, odd_dir):
-    rows = streams.stream_classification(spark, odd_dir).collect()
+    rows = checked(streams.stream_classification, spark, odd_dir).collect()
     events = {row["event_id"] for row in table_rows(odd_dir, "review_feed") if row["review_text"] is not None}
     assert sorted(row.event_id for row in rows) == sorted(events)
     assert f1(rows) > 0.8
 
 
 def test_the_refreshed_model_overtakes_the_first_one(spark, typical_dir):
-    weeks = sorted(streams.stream_model_refresh(spark, typical_dir).collect())
+    weeks = sorted(checked(streams.stream_model_refresh, spark, typical_dir).collect())
     feed = table_rows(typical_dir, "review_feed")
     events = {row["event_id"] for row in feed if None not in (row["category"], row["review_text"])}
     assert sum(week.n_scored for week in weeks) == len(events)
@@ -235,12 +255,62 @@ def test_the_refreshed_model_overtakes_the_first_one(spark, typical_dir):
 
 
 def test_svm_jobs_on_odd_lines(spark, odd_dir):
-    (fast,) = jobs.fast_svm_job(spark, odd_dir).collect()
-    small, large = sorted(jobs.tuned_svm_job(spark, odd_dir).collect())
+    (fast,) = checked(jobs.fast_svm_job, spark, odd_dir).collect()
+    small, large = sorted(checked(jobs.tuned_svm_job, spark, odd_dir).collect())
     texts = [row["review_text"] for row in table_rows(odd_dir, "reviews") if row["category"] is not None]
     sizes = Counter(brute_force.split(text) for text in [*texts, "5"] if text is not None)
     for row in (fast, small, large):
         assert (row.n_train, row.n_validation, row.n_test) == (sizes["train"], sizes["validation"], sizes["test"])
         assert row.test_f1 > 0.7
+    stop_list = {row["line"].strip().lower() for row in table_rows(odd_dir, "stopword_lines")}
+    for row, profile, stopwords in ((fast, "fast", Tokenizer.fast().stopwords), (large, "tuned", stop_list)):
+        train = (text for text in [*texts, "5"] if text is not None and brute_force.split(text) == "train")
+        terms = brute_force.vocabulary([{"tokens": brute_force.tokens(profile, text, stopwords)} for text in train])
+        assert row.n_features == len(terms)
     assert (small.budget, small.validation_f1, large.budget) == (500, None, 2000)
     assert min(fast.validation_f1, large.validation_f1, large.cv_f1) > 0.7
+
+
+def test_saved_winners_reproduce_the_scores_that_tuning_reported(spark, odd_dir):
+    rows = checked(jobs.tuned_model_job, spark, odd_dir).collect()
+    small, large = ([row for row in rows if row.budget == budget] for budget in (500, 2000))
+    assert len({row.line_id for row in rows}) == len(small) == len(large)
+    for own in (small, large):
+        ((*_, test_f1),) = {row[5:] for row in own}
+        assert 0.7 < test_f1 == pytest.approx(f1(row for row in own if row.split == "test"))
+
+
+def test_portable_models_answer_as_the_fitted_ones(spark, odd_dir):
+    rows = checked(jobs.portable_model_job, spark, odd_dir).collect()
+    assert all(row.prediction == row.fitted_prediction for row in rows) and f1(rows) > 0.8
+    for profile in ("fast", "tuned"):
+        own = [row[1:] for row in rows if row.profile == profile]
+        assert_covers_held_out(own, with_splits(table_rows(odd_dir, "reviews")))
+    lengths = {row["doc_id"]: len(row["tokens"]) for row in tokenized(odd_dir, "tuned", "test")}
+    assert {row.doc_id: row.n_tokens for row in rows if (row.profile, row.split) == ("tuned", "test")} == lengths
+
+
+def test_the_learning_curve_ends_at_the_full_model(spark, typical_dir, train, predictions):
+    rows = sorted(checked(tuning.svm_learning_curve, spark, typical_dir).collect())
+    validation = [row for row in predictions if row.split == "validation"]
+    reviews = tokenized(typical_dir, "tuned", "train")
+    for n_folds, row in zip(range(1, 6), rows, strict=True):
+        own = [review for review in reviews if brute_force.fold(review["doc_id"]) < n_folds]
+        n_features = min(len(brute_force.vocabulary(own)), 2000)
+        assert row[:5] == (n_folds, len(own), len({review["category"] for review in own}), n_features, len(validation))
+        assert row.fit_f1 > row.validation_f1
+    assert rows[0].validation_f1 < rows[-1].validation_f1 == pytest.approx(f1(validation))
+
+
+def test_confident_labels_follow_from_the_validation_margins(spark, typical_dir, predictions):
+    thresholds = {}
+    validation = [row for row in predictions if row.split == "validation"]
+    for row in sorted(validation, key=lambda row: -row.margin):
+        above = [other for other in validation if other.prediction == row.prediction and other.margin >= row.margin]
+        if 10 * sum(other.category == row.prediction for other in above) >= 9 * len(above):
+            thresholds[row.prediction] = row.margin
+    expected = [
+        (*row, thresholds.get(row.prediction), row.margin >= thresholds.get(row.prediction, np.inf))
+        for row in predictions
+    ]
+    assert_same_rows(checked(classifiers.confident_labelling, spark, typical_dir), expected)

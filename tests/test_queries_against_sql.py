@@ -7,6 +7,7 @@ import pytest
 
 from termsieve.queries import all_queries
 from termsieve.sources.tables import SCHEMAS
+from tests.columns import COLUMNS
 from tests.helpers import assert_same_rows
 
 QUERIES = all_queries()
@@ -34,3 +35,7 @@ def test_query_equals_its_sql(spark, request, tables, name):
 
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in QUERIES.values())
+
+
+def test_the_columns_of_all_other_queries_are_stated():
+    assert COLUMNS.keys() == QUERIES.keys() - DEFINITIONS.keys()

@@ -12,6 +12,7 @@ from termsieve.queries.tokens import fast_tokens, tokenizer_comparison
 from termsieve.sources import stopwords
 from termsieve.sources.tables import small_table
 from tests import brute_force
+from tests.columns import checked
 from tests.helpers import assert_same_rows, bag, corpus, table_rows
 
 
@@ -58,7 +59,8 @@ def test_fast_tokens_equal_those_of_mllib(spark, odd_dir):
     reviews = spark.read.parquet(f"{odd_dir}/reviews.parquet").dropna(subset=["category", "review_text"])
     words = RegexTokenizer(inputCol="review_text", outputCol="words", pattern=r"\W").transform(reviews)
     kept = StopWordsRemover(inputCol="words", outputCol="kept").transform(words)
-    assert bag(fast_tokens(spark, odd_dir)) == bag(kept.select("doc_id", F.array_join("kept", " "), F.size("kept")))
+    expected = kept.select("doc_id", F.array_join("kept", " "), F.size("kept"))
+    assert bag(checked(fast_tokens, spark, odd_dir)) == bag(expected)
 
 
 def test_tokenizer_comparison_equals_a_count_by_hand(spark, odd_dir):
@@ -74,7 +76,7 @@ def test_tokenizer_comparison_equals_a_count_by_hand(spark, odd_dir):
         (name, sum(map(len, own)), len(terms[name]), sum(finders[term] == 1 for term in terms[name]), own.count([]))
         for name, own in docs.items()
     ]
-    assert_same_rows(tokenizer_comparison(spark, odd_dir), expected)
+    assert_same_rows(checked(tokenizer_comparison, spark, odd_dir), expected)
 
 
 def test_frequencies_cover_the_whole_text(spark):
