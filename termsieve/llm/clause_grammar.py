@@ -8,7 +8,6 @@ counts as its best match. So "you are an idiot" weighs far more than "you are no
 import re
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import product
 
 import ahocorasick
@@ -119,12 +118,19 @@ def _target(state: tuple[int, int, bool], symbol: Symbol) -> Arc:
         return ((0, 0, False), (*symbol, "targeted"), 3.0) if is_aimed else ((0, 0, False), symbol, 1.0)
     is_target, is_match = symbol == ("target",), symbol[0] in _MATCHES
     is_aimed = is_aimed or (is_target and match > 0) or (is_match and target > 0)
-    return (_REACH if is_target else max(target - 1, 0), _REACH if is_match else max(match - 1, 0), is_aimed), symbol, 1.0
+    target = _REACH if is_target else max(target - 1, 0)
+    match = _REACH if is_match else max(match - 1, 0)
+    return (target, match, is_aimed), symbol, 1.0
 
 
 def compose_grammar() -> Transducer:
-    parts = [(None, _insult), (0, _threat), (0, _negation), ((False, False), _reported_speech), ((0, 0, False), _target)]
-    return reduce(Transducer.compose, (Transducer(start, rule) for start, rule in parts))
+    return (
+        Transducer(None, _insult)
+        .compose(Transducer(0, _threat))
+        .compose(Transducer(0, _negation))
+        .compose(Transducer((False, False), _reported_speech))
+        .compose(Transducer((0, 0, False), _target))
+    )
 
 
 class ClauseMatcher:

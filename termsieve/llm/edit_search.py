@@ -73,7 +73,9 @@ class EditSearch:
         salted = (samples * (draws | 1)[:, :, None]).reshape(-1, self.samples_per_key, n_windows)
         return salted.sum(axis=1).T
 
-    def keys_in_chunks(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, n_walks: int):
+    def keys_in_chunks(
+        self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, n_walks: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(window numbers, keys)`` for windows of ``length`` words that are cut off at their ``ends``."""
         cells = n_walks * max(2 * length, self.keys_per_walk * self.samples_per_key)
         for chunk in np.array_split(np.arange(len(starts)), min(len(starts), len(starts) * cells // _MAX_CELLS + 1)):
@@ -161,7 +163,8 @@ class ItemIndex:
                 first = np.searchsorted(self._keys, keys)
                 n_hits = np.searchsorted(self._keys, keys, "right") - first
                 items = self._owners[np.repeat(first, n_hits) + positions(n_hits)]
-                windows, items = np.divmod(distinct(np.repeat(windows, n_hits) * len(self._ids) + items), len(self._ids))
+                pairs = distinct(np.repeat(windows, n_hits) * len(self._ids) + items)
+                windows, items = np.divmod(pairs, len(self._ids))
                 yield from zip(rows[windows].tolist(), items.tolist(), starts[windows].tolist())
 
     def _possible_starts(self, known: np.ndarray, length: int) -> np.ndarray:

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.llm.columns import WORD, digest, let, whole_text, words
+from termsieve.functions.binding import let
+from termsieve.llm.columns import WORD, digest, whole_text, words
 from termsieve.llm.joins import look_up
 from termsieve.plans.scratch import store
 

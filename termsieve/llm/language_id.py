@@ -172,7 +172,8 @@ def _infer(texts: pa.Array, languages: tuple[str, ...], table: np.ndarray) -> pa
     order = np.argsort(-chosen.T, axis=1, kind="stable")
     ordered = np.take_along_axis(chosen.T, order, axis=1)
     present = ordered > 0
-    entries = pa.StructArray.from_arrays([pa.array(languages).take(order[present]), ordered[present]], ["lang", "share"])
+    names = pa.array(languages).take(order[present])
+    entries = pa.StructArray.from_arrays([names, ordered[present]], ["lang", "share"])
     listed = pa.ListArray.from_arrays(bounds_of(present.sum(axis=1)), entries)
     score = np.minimum(ordered[:, 0] * segments.certainty(chosen), 1)
     return pa.StructArray.from_arrays([score, listed], ["score", "languages"])

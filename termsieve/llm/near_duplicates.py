@@ -78,7 +78,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     repeated = rows_with_keys(docs, F.col("doc_id"), exceptions.where("kept").select("doc_id"), n_repeated)
     place = unused_name(docs, "place")
     by_content = Window.partitionBy("doc_id").orderBy(F.desc("text"), F.to_json(F.struct("*")))
-    return single.union(repeated.withColumn(place, F.row_number().over(by_content)).where(F.col(place) == 1).drop(place))
+    numbered = repeated.withColumn(place, F.row_number().over(by_content))
+    return single.union(numbered.where(F.col(place) == 1).drop(place))
 
 
 def _collapse_equal_sets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -132,10 +133,11 @@ def _tiles(members: DataFrame, among_outsiders: bool) -> DataFrame:
     def one_of(n_blocks: Column) -> Column:
         return F.pmod(F.xxhash64("doc_id"), n_blocks)
 
+    met_by_core = F.sequence(F.lit(0), n_outer - 1)
     met_by_outsider = F.sequence(F.lit(0) if among_outsiders else n_outer, n_outer + n_inner - 1)
     rows = look_up(members, store(layouts), "pivot").where(n_outer > 0)
     rows = rows.withColumn("block", F.when(in_core, n_outer + one_of(n_inner)).otherwise(one_of(n_outer)))
-    rows = rows.withColumn("met", F.explode(F.when(in_core, F.sequence(F.lit(0), n_outer - 1)).otherwise(met_by_outsider)))
+    rows = rows.withColumn("met", F.explode(F.when(in_core, met_by_core).otherwise(met_by_outsider)))
     first, second = F.least("block", "met").alias("first_block"), F.greatest("block", "met").alias("second_block")
     return rows.select("pivot", first, second, "block", "doc_id", "label", "sketch")
 

@@ -52,7 +52,7 @@ class Block:
         tokens = np.concatenate([np.insert(words.hashes, words.bounds[1:], _END) for words in parts])
         encoded = pa.array(tokens.view(np.int64)).dictionary_encode()
         planes = encoded.indices.to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-        lists = {"doc_ids": docs["doc_id"], "trains": docs["trains"], "lengths": lengths, "vocabulary": encoded.dictionary}
+        lists = dict(doc_ids=docs["doc_id"], trains=docs["trains"], lengths=lengths, vocabulary=encoded.dictionary)
         return pa.record_batch(
             {
                 "deleted": docs["deleted"][:1],

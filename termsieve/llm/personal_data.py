@@ -5,15 +5,18 @@ boosted trees score each by its format and context, and a calibrated threshold f
 Everything happens within the document's row, so nothing is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsieve.functions.binding import let
 from termsieve.llm.boosting import BoostedTrees
 from termsieve.llm.calibration import Isotonic
-from termsieve.llm.columns import let, running, whole_text
+from termsieve.llm.columns import running, whole_text
 from termsieve.llm.span_candidates import KINDS, bare_span, candidate_spans, kind_number, span_features, strict_spans
 from termsieve.plans.joins import unused_name
 
@@ -45,11 +48,12 @@ class SpanModel:
         """
         ticket = F.xxhash64("text")
         sample = annotated.select("text", "spans").orderBy(ticket).limit(max_rows)
+        sample = sample.repartition(annotated.sparkSession.sparkContext.defaultParallelism)
         candidates = sample.withColumn("span", F.explode(F.array_distinct(candidate_spans(whole_text()))))
         held_back = F.pmod(ticket, F.lit(_CALIBRATION_ONE_IN)) == 0
         is_right = F.array_contains("spans", bare_span(F.col("span")))
-        described = candidates.select(span_features(F.col("span")), held_back, is_right).toDF("features", "held", "right")
-        cells = sorted(described.groupBy("features", "held").agg(F.count("*"), F.count_if("right")).collect())
+        described = candidates.withColumn("features", span_features(F.col("span")))
+        cells = sorted(described.groupBy("features", held_back).agg(F.count("*"), F.count_if(is_right)).collect())
         if not cells:
             return cls(BoostedTrees(()), (np.inf,) * len(KINDS))
 
@@ -115,9 +119,9 @@ def _ranked(spans: Column, added: bool) -> Column:
     return F.transform(spans, ranked)
 
 
-def _sweep(ranked: Column, body) -> Column:
+def _sweep(ranked: Column, body: Callable[[Column, Column], Column]) -> Column:
     """Call ``body`` with the spans in order and, for each, the furthest end up to it."""
-    return let(F.sort_array(ranked), lambda spans: let(running(spans["end"], F.greatest), lambda reach: body(spans, reach)))
+    return let(F.sort_array(ranked), lambda spans: let(running(spans["end"], F.greatest), partial(body, spans)))
 
 
 def _replace(text: Column, spans: Column) -> Column:
@@ -135,4 +139,4 @@ def _replace(text: Column, spans: Column) -> Column:
 
     # In UTF-32 a code point's place is known, so a text with many spans is not scanned once for each.
     ranked = _ranked(spans, added=False)
-    return let(F.encode(text, "UTF-32"), lambda wide: _sweep(ranked, lambda ordered, reach: rebuild(wide, ordered, reach)))
+    return let(F.encode(text, "UTF-32"), lambda wide: _sweep(ranked, partial(rebuild, wide)))

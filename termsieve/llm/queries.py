@@ -57,7 +57,9 @@ shingles AS (
     FROM worded, unnest(range(1, greatest(len(words), 2))) AS firsts(i) WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-common AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+common AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
 links AS (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common.n >= 80 * (x.n + y.n - common.n)
@@ -78,8 +80,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter("strict_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     found = SpanModel.fit(made_up_examples(spark)).find(documents(spark, sf_dir))
-    strict_digest = F.sha2(listed("strict_spans"), 256)
-    return found.select("doc_id", *map(count, KINDS), strict_digest.alias("base_sha256"), listed("spans").alias("spans"))
+    strict_digest = F.sha2(listed("strict_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), strict_digest, listed("spans").alias("spans"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -149,10 +151,12 @@ WITH parts AS (
            list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ),
-repeats AS (
-    SELECT doc_id, i FROM parts, unnest(range(1, len(words) - 3)) AS firsts(i)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[i : i + 4]) > 1
+tokens AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM parts),
+windows AS (
+    SELECT doc_id, i, list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM tokens
 ),
+repeats AS (SELECT doc_id, i FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
 covered AS (SELECT doc_id, count(DISTINCT i + step) AS n FROM repeats, range(5) AS steps(step) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,

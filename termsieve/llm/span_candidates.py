@@ -7,7 +7,8 @@ or bounded and start only where a run starts, so long runs of letters or digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termsieve.llm.columns import let, running
+from termsieve.functions.binding import let
+from termsieve.llm.columns import running
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -94,7 +95,7 @@ def _numbers(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit("[0-9]+"), 0)
 
 
-def _passes_luhn(value: Column) -> Column:
+def passes_luhn(value: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
@@ -110,7 +111,7 @@ def _is_valid(span: Column) -> Column:
     kind, value, n_digits = span["kind"], span["value"], F.length(_digits(span["value"]))
     return (
         F.when(kind == "ip", _has_only_octets(value))
-        .when(kind == "card", n_digits.between(16, 19) & _passes_luhn(value))
+        .when(kind == "card", n_digits.between(16, 19) & passes_luhn(value))
         .when(kind == "phone", n_digits.between(8, 15))
         .otherwise(True)
     )
@@ -140,7 +141,7 @@ def span_features(span: Column) -> Column:
         value.rlike(r"(?i)\bdot\b"),
         value.rlike(r"(?i)\b(?:com|edu|gov|info|net|org|[a-z]{2})$"),
         value.rlike(_DATE),
-        _passes_luhn(value),
+        passes_luhn(value),
         _has_only_octets(value),
     ]
     of_context = [

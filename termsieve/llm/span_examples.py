@@ -3,17 +3,25 @@
 Every value is made up from a template: personal data in many formats, and look-alikes that are harmless.
 """
 
-import random
-import re
-
-from pyspark.sql import DataFrame, SparkSession
-
-from termsieve.sources.tables import small_table
-
-ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termsieve.functions.binding import let
+from termsieve.llm.span_candidates import passes_luhn
+
+# What each slot of a template is filled with. L, the Luhn digit, comes last. A bar separates alternatives.
+_SLOTS = {
+    "#": "|".join("0123456789"),
+    "N": "|".join("23456789"),
+    "H": "|".join("0123456789abcdef"),
+    "O": "|".join(map(str, range(256))),
+    "W": "ana|brook|dana|example|harbor|josé|kim|lee|maple|müller|north|o'neil|post|river|sam|studio",
+    "T": "com|org|net|edu|de|fr|es|io",
+}
 
-# In a template, # is a digit, N a digit from 2 to 9, O a number up to 255, H a hexadecimal digit, W a name,
-# T a top-level domain and L the Luhn digit. Each kind has its templates, and words that may introduce them.
+# For each kind, its templates and the words that may lead up to one.
 _PERSONAL = {
     "email": (
         "W@W.T|W.W##@W#.W.T|W_W@W.W.T|W @ W.T|W [at] W [dot] T|W(at)W(dot)T|W[at]W.T|W at W dot T|W.W {at} W.T",
@@ -24,7 +32,8 @@ _PERSONAL = {
         "ip|client address|login from|server|connection from",
     ),
     "card": (
-        "4##############L|5### #### #### ###L|4###-####-####-###L|6###.####.####.###L|37## ###### ####L|34############L",
+        "4##############L|5### #### #### ###L|4###-####-####-###L|6###.####.####.###L|"
+        "37## ###### ####L|34############L",
         "card|visa|credit card number:|charged to|payment with",
     ),
     "phone": (
@@ -38,57 +47,76 @@ _PERSONAL = {
 _AMBIGUOUS = {"phone": "N#########|N##-####|0N########|N## ### ###|N#######", "card": "4###########L|30###########L"}
 
 _HARMLESS = (
-    "20##-0N-1#|1#.0N.20##|0N/1#/19##|19##-20##|20##-0N-2# 1#:3#:0#|1#:2#:4#|N:1#:3#|N ### ###|N.###.###|N#.###.###.###|"
+    "20##-0N-1#|1#.0N.20##|0N/1#/19##|19##-20##|20##-0N-2# 1#:3#:0#|1#:2#:4#|N:1#:3#|"
+    "N ### ###|N.###.###|N#.###.###.###|"
     "#.#######|N#.######|N##.#########|$N######|N############|1############|N###############|#### #### #### ####|"
     "978-#-####-####-#|978##########|#-###-#####-#|v#.#.#.#|#.#.#.#.#|#.#.####.###|O.O.N##.9##|HHHH#######HHHHHHHHH|"
     "HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH|W-########|W#######|W=#########|# # # # # # # #|## ## ## ##|N####-####|"
     "W at W.T|W at W.W|W@N.#|W@#x.png|W at #.##|W @ ##.##|dead::beef|a::b"
 )
+
+# Words that show a value to be harmless, and templates that are so only after one of them.
 _HARMLESS_LEADS = "order|invoice|version|release|ISBN|serial|tracking number|total|see section|id|build|part"
 _LOOK_ALIKES = "#.#.#.#|#.##.#.#|N##-N##-####|0N########|N#########|4###########L"
 
-_NAMES = "ana brook dana example harbor josé kim lee maple müller north o'neil post river sam studio".split()
-_DOMAINS = "com org net edu de fr es io".split()
-_FILLERS = "|and then|it was|the|for more|as noted,|und der|de la|(|Thanks.|on Monday".split("|")
+_OPENINGS = "|and then|it was|the|for more|as noted,|und der|de la|(|Thanks.|on Monday"
+_ENDINGS = "|.|, and then| it was|\nThanks.|)| on Monday| de la"
 
 
 def made_up_examples(spark: SparkSession, n_examples: int = 8_000, seed: int = 0) -> DataFrame:
-    """Short texts with the ``spans`` of the personal data that was put into them."""
-    chance = random.Random(seed)
-    return small_table(spark, [_example(chance) for _ in range(n_examples)], ANNOTATED)
-
-
-def _example(chance: random.Random) -> tuple[str, list[dict]]:
-    """A text with one value, or sometimes two in a row, whose digits the generators will run together."""
-    text, spans = chance.choice(_FILLERS), []
-    for _ in range(chance.choice((1, 1, 1, 2))):
-        kind, lead, value = _value(chance)
-        text = " ".join(filter(None, [text, lead, value]))
-        if kind:
-            spans.append({"kind": kind, "start": len(text) - len(value), "end": len(text)})
-    return text + chance.choice(["", ".", ",", " ", "\n"]) + " " + chance.choice(_FILLERS), spans
-
-
-def _value(chance: random.Random) -> tuple[str | None, str, str]:
-    """A kind, or none for a harmless value, the words that lead up to the value, and the value."""
-    kind = chance.choice(list(_PERSONAL))
-    templates, leads = _PERSONAL[kind]
-    cases = [
-        (kind, templates, leads),
-        (kind, templates, ""),
-        (kind, _AMBIGUOUS.get(kind, templates), leads),
-        (None, _AMBIGUOUS.get(kind, _HARMLESS), ""),
-        (None, _HARMLESS, ""),
-        (None, _HARMLESS, _HARMLESS_LEADS),
-        (None, _LOOK_ALIKES, _HARMLESS_LEADS),
-    ]
-    kind, templates, leads = chance.choices(cases, weights=(3, 4, 2, 2, 6, 2, 1))[0]
-    return kind, chance.choice(leads.split("|")), _fill(chance.choice(templates.split("|")), chance)
-
-
-def _fill(template: str, chance: random.Random) -> str:
-    choices = {"#": "0123456789", "N": "23456789", "O": range(256), "H": "0123456789abcdef", "W": _NAMES, "T": _DOMAINS}
-    value = re.sub("[#NOHWT]", lambda slot: str(chance.choice(choices[slot[0]])), template)
-    digits = [int(digit) for digit in reversed(value) if digit.isdigit()]
-    total = sum(digits[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[::2])
-    return value.replace("L", str(-total % 10))
+    """Short ``text`` with the ``spans`` of the personal data that was put into it.
+
+    One text in four has two values in a row, whose digits the generators will run together.
+    """
+    tickets = spark.range(n_examples).select(F.xxhash64("id", F.lit(seed)).alias("ticket"))
+    ticket = F.col("ticket")
+    no_spans = F.array().cast("array<struct<kind: string, start: int, end: int>>")
+    opening = F.struct(_one_of(F.lit(_OPENINGS), ticket).alias("text"), no_spans.alias("spans"))
+    turns = F.sequence(F.lit(1), F.when(ticket % 4 == 0, 2).otherwise(1))
+    example = F.aggregate(turns, opening, lambda so_far, turn: _with_value(so_far, F.xxhash64(ticket, turn)))
+    rows = tickets.select(ticket, F.inline(F.array(example)))
+    return rows.select(F.concat("text", _one_of(F.lit(_ENDINGS), ticket)).alias("text"), "spans")
+
+
+def _cases() -> Sequence[tuple[str, str, str]]:
+    """A kind, which is empty for a harmless value, with templates and leads; each as often as it should be drawn."""
+    cases = []
+    for kind, (templates, leads) in _PERSONAL.items():
+        cases += [(kind, templates, leads)] * 3 + [(kind, templates, "")] * 4
+        cases += [(kind, _AMBIGUOUS.get(kind, templates), leads), ("", _AMBIGUOUS.get(kind, _HARMLESS), "")] * 2
+        cases += [("", _HARMLESS, "")] * 6 + [("", _HARMLESS, _HARMLESS_LEADS)] * 2
+        cases += [("", _LOOK_ALIKES, _HARMLESS_LEADS)]
+    return cases
+
+
+def _one_of(alternatives: Column, ticket: Column, separator: str = r"\|") -> Column:
+    listed = F.split(alternatives, separator)
+    return let(listed, lambda options: options[F.pmod(F.hash(ticket, options[0]), F.size(options))])
+
+
+def _with_value(example: Column, ticket: Column) -> Column:
+    def extended(kind: Column, lead: Column, value: Column) -> Column:
+        text = F.concat_ws(" ", F.array_remove(F.array(example["text"], lead, value), ""))
+        end = F.length(text)
+        span = F.struct(kind.alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"))
+        spans = F.when(kind == "", example["spans"]).otherwise(F.concat(example["spans"], F.array(span)))
+        return F.struct(text.alias("text"), spans.alias("spans"))
+
+    def of_case(case: Column) -> Column:
+        value = _filled(_one_of(case[1], ticket), ticket)
+        return let(value, lambda filled: extended(case[0], _one_of(case[2], ticket), filled))
+
+    table = F.lit("\n".join("\t".join(case) for case in _cases()))
+    return let(F.split(_one_of(table, ticket, "\n"), "\t"), of_case)
+
+
+def _filled(template: Column, ticket: Column) -> Column:
+    def with_luhn_digit(value: Column) -> Column:
+        endings = F.transform(F.lit(list("0123456789")), lambda digit: F.replace(value, F.lit("L"), digit))
+        return F.when(value.endswith("L"), F.filter(endings, passes_luhn)[0]).otherwise(value)
+
+    def fill(slot: Column, place: Column) -> Column:
+        slots = F.map_from_arrays(F.lit(list(_SLOTS)), F.lit(list(_SLOTS.values())))
+        return F.coalesce(_one_of(slots[slot], F.xxhash64(ticket, place)), slot)
+
+    return let(F.concat_ws("", F.transform(F.split(template, ""), fill)), with_luhn_digit)

@@ -41,7 +41,9 @@ class ToxicityModel:
     background: float = _BACKGROUND
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_entries: int = 50_000) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_entries: int = 50_000
+    ) -> "ToxicityModel":
         """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
         At most ``max_rows`` of them are used, chosen by a hash of ``doc_id``, and at most
@@ -100,7 +102,7 @@ def _sample(verdicts: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _learn_abuse(examples: DataFrame, max_entries: int) -> dict[str, float]:
-    """The seed insults and the words and stems that mark toxic documents, the stronger the rarer they are in clean ones.
+    """The seed insults and the words and stems that mark toxic documents. Every clean use weakens an entry.
 
     The rare words of a much-copied toxic document also occur in toxic documents alone. But they always
     follow the same word, so no entry is credited with more documents than it has distinct predecessors.
@@ -116,7 +118,8 @@ def _learn_abuse(examples: DataFrame, max_entries: int) -> dict[str, float]:
     toxic_size, total_size = examples.agg(F.sum(F.when(F.col("toxic"), size)), F.sum(size)).first()
     by_chance = min(((toxic_size or 0) + 1) / ((total_size or 0) + 1), _ABUSIVE_SHARE)
     n_toxic, n_clean = F.zeroifnull("n_toxic"), F.zeroifnull("n_clean")
-    log_odds = n_toxic * math.log(_ABUSIVE_SHARE / by_chance) + n_clean * math.log((1 - _ABUSIVE_SHARE) / (1 - by_chance))
+    in_favour, against = math.log(_ABUSIVE_SHARE / by_chance), math.log((1 - by_chance) / (1 - _ABUSIVE_SHARE))
+    log_odds = n_toxic * in_favour - n_clean * against
     precision = (n_toxic + 1) / (n_toxic + n_clean + 1)
     least_precision = F.when(F.col("entry").endswith(STEM_MARK), _MIN_STEM_PRECISION).otherwise(_MIN_WORD_PRECISION)
 
