@@ -33,7 +33,7 @@ def rows_with_keys(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -
     If the keys are too many to broadcast, only rows that pass their Bloom filter are shuffled.
     """
     if n_keys > MAX_BROADCAST_ROWS:
-        rows, _ = _split_by_filter(rows, key, keys, n_keys)
+        rows, _ = split_by_filter(rows, key, keys, n_keys)
     return _join_keys(rows, key, keys, n_keys, "left_semi")
 
 
@@ -41,7 +41,7 @@ def rows_without_keys(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int
     """The rows that :func:`rows_with_keys` leaves out. Those that the Bloom filter rules out stay where they are."""
     if n_keys <= MAX_BROADCAST_ROWS:
         return _join_keys(rows, key, keys, n_keys, "left_anti")
-    possible, ruled_out = _split_by_filter(rows, key, keys, n_keys)
+    possible, ruled_out = split_by_filter(rows, key, keys, n_keys)
     return ruled_out.union(_join_keys(possible, key, keys, n_keys, "left_anti"))
 
 
@@ -50,8 +50,8 @@ def _join_keys(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int, how:
     return rows.join(broadcast_if_small(keys.toDF(name), n_keys), key == F.col(name), how)
 
 
-def _split_by_filter(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be among ``keys``, and those whose key certainly is not."""
+def split_by_filter(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and those whose key certainly is not, by a Bloom filter."""
     n_words = min(n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
 
