@@ -9,7 +9,7 @@ from termsieve.models.features import FeatureModel
 from termsieve.operators.evaluation import overall_scores, suggestion_counts
 from termsieve.plans.joins import rows_with_keys
 from termsieve.plans.scratch import materialize
-from termsieve.streaming.sinks import first_deliveries, keep_totals
+from termsieve.streaming.sinks import keep_totals, new_events
 
 
 def track_daily_counts(feed: DataFrame, path: str, late_after_hours: int = 24) -> DataStreamWriter:
@@ -31,7 +31,7 @@ def track_daily_counts(feed: DataFrame, path: str, late_after_hours: int = 24) -
             F.count_if("is_late").alias("n_late"),
         )
 
-    return keep_totals(first_deliveries(events), path, keys, count)
+    return keep_totals(new_events(events), path, keys, count).outputMode("update")
 
 
 def track_unknown_tokens(feed: DataFrame, features: FeatureModel, path: str) -> DataStreamWriter:
@@ -51,7 +51,7 @@ def track_unknown_tokens(feed: DataFrame, features: FeatureModel, path: str) ->
     def rates(totals: DataFrame) -> DataFrame:
         return totals.withColumn("unknown_rate", share(F.col("n_unknown_tokens"), F.col("n_tokens")))
 
-    return keep_totals(first_deliveries(events), path, ["arrival_day"], count, {"rates": rates})
+    return keep_totals(new_events(events), path, ["arrival_day"], count, {"rates": rates}).outputMode("update")
 
 
 def track_weekly_scores(suggestions: DataFrame, reviews: DataFrame, path: str) -> DataStreamWriter:

@@ -29,6 +29,16 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return events.mapInArrow(without_nearby_repeats, events.schema).dropDuplicates(["event_id"])
 
 
+def new_events(events: DataFrame) -> DataFrame:
+    """:func:`first_deliveries` without Python, for narrow rows and a sink in update mode.
+
+    An aggregate merges repeats before its shuffle. An event is new if only one batch has seen it.
+    """
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*events.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 def append_to_parquet(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table, whose readers see only finished batches."""
     return _resumable(rows, path).format("parquet").option("path", path)

@@ -23,7 +23,7 @@ from termsieve.streaming.monitors import track_daily_counts, track_unknown_token
 from termsieve.streaming.sinks import append_to_parquet, catch_up, first_deliveries, start
 from termsieve.streaming.top_terms import track_top_terms
 from tests import brute_force
-from tests.helpers import Stop, bag, stop_at, table_rows
+from tests.helpers import Stop, bag, shuffled_rows, stop_at, table_rows
 
 QUICK = SvmSetting(max_iter=3)
 
@@ -100,6 +100,14 @@ def test_a_storm_of_repeats_is_thinned_before_the_shuffle(spark, feed):
     assert spark.read.parquet(feed.output).toArrow().to_pylist() == feed.rows.slice(0, 1).to_pylist()
 
 
+def test_daily_counts_merge_a_storm_of_repeats_before_the_shuffle(spark, feed):
+    event = feed.rows.drop_null().slice(0, 1)
+    pq.write_table(event.take([0] * 5000), feed.table_dir / "storm.parquet")
+    with shuffled_rows(spark) as by_stage:
+        catch_up(spark, track_daily_counts(feed.stream, feed.output))
+    assert max(by_stage) == 1 and OutputFolder(spark, feed.output).read("totals").first().n_events == 1
+
+
 def test_daily_counts(spark, odd_dir, feed, monkeypatch):
     totals = feed.run_with_stops(track_daily_counts, monkeypatch).read("totals")
     assert bag(totals) == bag(streams.stream_daily_category_counts(spark, odd_dir))
