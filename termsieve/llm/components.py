@@ -15,8 +15,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = _downward(links, F.col("one"), F.col("other"))
     while True:
-        parents = store(_unsettled_parents(edges))
-        if parents.isEmpty():
+        parents = store(_inner_nodes(edges))
+        if parents.where(F.col("parent") < F.col("node")).isEmpty():
             return edges.toDF("node", "root")
         for end in ("high", "low"):
             edges = look_up(edges, parents.withColumnsRenamed({"node": end, "parent": f"above_{end}"}), end)
@@ -29,8 +29,8 @@ def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
     return store(edges.distinct())
 
 
-def _unsettled_parents(edges: DataFrame) -> DataFrame:
-    """The smallest neighbour of each node that is neither the centre nor a leaf of a star."""
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """Each node with several links, and its ``parent``: the smallest of itself and its neighbours."""
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
     nodes = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("n_rows"))
-    return nodes.where((F.col("parent") < F.col("node")) & (F.col("n_rows") > 1))
+    return nodes.where(F.col("n_rows") > 1)

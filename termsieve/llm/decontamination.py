@@ -10,7 +10,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsieve.llm.arrays import slices
@@ -32,20 +32,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: EditSearch
     null, repeated documents keep their rows and other columns are ignored. An empty corpus gives an
     empty result, and an empty benchmark contaminates nothing.
     """
-    rows = docs.select("doc_id", digest("text").alias("key"))
-    found = look_up(rows, _contaminated_texts(docs, benchmark, search), "key")
+    rows = docs.select("doc_id", _row_key().alias("key"))
+    found = look_up(rows, _contaminated_rows(docs, benchmark, search), "key")
     matches = F.coalesce("matches", F.array()).alias("matches")
     return found.select("doc_id", F.col("matches").isNotNull().alias("contaminated"), matches)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, search: EditSearch = EditSearch()) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns."""
-    keys = _contaminated_texts(docs, benchmark, search).select("key")
-    return rows_without_keys(docs, digest("text"), keys, keys.count())
+    keys = _contaminated_rows(docs, benchmark, search).select("key")
+    return rows_without_keys(docs, _row_key(), keys, keys.count())
 
 
-def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, search: EditSearch) -> DataFrame:
-    """The digest of each distinct text with matches."""
+def _row_key() -> Column:
+    """A key that null ids have too, and that the many copies of a text do not share."""
+    return digest(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
+
+
+def _contaminated_rows(docs: DataFrame, benchmark: DataFrame, search: EditSearch) -> DataFrame:
+    """The key of each distinct row that has matches."""
     found = [_search_block(docs, ItemIndex(ids, texts, search)) for ids, texts in _blocks(benchmark)]
     matches = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
     return store(reduce(DataFrame.union, found).groupBy("key").agg(matches, F.max("count").alias("n_rows")))
@@ -75,7 +80,7 @@ def _search_block(docs: DataFrame, index: ItemIndex) -> DataFrame:
             yield pa.concat_arrays([items.matches(texts[rows]) for rows in slices(texts)])
 
     # Told that the search is deterministic, Spark would run it once for the filter and again for the result.
-    searched = docs.select("text", find_items.asNondeterministic()("text").alias("matches"))
-    found = store(searched.where(F.size("matches") > 0).groupBy(digest("text").alias("key"), "matches").count())
+    searched = docs.select("doc_id", "text", find_items.asNondeterministic()("text").alias("matches"))
+    found = store(searched.where(F.size("matches") > 0).groupBy(_row_key().alias("key"), "matches").count())
     shipped.destroy()
     return found
