@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 # A Bloom filter has at most this many words of 64 bits, and a key sets a few bits of one word.
-MAX_FILTER_WORDS = 2**23
+MAX_FILTER_WORDS = 2**21
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
