@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from termsieve.llm.arrays import slices
 from termsieve.llm.columns import digest, whole_text
 from termsieve.llm.joins import look_up
-from termsieve.plans.joins import rows_with_keys
+from termsieve.plans.joins import split_by_filter
 from termsieve.plans.scratch import store
 from termsieve.sources.files import Files
 
@@ -96,7 +96,7 @@ def count_tokens(
     The content is the whole text, with null as the empty text, after ``normalise``; it is what
     gets hashed, measured and encoded. No special tokens are added, and nothing is truncated or
     padded. Repeated rows and null ids keep their rows, other columns are ignored, and an empty
-    table gives an empty result. Only the texts that miss the cache are shuffled.
+    table gives an empty result. A Bloom filter keeps cached texts out of the shuffle.
     """
     contents = docs.select("doc_id", normalise(whole_text()).alias("content"))
     contents = contents.withColumn("content_digest", digest("content"))
@@ -105,8 +105,9 @@ def count_tokens(
 
     misses = store(wanted.join(cache.entries(docs.sparkSession), "content_digest", "anti").select("content_digest"))
     if n_misses := misses.count():
-        missing = rows_with_keys(contents.drop("doc_id"), F.col("content_digest"), misses, n_misses)
-        cache.add(missing.dropDuplicates(["content_digest"]))
+        # Copies collapse before the one shuffle of texts, which the exact join then reuses.
+        likely, _ = split_by_filter(contents.drop("doc_id"), F.col("content_digest"), misses, n_misses)
+        cache.add(likely.dropDuplicates(["content_digest"]).join(misses.hint("merge"), "content_digest", "semi"))
 
     known = cache.entries(docs.sparkSession).groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
     counts = store(wanted.join(known, "content_digest"))
