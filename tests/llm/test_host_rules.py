@@ -63,4 +63,5 @@ def test_odd_rows_and_an_empty_table(spark):
         expected.append((doc_id, len(words), len(words) < 10 or 100 * repeated_words(words) > 20 * len(words)))
     assert_same_rows(judged.select("doc_id", "n_words", "base_failed"), expected)
     assert judged.where("kept IS NULL OR kept AND base_failed OR host IS NULL AND host_rejected").isEmpty()
+    assert judged.where("(host IS NULL) <> (host_failure_rate IS NULL)").isEmpty()
     assert judge_by_host(corpora.no_documents(spark), F.col("source")).isEmpty()

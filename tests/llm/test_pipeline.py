@@ -89,4 +89,6 @@ VERDICTS = "held_out boolean, score double, predicted int"
 def test_a_query_gives_every_document_one_full_row_of_its_columns(spark, odd_corpus_dir, query, columns):
     result = query(spark, odd_corpus_dir)
     assert ", ".join(map(" ".join, result.dtypes)) == f"doc_id bigint, {columns}"
-    assert bag(result.dropna().select("doc_id")) == bag(read_table(spark, odd_corpus_dir, "documents").select("doc_id"))
+    # Only the rate of a document without a host is null.
+    filled = result.drop("host_failure_rate").dropna()
+    assert bag(filled.select("doc_id")) == bag(read_table(spark, odd_corpus_dir, "documents").select("doc_id"))
