@@ -43,42 +43,41 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\z")
 
 
-def declared_fields(line: Column, keys: Sequence[str]) -> Column:
-    """Some top-level values as a struct of strings, or null if the line is no JSON object.
+def declared_fields(column: str, keys: Sequence[str]) -> Column:
+    """Some top-level values of the line in ``column`` as a struct of strings, or null if it is no JSON object.
 
     A value that is no string gives its JSON text, exactly as the line has it.
     """
 
-    def as_written(record: Column) -> Column:
-        def field(key: str) -> Column:
-            source = F.when(F.left(record[key], F.lit(40)).rlike(_REPRINTED), _source_of_non_string(line, key))
-            return F.coalesce(source, record[key]).alias(key)
-
-        return F.when(record.isNotNull(), F.struct(*map(field, keys)))
+    # As SQL text these lambdas reach the JVM in one call; built from columns they take several hundred.
+    def field(key: str) -> str:
+        source = f"if(left(record.{key}, 40) RLIKE r'{_REPRINTED}', {_source_of_non_string(column, key)}, NULL)"
+        return f"'{key}', coalesce({source}, record.{key})"
 
+    as_written = F.expr(f"record -> if(record IS NULL, NULL, named_struct({', '.join(map(field, keys))}))")
     schema = ", ".join(f"{key} string" for key in keys)
-    return let(_sealed_object(line, f"struct<{schema}>", keys[0]), as_written)
+    parsed = _sealed_object(F.col(column), f"struct<{schema}>", keys[0])
+    return F.call_function("transform", F.array(parsed), as_written)[0]
 
 
-def _source_of_non_string(line: Column, key: str) -> Column:
-    """The text of a top-level value in a valid object, unless it is a string. Parsers print ``1e2`` as ``100.0``."""
+def _source_of_non_string(column: str, key: str) -> str:
+    """SQL for a top-level value's text in a valid object, unless it is a string. Parsers print ``1e2`` as ``100.0``."""
     spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
-    # The state is the depth, the tokens seen, and how many come before the value's start and before its end.
-    step = F.expr(
-        f"""(state, token) -> array(
-            state[0] + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
-            state[1] + 1,
-            if(state[0] = 1 AND token RLIKE r'\\A"{spellings}"{_SPACE}:', state[1] + 1, state[2]),
-            if(state[0] = 1 AND state[2] > state[3] AND token IN (',', '}}'), state[1], state[3]))"""
-    )
-
-    def value(tokens: Column) -> Column:
-        state = F.call_function("aggregate", tokens, F.expr("array(0, 0, 0, 0)"), step)
-        return let(state, lambda found: F.array_join(F.slice(tokens, found[2] + 1, found[3] - found[2]), ""))
-
     token = rf'"{_STRING_BODY}"(?:{_SPACE}:)?|[\[\]{{}},]|[^"\[\]{{}},]++'
-    text = F.btrim(let(F.regexp_extract_all(line, F.lit(token), 0), value), F.lit(" \t\n\r"))
-    return let(text, lambda source: F.when(~source.startswith('"'), source))
+    # The state is the depth, the tokens seen, and how many come before the value's start and before its end.
+    return rf"""
+        transform(array(regexp_extract_all({column}, r'{token}', 0)), tokens -> aggregate(
+            tokens,
+            array(0, 0, 0, 0),
+            (state, token) -> array(
+                state[0] + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+                state[1] + 1,
+                if(state[0] = 1 AND token RLIKE r'\A"{spellings}"{_SPACE}:', state[1] + 1, state[2]),
+                if(state[0] = 1 AND state[2] > state[3] AND token IN (',', '}}'), state[1], state[3])),
+            state -> get(filter(
+                array(btrim(array_join(slice(tokens, state[2] + 1, state[3] - state[2]), ''), ' \t\n\r')),
+                source -> NOT startswith(source, '"')), 0)))[0]
+    """
 
 
 def field_outlines(line: Column) -> Column:

@@ -98,7 +98,7 @@ def diagnose_lines(lines: DataFrame) -> DataFrame:
         )
 
     states = state("category").alias("category_state"), state("reviewText").alias("text_state")
-    record = F.explode(F.array(declared_fields(F.col("line"), list(EXPORT_KEYS))))
+    record = F.explode(F.array(declared_fields("line", list(EXPORT_KEYS))))
     return _with_fields(lines).withColumn("record", record).select(*lines.columns, *states)
 
 

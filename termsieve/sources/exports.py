@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame, missing: str | None = None) -> DataFrame:
     values are null on a line that is no JSON object. Works on streams too.
     """
     # Filters cannot be pushed through a generator, so each line is parsed once.
-    parsed = lines.withColumn("record", F.explode(F.array(declared_fields(F.col("line"), list(EXPORT_KEYS)))))
+    parsed = lines.withColumn("record", F.explode(F.array(declared_fields("line", list(EXPORT_KEYS)))))
     record = F.col("record")
     outlines = None if missing is None else field_outlines(F.col("line"))
     columns = {"is_object": record.isNotNull()}
