@@ -4,6 +4,8 @@ A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points.
 or bounded and start only where a run starts, so long runs of letters or digits cost linear time and no stack.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,21 +15,22 @@ from termsieve.llm.columns import running
 KINDS = ("email", "ip", "card", "phone")
 
 # The formats that are personal data whatever surrounds them, if they pass their check.
-_STRICT = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[ -]?[0-9])++",
-    "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-}
-
-_AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
-_DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
+_STRICT_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_STRICT_NUMBERS = (
+    ("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+    ("card", r"[0-9](?:[ -]?[0-9])++"),
+    ("phone", r"\+[0-9][ ().0-9-]+[0-9]"),
+)
 
 # Generous formats, which propose far too much and overlap each other.
-_GENERATORS = (
-    ("email", rf"(?i)(?<![\p{{L}}0-9._%+'-])[\p{{L}}0-9._%+'-]++{_AT}[\p{{L}}0-9-]++(?:{_DOT}[\p{{L}}0-9-]++)++"),
+_AT = r"(?:@ ?|[\[({]at[\])}] ?|(?<= )at )"
+_DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
+_LOCAL, _LABEL = r"[\p{L}0-9._%+'-]", r"[\p{L}0-9-]++"
+_LOOSE_EMAIL = rf"(?i)(?<!{_LOCAL}){_LOCAL}++ ?{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"
+_SIGN_OF_EMAIL = rf"(?i)[@ \[({{](?:(?<=@)|at[ \])}}]) ?{_LABEL}{_DOT}{_LABEL}"
+_IPV6 = r"(?<![0-9A-Za-z:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![0-9A-Za-z])"
+_LOOSE_NUMBERS = (
     ("ip", r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
-    ("ip", r"(?<![0-9A-Za-z:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![0-9A-Za-z])"),
     ("card", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){12,18}(?![0-9])"),
     ("card", r"(?<![0-9])[3-6][0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
     ("phone", r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
@@ -50,13 +53,27 @@ _MAX_FEATURE = 40
 
 def strict_spans(text: Column) -> Column:
     """The leftmost matches of each strict format that pass its check, by kind and then by start."""
-    matches = (F.filter(_matches(text, kind, _STRICT[kind]), _is_valid) for kind in KINDS)
-    return F.transform(F.concat(*matches), bare_span)
+    addresses = _matches(_only_if(text.contains("@"), text), "email", _STRICT_EMAIL)
+    return F.transform(F.filter(F.concat(addresses, _numeric_matches(text, _STRICT_NUMBERS)), _is_valid), bare_span)
 
 
 def candidate_spans(text: Column) -> Column:
     """What the generators propose, each with its ``value`` and the text ``before`` and ``after`` it."""
-    return F.concat(*(_matches(text, kind, pattern) for kind, pattern in _GENERATORS))
+    return F.concat(
+        _matches(_only_if(text.rlike(_SIGN_OF_EMAIL), text), "email", _LOOSE_EMAIL),
+        _matches(_only_if(text.contains(":"), text), "ip", _IPV6),
+        _numeric_matches(text, _LOOSE_NUMBERS),
+    )
+
+
+def _only_if(could_match: Column, text: Column) -> Column:
+    """Spare a pattern the texts that lack something which all its matches have."""
+    return F.when(could_match, text).otherwise("")
+
+
+def _numeric_matches(text: Column, formats: Sequence[tuple[str, str]]) -> Column:
+    with_digits = _only_if(text.rlike("[0-9]"), text)
+    return let(with_digits, lambda searched: F.concat(*(_matches(searched, *entry) for entry in formats)))
 
 
 def bare_span(span: Column) -> Column:

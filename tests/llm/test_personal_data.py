@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termsieve.llm import queries
+from termsieve.llm import queries, span_candidates
 from termsieve.llm.boosting import BoostedTrees
 from termsieve.llm.personal_data import SpanModel
 from termsieve.llm.span_candidates import KINDS
@@ -67,6 +67,15 @@ def test_strict_spans_equal_plain_regular_expressions_on_scrambled_text(spark, m
         assert spans == sorted(set(spans), key=lambda span: (KINDS.index(span[0]), span))
 
 
+def test_the_quick_look_for_addresses_hides_none(spark):
+    chance = random.Random(12)
+    pieces = "kim|é|org| |@| at | AT |at|[at]|(at)|{at}|.|.org| dot |[dot]|(.)|[|)".split("|")
+    docs = corpora.documents(spark, ["".join(chance.choices(pieces, k=9)) for _ in range(20_000)])
+    signs = docs.where(F.col("text").rlike(span_candidates._LOOSE_EMAIL))
+    signs = bag(signs.select(F.col("text").rlike(span_candidates._SIGN_OF_EMAIL)))
+    assert signs.keys() == {(True,)} and signs.total() > 500
+
+
 def test_format_and_context_decide_on_further_spans(spark, model):
     changed = {
         "Write to jane [at] example [dot] org today.": "Write to [EMAIL] today.",
