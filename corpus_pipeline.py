@@ -20,22 +20,33 @@ from termsieve.llm.toxicity import ToxicityModel
 from termsieve.plans.scratch import store
 from termsieve.sources.tables import spread
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session names a size. A task holds several copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that score 0.7 or more under a grammar fitted to the folder's labelled documents.
 
     Only the text decides, so repeated rows stay or go together, whatever else is null.
     """
+    _use_small_batches(spark)
     return ToxicityModel.fit(documents(spark, sf_dir), training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one row of a repeated id. Null ids stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, threshold=0.8))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a benchmark item. Only the text decides, also for repeated rows and null ids."""
+    _use_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
