@@ -2,7 +2,7 @@
 
 They read one symbol for each token: its class in the lexicon. The first two rewrite symbols to
 matches; the others mark matches and reweigh them. Weights multiply along a path, and a clause
-counts as its best match. So "you are an idiot" weighs far more than "you are not an idiot".
+adds up its distinct matches. So "you are an idiot" weighs far more than "you are not an idiot".
 """
 
 import re
@@ -133,6 +133,11 @@ def compose_grammar() -> Transducer:
     )
 
 
+def stems_of(word: str) -> list[str]:
+    """A word's stems as the lexicon writes them, the longest first."""
+    return [word[:n] + STEM_MARK for n in reversed(STEM_LENGTHS) if n <= len(word)]
+
+
 class ClauseMatcher:
     """Runs the grammar over texts. ``abuse`` gives the strength of abusive words, and of stems ending in ``*``."""
 
@@ -159,20 +164,26 @@ class ClauseMatcher:
     def _look_up(self, token: str) -> tuple[Symbol, float]:
         entry = self._lexicon.get(token)
         if entry is None and token[: STEM_LENGTHS[0]] in self._stem_starts:
-            entry = next(filter(None, (self._lexicon.get(token[:n] + STEM_MARK) for n in reversed(STEM_LENGTHS))), None)
+            entry = next(filter(None, map(self._lexicon.get, stems_of(token))), None)
         return entry or (("word",), 1.0)
 
     def clauses(self, text: str) -> Iterator[tuple[Symbol, float]]:
-        """The pattern and the weight of every clause with a match."""
+        """The pattern of its heaviest match, and the weight, of every clause that matches something new.
+
+        A word counts once in each pattern, so that a repeated line cannot make much of one doubtful word.
+        """
         text = f"\n{text.lower()}\n"
         if not self._may_match(text):
             return
-        state, best, pattern = self._grammar.start, 0.0, ()
+        state, matches, counted = self._grammar.start, {}, set()
         for token in _TOKEN.finditer(text):
             symbol, strength = self._look_up(token[0])
             state, output, weight = self._grammar.arc(state, symbol)
-            if output[0] in _MATCHES and weight * strength > best:
-                best, pattern = weight * strength, output
-            elif best and symbol in _ENDS:
-                yield pattern + output[1:], best * weight
-                best = 0.0
+            if output[0] in _MATCHES:
+                matches[token[0], output] = weight * strength
+            elif matches and symbol in _ENDS:
+                marked = {(word, pattern + output[1:]): own for (word, pattern), own in matches.items()}
+                if new := {match: own for match, own in marked.items() if match not in counted}:
+                    yield max(new, key=new.get)[1], sum(new.values()) * weight
+                counted.update(new)
+                matches = {}

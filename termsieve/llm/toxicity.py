@@ -1,8 +1,9 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
-Each matched clause is an independent reason to call a document toxic, so its score is
-``1 - exp(-(background + the sum of its clauses' weights))``. The grammar works as it is. Labels extend
-its lexicon to the corpus's own insults, and rescale the weight of each pattern.
+Each matched clause is a reason to call a document toxic, so its score is
+``1 - exp(-(background + (the sum of its clauses' weights) ** sharpness))``. The grammar works as it is.
+Labels extend its lexicon to the corpus's own insults, rescale the weight of each pattern, and set the
+sharpness: at 1 clauses are independent reasons, and above it doubtful ones count only together.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.llm.clause_grammar import PATTERNS, SEED_WORDS, STEM_LENGTHS, STEM_MARK, ClauseMatcher
+from termsieve.llm.clause_grammar import PATTERNS, SEED_WORDS, STEM_LENGTHS, STEM_MARK, ClauseMatcher, stems_of
 from termsieve.plans.joins import broadcast_if_small, unused_name
 from termsieve.plans.scratch import store
 
@@ -23,10 +24,18 @@ THRESHOLD = 0.7
 _BACKGROUND = 0.01
 
 # To be learned, a word or stem must be e^10 times likelier to be abusive, that is to stand in a toxic
-# document 19 times in 20, than to be an ordinary word. Stems reach further, and must be right more often.
+# document 19 times in 20, than to be an ordinary word.
 _MIN_LOG_ODDS = 10.0
 _ABUSIVE_SHARE = 0.95
-_MIN_WORD_PRECISION, _MIN_STEM_PRECISION = 0.7, 0.95
+_MIN_PRECISION = 0.7
+
+# An entry under a learned stem starts from the stem's precision, which counts as this many documents.
+_FAMILY_DOCS = 20
+
+# An entry's strength is the log-odds of its precision, as a share of those of a sure insult.
+_SURE_PRECISION = 0.99
+
+_SHARPNESSES = (1.0, 1.5, 2.0, 3.0, 4.0)
 
 # The grammar's own weights count as this many documents against the labels.
 _PRIOR_DOCS = 0.5
@@ -39,6 +48,7 @@ class ToxicityModel:
     abuse: Mapping[str, float] = field(default_factory=dict)
     factors: tuple[float, ...] = (1.0,) * len(PATTERNS)
     background: float = _BACKGROUND
+    sharpness: float = 1.0
 
     @classmethod
     def fit(
@@ -57,12 +67,16 @@ class ToxicityModel:
         examples = store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         abuse = _learn_abuse(examples, max_entries)
         profiles = examples.select("toxic", pattern_weights(abuse).alias("weights")).groupBy("toxic", "weights").count()
-        *factors, background = _learn_factors(sorted(profiles.collect()))
-        return cls(abuse, tuple(factors), background * _BACKGROUND)
+        posterior = _Posterior(sorted(profiles.collect()))
+        fits = [(posterior.best_factors(sharpness), sharpness) for sharpness in _SHARPNESSES]
+        best, sharpness = max(fits, key=lambda fit: posterior.log_density(*fit))
+        *factors, background = best.tolist()
+        return cls(abuse, tuple(factors), background * _BACKGROUND, sharpness)
 
     def probability(self) -> Column:
         products = F.zip_with(pattern_weights(self.abuse), F.lit(np.array(self.factors)), lambda x, y: x * y)
-        return -F.expm1(-F.aggregate(products, F.lit(self.background), lambda total, x: total + x))
+        evidence = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+        return -F.expm1(-(self.background + evidence**self.sharpness))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is toxic, replacing a column of that name.
@@ -102,56 +116,107 @@ def _sample(verdicts: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _learn_abuse(examples: DataFrame, max_entries: int) -> dict[str, float]:
-    """The seed insults and the words and stems that mark toxic documents. Every clean use weakens an entry.
+    """The seed insults, the words and stems that mark toxic documents, and all known words of those stems.
 
-    The rare words of a much-copied toxic document also occur in toxic documents alone. But they always
-    follow the same word, so no entry is credited with more documents than it has distinct predecessors.
+    Every clean use weakens an entry, so a harmless word that shares a stem with insults stays harmless.
     """
     tokenized = examples.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     pairs = F.inline(F.arrays_zip("words", F.array_prepend("words", ""))).alias("word", "before")
-    in_toxic = _entries(tokenized.where("toxic").select(F.xxhash64("text").alias("example"), pairs))
-    in_toxic = in_toxic.groupBy("entry").agg(F.least(*map(F.count_distinct, ("example", "before"))).alias("n_toxic"))
-    in_clean = _entries(tokenized.where(~F.col("toxic")).select(F.explode(F.array_distinct("words")).alias("word")))
-    in_clean = in_clean.groupBy("entry").agg(F.count("*").alias("n_clean"))
+    toxic_uses = tokenized.where("toxic").select(F.xxhash64("text").alias("example"), "words").select("example", pairs)
+    clean_uses = tokenized.where(~F.col("toxic")).select(F.explode(F.array_distinct("words")).alias("word"))
+    words = store(_word_counts(toxic_uses, clean_uses))
 
     size = F.octet_length("text")
     toxic_size, total_size = examples.agg(F.sum(F.when(F.col("toxic"), size)), F.sum(size)).first()
     by_chance = min(((toxic_size or 0) + 1) / ((total_size or 0) + 1), _ABUSIVE_SHARE)
-    n_toxic, n_clean = F.zeroifnull("n_toxic"), F.zeroifnull("n_clean")
     in_favour, against = math.log(_ABUSIVE_SHARE / by_chance), math.log((1 - by_chance) / (1 - _ABUSIVE_SHARE))
-    log_odds = n_toxic * in_favour - n_clean * against
-    precision = (n_toxic + 1) / (n_toxic + n_clean + 1)
-    least_precision = F.when(F.col("entry").endswith(STEM_MARK), _MIN_STEM_PRECISION).otherwise(_MIN_WORD_PRECISION)
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
 
-    is_seed = F.col("entry").isin(SEED_WORDS["abuse"].split())
-    has_role = F.col("entry").isin(" ".join(SEED_WORDS.values()).split())
-    is_learned = ~has_role & (log_odds >= _MIN_LOG_ODDS) & (precision >= least_precision)
-    lexicon = in_toxic.join(in_clean, "entry", "full").where(is_seed | is_learned)
-    strongest = lexicon.orderBy(is_seed.desc(), log_odds.desc(), "entry").limit(max_entries)
-    return dict(strongest.select("entry", precision**3).collect())
+    def marks_toxic(n_independent: Column) -> Column:
+        is_precise = n_toxic + 1 >= _MIN_PRECISION * (n_toxic + n_clean + 1)
+        return is_precise & (n_independent * in_favour - n_clean * against >= _MIN_LOG_ODDS)
 
+    is_harmless = n_clean * against - n_toxic * in_favour >= _MIN_LOG_ODDS
+    stems = _stem_counts(words.where(~is_harmless), toxic_uses)
+    # Several words of a stem in one document say more than one word does, but less than several documents.
+    stems = store(stems.where(marks_toxic(F.sqrt(n_toxic * F.least("n_toxic", "n_docs")))))
+    related = _with_stems(words).join(stems, "stem", "semi").select("word", F.lit(True).alias("related")).distinct()
+    is_seed = F.col("word").isin(SEED_WORDS["abuse"].split())
+    listed = words.join(related, "word", "left").where(is_seed | F.col("related") | marks_toxic(n_toxic))
+    lexicon = listed.drop("related").union(stems.drop("n_docs"))
+    return _strengths(lexicon.orderBy(is_seed.desc(), (n_toxic + n_clean).desc(), "word").limit(max_entries).collect())
 
-def _entries(words: DataFrame) -> DataFrame:
-    """A row for each ``word`` as it is, and for each of its stems."""
-    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS)
-    return words.withColumn("entry", F.explode(F.array("word", *stems))).where(F.col("entry").isNotNull())
+
+def _word_counts(toxic_uses: DataFrame, clean_uses: DataFrame) -> DataFrame:
+    """``word, n_toxic, n_clean``: the documents that hold each word without another role in the grammar.
+
+    The rare words of a much-copied toxic document also occur in toxic documents alone. But they always
+    follow the same word, so no word is credited with more documents than it has distinct predecessors.
+    """
+    in_toxic = toxic_uses.groupBy("word").agg(F.least(*map(F.count_distinct, ("example", "before"))).alias("n_toxic"))
+    in_clean = clean_uses.groupBy("word").agg(F.count("*").alias("n_clean"))
+    other_roles = " ".join(words for role, words in SEED_WORDS.items() if role != "abuse").split()
+    return in_toxic.join(in_clean, "word", "full").where(~F.col("word").isin(other_roles)).fillna(0)
 
 
-def _learn_factors(profiles: list[tuple[bool, list[float], int]]) -> list[float]:
-    """The most probable factors of the patterns and then of the background, under gamma priors that peak at 1.
+def _stem_counts(words: DataFrame, toxic_uses: DataFrame) -> DataFrame:
+    """``stem, n_toxic, n_clean, n_docs``: the uses of each stem's words, and the toxic documents with any.
 
-    The log-posterior is concave, so each factor in turn is bisected to where its slope vanishes.
+    The longer stem or word with the most toxic uses is left out, or "pathetic" would make an insult of "path".
     """
-    toxic = np.array([is_toxic for is_toxic, _, _ in profiles], bool)
-    weights = np.array([[*row, _BACKGROUND] for _, row, _ in profiles]).reshape(len(profiles), len(PATTERNS) + 1)
-    times = np.array([count for _, _, count in profiles], float)
-    in_clean, weights, times = times[~toxic] @ weights[~toxic], weights[toxic], times[toxic]
-    factors = np.ones(len(PATTERNS) + 1)
-    for k in np.tile(np.flatnonzero(in_clean + times @ weights), 8):
-        low, high = 1e-6, 1e3
-        for _ in range(30):
-            factors[k] = np.sqrt(low * high)
-            pull = times @ (weights[:, k] / np.expm1(np.minimum(weights @ factors, 500)))
-            rises = pull - in_clean[k] + _PRIOR_DOCS * (1 / factors[k] - 1) > 0
-            low, high = (factors[k], high) if rises else (low, factors[k])
-    return factors.tolist()
+    counts = ("n_toxic", "n_clean")
+    has_longer = F.length("stem") <= max(STEM_LENGTHS)
+    branch = F.when(has_longer, F.left("word", F.length("stem"))).otherwise(F.col("word"))
+    branches = _with_stems(words).groupBy("stem", branch).agg(*(F.sum(name).alias(name) for name in counts))
+    others = ((F.sum(name) - F.max(F.struct(*counts))[name]).alias(name) for name in counts)
+    spread = _with_stems(toxic_uses).groupBy("stem").agg(F.count_distinct("example").alias("n_docs"))
+    return branches.groupBy("stem").agg(*others).join(spread, "stem")
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
+    """A row for each ``stem`` of each ``word``."""
+    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS)
+    return words.withColumn("stem", F.explode(F.array(*stems))).where(F.col("stem").isNotNull())
+
+
+def _strengths(lexicon: list[tuple[str, int, int]]) -> dict[str, float]:
+    """Each entry's strength, from 0 to 1, by its toxic and clean uses and by what was expected of it."""
+    seeds, precisions = SEED_WORDS["abuse"].split(), {}
+    for entry, n_toxic, n_clean in sorted(lexicon, key=lambda row: (not row[0].endswith(STEM_MARK), len(row[0]))):
+        families = ((precisions[stem], _FAMILY_DOCS) for stem in stems_of(entry) if stem in precisions)
+        expected, n_docs = (1.0, 1) if entry in seeds else next(families, (0.5, 1))
+        precisions[entry] = (n_toxic + n_docs * expected) / (n_toxic + n_clean + n_docs)
+    bounded = np.clip([_SURE_PRECISION, *precisions.values()], 0.5, _SURE_PRECISION)
+    log_odds = np.log(bounded / (1 - bounded))
+    return dict(zip(precisions, (log_odds[1:] / log_odds[0]).tolist()))
+
+
+class _Posterior:
+    """How probable the factors of the patterns, and last of the background, are under gamma priors that peak at 1."""
+
+    def __init__(self, profiles: list[tuple[bool, list[float], int]]):
+        self._toxic = np.array([is_toxic for is_toxic, _, _ in profiles], bool)
+        self._weights = np.array([row for _, row, _ in profiles]).reshape(len(profiles), len(PATTERNS))
+        self._times = np.array([count for _, _, count in profiles], float)
+
+    def log_density(self, factors: np.ndarray, sharpness: float) -> float:
+        hazards = factors[-1] * _BACKGROUND + (self._weights @ factors[:-1]) ** sharpness
+        of_labels = self._times @ np.where(self._toxic, np.log(-np.expm1(-hazards)), -hazards)
+        return of_labels + _PRIOR_DOCS * (np.log(factors) - factors).sum()
+
+    def best_factors(self, sharpness: float) -> np.ndarray:
+        """Bisect each factor in turn to where its slope vanishes. One that no document bears on stays 1."""
+        factors = np.ones(len(PATTERNS) + 1)
+        for k in np.tile(np.flatnonzero([*self._weights.any(axis=0), len(self._times)]), 8):
+            low, high = 1e-6, 1e3
+            for _ in range(24):
+                factors[k] = np.sqrt(low * high)
+                low, high = (factors[k], high) if self._slope(factors, sharpness, k) > 0 else (low, factors[k])
+        return factors
+
+    def _slope(self, factors: np.ndarray, sharpness: float, k: int) -> float:
+        evidence = self._weights @ factors[:-1]
+        hazards = np.minimum(factors[-1] * _BACKGROUND + evidence**sharpness, 500)
+        growth = sharpness * evidence ** (sharpness - 1) * self._weights[:, k] if k < len(PATTERNS) else _BACKGROUND
+        of_labels = self._times @ (np.where(self._toxic, 1 / np.expm1(hazards), -1) * growth)
+        return of_labels + _PRIOR_DOCS * (1 / factors[k] - 1)

@@ -63,6 +63,38 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_much_copied_document(sp
     assert verdicts(spark, model, ["such zorblings", "quince marmalade", "your dumb terminal"]) == [True, False, False]
 
 
+def fitted(spark, clean, toxic):
+    """A model of documents that hold the given phrases amid made-up prose."""
+    chance = random.Random(5)
+    texts = [f"{corpora.prose(chance, 25)} {phrase} {corpora.prose(chance, 25)}" for phrase in clean + toxic]
+    labels = small_table(spark, [(i, int(i >= len(clean))) for i in range(len(texts))], LABELS)
+    return ToxicityModel.fit(corpora.documents(spark, texts), labels)
+
+
+def test_harmless_words_do_not_answer_for_insults_that_begin_alike(spark):
+    family = [f"zorbl{ending}" for ending in ("at", "ed", "er", "ish", "oid", "y")]
+    model = fitted(spark, [""] * 300 + ["zorblume"] * 100, ["pathetic", "worthless"] * 15 + family * 5)
+    texts = ["pathetic", "a path worth taking", "zorblings", "zorblume"]
+    assert verdicts(spark, model, texts) == [True, False, True, False]
+
+
+def test_doubtful_words_count_only_together(spark):
+    chance, family = random.Random(6), [f"zorbl{a}{b}" for a in "aeiou" for b in "dgkmt"]
+    heaps = [f" {corpora.prose(chance, 1)} ".join(chance.sample(family, 4)) for _ in range(50)]
+    model = fitted(spark, [""] * 400 + chance.choices(family, k=40), heaps)
+    texts = ["zorblad", "zorblad!\n" * 50, "zorblad zorbleg zorblik zorblom"]
+    assert model.sharpness > 1
+    assert verdicts(spark, model, texts) == [False, False, True]
+
+
+def test_distinct_matches_add_up_and_repeats_do_not():
+    def weights(text):
+        return [weight for _, weight in ClauseMatcher({}).clauses(text)]
+
+    assert weights("Stupid moron") == pytest.approx([1.4])
+    assert weights("Stupid, stupid. Stupid! You are stupid.") == pytest.approx([0.7, 2.1])
+
+
 def test_the_query_is_accurate_on_held_out_labels_and_never_learns_from_them(spark, typical_dir):
     result = queries.toxicity_scores(spark, typical_dir).where("held_out")
     cells = bag(result.join(read_table(spark, typical_dir, "labels"), "doc_id").select("toxic", "predicted"))
