@@ -33,6 +33,10 @@ class Files:
         uris = getattr(jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles()).splitlines()
         return heapq.nsmallest(count, uris)
 
+    def exists(self, path: str) -> bool:
+        system, location = self._open(path)
+        return system.exists(location)
+
     def size(self, path: str) -> int:
         system, location = self._open(path)
         return system.getFileStatus(location).getLen()

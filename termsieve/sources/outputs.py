@@ -19,19 +19,29 @@ from termsieve.sources.files import Files
 
 
 class OutputFolder:
-    """Named tables that change together or not at all. It takes one writer at a time."""
+    """Named tables that change together or not at all. It takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Given the :attr:`version` of an earlier visit as ``since``, it reads on from there and lists no commits.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, since: int = 0):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
-        latest = self._files.last_match(f"{self.path}/_commits", "*.json")
+        while since and self._files.exists(self._commit_path(since + 1)):
+            since += 1
+        latest = self._commit_path(since) if since else self._files.last_match(f"{self.path}/_commits", "*.json")
         empty = {"number": 0, "tables": {}, "notes": {}}
         self._state = json.loads(self._files.read_text(latest)) if latest else empty
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["number"]
+
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the writer recorded along with the tables, such as its progress."""
@@ -62,9 +72,9 @@ class OutputFolder:
             tables[name] = self._write(name, rows, [])
         for name, rows in (append or {}).items():
             tables[name] = self._write(name, rows, tables[name]["folders"] if name in tables else [])
-        number = self._state["number"] + 1
+        number = self.version + 1
         state = {"number": number, "tables": tables, "notes": {**self.notes, **(notes or {})}}
-        self._files.write_text(f"{self.path}/_commits/{number:012d}.json", json.dumps(state), replace=False)
+        self._files.write_text(self._commit_path(number), json.dumps(state), replace=False)
         self._state = state
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -72,6 +82,9 @@ class OutputFolder:
         self.commit(replace={name: rows})
         return self.read(name)
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
+
     def _write(self, name: str, rows: DataFrame, earlier: list[str]) -> dict[str, Any]:
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")

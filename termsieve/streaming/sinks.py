@@ -48,14 +48,17 @@ def for_each_batch(
     rows: DataFrame, path: str, handle: Callable[[DataFrame, OutputFolder, int], None]
 ) -> DataStreamWriter:
     """Call ``handle`` for each batch, unless the folder's note ``batch_id`` shows it to be done."""
+    version = 0
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
-        folder = OutputFolder(batch.sparkSession, path)
+        nonlocal version
+        folder = OutputFolder(batch.sparkSession, path, since=version)
         if batch_id > folder.notes.get("batch_id", -1):
             handle(batch, folder, batch_id)
         else:
             # The stream's own state is saved only for rows that are read.
             batch.write.format("noop").mode("append").save()
+        version = folder.version
 
     return _resumable(rows, path).foreachBatch(handle_once)
 
