@@ -1,5 +1,7 @@
 """Label arriving reviews, and keep learning from those that come with a label."""
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from termsieve.models.training_sets import TrainingSet
 from termsieve.operators.corpus import collect_category_sizes, is_labelled
 from termsieve.operators.evaluation import confusion_counts, overall_scores
 from termsieve.plans.scratch import materialize
+from termsieve.sources.files import Files
 from termsieve.sources.outputs import OutputFolder
 from termsieve.streaming.sinks import append_to_parquet, first_deliveries, for_each_batch
 
@@ -38,7 +41,7 @@ def refresh_model(feed: DataFrame, first_model: Callable[[], OnlineSvm], path: s
     if "model" not in folder.notes:
         model = first_model()
         model.classifier.save(spark, f"{path}/first_model")
-        folder.commit(notes={"model": model.to_dict()})
+        folder.commit(notes={"model": _write_model(folder, model)})
     first = LinearClassifier.load(spark, f"{path}/first_model")
     counted = CountedReviews.of(feed.where(is_labelled()), [first.features])
     week_start = F.trunc(F.to_date("arrived_at"), "week").alias("week_start")
@@ -52,7 +55,7 @@ def refresh_model(feed: DataFrame, first_model: Callable[[], OnlineSvm], path: s
         sizes = rows.groupBy("week_no", "category").agg(F.count("*").alias("n_docs"))
         sizes = collect_category_sizes(sizes, "week_no", len(weeks))
 
-        models = [OnlineSvm.from_dict(folder.notes["model"])]
+        models = [_committed_model(folder)]
         for number, (_, n_entries) in enumerate(weeks):
             week = CountedReviews(rows.where(F.col("week_no") == number), counted.terms)
             models.append(models[-1].learn(week, TrainingSet(first.features, sizes[number], n_entries)))
@@ -60,7 +63,7 @@ def refresh_model(feed: DataFrame, first_model: Callable[[], OnlineSvm], path: s
         scores = _score_weeks(CountedReviews(rows, counted.terms), models, first)
         folder.commit(
             append={"scores": scores.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")},
-            notes={"model": models[-1].to_dict(), "batch_id": batch_id},
+            notes={"model": _write_model(folder, models[-1]), "batch_id": batch_id},
         )
 
     return for_each_batch(events, path, score_then_learn)
@@ -68,7 +71,18 @@ def refresh_model(feed: DataFrame, first_model: Callable[[], OnlineSvm], path: s
 
 def read_refreshed_model(spark: SparkSession, path: str) -> OnlineSvm:
     """The model as :func:`refresh_model` last committed it."""
-    return OnlineSvm.from_dict(OutputFolder(spark, path).notes["model"])
+    return _committed_model(OutputFolder(spark, path))
+
+
+def _write_model(folder: OutputFolder, model: OnlineSvm) -> str:
+    """Write a model to a new file, whose name a commit then holds. So commits stay small, and old models can expire."""
+    name = f"models/{uuid.uuid4().hex}.json"
+    Files(folder.spark).write_text(f"{folder.path}/{name}", json.dumps(model.to_dict()), replace=False)
+    return name
+
+
+def _committed_model(folder: OutputFolder) -> OnlineSvm:
+    return OnlineSvm.from_dict(json.loads(Files(folder.spark).read_text(f"{folder.path}/{folder.notes['model']}")))
 
 
 def _score_weeks(batch: CountedReviews, models: list[OnlineSvm], first: LinearClassifier) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -23,7 +24,7 @@ from termsieve.streaming.monitors import track_daily_counts, track_unknown_token
 from termsieve.streaming.sinks import append_to_parquet, catch_up, first_deliveries, start
 from termsieve.streaming.top_terms import track_top_terms
 from tests import brute_force
-from tests.helpers import Stop, bag, shuffled_rows, stop_at, table_rows
+from tests.helpers import Stop, bag, shuffled_rows, table_rows
 
 QUICK = SvmSetting(max_iter=3)
 
@@ -57,16 +58,20 @@ class Arrivals:
         """Stop once between writing and committing, and once between committing and saving progress."""
         first, second, third = pieces or self.thirds()
         self.run(job, first)
-        stop_at(monkeypatch, Files, "write_text")
-        with pytest.raises(StreamingQueryException, match="Stop"):
-            self.run(job, second)
+        write_text, commit = Files.write_text, OutputFolder.commit
 
-        commit = OutputFolder.commit
+        def stop_before_commit(files, path, *args, **kwargs):
+            if "/_commits/" in path:
+                raise Stop
+            write_text(files, path, *args, **kwargs)
 
         def commit_then_stop(*args, **kwargs):
             commit(*args, **kwargs)
             raise Stop
 
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+            patch.setattr(Files, "write_text", stop_before_commit)
+            self.run(job, second)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
             patch.setattr(OutputFolder, "commit", commit_then_stop)
             self.run(job)
@@ -159,5 +164,6 @@ def test_refresh_scores_each_event_once_before_learning_from_it(spark, odd_dir,
     assert [(row.batch_id, row.week_start.day) for row in scores] == [(0, 26), (1, 4), (2, 4), (2, 11)]
     assert all(later.n_learnt == row.n_learnt + row.n_scored for row, later in pairwise(scores))
     assert read_refreshed_model(spark, feed.output).n_docs == first.n_docs + events.count()
+    assert max(commit.stat().st_size for commit in Path(feed.output).glob("_commits/*.json")) < 2_000
     earliest = first.classifier.predict(events.where("arrived_at < '2024-03-04'")).select("category", "prediction")
     assert scores[0].weighted_f1 == pytest.approx(brute_force.weighted_f1(earliest.collect()))
