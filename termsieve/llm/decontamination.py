@@ -33,7 +33,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: EditSearch
     empty result, and an empty benchmark contaminates nothing.
     """
     rows = docs.select("doc_id", _row_key().alias("key"))
-    found = look_up(rows, _contaminated_rows(docs, benchmark, search), "key")
+    found = look_up(rows, _contaminated_rows(docs, benchmark, search), "key", width=F.size("matches"))
     matches = F.coalesce("matches", F.array()).alias("matches")
     return found.select("doc_id", F.col("matches").isNotNull().alias("contaminated"), matches)
 

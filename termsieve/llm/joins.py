@@ -1,22 +1,24 @@
 """Joins back to the documents that hold up when one key has a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 200_000
 MAX_HOT_KEYS = 50_000
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, n_rows: str = "n_rows") -> DataFrame:
-    """Left-join a stored table of fixed-width rows, one for each key, whose ``n_rows`` counts the key's rows.
+def look_up(rows: DataFrame, table: DataFrame, key: str, n_rows: str = "n_rows", width: Column | int = 1) -> DataFrame:
+    """Left-join a stored table with one row for each key, whose ``n_rows`` counts the key's rows.
 
     A small table is broadcast. Of a large one, only the keys with more than ``1 / MAX_HOT_KEYS``
     of the rows are, which are fewer than ``MAX_HOT_KEYS``; only the other keys' rows are shuffled.
+    In both limits a key counts ``width`` times, so they also bound a table whose rows hold lists.
     """
-    n_keys, total, most = table.agg(F.count("*"), F.sum(n_rows), F.max(n_rows)).first()
+    heat = F.col(n_rows) / width
+    n_keys, total, most = table.agg(F.zeroifnull(F.sum(F.lit(width))), F.sum(n_rows), F.max(heat)).first()
     if n_keys <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(table), key, "left").drop(n_rows)
-    is_hot = F.col(n_rows) > total / MAX_HOT_KEYS
+    is_hot = heat > total / MAX_HOT_KEYS
     hot, cold = F.broadcast(table.where(is_hot)), table.where(~is_hot).hint("merge")
     if most <= total / MAX_HOT_KEYS:
         return rows.join(cold, key, "left").drop(n_rows)
