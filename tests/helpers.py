@@ -49,8 +49,12 @@ def shuffled_rows(spark):
     first, rows = context.dagScheduler().nextJobId(), []
     yield rows
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    stages = {stage for job in jobs if job for stage in job.stageIds}
+    tracker, stages = spark.sparkContext.statusTracker(), set()
+    for job in filter(None, map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))):
+        # A long session forgets skipped stages first. They wrote nothing, but no stage that ran may be missing.
+        known = [stage for stage in map(tracker.getStageInfo, job.stageIds) if stage and stage.numCompletedTasks]
+        assert len(known) >= context.statusStore().job(job.jobId).numCompletedStages()
+        stages.update(stage.stageId for stage in known)
     rows += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
 
 
