@@ -76,6 +76,33 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.cumulative_sum(values, include_initial=True)[bounds])
 
 
+def pack_naturals(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each run of natural numbers as bytes of seven bits, highest first. The eighth bit says that more follow."""
+    sizes = np.ones(len(values), np.uint8)
+    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << shift
+    offsets = bounds_of(sizes)
+    data = np.empty(offsets[-1], np.uint8)
+    places, flag = offsets[1:] - 1, 0
+    while len(values):
+        data[places] = values & 127 | flag
+        longer = np.flatnonzero(values > 127)
+        values, places, flag = values[longer] >> 7, places[longer] - 1, 128
+    buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpack_naturals(packed: bytes) -> np.ndarray:
+    """The numbers in any runs of :func:`pack_naturals`, joined."""
+    data = np.frombuffer(packed, np.uint8)
+    values = data[data < 128].astype(np.int64)
+    leading = np.flatnonzero(data >= 128)
+    owners = leading - np.arange(len(leading))
+    from_end = np.searchsorted(owners, owners, "right") - np.arange(len(leading))
+    np.add.at(values, owners, (data[leading] & 127).astype(np.int64) << 7 * from_end)
+    return values
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each followed by one space, and the bounds of the texts."""
     if isinstance(texts, pa.ChunkedArray):

@@ -23,6 +23,7 @@ N_BUCKETS = 64
 _BINS_PER_DOUBLING = 16
 _MAX_ITERATIONS = 1_000
 _TOLERANCE = 1e-9
+_TOKENS_AT_ONCE = 2**16
 _SCORES = "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -62,21 +63,31 @@ class InterpolatedModel:
         weights, train, n_words = self.weights, self.corpus.train, self.corpus.n_words
 
         def score(row: pa.Table, replies: pa.Table) -> pa.Table:
-            block, chance, per_token = Block(row), 1 / (n_words + 1), {}
+            block, sums = Block(row), {}
+            chances = np.full(len(block.tokens), 1 / (n_words + 1))
             orders = block.counts(replies, "counts", train.n_tokens, train.n_docs)
-            for by_bucket, (counts, contexts) in zip(weights, orders):
-                weight = by_bucket[_bucket(contexts)]
-                chance = weight * counts / np.maximum(contexts, 1) + (1 - weight) * chance
-                if not per_token:
-                    add_one = (counts + 1) / (train.n_tokens + n_words + 1)
-                    per_token = {"n_known": (counts > 0).astype(np.int64), "unigram_score": np.log10(add_one)}
-            per_token["score"] = np.log10(chance)
-            sums = {name: np.add.reduceat(values, block.starts) for name, values in per_token.items()}
+            for by_bucket in weights:
+                counts, contexts = next(orders)
+                _interpolate(chances, by_bucket, counts, contexts)
+                del contexts
+                if not sums:
+                    n_votes = train.n_tokens + n_words + 1
+                    sums["n_known"] = np.add.reduceat(counts > 0, block.starts, dtype=np.int64)
+                    sums["unigram_score"] = np.add.reduceat(np.log10((counts + 1) / n_votes), block.starts)
+            sums["score"] = np.add.reduceat(np.log10(chances, out=chances), block.starts)
             return pa.table({"doc_id": block.doc_ids, "trains": block.trains, "n_tokens": block.lengths, **sums})
 
         return _for_each_block(self.corpus.blocks, self.corpus.replies.drop("kept_counts"), score, _SCORES)
 
 
+def _interpolate(chances: np.ndarray, by_bucket: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> None:
+    """Mix one order's estimates into the ``chances`` of the model below it, without copies of the whole block."""
+    for start in range(0, len(chances), _TOKENS_AT_ONCE):
+        own = slice(start, start + _TOKENS_AT_ONCE)
+        weight = by_bucket[_bucket(contexts[own])]
+        chances[own] = weight * counts[own] / np.maximum(contexts[own], 1) + (1 - weight) * chances[own]
+
+
 def _bucket(contexts: np.ndarray) -> np.ndarray:
     """The number of binary digits of each count, so 0 for a context that was never seen."""
     return np.frexp(contexts)[1]
@@ -103,7 +114,7 @@ def _deleted_ngrams(corpus: CountedCorpus, order: int) -> DataFrame:
         return pa.table(columns)
 
     schema = ", ".join(["times bigint", *(f"bucket_{n} int, estimate_{n} float" for n in range(order))])
-    replies = corpus.replies.where(F.size("kept_counts") > 0).drop("counts")
+    replies = corpus.replies.where(F.length("kept_counts") > 0).drop("counts")
     return _for_each_block(corpus.blocks.where("deleted"), replies, describe, schema)
 
 

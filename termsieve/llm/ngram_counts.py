@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsieve.llm.arrays import Words, bounds_of, mix, slices
+from termsieve.llm.arrays import Words, bounds_of, mix, pack_naturals, slices, unpack_naturals
 from termsieve.plans.scratch import store
 
 BLOCK_BYTES = 8 * 2**20
@@ -29,7 +29,9 @@ _BLOCKS = (
     "vocabulary array<bigint>, tokens binary, n_tokens bigint, n_train_tokens bigint"
 )
 _REQUESTS = "shard bigint, block bigint, deleted boolean, keys array<bigint>, counts array<int>"
-_REPLIES = "shard bigint, block bigint, counts array<bigint>, kept_counts array<bigint>, n_distinct bigint"
+
+# Most counts fit one byte. As arrays they would take eight or more in every scan, sort and Arrow batch.
+_REPLIES = "shard bigint, block bigint, counts binary, kept_counts binary, n_distinct bigint"
 
 
 class Block:
@@ -76,6 +78,13 @@ class Block:
             yield keys
             keys = mix(self.previous(keys, _BEGIN)) + self.tokens
 
+    def training_counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams of one order, rising, and how often the block's training documents hold each."""
+        keys = next(islice(self.ngrams(), order - 1, None))
+        by_key, is_first = _runs(keys)
+        trains = np.repeat(self.trains, self.lengths)[by_key]
+        return keys[by_key[is_first]], np.add.reduceat(trains, np.flatnonzero(is_first), dtype=np.int32)
+
     def counts(self, replies: pa.Table, column: str, n_tokens: int, n_docs: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Order by order, the count of each token's n-gram and of that n-gram's context.
 
@@ -84,11 +93,27 @@ class Block:
         contexts = np.full(len(self.tokens), n_tokens)
         for order, keys in zip(range(1, pc.max(replies["order"]).as_py() + 1), self.ngrams()):
             own = replies.filter(pc.equal(replies["order"], order)).sort_by("shard")
-            counts = pc.list_flatten(own[column]).to_numpy()[np.unique(keys, return_inverse=True)[1]]
+            counts = _look_up(keys, b"".join(own[column].to_pylist()))
             yield counts, contexts
             contexts = self.previous(counts, n_docs)
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and which of them, in that order, is the first of its value."""
+    by_key = np.argsort(keys)
+    ordered = keys[by_key]
+    return by_key, np.append(True, ordered[1:] != ordered[:-1])
+
+
+def _look_up(keys: np.ndarray, reply: bytes) -> np.ndarray:
+    """The count of each key, from a reply that holds those of the distinct keys in rising order."""
+    by_key, is_first = _runs(keys)
+    slots = np.empty(len(keys), np.int32)
+    slots[by_key] = np.cumsum(is_first, dtype=np.int32) - 1
+    del by_key
+    return unpack_naturals(reply)[slots]
+
+
 @dataclass(frozen=True)
 class Totals:
     n_docs: int
@@ -133,9 +158,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _requests(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-        block = Block(row)
-        keys, slots = np.unique(next(islice(block.ngrams(), order - 1, None)), return_inverse=True)
-        counts = np.bincount(slots[np.repeat(block.trains, block.lengths)], minlength=len(keys))
+        keys, counts = Block(row).training_counts(order)
         shards, sizes = np.unique((keys >> 32) * n_shards >> 32, return_counts=True)
         yield pa.record_batch(
             {
@@ -143,7 +166,7 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> I
                 "block": pa.repeat(row["block"][0], len(shards)),
                 "deleted": pa.repeat(row["deleted"][0], len(shards)),
                 "keys": pa.ListArray.from_arrays(bounds_of(sizes), keys.view(np.int64)),
-                "counts": pa.ListArray.from_arrays(bounds_of(sizes), counts.astype(np.int32)),
+                "counts": pa.ListArray.from_arrays(bounds_of(sizes), counts),
             }
         )
 
@@ -161,8 +184,8 @@ def _replies(requests: pa.Table) -> pa.Table:
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "counts": pa.ListArray.from_arrays(bounds_of(sizes), totals[slots]),
-            "kept_counts": pa.ListArray.from_arrays(bounds_of(sizes * is_deleted), kept[slots[from_deleted]]),
+            "counts": pack_naturals(totals[slots], bounds_of(sizes)),
+            "kept_counts": pack_naturals(kept[slots[from_deleted]], bounds_of(sizes * is_deleted)),
             "n_distinct": np.count_nonzero(totals) * (np.arange(len(sizes)) == 0),
         }
     )
