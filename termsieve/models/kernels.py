@@ -24,7 +24,10 @@ Batches = Iterator[pa.RecordBatch]
 # Each strip is multiplied with all models at once, and is small enough to stay in the CPU cache.
 Strips = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 _STRIP_ENTRIES = 2048
-_MODELS_AT_ONCE = 48
+_MODELS_AT_ONCE = 96
+
+# Scores become losses and slopes this many at a time, so that they stay in the CPU cache meanwhile.
+_SCORES_AT_ONCE = 16_384
 
 # A batch of training rows: their labels, their vectors, the transpose of those, and the unit
 # in which each feature is stored.
@@ -47,9 +50,9 @@ def _snap(numbers: np.ndarray, bits: int | np.ndarray) -> np.ndarray:
 
 
 def _as_columns(weights: np.ndarray) -> np.ndarray:
-    """Rows of weights as columns, each snapped in proportion to its largest weight."""
+    """Rows of weights as columns, each snapped in proportion to its largest weight, which makes it a float32."""
     _, magnitudes = np.frexp(np.abs(weights).max(axis=1, initial=2.0**-100))
-    return np.ascontiguousarray(_snap(weights.T, _WEIGHT_BITS - magnitudes))
+    return np.ascontiguousarray(_snap(weights.T, _WEIGHT_BITS - magnitudes), np.float32)
 
 
 def _narrowed(naturals: np.ndarray) -> np.ndarray:
@@ -73,11 +76,11 @@ def _strips(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: i
 
 
 def _product(strips: Strips, dense: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers and rows of a sparse matrix times a dense one, strip by strip."""
+    """The row numbers and rows of a sparse matrix times a dense one, strip by strip and in doubles."""
     # Padding points at the first row, also where a model has no features at all.
     dense = dense if len(dense) else np.zeros((1, dense.shape[1]))
     for rows, columns, values in strips:
-        yield rows, (values[:, None].astype(float) @ dense.take(columns, axis=0))[:, 0]
+        yield rows, (values[:, None].astype(float) @ dense.take(columns, axis=0).astype(float, copy=False))[:, 0]
 
 
 def _counts(vectors: pa.StructArray) -> Counts:
@@ -190,21 +193,75 @@ def _hinge_sums(
     labels, vectors, transposed, units = block
     weights, intercepts = _as_columns(weights[:, :-1] * units), weights[:, -1]
 
-    losses = np.zeros((3, len(targets)))
-    slopes_by_side = np.empty((len(labels), 2, len(targets)))
-    for rows, scores in _product(vectors, weights):
-        own = labels[rows, None] == targets
-        shortfalls = 1 - np.where(own, 1, -1) * (scores + intercepts)
-        resting = np.where(own, resting_slopes[:, 1], resting_slopes[:, 0])
-        slopes = _snap(np.clip(resting + shortfalls / widths, 0, 1), _SLOPE_BITS)
-        addends = np.array([np.maximum(shortfalls, 0), slopes * shortfalls, (slopes - resting) ** 2])
-        losses += np.ones(len(rows)) @ _snap(addends, _LOSS_BITS)
-        slopes_by_side[rows, 0], slopes_by_side[rows, 1] = slopes * ~own, slopes * own
-
-    pulls = np.zeros((len(weights), 2, len(targets)))
-    for features, sums in _product(transposed, slopes_by_side.reshape(-1, 2 * len(targets))):
-        pulls[features] = sums.reshape(-1, 2, len(targets))
-    return np.hstack([losses.T, slopes_by_side.sum(axis=0).T, (pulls.T * units).reshape(len(targets), -1)])
+    # A row's kind is the place of its label among those that the models detect, or the place after them.
+    detected, model_kinds = np.unique(targets, return_inverse=True)
+    kinds = np.where(np.isin(labels, detected), np.searchsorted(detected, labels), len(detected))
+    is_own = np.arange(len(detected) + 1)[:, None] == model_kinds
+
+    # Losses and slopes are counted in their last binary place, so that rounding alone snaps them.
+    one, steepest = 2.0**_LOSS_BITS, 2.0**_SLOPE_BITS
+    sign_of, resting_of = np.where(is_own, -one, one), np.where(is_own, *resting_slopes.T[::-1]) * steepest
+    intercepts, widths = intercepts.copy(), widths * (one / steepest)
+    hinge, tangent, blur, mass = np.zeros((4, len(targets)))
+    all_slopes = np.empty((len(labels), len(targets)), np.int16)
+    for rows, shortfalls in _in_pieces(_product(vectors, weights), max(_SCORES_AT_ONCE // len(targets), 1)):
+        ones, row_kinds = np.ones(len(rows)), kinds.take(rows)
+        shortfalls += intercepts
+        shortfalls *= sign_of.take(row_kinds, axis=0)
+        shortfalls += one
+        slopes, addends = shortfalls / widths, resting_of.take(row_kinds, axis=0)
+        slopes += addends
+        all_slopes[rows] = np.rint(slopes.clip(0, steepest, out=slopes), out=slopes).astype(np.int16)
+        mass += ones @ slopes
+        addends -= slopes
+        addends *= addends
+        addends *= one / steepest**2
+        blur += ones @ np.rint(addends, out=addends)
+        slopes *= shortfalls
+        slopes *= 1 / steepest
+        tangent += ones @ np.rint(slopes, out=slopes)
+        hinge += ones @ np.rint(np.maximum(shortfalls, 0, out=shortfalls), out=shortfalls)
+
+    pulls = np.zeros((len(units), len(targets)))
+    for features, sums in _product(transposed, all_slopes):
+        pulls[features] = sums
+    # All these sums are exact, so the other rows have exactly what a model's own rows leave.
+    own_mass, own_pulls = _own_sums(block, kinds, model_kinds, all_slopes)
+    totals = hinge / one, tangent / one, blur / one, (mass - own_mass) / steepest, own_mass / steepest
+    return np.hstack([np.transpose(totals), (pulls.T - own_pulls) * (units / steepest), own_pulls * (units / steepest)])
+
+
+def _in_pieces(products: Iterator[tuple[np.ndarray, np.ndarray]], n_rows: int) -> Iterator[tuple[np.ndarray, ...]]:
+    for rows, scores in products:
+        for start in range(0, len(rows), n_rows):
+            yield rows[start : start + n_rows], scores[start : start + n_rows]
+
+
+def _own_sums(block: Block, kinds: np.ndarray, model_kinds: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Over the rows of each model's own kind: the sum of its slopes, and of the vectors weighted by them.
+
+    Models of different kinds have no such row in common, so one sweep over the entries serves one of each.
+    """
+    _, vectors, _, units = block
+    n_kinds = model_kinds.max() + 2
+    masses, pulls = np.zeros(len(model_kinds)), np.zeros((len(model_kinds), len(units)))
+    if not vectors:
+        return masses, pulls
+    rows, columns, values = (np.concatenate(parts, axis=None) for parts in zip(*vectors))
+    heights, widths = zip(*(own.shape for _, own, _ in vectors))
+    lengths, kinds, stride = np.repeat(widths, heights), kinds[rows], max(len(units), 1)
+    cells, values = np.repeat(kinds * stride, lengths) + columns, values.astype(float)
+    waiting = np.arange(len(model_kinds))
+    while len(waiting):
+        served, firsts = np.unique(model_kinds[waiting], return_index=True)
+        models, waiting = waiting[firsts], np.delete(waiting, firsts)
+        model_of = np.zeros(n_kinds, int)
+        model_of[served] = models
+        own = slopes[rows, model_of[kinds]].astype(float)
+        masses[models] = np.bincount(kinds, own, n_kinds)[served]
+        sums = np.bincount(cells, np.repeat(own, lengths) * values, n_kinds * stride)
+        pulls[models] = sums.reshape(n_kinds, stride)[served, : len(units)]
+    return masses, pulls
 
 
 def measure_blocks(measure: Callable, recipes: Broadcast, requests: Broadcast, batches: Batches) -> Batches:
