@@ -59,19 +59,27 @@ def _narrowed(naturals: np.ndarray) -> np.ndarray:
     return naturals.astype(np.min_scalar_type(int(naturals.max(initial=0))))
 
 
-def _strips(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int) -> Strips:
-    by_row = np.argsort(_narrowed(rows), kind="stable")
-    # The last entry is the padding.
-    columns = _narrowed(np.append(columns[by_row], 0))
-    values = np.append(values[by_row], 0).astype(np.float32)
-    lengths = np.bincount(rows, minlength=n_rows)
-    starts = np.cumsum(lengths) - lengths
-    strips, rest = [], np.argsort(-lengths).astype(np.int32)
-    while len(rest):
-        places = np.arange(max(lengths[rest[0]], 1))
-        longest, rest = np.split(rest, [max(_STRIP_ENTRIES // len(places), 1)])
-        entries = np.where(places < lengths[longest, None], starts[longest, None] + places, -1)
-        strips.append((longest, columns[entries], values[entries]))
+def _strips(lengths: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Strips:
+    """The strips of rows with the given ``lengths``, whose entries come one row after another."""
+    by_length = np.argsort(_narrowed(lengths), kind="stable")[::-1].astype(np.int32)
+    shapes, start = [], 0
+    while start < len(lengths):
+        width = max(int(lengths[by_length[start]]), 1)
+        shapes.append((min(max(_STRIP_ENTRIES // width, 1), len(lengths) - start), width))
+        start += shapes[-1][0]
+
+    heights, widths = np.array(shapes, np.intp).reshape(-1, 2).T
+    widths, shifts = np.repeat(widths, heights), lengths - np.cumsum(lengths)
+    shifts[by_length] += np.cumsum(widths) - widths
+    places = np.repeat(shifts, lengths) + np.arange(len(columns))
+    padded_columns, padded_values = (np.zeros(widths.sum(), entries.dtype) for entries in (columns, values))
+    padded_columns[places], padded_values[places] = columns, values
+
+    strips, row, place = [], 0, 0
+    for height, width in shapes:
+        rows, own = by_length[row : row + height], slice(place, place + height * width)
+        strips.append((rows, padded_columns[own].reshape(-1, width), padded_values[own].reshape(-1, width)))
+        row, place = row + height, own.stop
     return strips
 
 
@@ -91,11 +99,10 @@ def _counts(vectors: pa.StructArray) -> Counts:
 def unit_entries(counts: Counts, weighting: Weighting) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, column and value of each non-zero in the rows' unit-length TF-IDF vectors."""
     (lengths, terms, frequencies), (column_of, idf_of) = counts, weighting
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    values = frequencies * idf_of[terms]
-    held = values > 0
-    rows, values = rows[held], values[held]
-    return rows, column_of[terms[held]], values / np.sqrt(np.bincount(rows, values * values))[rows]
+    values = frequencies * idf_of.take(terms)
+    held = np.flatnonzero(values > 0)
+    rows, values = np.repeat(np.arange(len(lengths)), lengths).take(held), values.take(held)
+    return rows, column_of.take(terms.take(held)), values / np.sqrt(np.bincount(rows, values * values)).take(rows)
 
 
 def answers(
@@ -147,9 +154,12 @@ def _block(reviews: Sequence[np.ndarray], recipe: Recipe) -> Block:
     rows, columns, values = unit_entries((lengths[used], terms[entries], frequencies[entries]), weighting)
     # A term in nearly all reviews has minute values, so it gets a smaller power of two as its unit.
     units = np.minimum(2.0 ** np.frexp(idf)[1], 1)
-    values = _snap(values / units[columns], _VALUE_BITS)
-    labels = label_of[category_nos[used]]
-    return labels, _strips(rows, columns, values, len(labels)), _strips(columns, rows, values, 0), units
+    values = _snap(values / units.take(columns), _VALUE_BITS).astype(np.float32)
+    labels, columns = label_of[category_nos[used]], _narrowed(columns)
+    by_column = np.argsort(columns, kind="stable")
+    vectors = _strips(np.bincount(rows, minlength=len(labels)), columns, values)
+    doc_freqs = np.bincount(columns, minlength=len(units))
+    return labels, vectors, _strips(doc_freqs, _narrowed(rows).take(by_column), values.take(by_column)), units
 
 
 def moments(block: Block, _: Sequence[None]) -> np.ndarray:

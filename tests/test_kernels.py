@@ -41,3 +41,13 @@ def test_a_model_costs_one_column_in_each_product(monkeypatch):
     monkeypatch.setattr(kernels, "_product", lambda rows, dense: widths.append(dense.shape[1]) or product(rows, dense))
     kernels.hinge_sums(random_block(90, 8)[0], random_trials(range(5), 8))
     assert widths == [5, 5]
+
+
+def test_all_strips_of_a_matrix_are_filled_at_once():
+    (_, vectors, transposed, units), dense = random_block(900, 40)
+    for strips, expected in (vectors, dense / units), (transposed, (dense / units).T):
+        assert len(strips) > 1 and all(values.base is strips[0][2].base is not None for *_, values in strips)
+        found = np.zeros(expected.shape)
+        for rows, columns, values in strips:
+            np.add.at(found, (rows[:, None], columns), values)
+        assert found == pytest.approx(expected, abs=1e-6)
