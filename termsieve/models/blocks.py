@@ -52,8 +52,14 @@ class Blocks:
         return self._add_up(kernels.gram_products, probes)
 
     def hinge_sums(self, trials_by_set: Sequence[Sequence[tuple]]) -> dict[int, np.ndarray]:
-        """For each training set that has trials, a row of :func:`kernels.hinge_sums` for each of them."""
-        return self._add_up(kernels.hinge_sums, dict(enumerate(trials_by_set)))
+        """For each training set that has trials, a row of :func:`kernels.hinge_sums` for each of them.
+
+        Equal trials, such as the first of a category under each penalty, are measured once.
+        """
+        distinct, places = {}, {}
+        for set_no, trials in enumerate(trials_by_set):
+            distinct[set_no], places[set_no] = _distinct_trials(trials)
+        return {set_no: sums[places[set_no]] for set_no, sums in self._add_up(kernels.hinge_sums, distinct).items()}
 
     def _add_up(self, measure: Callable, requests: Mapping[int, Sequence]) -> dict[int, np.ndarray]:
         """For each training set, a row for each of its requests: the sum of ``measure`` over all blocks."""
@@ -122,6 +128,14 @@ def cached_blocks(counted: CountedReviews, training_sets: Sequence[TrainingSet])
     recipes.destroy()
 
 
+def _distinct_trials(trials: Sequence[tuple]) -> tuple[list[tuple], list[int]]:
+    """The trials without repeats, and the place of each trial among those."""
+    keys = [(label, width, slopes.tobytes(), weights.tobytes()) for label, width, slopes, weights in trials]
+    distinct = dict(zip(keys, trials))
+    place_of = {key: place for place, key in enumerate(distinct)}
+    return list(distinct.values()), [place_of[key] for key in keys]
+
+
 def _recipe(about: TrainingSet, counted: CountedReviews, categories: Sequence[str]) -> kernels.Recipe:
     labels = {category: label for label, category in enumerate(about.categories)}
     label_of = np.array([labels.get(category, -1) for category in categories], np.int32)

@@ -102,6 +102,17 @@ def test_a_pass_over_many_shards_sends_bounded_weights_and_fetches_one_sum_a_set
     assert np.array_equal(sums[0], expected) and np.array_equal(sums[1], expected)
 
 
+def test_equal_trials_are_measured_once(train, training_set, monkeypatch):
+    weights = np.full(len(training_set.features.terms) + 1, 0.25)
+    trials = [(label, width, np.array([0.5, 0.5]), weights) for label, width in [(0, 1.0), (1, 1.0), (0, 9.0)]]
+    places, one_pass, sent = [0, 1, 0, 2, 1], blocks.Blocks._one_pass, []
+    with blocks.cached_blocks(CountedReviews.of(train, [training_set.features]), [training_set]) as stored:
+        expected = stored.hinge_sums([trials])[0][places]
+        monkeypatch.setattr(blocks.Blocks, "_one_pass", lambda *args: sent.extend(args[2][0]) or one_pass(*args))
+        assert np.array_equal(stored.hinge_sums([[trials[place] for place in places]])[0], expected)
+    assert len(sent) == len(trials)
+
+
 def test_ten_training_sets_store_the_reviews_once(train):
     train = train.withColumn("fold", F.col("doc_id") % 5)
     sets = list(select_training_sets(train, TOKENIZER, [2000, 10], range(5)).values())
