@@ -14,6 +14,7 @@ There are three profiles, and they deliberately differ:
 """
 
 import re
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -35,6 +36,14 @@ _ASCII_SPACES_AND_DIGITS = r" \t\n\x0b\f\r0123456789"
 _UNICODE_SPACES = r"\p{Z}\t-\r\x1c-\x1f\x85"
 _UNICODE_DIGITS = r"\p{Nd}\x{11f50}-\x{11f59}\x{16ac0}-\x{16ac9}\x{1e4f0}-\x{1e4f9}"
 
+_TUNED_PATTERN, _FAST_PATTERN = f"[^{_ASCII_SPACES_AND_DIGITS}{_SYMBOLS}]+", r"\w+"
+
+# These patterns match whatever lies between some UTF-8 sequences, all ASCII white space among them.
+_GAPS = {
+    _TUNED_PATTERN: tuple(gap.encode() for gap in string.whitespace + string.digits + DELIMITERS),
+    _FAST_PATTERN: tuple(re.findall(rb"\W", bytes(range(256)))),
+}
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -54,11 +63,11 @@ class Tokenizer:
 
     @classmethod
     def tuned(cls, stopwords: Iterable[str] = ()) -> "Tokenizer":
-        return cls(f"[^{_ASCII_SPACES_AND_DIGITS}{_SYMBOLS}]+", frozenset(stopwords))
+        return cls(_TUNED_PATTERN, frozenset(stopwords))
 
     @classmethod
     def fast(cls) -> "Tokenizer":
-        return cls(r"\w+", frozenset(StopWordsRemover.loadDefaultStopWords("english")))
+        return cls(_FAST_PATTERN, frozenset(StopWordsRemover.loadDefaultStopWords("english")))
 
     @classmethod
     def from_dict(cls, saved: dict) -> "Tokenizer":
@@ -67,9 +76,14 @@ class Tokenizer:
     def to_dict(self) -> dict:
         return {"pattern": self.pattern, "stopwords": sorted(self.stopwords)}
 
+    @property
+    def gaps(self) -> tuple[bytes, ...]:
+        """The bytes at which a :func:`lowercased` text splits into words; none if only the pattern can tell."""
+        return _GAPS.get(self.pattern, ())
+
     def words(self, text: Column | str = "review_text") -> Column:
         """All tokens in text order, stop words included. Null text has none."""
-        return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(self.pattern), 0)
+        return F.regexp_extract_all(lowercased(text), F.lit(self.pattern), 0)
 
     def tokens(self, text: Column | str = "review_text") -> Column:
         """The tokens that are no stop words, in text order and with repeats."""
@@ -89,6 +103,11 @@ class Tokenizer:
         return f"{word} IN ({listed})" if listed else "false"
 
 
+def lowercased(text: Column | str = "review_text") -> Column:
+    """A text as tokenizers see it. Null becomes the empty text."""
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
 def string_literal(text: str) -> str:
     """A text as it is written in Spark SQL."""
     # The dollar sign could start a variable, which the SQL parser would substitute.

@@ -6,12 +6,15 @@ frequent terms are ordered by code point rather than by the partitioning of the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termsieve.functions.statistics import inverse_document_frequency
-from termsieve.functions.text import ANY_TERM, Tokenizer
+from termsieve.functions.text import ANY_TERM, Tokenizer, lowercased
+from termsieve.functions.token_arrays import count_levels
 from termsieve.operators.tokens import explode_frequencies
 from termsieve.plans.joins import MAX_BROADCAST_ROWS
 from termsieve.plans.ordering import top_per_group
@@ -33,8 +36,14 @@ def level_counts(reviews: DataFrame, tokenizer: Tokenizer, by: Sequence[str] = (
     """How many reviews hold each term exactly ``tf`` times: ``(*by, term, tf, n_docs)``.
 
     The row for ``ANY_TERM`` counts all reviews. Vocabulary, IDF and feature selection
-    all follow from this one pass over the texts.
+    all follow from this one pass over the texts. A tokenizer that splits at fixed
+    characters has whole batches counted at once, which spares a row for each review and term.
     """
+    if tokenizer.gaps:
+        texts = reviews.select(*by, lowercased().alias("lowercased"))
+        schema = StructType(texts.schema.fields[:-1]).add("term", "string").add("tf", "integer").add("n_docs", "long")
+        levels = texts.mapInArrow(partial(count_levels, tokenizer.gaps, sorted(tokenizer.stopwords)), schema)
+        return levels.groupBy(*by, "term", "tf").agg(F.sum("n_docs").alias("n_docs"))
     return (
         explode_frequencies(reviews, F.array_append(tokenizer.tokens(), ANY_TERM))
         .groupBy(*by, "term", "tf")
