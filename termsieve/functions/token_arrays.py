@@ -44,6 +44,18 @@ def _frequencies(words: pa.ListArray, term_nos: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs.astype(np.int32), counts
 
 
+def count_terms(texts: pa.Array, gaps: Sequence[bytes], terms: pa.Array) -> pa.StructArray:
+    """For each text, the rising ``indices`` of the ``terms`` in it, and their counts as ``values``."""
+    pieces = []
+    for own in _slices(texts):
+        words = _words(texts[own], gaps)
+        rows, term_nos, counts = _frequencies(words, pc.index_in(words.flatten(), terms).fill_null(-1).to_numpy())
+        offsets = np.searchsorted(rows, np.arange(len(words) + 1)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, entries) for entries in (term_nos, counts.astype(float))]
+        pieces.append(pa.StructArray.from_arrays(lists, ["indices", "values"]))
+    return pa.concat_arrays(pieces)
+
+
 def count_levels(
     gaps: Sequence[bytes], stopwords: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

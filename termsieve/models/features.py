@@ -5,12 +5,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from termsieve.functions.text import Tokenizer
+from termsieve.functions.text import Tokenizer, lowercased
+from termsieve.functions.token_arrays import count_terms
 from termsieve.operators.selection import BUDGET, fit_features
 from termsieve.operators.vocabulary import VocabularyLimits, build_vocabulary, level_counts, weigh_terms
 from termsieve.sources.files import Files
@@ -28,6 +30,19 @@ def _count_vectors(reviews: DataFrame, words: Column, terms: Sequence[str]) -> D
     return vectorizer.transform(reviews.withColumn("words", words)).drop("words")
 
 
+def _count_arrays(reviews: DataFrame, tokenizer: Tokenizer, terms: Sequence[str]) -> DataFrame:
+    """Add ``counts`` as a struct with ``indices`` and ``values``; a batch at a time if the tokenizer allows it."""
+    if not (gaps := tokenizer.gaps):
+        return _count_vectors(reviews, tokenizer.words(), terms).withColumn("counts", F.unwrap_udt("counts"))
+    known = pa.array([term or None for term in terms], pa.large_string())
+
+    @F.arrow_udf("struct<indices array<int>, values array<double>>")
+    def count(texts: pa.Array) -> pa.Array:
+        return count_terms(texts, gaps, known)
+
+    return reviews.withColumn("counts", count(lowercased()))
+
+
 @dataclass(frozen=True)
 class FeatureModel:
     """Turns texts into TF-IDF features, in batches or streams and without a shuffle."""
@@ -126,8 +141,7 @@ class CountedReviews:
         if len(tokenizers) != 1:
             raise ValueError("the models must share one tokenizer")
         terms = tuple(sorted({term for model in models for term in model.terms}))
-        vectors = _count_vectors(reviews, tokenizers.pop().words(), terms)
-        return cls(vectors.withColumn("counts", F.unwrap_udt("counts")), terms)
+        return cls(_count_arrays(reviews, tokenizers.pop(), terms), terms)
 
     def weighting(self, model: FeatureModel) -> tuple[np.ndarray, np.ndarray]:
         """For each counted term: its column in a model, and its IDF there or else 0."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termsieve.functions import token_arrays
 from termsieve.functions.text import Tokenizer
+from termsieve.models.features import CountedReviews, FeatureModel
 from termsieve.operators.vocabulary import level_counts
 from termsieve.plans.scratch import store
 from tests.helpers import bag, corpus, physical_plan
@@ -42,3 +43,13 @@ def test_levels_are_those_of_the_pattern_without_matching_it(reviews, tokenizer,
 
 def test_levels_of_texts_without_any_character(spark, tokenizer):
     assert bag(level_counts(corpus(spark, [("a", None), ("a", "")]), tokenizer)) == {("", 1, 2): 1}
+
+
+@pytest.mark.parametrize("terms", [(), ("x", "xay", "x<y", "xéy", "x₭y", "xky", "😀😀x", "x_y", "plot")])
+def test_counts_are_those_of_the_pattern_without_matching_it(reviews, tokenizer, terms):
+    def counts(tokenizer):
+        counted = CountedReviews.of(reviews, [FeatureModel(tokenizer, terms, (1.0,) * len(terms))])
+        return counted.rows.selectExpr("doc_id", "string(counts.indices)", "string(counts.values)")
+
+    assert "regexp_extract_all" not in physical_plan(counts(tokenizer))
+    assert bag(counts(tokenizer)) == bag(counts(by_pattern(tokenizer)))
