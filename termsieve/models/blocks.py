@@ -22,6 +22,9 @@ from termsieve.plans.scratch import cached, materialize
 MIN_ENTRIES = 60_000
 MAX_ENTRIES = 8_000_000
 
+# With this many non-zeros of one set, a partition's work outweighs sending its sums for all sets.
+AMPLE_ENTRIES = 500_000
+
 # One pass sends out at most this many weights, over all training sets. More take several passes.
 MAX_WEIGHTS = 4_000_000
 
@@ -115,7 +118,9 @@ def cached_blocks(counted: CountedReviews, training_sets: Sequence[TrainingSet])
     uses_folds = any(about.left_out != NO_FOLD for about in training_sets)
     reviews = counted.rows.select("category", F.col("fold") if uses_folds else F.lit(0).alias("fold"), "counts")
     n_shards = count_shards(spark, training_sets)
-    packed = reviews.repartition(n_shards).mapInArrow(partial(kernels.pack_blocks, categories, recipes), "block binary")
+    # Sorted like this, most blocks of a large shard hold one category, which makes them cheaper to measure.
+    shards = reviews.repartition(n_shards).sortWithinPartitions("category")
+    packed = shards.mapInArrow(partial(kernels.pack_blocks, categories, recipes), "block binary")
 
     # With fewer shards than cores, several tasks read the same shard, each for some of the sets.
     n_lanes = min(math.ceil(spark.sparkContext.defaultParallelism / n_shards), len(training_sets))
@@ -144,9 +149,16 @@ def _recipe(about: TrainingSet, counted: CountedReviews, categories: Sequence[st
 
 
 def count_shards(spark: SparkSession, training_sets: Sequence[TrainingSet], min_entries: int = MIN_ENTRIES) -> int:
-    """How many partitions the reviews need for the work on all training sets to fill the cluster."""
+    """How many partitions the reviews need for the work on all training sets to fill the cluster.
+
+    A large corpus gives each core equally many, so that no task waits for a shard that another
+    executor has cached, and no pass ends with idle cores.
+    """
     sizes = [training_set.n_entries for training_set in training_sets]
-    per_core = sum(sizes) / spark.sparkContext.defaultParallelism
+    n_cores = spark.sparkContext.defaultParallelism
+    if max(sizes) >= n_cores * AMPLE_ENTRIES:
+        return n_cores * math.ceil(max(sizes) / (n_cores * MAX_ENTRIES))
+    per_core = sum(sizes) / n_cores
     return max(round(max(sizes) / min(max(per_core, min_entries), MAX_ENTRIES)), 1)
 
 

@@ -235,8 +235,11 @@ def _hinge_sums(
     pulls = np.zeros((len(units), len(targets)))
     for features, sums in _product(transposed, all_slopes):
         pulls[features] = sums
+    if len(kinds) and kinds.min() == kinds.max():
+        own_mass, own_pulls = mass * is_own[kinds[0]], (pulls * is_own[kinds[0]]).T
+    else:
+        own_mass, own_pulls = _own_sums(block, kinds, model_kinds, all_slopes)
     # All these sums are exact, so the other rows have exactly what a model's own rows leave.
-    own_mass, own_pulls = _own_sums(block, kinds, model_kinds, all_slopes)
     totals = hinge / one, tangent / one, blur / one, (mass - own_mass) / steepest, own_mass / steepest
     return np.hstack([np.transpose(totals), (pulls.T - own_pulls) * (units / steepest), own_pulls * (units / steepest)])
 

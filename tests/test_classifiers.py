@@ -1,4 +1,5 @@
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -102,6 +103,12 @@ def test_a_pass_over_many_shards_sends_bounded_weights_and_fetches_one_sum_a_set
     assert np.array_equal(sums[0], expected) and np.array_equal(sums[1], expected)
 
 
+@pytest.mark.parametrize("millions, n_shards", [([5, 10, 15, 20, 25], 12), ([19] * 5, 12), ([141], 24), ([0.01], 1)])
+def test_a_large_corpus_gives_every_core_equally_many_shards(millions, n_shards):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert blocks.count_shards(cluster, [SimpleNamespace(n_entries=size * 10**6) for size in millions]) == n_shards
+
+
 def test_equal_trials_are_measured_once(train, training_set, monkeypatch):
     weights = np.full(len(training_set.features.terms) + 1, 0.25)
     trials = [(label, width, np.array([0.5, 0.5]), weights) for label, width in [(0, 1.0), (1, 1.0), (0, 9.0)]]

@@ -51,3 +51,13 @@ def test_all_strips_of_a_matrix_are_filled_at_once():
         for rows, columns, values in strips:
             np.add.at(found, (rows[:, None], columns), values)
         assert found == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("label", [0, 4])
+def test_a_block_of_one_category_needs_no_sweep_for_own_rows(monkeypatch, label):
+    (labels, *matrices), dense = random_block(90, 8)
+    trials = [(target, 1.0, np.array([0.5, 0.5]), np.zeros(9)) for target in (0, 1, 0)]
+    monkeypatch.delattr(kernels, "_own_sums")
+    for (target, *_), sums in zip(trials, kernels.hinge_sums((np.full_like(labels, label), *matrices), trials)):
+        sides = np.array([target != label, target == label])
+        assert sums[3:] == pytest.approx([*sides * len(labels), *np.outer(sides, dense.sum(axis=0)).ravel()], abs=1e-4)
