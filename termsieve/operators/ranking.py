@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from termsieve.functions.statistics import presence_cells, presence_chi2, presence_excess, presence_order_key, share
 from termsieve.functions.text import ANY_TERM, Tokenizer
 from termsieve.operators.corpus import is_rankable
-from termsieve.plans.joins import attach_totals, broadcast_if_small
+from termsieve.plans.joins import attach_totals, broadcast_if_small, unused_name
 from termsieve.plans.ordering import number_rows, top_per_group
-from termsieve.plans.scratch import store
+from termsieve.plans.scratch import setting, store
 
 TOP_TERMS = 75
 
@@ -25,6 +25,7 @@ FEW_CATEGORIES = 10_000
 HOT_KEYS = 500_000
 
 _POSITIONS_PER_ROW = 10_000
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def presence_counts(
@@ -62,23 +63,28 @@ def _union(parts: Iterable[DataFrame]) -> DataFrame:
 class TermRanking:
     """Scores and rankings over stored presence counts, which are read more than once.
 
-    Each value of the ``within`` columns is a corpus of its own.
+    Each value of the ``within`` columns is a corpus of its own. If the rows for ``ANY_TERM`` are
+    stored in a partition of their own, ``is_size`` selects it.
     """
 
-    def __init__(self, counts: DataFrame, within: Sequence[str] = ()):
+    def __init__(self, counts: DataFrame, within: Sequence[str] = (), is_size: Column | None = None):
         self.within = list(within)
         self._keys = [*within, "category"]
-        self.pairs = counts.where(F.col("term") != ANY_TERM).select(*self._keys, "term", "n_docs")
-        self.sizes = counts.where(F.col("term") == ANY_TERM).select(
-            *self._keys, F.col("n_docs").alias("category_docs")
-        )
+        is_size = F.col("term") == ANY_TERM if is_size is None else is_size
+        self.pairs = counts.where(~is_size).select(*self._keys, "term", "n_docs")
+        self.sizes = counts.where(is_size).select(*self._keys, F.col("n_docs").alias("category_docs"))
         totals = self.sizes.agg(F.count("*"), F.zeroifnull(F.sum("category_docs")))
         self.n_categories, self.n_docs = totals.first()
 
     @classmethod
     def of(cls, reviews: DataFrame, tokenizer: Tokenizer, within: Sequence[str] = ()) -> "TermRanking":
-        """Count the rankable reviews of a corpus."""
-        return cls(store(presence_counts(reviews.where(is_rankable()), tokenizer, within)), within)
+        """Count the rankable reviews of a corpus. Category sizes are stored apart, to be read without the pairs."""
+        counts = presence_counts(reviews.where(is_rankable()), tokenizer, within)
+        is_size = unused_name(counts, "is_size")
+        # A task that may open more files than the two it needs writes its rows without sorting them.
+        with setting(reviews.sparkSession, _OPEN_FILES, "3"):
+            counts = store(counts.withColumn(is_size, F.col("term") == ANY_TERM), partition_by=[is_size])
+        return cls(counts, within, F.col(is_size))
 
     def pairs_with_sizes(self) -> DataFrame:
         """The counts of each category and term, with the size of the category."""
@@ -135,7 +141,7 @@ class TermRanking:
     def _with_sizes(self, pairs: DataFrame) -> list[DataFrame]:
         if self.n_categories <= FEW_CATEGORIES:
             return [pairs.join(F.broadcast(self.sizes), self._keys)]
-        return list(attach_totals(pairs, self.sizes, self._keys, "category_docs", HOT_KEYS))
+        return list(attach_totals(pairs, self.sizes, self._keys, "category_docs", HOT_KEYS, self.n_docs))
 
     def _commonest_absent_terms(self, k: int) -> DataFrame:
         """Margins for each category's ``k`` or more best terms among those that it lacks.

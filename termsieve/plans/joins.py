@@ -70,15 +70,19 @@ def split_by_filter(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int)
 
 
 def attach_totals(
-    rows: DataFrame, totals: DataFrame, keys: Sequence[str], total: str, n_hot_keys: int
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], total: str, n_hot_keys: int, grand_total: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row the ``total`` of its key, when both stored tables are large and keys are skewed.
 
     Returns the rows of hot keys and the other rows. A key's total must be at least its number
     of rows. A key is hot if it has over ``1 / n_hot_keys`` of the grand total, so fewer than
     ``n_hot_keys`` totals are broadcast. Their rows stay where they are; only the others are shuffled.
+    A caller that knows the ``grand_total`` spares a pass over the totals.
     """
-    is_hot = F.col(total) > totals.agg(F.zeroifnull(F.sum(total))).first()[0] / n_hot_keys
+    if grand_total is None:
+        grand_total = totals.agg(F.zeroifnull(F.sum(total))).first()[0]
+    is_hot = F.col(total) > grand_total / n_hot_keys
     hot = F.broadcast(totals.where(is_hot))
-    others = rows.join(hot, list(keys), "left_anti").join(totals.where(~is_hot), list(keys))
-    return rows.join(hot, list(keys)), others
+    # Both parts share one broadcast. An anti join would need a second one, of the keys alone.
+    others = rows.join(hot, list(keys), "left").where(F.col(total).isNull()).drop(total)
+    return rows.join(hot, list(keys)), others.join(totals.where(~is_hot), list(keys))

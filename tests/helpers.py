@@ -42,9 +42,18 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
 def shuffled_rows(spark):
     """A list that, after the block, holds the rows that each stage run in it wrote to a shuffle."""
+    return _rows_by_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark):
+    """A list that, after the block, holds the rows that each stage run in it read from files."""
+    return _rows_by_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _rows_by_stage(spark, rows_of):
     context = spark.sparkContext._jsc.sc()
     first, rows = context.dagScheduler().nextJobId(), []
     yield rows
@@ -55,7 +64,7 @@ def shuffled_rows(spark):
         known = [stage for stage in map(tracker.getStageInfo, job.stageIds) if stage and stage.numCompletedTasks]
         assert len(known) >= context.statusStore().job(job.jobId).numCompletedStages()
         stages.update(stage.stageId for stage in known)
-    rows += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    rows += [rows_of(context.statusStore().lastStageAttempt(stage)) for stage in stages]
 
 
 class Stop(Exception):

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from termsieve.functions.text import Tokenizer
 from termsieve.operators import ranking
+from termsieve.operators.corpus import is_rankable
 from termsieve.operators.dictionary import measure_coverage, report_lines, summarize_corpus
-from termsieve.operators.ranking import TermRanking
+from termsieve.operators.ranking import TermRanking, presence_counts
 from termsieve.plans import joins
+from termsieve.plans.scratch import setting
 from tests import brute_force
-from tests.helpers import assert_same_rows, bag, corpus
+from tests.helpers import assert_same_rows, bag, corpus, scanned_rows
 from tests.warehouse import ODD_REVIEWS, made_up_reviews
 
 TOKENIZER = Tokenizer.rank({"the", "is"})
@@ -48,6 +50,27 @@ def test_the_plans_for_very_many_categories_give_the_same_rows(spark, monkeypatc
     assert results() == with_broadcasts
 
 
+def test_ranking_very_many_categories_reads_the_pairs_four_times_at_most(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "FEW_CATEGORIES", 0)
+    monkeypatch.setattr(ranking, "HOT_KEYS", 100)
+    text = " ".join(first + second for first in "abcdefgh" for second in "abcdefgh")
+    reviews = [("big", text)] * 50 + [(f"small {n}", text) for n in range(200)] + [("big", "rare"), ("tiny", "rare")]
+    # Spark would broadcast these few totals of its own accord, which it cannot do with a large table's.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), scanned_rows(spark) as scanned:
+        ranked = TermRanking.of(corpus(spark, reviews), TOKENIZER)
+        top = ranked.top_terms().collect()
+    assert len(top) == ranked.pairs.count() == 201 * 64 + 2
+    assert len(top) < sum(scanned) < 4.5 * len(top)
+
+
+def test_sizes_stored_apart_rank_odd_and_repeated_reviews_alike(spark, monkeypatch):
+    reviews = corpus(spark, REVIEWS).union(corpus(spark, ODD_REVIEWS + [("Wordless", None), (None, None)]))
+    together = bag(TermRanking(presence_counts(reviews.where(is_rankable()), TOKENIZER)).top_terms())
+    monkeypatch.setattr(ranking, "FEW_CATEGORIES", 0)
+    monkeypatch.setattr(ranking, "HOT_KEYS", 40)
+    assert bag(TermRanking.of(reviews, TOKENIZER).top_terms()) == together
+
+
 def test_order_and_repeated_words_do_not_matter(spark):
     doubled = [(name, text and f"{text} {text}") for name, text in random.Random(0).sample(REVIEWS, len(REVIEWS))]
     shuffled = TermRanking.of(corpus(spark, doubled).repartition(3), TOKENIZER)
