@@ -26,6 +26,9 @@ from termsieve.plans.scratch import store
 BLOCK_SHINGLES = 500_000
 BLOCK_DOCUMENTS = 1_000
 
+# Buckets are tallied in this many slots, to tell where one may be too large for a single task.
+BAND_SLOTS = 50_000
+
 _TILE = ("pivot", "first_block", "second_block")
 
 
@@ -97,15 +100,35 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     A pivot's centrality is the total size of its buckets, which is greatest in the middle of a group.
     """
     entries = originals.select("doc_id", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
-    members = look_up(entries, store(buckets).withColumn("size", F.col("n_rows")), "band").where(F.col("size") > 1)
+    crowded = _crowded_slots(entries)
+    members = _over_buckets(entries, crowded, "size", F.count("*")).where(F.col("size") > 1)
     members = members.distinct().withColumn("centrality", F.sum("size").over(Window.partitionBy("doc_id")))
     members = store(members.drop("size"))
-    elected = members.groupBy("band").agg(
-        F.max(F.struct("centrality", F.col("doc_id").alias("pivot"))).alias("best"), F.count("*").alias("n_rows")
-    )
-    pivots = store(elected.select("band", "best.*", "n_rows"))
-    return store(look_up(members.drop("centrality"), pivots, "band").drop("band").distinct())
+    elected = _over_buckets(members, crowded, "best", F.max(F.struct("centrality", F.col("doc_id").alias("pivot"))))
+    return store(elected.select("doc_id", "best.*").distinct())
+
+
+def _slot() -> Column:
+    return F.pmod("band", F.lit(BAND_SLOTS))
+
+
+def _crowded_slots(entries: DataFrame) -> DataFrame:
+    """The slots with over twice their share of the entries, and more than a block. No other has so large a bucket."""
+    loads = store(entries.groupBy(_slot().alias("slot")).count())
+    share = loads.agg(F.zeroifnull(F.sum("count"))).first()[0] / BAND_SLOTS
+    return loads.where(F.col("count") > max(2 * share, BLOCK_DOCUMENTS)).select("slot")
+
+
+def _over_buckets(rows: DataFrame, crowded: DataFrame, name: str, aggregate: Column) -> DataFrame:
+    """Give each row, as ``name``, an aggregate of all the rows with its ``band``.
+
+    Ordinary buckets are gathered in one shuffle. Those of crowded slots are aggregated in parts and looked up.
+    """
+    ordinary = rows_without_keys(rows, _slot(), crowded, BAND_SLOTS)
+    large = rows_with_keys(rows, _slot(), crowded, BAND_SLOTS)
+    buckets = store(large.groupBy("band").agg(aggregate.alias(name), F.count("*").alias("n_rows")))
+    gathered = ordinary.withColumn(name, aggregate.over(Window.partitionBy("band")))
+    return gathered.unionByName(look_up(large, buckets, "band"))
 
 
 def _tiles(members: DataFrame, among_outsiders: bool) -> DataFrame:

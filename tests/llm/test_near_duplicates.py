@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from termsieve.llm import joins, near_duplicates, queries
 from termsieve.llm.components import smallest_reachable
@@ -13,7 +14,7 @@ from termsieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_c
 from termsieve.llm.odd_sketches import Resemblance
 from termsieve.plans import joins as plain_joins
 from termsieve.sources.tables import small_table
-from tests.helpers import assert_same_rows, bag
+from tests.helpers import assert_same_rows, bag, shuffled_rows
 from tests.llm import corpora
 
 
@@ -66,6 +67,30 @@ def test_no_link_is_lost_in_large_groups_that_are_split_into_tiles(spark, monkey
     assert_same_rows(near_duplicate_classes(corpora.documents(spark, texts), Resemblance(shingle_words=2)), expected)
 
 
+def test_band_keys_are_shuffled_once_when_the_shared_buckets_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BAND_SLOTS", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    bands = [(doc_id, [doc_id * 10 + band for band in range(10)]) for doc_id in range(1000)] + [(1000, [3, -1])]
+    with shuffled_rows(spark) as shuffled:
+        neighbours = near_duplicates._neighbourhoods(small_table(spark, bands, "doc_id bigint, bands array<bigint>"))
+    assert_same_rows(neighbours.select("doc_id", "pivot", "centrality"), [(0, 1000, 2), (1000, 1000, 2)])
+    assert 10_000 < sum(shuffled) < 20_000
+
+
+def test_a_huge_bucket_is_never_gathered(spark):
+    entries = spark.range(0, 6000, 1, 4).selectExpr("id", "if(id % 2 = 0, -1, id % 2000) AS band")
+    sized = near_duplicates._over_buckets(entries, near_duplicates._crowded_slots(entries), "size", F.count("*"))
+    rows = sized.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.size) for row in rows) == [(n, 3 if n % 2 else 3000) for n in range(6000)]
+    assert len({row.task for row in rows if row.band == -1}) == 4
+
+
+def test_odd_rows_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 1)
+    assert_same_rows(near_duplicate_classes(corpora.odd_documents(spark)), classes_by_all_pairs(corpora.odd_rows(), 5))
+
+
 def test_odd_rows(spark):
     assert_same_rows(near_duplicate_classes(corpora.odd_documents(spark)), classes_by_all_pairs(corpora.odd_rows(), 5))
 
