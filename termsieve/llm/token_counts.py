token_counts: send each plain word once to the BPE model

Symptom: Counting tokens spent nearly all of its CPU in the Python workers.
Evidence: A profile put the time in cutting texts with a Python pattern and in running the whole tokenizer on each new word, again for each punctuation mark after it.
Fix: Cut texts into distinct words with Arrow and count plain words by the model alone, apart from their punctuation; everything else still goes through the whole tokenizer.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 809 -> 519 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 6513 -> 3745 s, shuffle 7.76 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 13.37 -> 13.37 GB, longest task 43 -> 20 s, peak JVM execution memory of a task 270 -> 270 MB; with hot keys, at 0.6 GB of input CPU 430 -> 334 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -3,19 +3,22 @@
 import hashlib
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from importlib.metadata import version
+from itertools import repeat
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from termsieve.llm.arrays import slices
+from termsieve.llm.arrays import run_sums, slices
 from termsieve.llm.columns import digest, whole_text
 from termsieve.llm.joins import look_up
 from termsieve.plans.joins import split_by_filter
@@ -24,12 +27,14 @@ from termsieve.sources.files import Files
 
 _ENTRIES = "content_digest binary, n_tokens bigint"
 
-# No token of a byte-level tokenizer reaches from a visible character into a following space.
-_SAFE_CUT = re.compile(r"(?<=\S)(?= )")
+# A byte-level tokenizer makes one word of a whole run of letters and the space before it. These Latin, Greek
+# and Cyrillic ones are letters whatever its version of Unicode; all other characters are left for it to judge.
+_LETTER_RANGES = ("AZ", "az", "ÀÖ", "Øö", "øɏ", "ΎΡ", "Σώ", "Ѐҁ")
+_LETTERS = "".join(chr(code) for first, last in _LETTER_RANGES for code in range(ord(first), ord(last) + 1))
 _MAX_KNOWN_PIECES = 500_000
 _PIECES_PER_CALL = 2_000
 
-Counter = Callable[[list[str]], list[int]]
+Counter = Callable[[pa.Array], Sequence[int]]
 
 
 @dataclass(frozen=True)
@@ -82,7 +87,7 @@ class CountCache:
             count = _json_counter(file.value) if library == "tokenizers" else _model_counter(file.value)
             for batch in batches:
                 for part in (batch[rows] for rows in slices(batch["content"])):
-                    n_tokens = pa.array(count(part["content"].to_pylist()), pa.int64())
+                    n_tokens = pa.array(count(part["content"]), pa.int64())
                     yield part.select(["content_digest"]).append_column("n_tokens", n_tokens)
 
         contents.mapInArrow(encode, _ENTRIES).write.mode("append").parquet(self._path)
@@ -116,7 +121,7 @@ def count_tokens(
 
 def _model_counter(file: bytes) -> Counter:
     model = SentencePieceProcessor(model_proto=file)
-    return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
+    return lambda texts: [len(ids) for ids in model.encode(texts.to_pylist(), num_threads=1)]
 
 
 def _json_counter(file: bytes) -> Counter:
@@ -126,10 +131,16 @@ def _json_counter(file: bytes) -> Counter:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def count(texts: list[str]) -> list[int]:
-        return [len(encoding) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def count(texts: pa.Array) -> list[int]:
+        return [len(encoding) for encoding in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
 
-    return _piece_by_piece(count) if _splits_before_spaces(json.loads(file)) else count
+    settings = json.loads(file)
+    if not _splits_before_spaces(settings):
+        return count
+    # An added token that starts with a letter may start inside a word, where only the whole tokenizer finds it.
+    if any(token["content"][:1].isalpha() for token in settings.get("added_tokens", ())):
+        return _piece_by_piece(_remembering(count, {}))
+    return _piece_by_piece(_word_by_word(tokenizer, count))
 
 
 def _splits_before_spaces(settings: dict) -> bool:
@@ -143,17 +154,66 @@ def _splits_before_spaces(settings: dict) -> bool:
 
 
 def _piece_by_piece(count: Counter) -> Counter:
-    """Add up the counts of a text's words, which spares encoding a common word again or a long text at once."""
+    """Add up the counts of a text's pieces, which spares encoding a common one again or a long text at once."""
+
+    def count_texts(texts: pa.Array) -> np.ndarray:
+        pieces, bounds = _cut_before_spaces(texts)
+        coded = pieces.dictionary_encode()
+        return run_sums(np.take(count(coded.dictionary), coded.indices), bounds)
+
+    return count_texts
+
+
+def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, cut before each space that follows a visible character, and the bounds of the texts.
+
+    No token of a byte-level tokenizer reaches across such a cut.
+    """
+    split = pc.split_pattern(texts.cast(pa.string()), " ")
+    parts, bounds = split.flatten(), split.offsets.to_numpy()
+    ends_in_space = pc.utf8_is_space(pc.utf8_slice_codeunits(parts, -1))
+    is_open = pc.or_(ends_in_space, pc.equal(parts, "")).to_numpy(zero_copy_only=False)
+    starts_text = np.zeros(len(parts) + 1, bool)
+    starts_text[bounds] = True
+    cuts = np.flatnonzero(starts_text | np.append(True, ~is_open))
+    spaced = pc.if_else(starts_text[:-1], parts, pc.binary_replace_slice(parts, 0, 0, " "))
+    return pc.binary_join(pa.ListArray.from_arrays(cuts, spaced), ""), np.searchsorted(cuts, bounds)
+
+
+def _word_by_word(tokenizer: Tokenizer, count: Counter) -> Counter:
+    """Count a plain word apart from the punctuation after it, and by the model alone, as it needs no more splitting."""
+    model, as_bytes = tokenizer.model, normalizers.ByteLevel().normalize_str
+
+    def encode_words(words: pa.Array) -> list[int]:
+        lines = as_bytes("\n".join(words.to_numpy(zero_copy_only=False)))
+        return [len(model.tokenize(word)) if word else 0 for word in lines.split(as_bytes("\n"))]
+
     known: dict[str, int] = {}
+    count_words, count_rests = _remembering(encode_words, known), _remembering(count, known)
+
+    def count_pieces(pieces: pa.Array) -> np.ndarray:
+        words = pc.ascii_rtrim(pieces, string.punctuation)
+        is_plain = pc.match_substring_regex(words, f"^ ?[{_LETTERS}]+$")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(pieces, f" {_LETTERS}"), pieces)
+        return count_words(pc.if_else(is_plain, words, "")) + count_rests(rests)
+
+    return count_pieces
+
+
+def _remembering(count: Counter, known: dict[str, int]) -> Counter:
+    """Count only the pieces that are not yet ``known``, and add them to it."""
 
-    def count_pieces(texts: list[str]) -> list[int]:
+    def count_pieces(pieces: pa.Array) -> np.ndarray:
         if len(known) > _MAX_KNOWN_PIECES:
             known.clear()
-        cut_texts = [_SAFE_CUT.split(text) for text in texts]
-        new = list(set().union(*cut_texts).difference(known))
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64)
+        new = np.flatnonzero(counts < 0)
         for start in range(0, len(new), _PIECES_PER_CALL):
-            pieces = new[start : start + _PIECES_PER_CALL]
-            known.update(zip(pieces, count(pieces)))
-        return [sum(map(known.get, pieces)) for pieces in cut_texts]
+            some = new[start : start + _PIECES_PER_CALL]
+            counts[some] = count(coded.dictionary.take(some))
+        known.update(zip(distinct[new], counts[new].tolist()))
+        return counts[coded.indices]
 
     return count_pieces

@@ -1,13 +1,15 @@
 """Token counts against the tokenizer libraries, and what the cache spares."""
 
 import random
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from termsieve.llm import joins, queries
+from termsieve.llm import joins, queries, token_counts
 from termsieve.llm.token_counts import CountCache, Vocabulary, count_tokens
 from termsieve.plans import joins as plain_joins
 from tests.helpers import assert_same_rows, stop_at, table_rows
@@ -39,6 +41,33 @@ def test_white_space_and_special_strings_count_as_in_the_library(spark, tmp_path
     assert_same_rows(counts, expected_counts(vocabulary, list(enumerate(texts))))
 
 
+def test_plain_words_reach_the_model_once_whatever_punctuation_follows(monkeypatch):
+    file = Vocabulary.read(queries.TOKENIZER).content
+    tokenizer = Tokenizer.from_buffer(file)
+    watched = Mock(wraps=tokenizer, model=Mock(wraps=tokenizer.model))
+    monkeypatch.setattr(token_counts, "Tokenizer", Mock(from_buffer=lambda _: watched))
+    count = token_counts._json_counter(file)
+    for text in ("tea, café, café. café чай", "tea. чай, isn't"):
+        assert list(count(pa.array([text]))) == [len(tokenizer.encode(text))]
+    assert watched.model.tokenize.call_count == 3
+    encoded = [piece for call in watched.encode_batch_fast.mock_calls for piece in call.args[0]]
+    assert sorted(encoded) == ["", " isn't", ",", "."]
+
+
+@pytest.mark.parametrize("added", [[], ["?!", "<é>"], ["he", "e."]])
+def test_letters_of_any_script_and_added_tokens_count_as_in_the_library(monkeypatch, added):
+    monkeypatch.setattr(token_counts, "_MAX_KNOWN_PIECES", 5_000)
+    chance, tokenizer = random.Random(11), Tokenizer.from_buffer(Vocabulary.read(queries.TOKENIZER).content)
+    tokenizer.add_tokens(added)
+    # These jumbled texts are made up for the test.
+    pieces = [*"     \n\t\0.,?!_'²ßя中\u0301\u00a0", "s", "ll", "the", "é", "7", "<é>", "<|endoftext|>"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(10_000)]
+    texts += [f"{c} the{c} {c}s. a{c}  {c}" for c in map(chr, range(0x3100))]
+    count = token_counts._json_counter(tokenizer.to_str().encode())
+    counts = [n for start in range(0, len(texts), 3000) for n in count(pa.array(texts)[start : start + 3000])]
+    assert counts == [len(own) for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypatch):
     cache = CountCache(str(tmp_path), Vocabulary.read(queries.TOKENIZER))
     count_tokens(corpora.documents(spark, ["one", "one", "two words", None, ""]), cache)
